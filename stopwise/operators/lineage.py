@@ -1,5 +1,7 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,8 +14,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize the rows and, in the same job, count those that meet the condition."""
+def materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Materialize the rows and, in the same job, compute one aggregate over them."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
+    return stored, observation.get["value"]
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize the rows and count those that meet the condition."""
+    return materialize_observing(rows, f"count_if({condition})")

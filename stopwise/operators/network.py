@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id, is_located
+from stopwise.operators.joins import lookup
+from stopwise.operators.lineage import materialize
 
 STOP_LIST = ["line_no", "direction"]
 LIST_ORDER = "PARTITION BY line_no, direction ORDER BY stop_seq"
@@ -111,11 +113,10 @@ def cell_links(stops: DataFrame) -> DataFrame:
 
 def line_cells(stops: DataFrame) -> DataFrame:
     """The cells that count as a line's stops, with the stops' names. Lists of one stop add none."""
-    return (
-        stops.where("stop_count > 1")
-        .groupBy("line_no", "cell")
-        .agg(F.expr("sort_array(collect_set(stop_name)) AS stop_names"))
-    )
+    listed = stops.where("stop_count > 1")
+    cells = listed.groupBy("line_no", "cell").agg(F.expr("sort_array(collect_set(stop_name)) AS stop_names"))
+    sharing = materialize(listed.groupBy("cell").agg(F.expr("count(DISTINCT line_no) AS lines_in_cell")))
+    return lookup(cells, sharing, ["cell"]).select("line_no", "cell", "stop_names", "lines_in_cell")
 
 
 def vehicle_lines(bus_fleet: DataFrame) -> DataFrame:

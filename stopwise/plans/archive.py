@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 from stopwise.rules import DEFAULT_RULES, Rules
+from stopwise.session import work_folder
+from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources import schemas
 from stopwise.sources.gps import clean_pings
 from stopwise.sources.tables import read_table
@@ -24,6 +26,10 @@ class Archive:
         """Read one of the input tables."""
         return read_table(self.spark, self.data_dir, table)
 
+    def new_store(self, name: str) -> ParquetStore:
+        """An empty store in the shared folder. The archive itself is never written to."""
+        return ParquetStore(self.spark, work_folder(self.spark, name))
+
     @cached_property
     def records(self) -> DataFrame:
         """The GPS records as they were stored."""

@@ -20,10 +20,15 @@ class Network:
         self.bus_fleet = bus_fleet
         self.cell_size_m = cell_size_m
 
+    @cached_property
+    def listed_stops(self) -> DataFrame:
+        """One row per line, direction and stop number, with its cell."""
+        return network.listed_stops(self.bus_stops, self.cell_size_m)
+
     @cached_property
     def stops(self) -> DataFrame:
-        """One row per line, direction and stop number, with its cell and its roles in matching."""
-        return materialize(network.with_stop_roles(network.listed_stops(self.bus_stops, self.cell_size_m)))
+        """The listed stops with their roles in matching."""
+        return materialize(network.with_stop_roles(self.listed_stops))
 
     @cached_property
     def trackers(self) -> DataFrame:
@@ -35,6 +40,14 @@ class Network:
         """Each ``line_no`` and ``cell`` that counts as one of the line's stops."""
         return self.stops.where("leads_cell AND on_line").select("line_no", "cell")
 
+    def resized(self, cell_size_m: float) -> "Network":
+        """The same network on another grid. The trackers are shared."""
+        if cell_size_m == self.cell_size_m:
+            return self
+        other = Network(self.bus_stops, self.bus_fleet, cell_size_m)
+        other.trackers = self.trackers
+        return other
+
     def with_cell(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell`` of ``lon`` and ``lat``."""
         return rows.withColumn("cell", cell_id("lon", "lat", self.cell_size_m))

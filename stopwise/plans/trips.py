@@ -4,12 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from stopwise.operators import delays, headways, matching, sessions, trips, visits
+from stopwise.operators import delays, headways, matching, sessions, snapping, trips, visits
 from stopwise.operators.lineage import materialize
 from stopwise.operators.ordered import OrderedGroups
 from stopwise.plans.network import Network
 from stopwise.rules import DEFAULT_RULES, Rules
-from stopwise.sources.gps import PING
+from stopwise.sources.gps import PING, located
 
 
 class TripPlan:
@@ -40,6 +40,11 @@ class TripPlan:
                 self._kept.add(stage)
         return self
 
+    @cached_property
+    def session_pings(self) -> DataFrame:
+        """All pings of the sessions that are long enough, with their ``session_ms``."""
+        return sessions.in_sessions(self.pings, self.pings, self.rules, self.within_date)
+
     @cached_property
     def visits(self) -> OrderedGroups:
         """Each session's visits of its line's stop cells."""
@@ -61,6 +66,11 @@ class TripPlan:
         """Every ping of every finished trip."""
         return trips.trip_points(self.pings, self.trips)
 
+    @cached_property
+    def snapped(self) -> DataFrame:
+        """The distinct located pings, each projected onto its tracker's line."""
+        return snapping.snap_to_line(self.network.with_line(located(self.pings).distinct()), self.network.stops)
+
     @cached_property
     def hits(self) -> DataFrame:
         """The stops at which matched trips were seen."""

@@ -1,8 +1,10 @@
 """The Spark session for command-line runs, and the shared folder that jobs work in."""
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -40,3 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """Return a new path under the shared folder, for a run that was given no output place."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_to_executors(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so that executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

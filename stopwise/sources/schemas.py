@@ -1,5 +1,6 @@
 """The layouts of the input tables. Nothing is inferred from the data."""
 
+import re
 from dataclasses import dataclass
 
 
@@ -10,10 +11,15 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def fields(self) -> list[tuple[str, str]]:
+        """Each column's name and type. Nested types must be written without spaces."""
+        return [tuple(field.split()) for field in re.split(r",\s+", self.schema)]
+
     @property
     def columns(self) -> list[str]:
-        """The column names, for a schema without nested structs."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        """The column names."""
+        return [name for name, _ in self.fields]
 
 
 GPS_RECORDS = Table(
