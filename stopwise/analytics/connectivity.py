@@ -10,26 +10,37 @@ from stopwise.operators.network import LIST_ORDER, STOP_LIST
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
 
-_PAIR = ["stop_a", "stop_b"]
+
+def _lines_per_name(stops: DataFrame) -> DataFrame:
+    served = stops.select("stop_name", "line_no").distinct()
+    return materialize(
+        served.groupBy("stop_name").agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line"))
+    )
 
 
 def walking_transfers(stops: DataFrame, radius_m: float = 400) -> DataFrame:
-    """Pairs of stop names whose closest positions are within walking distance."""
-    spots = materialize(stops.select("stop_name", "lng", "lat").distinct())
+    """Pairs of stop names whose closest positions are within walking distance.
+
+    To learn whether a line serves both, only the lines of the quieter stop are tried. A busy
+    interchange then doesn't multiply its neighbours by its lines.
+    """
+    spots = lookup(stops.select("stop_name", "lng", "lat").distinct(), _lines_per_name(stops), ["stop_name"])
+    spots = materialize(spots.selectExpr("struct(line_count, stop_name) AS stop", "lng", "lat"))
     pairs = materialize(
         within_distance(
-            spots.selectExpr("stop_name AS stop_a", "lng AS lon", "lat"),
-            spots.selectExpr("stop_name AS stop_b", "lng AS place_lon", "lat AS place_lat"),
+            spots.selectExpr("stop AS quiet", "lng AS lon", "lat"),
+            spots.selectExpr("stop AS busy", "lng AS place_lon", "lat AS place_lat"),
             radius_m,
         )
-        .where("stop_a < stop_b")
-        .groupBy(*_PAIR)
+        .where("quiet < busy")
+        .groupBy(F.expr("quiet.stop_name AS quiet"), F.expr("busy.stop_name AS busy"))
         .agg(F.expr("min(metres) AS metres"))
     )
-    lines_of_a = lookup(pairs, stops.selectExpr("stop_name AS stop_a", "line_no").distinct(), ["stop_a"])
-    shared = lookup(lines_of_a, stops.selectExpr("stop_name AS stop_b", "line_no"), ["stop_b", "line_no"], "left_semi")
-    marks = shared.selectExpr(*_PAIR, "true AS share_line").distinct()
-    return pairs.join(marks, _PAIR, "left").fillna({"share_line": False})
+    tried = lookup(pairs, stops.selectExpr("stop_name AS quiet", "line_no").distinct(), ["quiet"])
+    shared = lookup(tried, stops.selectExpr("stop_name AS busy", "line_no"), ["busy", "line_no"], "left_semi")
+    return pairs.join(shared.selectExpr("quiet", "busy", "true AS shared").distinct(), ["quiet", "busy"], "left").selectExpr(
+        "least(quiet, busy) AS stop_a", "greatest(quiet, busy) AS stop_b", "metres", "shared IS NOT NULL AS share_line"
+    )
 
 
 def components(stops: DataFrame) -> DataFrame:
@@ -38,10 +49,7 @@ def components(stops: DataFrame) -> DataFrame:
     The search runs over lines, of which there are far fewer than stops. Each line is tied to the least
     line at each of its stops, which connects the same lines as tying all pairs would.
     """
-    served = stops.select("stop_name", "line_no").distinct()
-    names = materialize(
-        served.groupBy("stop_name").agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line"))
-    )
+    names = _lines_per_name(stops)
     roots = component_roots(lookup(stops, names, ["stop_name"]).selectExpr("line_no AS a", "first_line AS b"))
     parts = materialize(
         lookup(names, roots.withColumnRenamed("node", "first_line"), ["first_line"], "left").selectExpr(

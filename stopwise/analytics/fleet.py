@@ -91,20 +91,47 @@ def tracker_health(records: DataFrame, late_after_ms: int = 10 * MINUTE_MS) -> D
     )
 
 
-def inferred_lines(pings: DataFrame, network: Network) -> DataFrame:
+def _line_index(cells: DataFrame, crowded_from: int) -> DataFrame:
+    """Each line's cells, with its ``line_size``, its ``crowded_cells`` and whether the cell ``nominates`` it.
+
+    A crowded cell would pair all trackers that pass it with all of its lines. But among the lines that
+    have the same crowded cells, a tracker that shares nothing else with them scores best on the smallest.
+    So crowded cells nominate only that line, and the result stays exact.
+    """
+    crowded = materialize(cells.groupBy("cell").agg(F.expr(f"count(*) >= {crowded_from} AS is_crowded")))
+    line = "PARTITION BY line_no"
+    lines = lookup(cells, crowded, ["cell"]).selectExpr(
+        "*",
+        f"count(*) OVER ({line}) AS line_size",
+        f"sort_array(collect_list(IF(is_crowded, cell, NULL)) OVER ({line})) AS crowded_cells",
+    )
+    smallest = lines.groupBy("crowded_cells").agg(F.expr("min(struct(line_size, line_no)).line_no AS smallest"))
+    return lookup(lines, materialize(smallest), ["crowded_cells"]).selectExpr(
+        *lines.columns, "NOT is_crowded OR line_no = smallest AS nominates"
+    )
+
+
+def inferred_lines(pings: DataFrame, network: Network, crowded_from: int = 32) -> DataFrame:
     """The line whose stop cells best overlap those a tracker touched on a date, by Jaccard similarity.
 
     Trackers meet lines through the cells they share, so lines elsewhere are never looked at.
     """
-    cells = materialize(network.cells.selectExpr("*", "count(*) OVER (PARTITION BY line_no) AS line_size"))
+    index = materialize(_line_index(network.cells, crowded_from))
     touched = network.with_cell(pings).select("monitor_id", utc_date("t_ms").alias("service_date"), "cell")
-    seen = materialize(lookup(touched, cells, ["cell"], "left_semi").distinct())
-    seen_sizes = seen.groupBy(*_TRACKER_DAY).agg(F.expr("count(*) AS seen_size"))
+    seen = materialize(lookup(touched, index, ["cell"], "left_semi").distinct())
+    seen_sizes = materialize(seen.groupBy(*_TRACKER_DAY).agg(F.expr("count(*) AS seen_size")))
+    candidate = [*_TRACKER_DAY, "line_no", "line_size"]
+    overlaps = (
+        lookup(seen, index.where("nominates"), ["cell"])
+        .groupBy(*candidate, "crowded_cells")
+        .agg(F.expr("count_if(NOT is_crowded) AS shared_quiet"))
+        .selectExpr("*", "explode_outer(crowded_cells) AS cell")
+        .join(seen.selectExpr("*", "true AS was_seen"), [*_TRACKER_DAY, "cell"], "left")
+        .groupBy(*candidate)
+        .agg(F.expr("max(shared_quiet) + count(was_seen) AS shared_cells"))
+    )
     best = (
-        lookup(seen, cells, ["cell"])
-        .groupBy(*_TRACKER_DAY, "line_no", "line_size")
-        .agg(F.expr("count(*) AS shared_cells"))
-        .join(seen_sizes, _TRACKER_DAY)
+        lookup(overlaps, seen_sizes, _TRACKER_DAY)
         .selectExpr("*", "shared_cells / (seen_size + line_size - shared_cells) AS score")
         .groupBy(*_TRACKER_DAY)
         .agg(F.expr("min_by(struct(line_no AS best_line, score, shared_cells), struct(-score, line_no)) AS best"))

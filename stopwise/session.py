@@ -1,4 +1,4 @@
-"""The Spark session for command-line runs, and the shared folder that jobs work in."""
+"""Session settings, and the shared folder that jobs work in."""
 
 import sys
 import tempfile
@@ -9,16 +9,20 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Long runs and streams would otherwise keep every checkpoint they have ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Trip matching compiles over 200 classes. The default of 100 recompiles them for each day and batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def start_session(app_name: str = "stopwise") -> SparkSession:
-    """Return a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+
+def session_builder(app_name: str = "stopwise") -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master, memory and partitions are the caller's."""
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
