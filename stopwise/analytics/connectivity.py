@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.graphs import cheapest_journeys, component_roots
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import LIST_ORDER, STOP_LIST
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
 
 
-def _lines_per_name(stops: DataFrame) -> DataFrame:
+def _lines_per_name(stops: DataFrame) -> LookupTable:
     served = stops.select("stop_name", "line_no").distinct()
-    return materialize(
+    return LookupTable.of(
         served.groupBy("stop_name").agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line"))
     )
 
@@ -36,9 +36,13 @@ def walking_transfers(stops: DataFrame, radius_m: float = 400) -> DataFrame:
         .groupBy(F.expr("quiet.stop_name AS quiet"), F.expr("busy.stop_name AS busy"))
         .agg(F.expr("min(metres) AS metres"))
     )
-    tried = lookup(pairs, stops.selectExpr("stop_name AS quiet", "line_no").distinct(), ["quiet"])
-    shared = lookup(tried, stops.selectExpr("stop_name AS busy", "line_no"), ["busy", "line_no"], "left_semi")
-    return pairs.join(shared.selectExpr("quiet", "busy", "true AS shared").distinct(), ["quiet", "busy"], "left").selectExpr(
+    shared = (
+        pairs.join(stops.selectExpr("stop_name AS quiet", "line_no").distinct(), "quiet")
+        .join(stops.selectExpr("stop_name AS busy", "line_no"), ["busy", "line_no"], "left_semi")
+        .selectExpr("quiet", "busy", "true AS shared")
+        .distinct()
+    )
+    return pairs.join(shared, ["quiet", "busy"], "left").selectExpr(
         "least(quiet, busy) AS stop_a", "greatest(quiet, busy) AS stop_b", "metres", "shared IS NOT NULL AS share_line"
     )
 
@@ -52,7 +56,7 @@ def components(stops: DataFrame) -> DataFrame:
     names = _lines_per_name(stops)
     roots = component_roots(lookup(stops, names, ["stop_name"]).selectExpr("line_no AS a", "first_line AS b"))
     parts = materialize(
-        lookup(names, roots.withColumnRenamed("node", "first_line"), ["first_line"], "left").selectExpr(
+        names.rows.join(roots.withColumnRenamed("node", "first_line"), "first_line", "left").selectExpr(
             "stop_name", "line_count", "coalesce(root, first_line) AS root"
         )
     )
@@ -60,7 +64,7 @@ def components(stops: DataFrame) -> DataFrame:
         F.expr("min(struct(-line_count, stop_name)).stop_name AS hub"), F.expr("count(*) AS component_stops")
     )
     lines = roots.groupBy("root").agg(F.expr("count(*) AS component_lines"))
-    totals = materialize(hubs.join(lines, "root", "left").fillna({"component_lines": 1}))
+    totals = hubs.join(lines, "root", "left").fillna({"component_lines": 1})
     return lookup(parts, totals, ["root"]).drop("root")
 
 
@@ -86,8 +90,10 @@ def travel_times(runs: DataFrame, stops: DataFrame) -> DataFrame:
     cut wherever a link has no runs.
     """
     edge = ["from_stop", "to_stop"]
-    costs = materialize(percentiles(runs, edge, "duration_ms", {"median_ms": 50}))
-    legs = stops.selectExpr(*STOP_LIST, "stop_seq", f"lag(stop_name) OVER ({LIST_ORDER}) AS from_stop", "stop_name AS to_stop")
+    costs = percentiles(runs, edge, "duration_ms", {"median_ms": 50})
+    legs = stops.selectExpr(
+        *STOP_LIST, "stop_seq", f"lag(stop_name) OVER ({LIST_ORDER}) AS from_stop", "stop_name AS to_stop"
+    )
     calls = lookup(legs, costs, edge, "left").selectExpr(
         f"struct(line_no, direction, count_if(median_ms IS NULL) OVER ({LIST_ORDER}) AS stretch) AS route",
         "stop_seq AS place",
@@ -95,4 +101,5 @@ def travel_times(runs: DataFrame, stops: DataFrame) -> DataFrame:
         f"coalesce(sum(median_ms) OVER ({LIST_ORDER}), 0) AS cost",
         f"count(median_ms) OVER ({LIST_ORDER}) AS hops",
     )
-    return _from_hubs(stops, calls, boarding_cost=0).selectExpr("stop_name", "hub", "cost AS travel_ms", "int(hops) AS hops")
+    journeys = _from_hubs(stops, calls, boarding_cost=0)
+    return journeys.selectExpr("stop_name", "hub", "cost AS travel_ms", "int(hops) AS hops")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.grid import is_located
 from stopwise.functions.times import HOUR_MS, MINUTE_MS, utc_date
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, before, row_number, running_sum
+from stopwise.operators.visits import BUS
 from stopwise.plans.network import Network
 from stopwise.sources.gps import PING_ORDER, decode_records
 
@@ -30,28 +31,24 @@ def off_route_episodes(
     snapped: DataFrame, max_offset_m: float = 150, max_gap_ms: int = HOUR_MS, min_pings: int = 4
 ) -> DataFrame:
     """Unbroken stretches of pings that lie more than ``max_offset_m`` from their line."""
-    tracker = ["monitor_id", "line_no"]
-    offsets = snapped.select(*tracker, *PING_ORDER, distance_m("lon", "lat", "snap_lon", "snap_lat").alias("offset_m"))
-
-    def summarise(pings: DataFrame) -> DataFrame:
-        return pings.groupBy(*tracker, "stretch_no").agg(
+    offsets = snapped.select(*BUS, *PING_ORDER, distance_m("lon", "lat", "snap_lon", "snap_lat").alias("offset_m"))
+    continues = f"previous.offset_m > {max_offset_m} AND t_ms - previous.t_ms <= {max_gap_ms}"
+    episodes = (
+        OrderedGroups.of(offsets, BUS, PING_ORDER)
+        .window(previous=before("struct(t_ms, offset_m)"))
+        .where(f"offset_m > {max_offset_m}")
+        .window(stretch_no=running_sum(f"IF({continues}, 0, 1)"))
+        .rows.groupBy(*BUS, "stretch_no")
+        .agg(
             F.expr("min(t_ms) AS start_ms"),
             F.expr("max(t_ms) AS end_ms"),
             F.expr("count(*) AS pings"),
             F.expr("max(offset_m) AS max_offset_m"),
         )
-
-    continues = f"previous.offset_m > {max_offset_m} AND t_ms - previous.t_ms <= {max_gap_ms}"
-    return (
-        OrderedGroups.of(offsets, tracker, PING_ORDER)
-        .neighbours(before={"previous": "struct(t_ms, offset_m)"})
-        .where(f"offset_m > {max_offset_m}")
-        .running_sum("stretch_no", f"IF({continues}, 0, 1)")
-        .regroup(summarise, ["stretch_no"])
         .where(f"pings >= {min_pings}")
-        .numbered("episode_no")
-        .rows.select("monitor_id", "episode_no", "line_no", "start_ms", "end_ms", "pings", "max_offset_m")
     )
+    numbered = OrderedGroups.of(episodes, BUS, ["stretch_no"]).window(episode_no=row_number()).rows
+    return numbered.select("monitor_id", "episode_no", "line_no", "start_ms", "end_ms", "pings", "max_offset_m")
 
 
 def tracker_health(records: DataFrame, late_after_ms: int = 10 * MINUTE_MS) -> DataFrame:
@@ -98,7 +95,7 @@ def _line_index(cells: DataFrame, crowded_from: int) -> DataFrame:
     have the same crowded cells, a tracker that shares nothing else with them scores best on the smallest.
     So crowded cells nominate only that line, and the result stays exact.
     """
-    crowded = materialize(cells.groupBy("cell").agg(F.expr(f"count(*) >= {crowded_from} AS is_crowded")))
+    crowded = cells.groupBy("cell").agg(F.expr(f"count(*) >= {crowded_from} AS is_crowded"))
     line = "PARTITION BY line_no"
     lines = lookup(cells, crowded, ["cell"]).selectExpr(
         "*",
@@ -106,7 +103,7 @@ def _line_index(cells: DataFrame, crowded_from: int) -> DataFrame:
         f"sort_array(collect_list(IF(is_crowded, cell, NULL)) OVER ({line})) AS crowded_cells",
     )
     smallest = lines.groupBy("crowded_cells").agg(F.expr("min(struct(line_size, line_no)).line_no AS smallest"))
-    return lookup(lines, materialize(smallest), ["crowded_cells"]).selectExpr(
+    return lookup(lines, smallest, ["crowded_cells"]).selectExpr(
         *lines.columns, "NOT is_crowded OR line_no = smallest AS nominates"
     )
 
@@ -116,13 +113,13 @@ def inferred_lines(pings: DataFrame, network: Network, crowded_from: int = 32) -
 
     Trackers meet lines through the cells they share, so lines elsewhere are never looked at.
     """
-    index = materialize(_line_index(network.cells, crowded_from))
+    index = LookupTable.of(_line_index(network.cells.rows, crowded_from))
     touched = network.with_cell(pings).select("monitor_id", utc_date("t_ms").alias("service_date"), "cell")
     seen = materialize(lookup(touched, index, ["cell"], "left_semi").distinct())
-    seen_sizes = materialize(seen.groupBy(*_TRACKER_DAY).agg(F.expr("count(*) AS seen_size")))
+    seen_sizes = seen.groupBy(*_TRACKER_DAY).agg(F.expr("count(*) AS seen_size"))
     candidate = [*_TRACKER_DAY, "line_no", "line_size"]
     overlaps = (
-        lookup(seen, index.where("nominates"), ["cell"])
+        lookup(seen, index.reshaped(lambda cells: cells.where("nominates")), ["cell"])
         .groupBy(*candidate, "crowded_cells")
         .agg(F.expr("count_if(NOT is_crowded) AS shared_quiet"))
         .selectExpr("*", "explode_outer(crowded_cells) AS cell")

@@ -91,8 +91,8 @@ def incidents(runs: DataFrame, min_runs: int = 10, min_excess_ms: int = 120_000,
     """
     runs = materialize(runs.select(*TRIP_ID, "run_no", *LINK, "to_ms", "duration_ms"))
     medians = percentiles(runs, LINK, "duration_ms", {"median_ms": 50}).where(f"n >= {min_runs}").drop("n")
-    compared = lookup(runs, materialize(medians), LINK).selectExpr("*", "abs(duration_ms - median_ms) AS deviation_ms")
-    usual = materialize(percentiles(compared, LINK, "deviation_ms", {"spread_ms": 50}))
+    compared = lookup(runs, medians, LINK).selectExpr("*", "abs(duration_ms - median_ms) AS deviation_ms")
+    usual = percentiles(compared, LINK, "deviation_ms", {"spread_ms": 50})
     return (
         lookup(compared.where(f"duration_ms - median_ms > {min_excess_ms}"), usual, LINK)
         .where(f"deviation_ms > {spreads} * spread_ms")

@@ -10,7 +10,7 @@ from stopwise.operators.graphs import component_roots
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, before, running_sum
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.visits import SESSION
@@ -56,22 +56,17 @@ def dwell_times(session_pings: DataFrame, network: Network) -> DataFrame:
     )
     stays = (
         OrderedGroups.of(placed, SESSION, PING_ORDER)
-        .neighbours(before={"previous_cell": "cell"})
+        .window(previous_cell=before("cell"))
         .where("cell != ''")
-        .running_sum("stay_no", "int(cell IS DISTINCT FROM previous_cell)")
+        .window(stay_no=running_sum("int(cell IS DISTINCT FROM previous_cell)"))
         .rows.groupBy(*SESSION, "stay_no", "cell")
         .agg(F.expr("max(t_ms) - min(t_ms) AS dwell_ms"))
     )
-    ends = (
-        network.stops.groupBy(*STOP_LIST)
-        .agg(F.expr("array(min_by(cell, stop_seq), max_by(cell, stop_seq)) AS cells"))
-        .selectExpr("line_no", "explode(cells) AS cell", "true AS is_end")
-        .distinct()
-    )
+    ends = network.stops.where("place IN (0, stop_count - 1)").selectExpr("line_no", "cell", "true AS is_end")
     return (
         stays.groupBy("line_no", "cell")
         .agg(F.expr("count(*) AS stays"), F.expr("avg(dwell_ms) AS mean_ms"), F.expr("max(dwell_ms) AS max_ms"))
-        .join(ends, ["line_no", "cell"], "left")
+        .join(ends.distinct(), ["line_no", "cell"], "left")
         .fillna({"is_end": False})
     )
 
@@ -102,7 +97,7 @@ def standing_zones(standing: DataFrame, network: Network, min_pings: int = 10, r
         .groupBy("cell")
         .agg(F.expr("count(*) AS pings"))
         .where(f"pings >= {min_pings}")
-        .join(network.cells, "cell", "left_anti")
+        .join(network.cells.rows, "cell", "left_anti")
         .withColumn("centre", cell_centre("cell", network.cell_size_m))
     )
     neighbours = within_distance(
@@ -113,4 +108,4 @@ def standing_zones(standing: DataFrame, network: Network, min_pings: int = 10, r
     roots = component_roots(neighbours).withColumnRenamed("node", "cell")
     zoned = cells.join(roots, "cell", "left").selectExpr("cell", "pings", "coalesce(root, cell) AS zone")
     totals = zoned.groupBy("zone").agg(F.expr("count(*) AS zone_cells"), F.expr("sum(pings) AS zone_pings"))
-    return lookup(zoned, materialize(totals), ["zone"]).select("cell", "pings", "zone", "zone_cells", "zone_pings")
+    return lookup(zoned, totals, ["zone"]).select("cell", "pings", "zone", "zone_cells", "zone_pings")

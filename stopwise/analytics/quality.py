@@ -1,44 +1,30 @@
 """How well matching works, and what in the data keeps it from working."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.grid import cell_id
 from stopwise.operators import sessions
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
-from stopwise.operators.network import LIST_ORDER, STOP_LIST, is_usable_stop
-from stopwise.operators.trips import TRIP, TRIP_ID
+from stopwise.operators.joins import lookup, union
+from stopwise.operators.matching import METHODS, RUNS
+from stopwise.operators.network import STOP_LIST, is_usable_stop, listed_stops
+from stopwise.operators.trips import TRIP_ID
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 
 FUNNEL = ("invalid", "short_session", "no_line", "no_terminal", "outside_trip", "unmatched", "matched")
 
 
-def _union(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def match_quality(plan: TripPlan) -> DataFrame:
+def match_quality(timed_trips: DataFrame) -> DataFrame:
     """Per line, how many trips were matched by each method, and how many not at all."""
-    plan.keep("trip_visits", "hits")
-    trips = (
-        _union(
-            plan.trip_visits.where("closes").select(*TRIP),
-            plan.hits.where("hit_no = 1").select(*TRIP, "method"),
-            plan.runs.where("run_no = 1").select(*TRIP, "run_no"),
-        )
-        .groupBy(*TRIP)
-        .agg(F.expr("max(method) AS method"), F.expr("count(run_no) > 0 AS has_runs"))
-    )
-    return trips.groupBy("line_no").agg(
+    return timed_trips.groupBy("line_no").agg(
         F.expr("count(*) AS trips"),
-        *(F.expr(f"count_if(method = '{method}') AS {method}_trips") for method in ("direct", "reversed", "single")),
+        *(F.expr(f"count_if(method = '{method}') AS {method}_trips") for method in METHODS),
         F.expr("count_if(method IS NULL) AS unmatched_trips"),
-        F.expr("count_if(method IS NOT NULL AND NOT has_runs) AS without_runs"),
+        F.expr(f"count_if(array_size({RUNS}) = 0) AS without_runs"),
         F.expr("count_if(method IS NULL) / count(*) AS failure_rate"),
     )
 
@@ -49,30 +35,13 @@ def ping_funnel(records: DataFrame, plan: TripPlan) -> DataFrame:
     ``plan`` must be built on the pings of ``records``. Each branch counts the records that get as far
     as a stage, and the outcomes are the differences between successive stages.
     """
-    plan.keep("pings", "trip_visits")
-    terminals = plan.network.stops.where("terminal IS NOT NULL").selectExpr("line_no", "true AS has_terminal").distinct()
-    with_lines = plan.network.with_line(sessions.sessions(plan.pings, plan.rules), "left")
-    in_sessions = lookup(with_lines, materialize(terminals), ["line_no"], "left").selectExpr(
-        "pings AS in_session", "IF(line_no IS NULL, 0, pings) AS with_line", "IF(has_terminal, pings, 0) AS with_terminal"
+    plan.keep("pings", "trips")
+    counts = union(
+        records.selectExpr("count(*) AS stored"),
+        plan.pings.selectExpr("count(*) AS valid"),
+        _pings_in_sessions(plan),
+        _pings_in_trips(plan),
     )
-    # A trip's last ping is the next trip's first. It is counted with the next trip, matched if either is.
-    stretches = (
-        plan.points.groupBy(*TRIP_ID)
-        .agg(F.expr("count(*) AS points"))
-        .join(plan.hits.where("hit_no = 1").select(*TRIP_ID, "hit_no"), TRIP_ID, "left")
-        .selectExpr(
-            "monitor_id",
-            "session_ms",
-            "hit_no IS NOT NULL AS is_matched",
-            """inline(array(
-                struct(2 * trip_no AS stretch, 1L AS size),
-                struct(2 * trip_no + 1 AS stretch, points - 2 AS size),
-                struct(2 * trip_no + 2 AS stretch, 1L AS size)))""",
-        )
-        .groupBy("monitor_id", "session_ms", "stretch")
-        .agg(F.expr("max(size) AS in_trip"), F.expr("max(IF(is_matched, size, 0)) AS in_match"))
-    )
-    counts = _union(records.selectExpr("count(*) AS stored"), plan.pings.selectExpr("count(*) AS valid"), in_sessions, stretches)
     stages = ("stored", "valid", "in_session", "with_line", "with_terminal", "in_trip", "in_match")
     reached = [f"coalesce(sum({stage}), 0)" for stage in stages]
     outcomes = (
@@ -82,24 +51,50 @@ def ping_funnel(records: DataFrame, plan: TripPlan) -> DataFrame:
     return counts.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 
 
+def _pings_in_sessions(plan: TripPlan) -> DataFrame:
+    with_lines = plan.network.with_line(sessions.sessions(plan.pings, plan.rules), "left")
+    return lookup(with_lines, plan.network.lines, ["line_no"], "left").selectExpr(
+        "pings AS in_session",
+        "IF(line_no IS NULL, 0, pings) AS with_line",
+        "IF(terminal IS NULL, 0, pings) AS with_terminal",
+    )
+
+
+def _pings_in_trips(plan: TripPlan) -> DataFrame:
+    """A trip's last ping is the next trip's first. It is a stretch of its own, matched if either trip is."""
+    stretches = """inline(array(
+        struct(2 * trip_no AS stretch, 1L AS size),
+        struct(2 * trip_no + 1 AS stretch, points - 2 AS size),
+        struct(2 * trip_no + 2 AS stretch, 1L AS size)))"""
+    return (
+        plan.points.groupBy(*TRIP_ID)
+        .agg(F.expr("count(*) AS points"))
+        .join(plan.matches.select(*TRIP_ID, "method"), TRIP_ID)
+        .selectExpr("monitor_id", "session_ms", "method", stretches)
+        .groupBy("monitor_id", "session_ms", "stretch")
+        .agg(F.expr("max(size) AS in_trip"), F.expr("max(IF(method IS NULL, 0, size)) AS in_match"))
+    )
+
+
 def stop_table_audit(network: Network) -> DataFrame:
     """Per line, the defects in the stop and fleet tables that make matching drop or misplace buses."""
-    checks = {
-        "repeated_seq": "entries - 1",
-        "seq_gap": f"bigint(lead(stop_seq) OVER ({LIST_ORDER}) - bigint(stop_seq) > 1)",
-        "hidden_stop": "bigint(hidden)",
-        "repeated_name": f"bigint(lead(stop_name) OVER ({LIST_ORDER}) = stop_name)",
-        "single_stop": "bigint(stop_count = 1)",
-        "no_terminal": f"bigint(terminal IS NULL AND row_number() OVER ({LIST_ORDER}) = 1)",
+    of_list = {
+        "repeated_seq": "sum(entries - 1)",
+        "seq_gap": "count_if(next.stop_seq - bigint(stop_seq) > 1)",
+        "hidden_stop": "count(*) - count(DISTINCT cell)",
+        "repeated_name": "count_if(next.stop_name = stop_name)",
+        "single_stop": "count_if(stop_count = 1)",
+    }
+    lists = network.stops.groupBy(*STOP_LIST).agg(*(F.expr(cases).alias(issue) for issue, cases in of_list.items()))
+    of_row = {
+        "unusable_row": network.bus_stops.where(F.col("line_no").isNotNull() & ~is_usable_stop()),
+        "no_terminal": network.lines.rows.where("terminal IS NULL"),
+        "no_stops": lookup(network.trackers.rows, network.lines, ["line_no"], "left_anti"),
     }
-    listed = network.stops.selectExpr("line_no", *(f"{test} AS {issue}" for issue, test in checks.items()))
-    unusable = network.bus_stops.where(F.col("line_no").isNotNull() & ~is_usable_stop())
-    stopless = lookup(network.trackers, network.stops, ["line_no"], "left_anti")
     return (
-        _union(
-            listed.unpivot("line_no", list(checks), "issue", "cases"),
-            unusable.selectExpr("line_no", "'unusable_row' AS issue", "1L AS cases"),
-            stopless.selectExpr("line_no", "'no_stops' AS issue", "1L AS cases"),
+        union(
+            lists.unpivot("line_no", list(of_list), "issue", "cases"),
+            *(rows.selectExpr("line_no", f"'{issue}' AS issue", "1L AS cases") for issue, rows in of_row.items()),
         )
         .groupBy("line_no", "issue")
         .agg(F.expr("sum(cases) AS cases"))
@@ -107,28 +102,46 @@ def stop_table_audit(network: Network) -> DataFrame:
     )
 
 
-def cell_size_sweep(plan: TripPlan, sizes_m: Sequence[int] = (50, 100, 200)) -> DataFrame:
-    """How many rows each stage of matching yields when the plan is repeated with other cell sizes."""
-    plan.keep("pings")
-    totals = ("visits", "trips", "matched_trips", "observed_arrivals", "inferred_arrivals", "runs")
-
-    def counts(size_m: int) -> DataFrame:
-        sized = TripPlan(plan.pings, plan.network.resized(size_m), replace(plan.rules, cell_size_m=size_m))
-        sized.keep("trip_visits")
-        follows = f"lag(stop_seq) OVER (PARTITION BY {', '.join(TRIP)} ORDER BY arrival_no) + 1L = stop_seq"
-        marks = _union(
-            sized.visits.rows.selectExpr("NOT is_aside AS visits"),
-            sized.trip_visits.selectExpr("closes AS trips"),
-            sized.arrivals.selectExpr(
-                "arrival_no = 1 AS matched_trips",
-                "source = 'observed' AS observed_arrivals",
-                "source != 'observed' AS inferred_arrivals",
-                f"{follows} AS runs",
-            ),
+class _NetworkOnSeveralGrids(Network):
+    """A network with one copy of each line per cell size. Its ``line_no`` is a struct that names the size."""
+
+    def __init__(self, network: Network, sizes_m: Sequence[int]):
+        super().__init__(network.bus_stops, network.bus_fleet, network.cell_size_m)
+        self.sizes_m = sizes_m
+
+    @cached_property
+    def listed_stops(self) -> DataFrame:
+        return self._on_each_grid(listed_stops(self.bus_stops, self.cell_size_m).drop("cell"), "lng")
+
+    def place(self, pings: DataFrame) -> DataFrame:
+        return self._on_each_grid(self.with_line(pings), "lon")
+
+    def _on_each_grid(self, rows: DataFrame, lon: str) -> DataFrame:
+        copies = (
+            F.struct(F.expr(f"struct({size} AS size_m, line_no) AS line_no"), cell_id(lon, "lat", size).alias("cell"))
+            for size in self.sizes_m
         )
-        return marks.selectExpr(f"{size_m} AS size_m", *(f"count_if({name}) AS {name}" for name in totals))
+        return rows.select(*rows.drop("line_no").columns, F.inline(F.array(*copies)))
 
-    return _union(*map(counts, sizes_m))
+
+def cell_size_sweep(plan: TripPlan, sizes_m: Sequence[int] = (50, 100, 200)) -> DataFrame:
+    """How many rows each stage of matching yields with each cell size. All sizes share one pass over the pings."""
+    swept = TripPlan(plan.pings, _NetworkOnSeveralGrids(plan.network, sizes_m), plan.rules).keep("pieces")
+    observed = "size(filter(arrivals, arrival -> arrival.source = 'observed'))"
+    counts = union(
+        plan.pings.sparkSession.range(1).select(F.explode(F.lit(list(sizes_m))).alias("size_m")),
+        swept.pieces.selectExpr(
+            "line_no.size_m", "last_visit - IF(trip_no = 0, 0, first_visit) AS visits", "int(is_closed) AS trips"
+        ),
+        swept.timed_trips.where("arrivals IS NOT NULL").selectExpr(
+            "line_no.size_m",
+            "1 AS matched_trips",
+            f"{observed} AS observed_arrivals",
+            f"size(arrivals) - {observed} AS inferred_arrivals",
+            f"size({RUNS}) AS runs",
+        ),
+    )
+    return counts.groupBy("size_m").agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).fillna(0)
 
 
 def detection_rates(arrivals: DataFrame, stops: DataFrame) -> DataFrame:

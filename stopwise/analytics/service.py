@@ -8,8 +8,8 @@ from stopwise.operators.headways import APPROACH
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
-from stopwise.operators.ordered import OrderedGroups
-from stopwise.operators.trips import TRIP, TRIP_ID
+from stopwise.operators.ordered import OrderedGroups, after, before
+from stopwise.operators.trips import TRIP_ID
 
 
 def regularity(headways: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def bunching(arrivals: DataFrame, max_gap_ms: int = MINUTE_MS) -> DataFrame:
     seen = arrivals.where("source = 'observed'").select(*arrival, *stop, "t_ms")
     return (
         OrderedGroups.of(seen, stop, ["t_ms", *arrival])
-        .neighbours(before={"leader_id": "monitor_id", "leader_ms": "t_ms"})
+        .window(leader_id=before("monitor_id"), leader_ms=before("t_ms"))
         .rows.selectExpr(*seen.columns, "leader_id", "t_ms - leader_ms AS gap_ms")
         .where(f"leader_id != monitor_id AND gap_ms <= {max_gap_ms}")
     )
@@ -50,7 +50,7 @@ def corridors(runs: DataFrame) -> DataFrame:
     passes = runs.withColumn("service_date", utc_date("to_ms")).select(*stretch, "to_ms", "line_no")
     return (
         OrderedGroups.of(passes, stretch, ["to_ms"])
-        .neighbours(before={"previous_ms": "to_ms"})
+        .window(previous_ms=before("to_ms"))
         .rows.groupBy(*stretch)
         .agg(
             F.expr("sort_array(collect_set(line_no)) AS line_nos"),
@@ -75,7 +75,7 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
     timelines = lookup(moments, lines, ["stop_name"]).selectExpr("*", "from_line = to_line AS is_bus")
     return (
         OrderedGroups.of(timelines, ["stop_name", "to_line"], ["t_ms", "is_bus"])
-        .neighbours(after={"bus_ms": "IF(is_bus, t_ms, NULL)"})
+        .window(bus_ms=after("IF(is_bus, t_ms, NULL)"))
         .rows.where("NOT is_bus")
         .selectExpr("*", f"IF(bus_ms - t_ms <= {max_wait_ms}, arrivals, 0) AS connected")
         .groupBy("stop_name", "from_line", "to_line")
@@ -87,24 +87,19 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
     )
 
 
-def running_times(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
+def running_times(timed_trips: DataFrame) -> DataFrame:
     """End-to-end times by list and hour of departure, from the trips that reach every stop."""
-    trips = arrivals.groupBy(*TRIP, "direction").agg(
-        utc_hour("min(t_ms)").alias("hour"),
-        F.expr("max(t_ms) - min(t_ms) AS running_ms"),
-        F.expr("count(DISTINCT stop_seq) AS stops_reached"),
-    )
-    lengths = materialize(stops.select(*STOP_LIST, "stop_count").distinct())
-    complete_ms = "IF(stops_reached = stop_count, running_ms, NULL)"
+    is_complete = "size(array_distinct(arrivals.stop_seq)) = stop_count"
     return (
-        lookup(trips, lengths, STOP_LIST)
-        .groupBy(*STOP_LIST, "hour")
+        timed_trips.where("arrivals IS NOT NULL")
+        .selectExpr("*", f"IF({is_complete}, element_at(arrivals, -1).t_ms - arrivals[0].t_ms, NULL) AS running_ms")
+        .groupBy(*STOP_LIST, utc_hour("arrivals[0].t_ms").alias("hour"))
         .agg(
             F.expr("count(*) AS trips"),
-            F.expr(f"count({complete_ms}) AS complete_trips"),
-            F.expr(f"min({complete_ms}) AS min_ms"),
-            F.expr(f"avg({complete_ms}) AS mean_ms"),
-            F.expr(f"max({complete_ms}) AS max_ms"),
+            F.expr("count(running_ms) AS complete_trips"),
+            F.expr("min(running_ms) AS min_ms"),
+            F.expr("avg(running_ms) AS mean_ms"),
+            F.expr("max(running_ms) AS max_ms"),
         )
     )
 

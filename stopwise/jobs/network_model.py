@@ -1,10 +1,9 @@
 """Storing the lookups that matching needs, and reporting which lines are ready for it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import union
 from stopwise.operators.network import is_usable_stop, line_cells, stop_lists, terminals, vehicle_lines
 from stopwise.plans.network import Network
 from stopwise.sinks.parquet import ParquetStore
@@ -30,7 +29,7 @@ def build_model(network: Network, store: ParquetStore) -> None:
     store.replace(UNUSABLE_STOPS, network.bus_stops.where(~is_usable_stop()))
     store.replace(STOP_LISTS, stop_lists(network.stops))
     store.replace(TERMINALS, terminals(network.stops))
-    store.replace(LINE_CELLS, line_cells(network.stops))
+    store.replace(LINE_CELLS, line_cells(network.lines.rows))
     store.replace(VEHICLE_LINES, vehicle_lines(network.bus_fleet))
 
 
@@ -43,7 +42,7 @@ def readiness(store: ParquetStore) -> DataFrame:
         store.read(VEHICLE_LINES).select("line_no", "monitor_id"),
     )
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        union(*parts)
         .groupBy("line_no")
         .agg(
             F.expr("sort_array(collect_set(direction)) AS directions"),

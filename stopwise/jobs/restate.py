@@ -37,6 +37,7 @@ def restate(folder: str, network: Network, store: ParquetStore, rules: Rules = D
         return
     received = store.read(DATED_PINGS).where(F.col("service_date").isin(touched))
     runs = TripPlan(received, network, rules, within_date=True).runs.withColumn("service_date", utc_date("session_ms"))
-    last_folders = materialize(received.groupBy("service_date").agg(F.expr("max(file_day) AS last_file_day")))
-    delays = materialize(lookup(link_delays(runs, rules.delay_factor, ["service_date"]), last_folders, ["service_date"]))
+    last_folders = received.groupBy("service_date").agg(F.expr("max(file_day) AS last_file_day"))
+    delays = link_delays(runs, rules.delay_factor, ["service_date"])
+    delays = materialize(lookup(delays, last_folders, ["service_date"]))
     store.replace_dates(DATED_DELAYS, delays, cleared=set(touched) - set(dates_in(delays)))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE
 from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
 from stopwise.operators.network import stop_lists
 from stopwise.operators.trips import TRIP, TRIP_ID
 from stopwise.session import ship_to_executors
@@ -116,7 +115,7 @@ def most_likely_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(t_ms, lon, lat))) AS track"))
     )
     return (
-        lookup(tracks, materialize(stop_lists(stops)), ["line_no"])
+        lookup(tracks, stop_lists(stops), ["line_no"])
         .select(*TRIP, "direction", "stops", follow("track", "stops").alias("match"))
         .groupBy(*TRIP)
         .agg(F.expr("max_by(struct(direction, stops, match), struct(match.score, -bigint(direction))) AS best"))

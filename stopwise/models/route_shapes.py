@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.network import STOP_LIST, segments
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, before
 from stopwise.operators.quantiles import percentiles
 from stopwise.sources.gps import PING, located
 
@@ -27,7 +26,7 @@ def _pings_on_runs(pings: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(timeline, ["monitor_id"], ["t_ms", "started"])
-        .neighbours(before={"run": "started"})
+        .window(run=before("started"))
         .rows.where("started IS NULL AND t_ms <= run.to_ms")
         .select("monitor_id", "run.*", "lon", "lat")
     )
@@ -60,7 +59,7 @@ def route_shapes(pings: DataFrame, runs: DataFrame, stops: DataFrame, bin_m: flo
     ``trips`` is the number of trips behind a learned vertex, and ``spread_m`` the width of the band that
     holds the middle half of them. A hop without enough trips stays a straight line.
     """
-    frames = materialize(_hop_frames(stops))
+    frames = LookupTable.of(_hop_frames(stops))
     x, y = "(lon - origin_lon) * lon_m", f"(lat - origin_lat) * {METRES_PER_LAT_DEGREE}"
     votes = (
         lookup(_pings_on_runs(pings, runs), frames, _HOP)
@@ -79,7 +78,7 @@ def route_shapes(pings: DataFrame, runs: DataFrame, stops: DataFrame, bin_m: flo
             F.expr("max(IF(axis = 'across', middle, NULL)) AS across"),
             F.expr("max(IF(axis = 'across', high - low, NULL)) AS spread_m"),
         )
-        .join(frames, _HOP)
+        .join(frames.rows, _HOP)
         .selectExpr(
             *_HOP,
             "bin",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.geodesy import distance_m
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
-from stopwise.operators.network import LIST_ORDER, STOP_LIST
+from stopwise.operators.network import STOP_LIST
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.trips import TRIP, TRIP_ID
 from stopwise.sinks.parquet import ParquetStore
@@ -35,12 +35,14 @@ def stretches(stops: DataFrame, stops_ahead: int) -> DataFrame:
 
     ``from_start`` marks a list's first stop, where the measured time leaves out the layover.
     """
-    following = stops.selectExpr("*", f"lead(struct(lng, lat)) OVER ({LIST_ORDER}) AS next")
-    on_the_way = f"PARTITION BY line_no, direction ORDER BY bigint(stop_seq) RANGE BETWEEN CURRENT ROW AND {stops_ahead - 1} FOLLOWING"
-    return following.withColumn("hop_m", distance_m("lng", "lat", "next.lng", "next.lat")).selectExpr(
+    on_the_way = (
+        "PARTITION BY line_no, direction ORDER BY bigint(stop_seq)"
+        f" RANGE BETWEEN CURRENT ROW AND {stops_ahead - 1} FOLLOWING"
+    )
+    return stops.withColumn("hop_m", distance_m("lng", "lat", "next.lng", "next.lat")).selectExpr(
         *STOP_LIST,
         "stop_seq AS from_seq",
-        f"row_number() OVER ({LIST_ORDER}) = 1 AS from_start",
+        "place = 0 AS from_start",
         f"ln(coalesce(sum(hop_m) OVER ({on_the_way}), 0) + {_STOP_M}) AS log_length",
     )
 
@@ -93,7 +95,7 @@ def predict(cases: DataFrame, known_stretches: DataFrame, store: ParquetStore) -
         .join(F.broadcast(store.read(LENGTH_MODEL)), "from_start", "left")
         .selectExpr(*STRETCH, f"rint(exp({blend})) AS predicted_ms")
     )
-    return lookup(cases, materialize(times), STRETCH)
+    return lookup(cases, times, STRETCH)
 
 
 def backtest(cases: DataFrame, known_stretches: DataFrame, cut_ms: int, store: ParquetStore) -> DataFrame:

@@ -1,6 +1,6 @@
 """Operators from DataFrames to DataFrames.
 
-``lineage``, ``joins``, ``ordered``, ``quantiles``, ``proximity`` and ``graphs`` are general building
-blocks that stay balanced when one key holds much of the data. The other modules are the steps from
-pings to service figures.
+``lineage``, ``joins``, ``ordered``, ``automata``, ``quantiles``, ``proximity`` and ``graphs`` are general
+building blocks that stay balanced when one key holds much of the data. The other modules are the steps
+from pings to service figures.
 """

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.ordered import OrderedGroups, before
 
 IS_USABLE_CHANGE = "coalesce(monitor_id, '') != '' AND effective_at IS NOT NULL"
 
@@ -25,27 +24,24 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def assignments_as_of(pings: DataFrame, trackers: DataFrame, changes: DataFrame) -> DataFrame:
+def assignments_as_of(pings: DataFrame, trackers: LookupTable, changes: DataFrame) -> DataFrame:
     """Add the ``change_id`` and ``line_no`` in force at each ping's time.
 
     Pings of trackers that never changed take their line from the register. Only the others are
     sorted in with the changes, where each takes the nearest change at or before its time.
     """
-    changes = materialize(changes.where(IS_USABLE_CHANGE))
-    changed = materialize(changes.select("monitor_id").distinct())
+    changes = changes.where(IS_USABLE_CHANGE).selectExpr(
+        "monitor_id", "unix_micros(effective_at) AS at_us", "false AS is_ping", "struct(change_id, line_no) AS change"
+    )
+    changed = LookupTable.of(changes.select("monitor_id").distinct())
     timeline = (
         lookup(pings, changed, ["monitor_id"], "left_semi")
         .selectExpr("*", "t_ms * 1000 AS at_us", "true AS is_ping")
-        .unionByName(
-            changes.selectExpr(
-                "monitor_id", "unix_micros(effective_at) AS at_us", "false AS is_ping", "struct(change_id, line_no) AS change"
-            ),
-            allowMissingColumns=True,
-        )
+        .unionByName(changes, allowMissingColumns=True)
     )
     dated = (
         OrderedGroups.of(timeline, ["monitor_id"], ["at_us", "is_ping", "change"])
-        .neighbours(before={"in_force": "change"})
+        .window(in_force=before("change"))
         .rows.where("is_ping")
         .select(*pings.columns, "in_force")
     )

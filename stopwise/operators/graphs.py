@@ -28,14 +28,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if not unsettled:
             return least.selectExpr("node", "least AS root")
         # Large star: every node hands its greater neighbours to its least one.
-        edges = materialize(
-            lookup(edges, least.selectExpr("node AS root", "least"), ["root"]).selectExpr("node", "least AS root")
-        )
+        edges = edges.join(least.selectExpr("node AS root", "least"), "root").selectExpr("node", "least AS root")
         # Small star: every node hands itself and its lesser neighbours to the least of them.
-        least = materialize(edges.groupBy("node").agg(F.expr("min(root) AS least")))
-        edges = materialize(
-            lookup(edges, least, ["node"]).selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
-        )
+        handed = lookup(edges, edges.groupBy("node").agg(F.expr("min(root) AS least")), ["node"])
+        edges = materialize(handed.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct())
 
 
 def cheapest_journeys(calls: DataFrame, origins: DataFrame, boarding_cost: int = 0) -> DataFrame:
@@ -58,7 +54,7 @@ def cheapest_journeys(calls: DataFrame, origins: DataFrame, boarding_cost: int =
     )
     while improved:
         offers = (
-            lookup(calls, known.where("improved").select("node", "best"), ["node"], "left")
+            calls.join(known.where("improved").select("node", "best"), "node", "left")
             .selectExpr(
                 "*",
                 f"min(IF(best IS NULL, NULL, struct(best.cost - cost AS cost, best.hops - hops AS hops)))"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, after, row_number, total
 
 APPROACH = ["line_no", "prev_stop", "stop_name"]
 
@@ -14,9 +14,7 @@ def stop_headways(events: DataFrame, min_events: int) -> DataFrame:
     lines without a number are left out.
     """
     times = OrderedGroups.of(events.where("line_no != ''").select(*APPROACH, "t_ms"), APPROACH, ["t_ms"])
-    waits = times.numbered("wait_no").neighbours(
-        after={"next_ms": "t_ms", "reaches_minimum": f"IF(wait_no >= {min_events}, true, NULL)"}
-    )
-    return waits.rows.where("reaches_minimum").selectExpr(
+    waits = times.window(wait_no=row_number(), next_ms=after("t_ms"), events=total("1")).rows
+    return waits.where(f"wait_no < events AND events >= {min_events}").selectExpr(
         *APPROACH, "wait_no", "t_ms AS arrival_ms", "next_ms - t_ms AS wait_ms"
     )

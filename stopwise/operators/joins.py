@@ -1,18 +1,51 @@
-"""Joins of large tables with tables that have few rows per key."""
+"""Joins of large tables, in which one key may dominate, with tables that have few rows per key."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
-    """Join facts, in which one key may dominate, to a lookup table.
+from stopwise.operators.lineage import materialize_observing
 
-    There is no broadcast hint, because lookup tables grow with the network. Spark broadcasts the
-    table while its size is under the session's threshold. Beyond that both sides are shuffled, and
-    adaptive execution splits the partitions of dominant keys. It is told to do so even if a later
-    step then needs a shuffle of its own. It can't split a join whose table comes straight out of an
-    aggregation on the same keys, so materialize such a table first.
+MAX_BROADCAST_BYTES = "spark.stopwise.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """A materialized table, and whether its measured size allows a broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> LookupTable:
+        """Materialize the rows and measure them, as JSON text, in the same job."""
+        stored, size = materialize_observing(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+        return cls(stored, size <= limit)
+
+    def reshaped(self, transform: Callable[[DataFrame], DataFrame]) -> LookupTable:
+        """The same data in another layout, which must not be much larger."""
+        return LookupTable(transform(self.rows), self.is_small)
+
+
+def lookup(facts: DataFrame, table: DataFrame | LookupTable, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a lookup table, which is measured first unless that has been done.
+
+    A small table is broadcast, so the facts stay where they are. With a large one both sides are
+    shuffled, and adaptive execution splits the partitions of dominant keys. It can do so because the
+    table is materialized: it never splits a join that reads straight from an aggregation.
     """
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return facts.join(table, on if isinstance(on, Column) else list(on), how)
+    if not isinstance(table, LookupTable):
+        table = LookupTable.of(table)
+    return facts.join(F.broadcast(table.rows) if table.is_small else table.rows.hint("merge"), list(on), how)
+
+
+def union(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, by column name. Columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

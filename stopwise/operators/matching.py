@@ -1,185 +1,172 @@
 """Matching trips to the ordered stops of their line, and the arrivals and runs that follow.
 
-The windows here are partitioned by trip and hold one row per visit or stop, not per ping. A trip ends
-as soon as its visits stop making steady progress, which keeps it about as short as its line.
+A trip ends as soon as its visits stop making steady progress, which keeps it about as short as its line.
+So it is one row here, with its passes, hits and arrivals as arrays, and no step needs a shuffle or a sort.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stopwise.operators.joins import lookup
-from stopwise.operators.network import ONE_WAY
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.network import BACK, ONE_WAY, OUTWARD, STOP_LIST
 from stopwise.operators.trips import TRIP, TRIP_ID
 
 LINK = ["line_no", "from_stop", "to_stop"]
+METHODS = ("direct", "reversed", "single")
 
-_TRIP = f"PARTITION BY {', '.join(TRIP)}"
-_ATTEMPT = f"{_TRIP}, direction"
+# SQL for a matched trip's runs: its successive arrivals at adjacent stops.
+RUNS = """filter(
+    zip_with(arrivals, slice(arrivals, 2, size(arrivals)), (a, b) -> struct(a AS origin, b AS target)),
+    run -> run.target.stop_seq = run.origin.stop_seq + 1L)"""
 
 
-def stop_hits(trip_visits: DataFrame, stops: DataFrame) -> DataFrame:
-    """The stops at which each finished trip was seen, along the stop list that fits it.
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once and gives it a name in the body."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    A trip is tried against the list of its own direction (``direct``) and then against the opposite
-    one (``reversed``). If its direction has no list, the one-way list is tried (``single``). A list
-    fits if the stop numbers rise at every step but the last, where the bus may already have turned.
-    A stop's time is that of the last ping there. All attempts are judged in one pass.
-    """
-    passes = (
-        trip_visits.selectExpr("*", f"max(IF(closes, direction, NULL)) OVER ({_TRIP}) AS heading")
-        .where("heading IS NOT NULL")
+
+def _lists_to_try(lines: DataFrame) -> DataFrame:
+    """For each line and ``heading`` of a trip, the ``first_list`` and ``second_list`` to try, null if absent."""
+
+    def list_of(direction: str, method: str) -> str:
+        stop_list = f"""struct(
+            {direction} AS direction,
+            {method} AS method,
+            transform(stops, (stop, i) -> struct(i AS place, stop.stop_seq, stop.stop_name)) AS stops,
+            reverse(stops.cell) AS cells_from_end)"""
+        return f"get(transform(filter(lists, stops -> stops[0].direction = {direction}), stops -> {stop_list}), 0)"
+
+    return (
+        lines.selectExpr("line_no", "lists", f"explode(array({OUTWARD}, {BACK})) AS heading")
+        .selectExpr("*", "array_contains(flatten(lists).direction, heading) AS is_listed")
         .selectExpr(
-            *TRIP,
+            "line_no",
             "heading",
-            """inline(slice(
-                array(struct(visit_no, cell, last_ms AS t_ms), struct(visit_no + 1 AS visit_no, next.cell, next.t_ms)),
-                1, IF(closes, 2, 1)))""",
+            list_of(f"IF(is_listed, heading, {ONE_WAY})", "IF(is_listed, 'direct', 'single')") + " AS first_list",
+            list_of("IF(is_listed, 1 - heading, NULL)", "'reversed'") + " AS second_list",
         )
     )
-    targets = stops.where("NOT hidden").select("line_no", "cell", "direction", "directions", "stop_seq", "stop_name")
-    in_order = f"{_ATTEMPT} ORDER BY visit_no"
+
+
+def _attempt(stop_list: str) -> str:
+    """SQL for a stop list together with the ``hits`` of the trip's passes on it, null if it doesn't fit."""
+    # Searching from the end finds the last of the stops that share a cell.
+    stop = f"get({stop_list}.stops, size({stop_list}.stops) - int(array_position({stop_list}.cells_from_end, p.cell)))"
+    seen = f"filter(transform(passes, p -> struct({stop} AS stop, p.t_ms)), hit -> hit.stop IS NOT NULL)"
+    last_per_name = "filter(seen, (hit, i) -> hit.stop.stop_name IS DISTINCT FROM get(seen, i + 1).stop.stop_name)"
+    steps_back = "filter(hits, (hit, i) -> i + 2 < size(hits) AND hit.stop.place >= hits[i + 1].stop.place)"
+    verdict = f"IF(size(hits) > 0 AND size({steps_back}) = 0, struct({stop_list} AS list, hits AS hits), NULL)"
+    return _let("hits", _let("seen", seen, last_per_name), verdict)
+
+
+def match_trips(trips: DataFrame, lines: LookupTable) -> DataFrame:
+    """One row per trip with the stop list that fits it and its ``hits`` there. All of that is null if none does.
+
+    A trip is tried against the list of its own direction (``direct``) and then against the opposite
+    one (``reversed``). If its direction has no list, the one-way list is tried (``single``). A list
+    fits if the stop numbers rise at every step but the last, where the bus may already have turned.
+    A stop's time is that of the last ping there.
+    """
+    headed = trips.selectExpr(*TRIP, "direction AS heading", "passes")
+    # Behind explode(), the match is computed once, whichever of its parts later steps filter on.
     return (
-        lookup(passes, targets, ["line_no", "cell"])
-        .selectExpr(
-            *TRIP,
-            "direction",
-            "visit_no",
-            "stop_seq",
-            "stop_name",
-            "t_ms",
-            f"""CASE
-                WHEN direction = heading THEN 'direct'
-                WHEN array_contains(directions, heading) THEN IF(direction = 1 - heading, 'reversed', NULL)
-                WHEN direction = {ONE_WAY} THEN 'single' END AS method""",
-        )
-        .where("method IS NOT NULL")
-        .selectExpr("*", f"lead(stop_name) OVER ({in_order}) AS next_name")
-        .where("stop_name IS DISTINCT FROM next_name")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_order}) AS hit_no",
-            f"lag(stop_seq) OVER ({in_order}) >= stop_seq AND next_name IS NOT NULL AS goes_back",
-        )
-        .selectExpr("*", f"max(goes_back) OVER ({_ATTEMPT}) <=> true AS fails")
-        .where("NOT fails")
-        .selectExpr("*", f"max(method = 'direct') OVER ({_TRIP}) AS direct_fits")
-        .where("method = 'direct' OR NOT direct_fits")
-        .select(*TRIP_ID, "hit_no", "line_no", "direction", "method", "stop_seq", "stop_name", "t_ms")
+        lookup(headed, lines.reshaped(_lists_to_try), ["line_no", "heading"])
+        .selectExpr(*TRIP, f"explode(array(coalesce({_attempt('first_list')}, {_attempt('second_list')}))) AS match")
+        .selectExpr(*TRIP, "match.list.direction", "match.list.method", "match.list.stops", "match.hits")
     )
 
 
-def stop_arrivals(hits: DataFrame, stops: DataFrame, max_hop_s: int) -> DataFrame:
-    """A time at every stop of each matched trip, and the ``source`` of that time.
+def with_arrivals(matches: DataFrame, max_hop_s: int) -> DataFrame:
+    """Replace a match's ``stops`` by ``stop_count`` and ``arrivals``: times at the stops, each with its ``source``.
 
     Stops missed between two hits are ``filled`` at even hops. The trip is extended to the start
     (``head``) and the end (``tail``) of its list at the pace of its first and last hop. Nothing is
     estimated from hops of ``max_hop_s`` or more. If the last hit goes backwards, it replaces the one
-    before it.
-
-    Each hit claims a range of stop numbers around its own and a pace on either side. One join with
-    the listed stops then yields the arrivals, so gaps in the numbering cost nothing.
+    before it. Times are spaced by stop number but made only for listed stops, so gaps in the numbering
+    cost nothing.
     """
-    in_order = f"{_TRIP} ORDER BY hit_no"
 
     def short(gap_ms: str) -> str:
         return f"IF({gap_ms} < {max_hop_s * 1000}, {gap_ms}, NULL)"
 
-    claims = (
-        hits.selectExpr(
-            *TRIP,
-            "direction",
-            "hit_no",
-            "t_ms",
-            "bigint(stop_seq) AS hit_seq",
-            f"lead(stop_seq) OVER ({in_order}) - bigint(stop_seq) AS rise",
-            f"lead(t_ms) OVER ({in_order}) - t_ms AS elapsed_ms",
-        )
-        .where("rise IS NULL OR rise > 0")
-        .selectExpr("*", f"IF(rise > 1, {short('elapsed_ms DIV rise')}, NULL) AS hop_ms")
+    def arrival(stop: str, leg: str, pace_ms: str, source: str) -> str:
+        t_ms = f"{leg}.t_ms + ({stop}.stop_seq - {leg}.stop_seq) * {pace_ms}"
+        return f"struct({stop}.stop_seq, {stop}.stop_name, {t_ms} AS t_ms, {source} AS source)"
+
+    # A leg leads from a hit to the next. It has a hop_ms if the stops in between are to be filled.
+    rise = "(b.stop.stop_seq - bigint(a.stop.stop_seq))"
+    legs = f"""filter(
+        zip_with(hits, slice(hits, 2, size(hits)), (a, b) -> struct(
+            a.stop.place, bigint(a.stop.stop_seq) AS stop_seq, a.t_ms, b.stop.place AS next_place, {rise} AS rise,
+            IF({rise} > 1, {short(f"(b.t_ms - a.t_ms) DIV {rise}")}, NULL) AS hop_ms)),
+        leg -> leg.rise IS NULL OR leg.rise > 0)"""
+    on_leg = arrival("stops[i]", "leg", "coalesce(leg.hop_ms, 0)", "IF(i = leg.place, 'observed', 'filled')")
+    body = f"""flatten(transform(legs, leg -> transform(
+        sequence(leg.place, IF(leg.hop_ms IS NULL, leg.place, leg.next_place - 1)), i -> {on_leg})))"""
+    head = f"""transform(
+        filter(stops, stop -> head_ms IS NOT NULL AND stop.place < first_leg.place AND stop.stop_seq >= 1),
+        stop -> {arrival("stop", "first_leg", "head_ms", "'head'")})"""
+    tail = f"""transform(
+        filter(stops, stop -> tail_ms IS NOT NULL AND stop.place > last_leg.place),
+        stop -> {arrival("stop", "last_leg", "tail_ms", "'tail'")})"""
+    first_gap = "coalesce(first_leg.hop_ms, get(legs, 1).t_ms - first_leg.t_ms)"
+    last_gap = "last_leg.t_ms - leg_before.t_ms - coalesce(leg_before.hop_ms * (leg_before.rise - 1), 0)"
+    return (
+        matches.selectExpr("*", f"{legs} AS legs")
         .selectExpr(
-            "*",
-            f"coalesce(hop_ms, lead(t_ms) OVER ({in_order}) - t_ms) AS gap_after_ms",
-            f"t_ms - lag(t_ms + coalesce(hop_ms * (rise - 1), 0)) OVER ({in_order}) AS gap_before_ms",
+            "*", "legs[0] AS first_leg", "element_at(legs, -1) AS last_leg", "try_element_at(legs, -2) AS leg_before"
         )
+        .selectExpr("*", f"{short(first_gap)} AS head_ms", f"{short(last_gap)} AS tail_ms")
         .selectExpr(
-            *TRIP,
-            "direction",
-            "hit_no",
-            "hit_seq",
-            "t_ms",
-            "rise",
-            f"IF(hit_no = 1, {short('gap_after_ms')}, NULL) AS pace_before_ms",
-            f"IF(rise IS NULL, {short('gap_before_ms')}, hop_ms) AS pace_after_ms",
+            *(column for column in matches.columns if column != "stops"),
+            "array_size(stops) AS stop_count",
+            f"explode(array({head} || {body} || {tail})) AS arrivals",
         )
     )
-    listed = stops.selectExpr("line_no AS list_line", "direction AS list_direction", "stop_seq", "stop_name")
-    claimed = F.expr(
-        """line_no = list_line AND direction = list_direction AND CASE
-            WHEN stop_seq < hit_seq THEN pace_before_ms IS NOT NULL AND stop_seq >= 1
-            WHEN stop_seq > hit_seq THEN pace_after_ms IS NOT NULL AND (rise IS NULL OR stop_seq < hit_seq + rise)
-            ELSE true END"""
-    )
-    return lookup(claims, listed, claimed).selectExpr(
-        *TRIP_ID,
-        f"row_number() OVER ({in_order}, stop_seq) AS arrival_no",
-        "line_no",
-        "direction",
-        "stop_seq",
-        "stop_name",
-        "t_ms + (stop_seq - hit_seq) * coalesce(IF(stop_seq < hit_seq, pace_before_ms, pace_after_ms), 0) AS t_ms",
-        """CASE
-            WHEN stop_seq = hit_seq THEN 'observed'
-            WHEN stop_seq < hit_seq THEN 'head'
-            WHEN rise IS NULL THEN 'tail'
-            ELSE 'filled' END AS source""",
-    )
 
 
-def link_runs(arrivals: DataFrame) -> DataFrame:
-    """One run per two successive arrivals at adjacent stops. It is ``observed`` if both times were."""
-    in_order = f"{_TRIP} ORDER BY arrival_no"
-    return (
-        arrivals.selectExpr("*", f"lead(struct(stop_seq, stop_name, t_ms, source)) OVER ({in_order}) AS next")
-        .where("next.stop_seq = stop_seq + 1L")
-        .selectExpr(
-            *TRIP_ID,
-            f"row_number() OVER ({in_order}) AS run_no",
-            "line_no",
-            "direction",
-            "stop_seq AS from_seq",
-            "stop_name AS from_stop",
-            "next.stop_name AS to_stop",
-            "t_ms AS from_ms",
-            "next.t_ms AS to_ms",
-            "next.t_ms - t_ms AS duration_ms",
-            "source = 'observed' AND next.source = 'observed' AS observed",
-        )
-    )
+def _numbered(matches: DataFrame, items: str, number: str, columns: Sequence[str]) -> DataFrame:
+    """One row per ``item`` of an array, with the trip, a number from 1 and the given columns."""
+    exploded = matches.selectExpr("*", f"posexplode({items}) AS (item_index, item)")
+    return exploded.selectExpr(*TRIP_ID, f"item_index + 1 AS {number}", *columns)
+
 
+def stop_hits(matches: DataFrame) -> DataFrame:
+    """One row per stop at which a matched trip was seen."""
+    columns = [*STOP_LIST, "method", "item.stop.stop_seq", "item.stop.stop_name", "item.t_ms"]
+    return _numbered(matches, "hits", "hit_no", columns)
 
-def stop_events(runs: DataFrame) -> DataFrame:
+
+def stop_arrivals(timed_trips: DataFrame) -> DataFrame:
+    """One row per seen or estimated time at a stop."""
+    return _numbered(timed_trips, "arrivals", "arrival_no", [*STOP_LIST, "item.*"])
+
+
+def link_runs(timed_trips: DataFrame) -> DataFrame:
+    """One run per two successive arrivals at adjacent stops. It is ``observed`` if both times were."""
+    columns = [
+        *STOP_LIST,
+        "item.origin.stop_seq AS from_seq",
+        "item.origin.stop_name AS from_stop",
+        "item.target.stop_name AS to_stop",
+        "item.origin.t_ms AS from_ms",
+        "item.target.t_ms AS to_ms",
+        "item.target.t_ms - item.origin.t_ms AS duration_ms",
+        "item.origin.source = 'observed' AND item.target.source = 'observed' AS observed",
+    ]
+    return _numbered(timed_trips, RUNS, "run_no", columns)
+
+
+def stop_events(timed_trips: DataFrame) -> DataFrame:
     """The moments at which a trip passes a stop, keyed by the stop it came from.
 
     Every run gives an event at its end. It gives one at its start too, unless the previous run ended
     there. A trip's first event has an empty ``prev_stop``.
     """
-    in_order = f"{_TRIP} ORDER BY run_no"
-    return (
-        runs.selectExpr(
-            "*",
-            f"lag(from_stop, 1, '') OVER ({in_order}) AS previous_from",
-            f"lag(to_stop) OVER ({in_order}) <=> from_stop AS continues",
-        )
-        .selectExpr(
-            *TRIP,
-            "run_no",
-            """inline(slice(
-                array(
-                    struct(0 AS side, previous_from AS prev_stop, from_stop AS stop_name, from_ms AS t_ms),
-                    struct(1 AS side, from_stop AS prev_stop, to_stop AS stop_name, to_ms AS t_ms)),
-                IF(continues, 2, 1), 2))""",
-        )
-        .selectExpr(
-            *TRIP_ID, f"row_number() OVER ({in_order}, side) AS event_no", "line_no", "prev_stop", "stop_name", "t_ms"
-        )
-    )
+    came_from = "coalesce(get(runs, i - 1).origin.stop_name, '')"
+    at_start = f"struct({came_from} AS prev_stop, run.origin.stop_name, run.origin.t_ms)"
+    at_end = "struct(run.origin.stop_name AS prev_stop, run.target.stop_name, run.target.t_ms)"
+    continues = "get(runs, i - 1).target.stop_name = run.origin.stop_name"
+    events = f"flatten(transform(runs, (run, i) -> IF({continues}, array({at_end}), array({at_start}, {at_end}))))"
+    return _numbered(timed_trips, _let("runs", RUNS, events), "event_no", ["line_no", "item.*"])

@@ -1,6 +1,7 @@
 """From the raw stop table and the fleet register to the lookups that matching needs.
 
-A line's stops are treated as a group of bounded size once repeated entries are gone.
+Repeated entries are reduced before the first shuffle. What is left of a line is as long as its route, so
+a line's stops can then be held in one row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id, is_located
 from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
 
 STOP_LIST = ["line_no", "direction"]
 LIST_ORDER = "PARTITION BY line_no, direction ORDER BY stop_seq"
@@ -37,33 +37,46 @@ def listed_stops(bus_stops: DataFrame, cell_size_m: float) -> DataFrame:
     )
 
 
-def with_stop_roles(stops: DataFrame) -> DataFrame:
-    """Add what matching must know about a listed stop's place in its line.
+def lines(listed: DataFrame) -> DataFrame:
+    """One row per line.
 
-    - ``directions``: the directions for which the line has a list.
-    - ``terminal``: the position of the line's terminal, null if it has none.
-    - ``hidden``: a later stop of the list lies in the same cell and takes its pings.
-    - ``on_line``: the cell belongs to a list of at least two stops.
-    - ``leads_cell``: true for one stop per line and cell.
+    - ``lists``: its stop lists by ascending direction, each an array of stops in order.
+    - ``terminal``: the last stop of its first list that isn't the way back, null if it has none.
+    - ``cells``: the cells that count as its stops. Lists of one stop add none.
     """
-    line, cell = "PARTITION BY line_no", "PARTITION BY line_no, cell"
-    main_list_end = f"IF(direction = {BACK}, NULL, struct(-bigint(direction), stop_seq))"
+    stop = "struct(direction, stop_seq, stop_name, lng, lat, cell, entries)"
+    lists = "transform(array_distinct(stops.direction), way -> filter(stops, stop -> stop.direction = way))"
     return (
-        stops.selectExpr(
-            "*",
-            f"collect_set(direction) OVER ({line}) AS directions",
-            f"max_by(struct(lng, lat), {main_list_end}) OVER ({line}) AS terminal",
-        )
-        .selectExpr("*", "count(*) OVER (PARTITION BY line_no, direction) AS stop_count")
+        listed.groupBy("line_no")
+        .agg(F.expr(f"sort_array(collect_list({stop})) AS stops"))
+        .selectExpr("line_no", f"{lists} AS lists")
         .selectExpr(
             "*",
-            f"lead(direction) OVER ({cell} ORDER BY direction, stop_seq) <=> direction AS hidden",
-            f"row_number() OVER ({cell} ORDER BY direction, stop_seq) = 1 AS leads_cell",
-            f"max(stop_count) OVER ({cell}) > 1 AS on_line",
+            f"element_at(get(filter(lists, stops -> stops[0].direction != {BACK}), 0), -1) AS terminal",
+            "array_distinct(flatten(filter(lists, stops -> size(stops) > 1)).cell) AS cells",
         )
     )
 
 
+def stops_of(lines: DataFrame) -> DataFrame:
+    """One row per listed stop, with its ``place`` from 0, its list's ``stop_count`` and the ``next`` stop."""
+    return (
+        lines.selectExpr("line_no", "explode(lists) AS stops")
+        .selectExpr("*", "posexplode(stops) AS (place, stop)")
+        .selectExpr("line_no", "stop.*", "place", "size(stops) AS stop_count", "get(stops, place + 1) AS next")
+    )
+
+
+def cells_of(lines: DataFrame) -> DataFrame:
+    """Each ``line_no`` and ``cell`` that counts as one of the line's stops."""
+    return lines.selectExpr("line_no", "explode(cells) AS cell")
+
+
+def segments(stops: DataFrame) -> DataFrame:
+    """Every stop but the last of its list. A segment leads from there to the ``next`` stop."""
+    return stops.where("next IS NOT NULL")
+
+
 def stop_lists(stops: DataFrame) -> DataFrame:
     """One row per line and direction with its stops in order."""
     return stops.groupBy(*STOP_LIST).agg(
@@ -95,12 +108,6 @@ def terminals(stops: DataFrame) -> DataFrame:
     )
 
 
-def segments(stops: DataFrame) -> DataFrame:
-    """Every stop but the last of its list, with the ``next`` stop as a struct."""
-    following = f"lead(struct(stop_seq, stop_name, lng, lat, cell)) OVER ({LIST_ORDER}) AS next"
-    return stops.selectExpr("*", following).where("next IS NOT NULL")
-
-
 def cell_links(stops: DataFrame) -> DataFrame:
     """Each line's directed links between cells. The last pair of stops on a link gives it its names."""
     return (
@@ -111,12 +118,16 @@ def cell_links(stops: DataFrame) -> DataFrame:
     )
 
 
-def line_cells(stops: DataFrame) -> DataFrame:
-    """The cells that count as a line's stops, with the stops' names. Lists of one stop add none."""
-    listed = stops.where("stop_count > 1")
-    cells = listed.groupBy("line_no", "cell").agg(F.expr("sort_array(collect_set(stop_name)) AS stop_names"))
-    sharing = materialize(listed.groupBy("cell").agg(F.expr("count(DISTINCT line_no) AS lines_in_cell")))
-    return lookup(cells, sharing, ["cell"]).select("line_no", "cell", "stop_names", "lines_in_cell")
+def line_cells(lines: DataFrame) -> DataFrame:
+    """Each line's cells, with the names of its stops there and the number of lines that share the cell."""
+    named = (
+        stops_of(lines)
+        .where("stop_count > 1")
+        .groupBy("line_no", "cell")
+        .agg(F.expr("sort_array(collect_set(stop_name)) AS stop_names"))
+    )
+    sharing = cells_of(lines).groupBy("cell").agg(F.expr("count(*) AS lines_in_cell"))
+    return lookup(named, sharing, ["cell"]).select("line_no", "cell", "stop_names", "lines_in_cell")
 
 
 def vehicle_lines(bus_fleet: DataFrame) -> DataFrame:

@@ -9,29 +9,101 @@ The results are exactly those of a plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize, materialize_counting
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.lineage import materialize, materialize_counting, materialize_observing
 
 MAX_GROUP_ROWS = "spark.stopwise.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-_BLOCKS_PER_LIMIT = 10
-_MAX_BROADCAST_KEYS = 100_000
-_FOLD_PIECE = 256
-_BLOCK, _POSITION = "_block", "_position"
+BLOCK = "_block"
 
-Transform = Callable[[DataFrame], DataFrame]
+_POSITION = "_position"
+_BLOCKS_PER_LIMIT = 10
+_MIN_BLOCK_ROWS = 4
 
 
 def max_group_rows(rows: DataFrame) -> int:
     """The most rows of one group that the session lets a single task handle."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    return max(int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))), _MIN_BLOCK_ROWS)
+
+
+@dataclass(frozen=True)
+class WindowFunction:
+    """A window function, and how to put its result together from blocks.
+
+    Attributes:
+        call: The function as SQL.
+        frame: Its frame clause.
+        summary: The aggregate that stands for a whole block.
+        across: The function to run over a group's summaries.
+        combine: The result, from the values ``inside`` the block and ``across`` the blocks, and the ``summary``.
+    """
+
+    call: str
+    frame: str
+    summary: str
+    across: Callable[[str], WindowFunction]
+    combine: str
+
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
+        """The plain window expression."""
+        return f"{self.call} OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {self.frame})"
+
+
+def before(value: str) -> WindowFunction:
+    """The nearest non-null value among the earlier rows."""
+    return WindowFunction(
+        call=f"last({value}, true)",
+        frame="ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+        summary=f"max_by({value}, IF(({value}) IS NULL, NULL, {_POSITION}))",
+        across=before,
+        combine="coalesce({inside}, {across})",
+    )
+
+
+def after(value: str) -> WindowFunction:
+    """The nearest non-null value among the later rows."""
+    return WindowFunction(
+        call=f"lead({value}) IGNORE NULLS",
+        frame="",
+        summary=f"min_by({value}, IF(({value}) IS NULL, NULL, {_POSITION}))",
+        across=after,
+        combine="coalesce({inside}, {across})",
+    )
+
+
+def running_sum(value: str) -> WindowFunction:
+    """The sum of a non-null whole number over the rows up to and including each row."""
+    return WindowFunction(
+        call=f"sum({value})",
+        frame="ROWS UNBOUNDED PRECEDING",
+        summary=f"sum({value})",
+        across=running_sum,
+        combine="{inside} + {across} - {summary}",
+    )
+
+
+def total(value: str) -> WindowFunction:
+    """The sum of a non-null whole number over the whole group."""
+    return WindowFunction(
+        call=f"sum({value})",
+        frame="ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+        summary=f"sum({value})",
+        across=total,
+        combine="{across}",
+    )
+
+
+def row_number() -> WindowFunction:
+    """The row's number in its group, from 1."""
+    return running_sum("1")
 
 
 @dataclass(frozen=True)
@@ -42,7 +114,7 @@ class OrderedGroups:
 
     Attributes:
         whole: The rows of groups that fit into a task.
-        split: The rows of larger groups, with their block and position, or None if there are none.
+        split: The rows of larger groups, with their ``BLOCK``, or None if there are none.
     """
 
     keys: Sequence[str]
@@ -56,182 +128,71 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int | None = None) -> OrderedGroups:
         """Materialize the rows, find the groups of more than ``limit`` rows and cut those into blocks."""
         limit = limit or max_group_rows(rows)
-        rows, total = materialize_counting(rows)
-        groups = cls(keys, order, limit, rows)
-        if total <= limit:
-            return groups
-        large, count = materialize_counting(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
-        if not count:
-            return groups
-        if count <= _MAX_BROADCAST_KEYS:
-            large = F.broadcast(large)
-        # The row id lets the ranges cut through a long run of identical rows.
-        split = (
-            lookup(rows.withColumn(_POSITION, F.monotonically_increasing_id()), large, keys, "left_semi")
-            .repartitionByRange(*keys, *order, _POSITION)
-            .sortWithinPartitions(*keys, *order)
-            .withColumn(_POSITION, F.monotonically_increasing_id())
-            .withColumn(_BLOCK, F.expr(f"{_POSITION} DIV {groups._block_rows}"))
-        )
-        return cls(keys, order, limit, lookup(rows, large, keys, "left_anti"), materialize(split), True)
+        rows, count = materialize_counting(rows)
+        if count <= limit:
+            return cls(keys, order, limit, rows)
+        sizes, split_count = materialize_observing(rows.groupBy(*keys).count().where(f"count > {limit}"), "sum(count)")
+        if not split_count:
+            return cls(keys, order, limit, rows)
+        large = LookupTable.of(sizes.drop("count"))
+        split = _cut_into_blocks(lookup(rows, large, keys, "left_semi"), split_count, [*keys, *order], limit)
+        return cls(keys, order, limit, lookup(rows, large, keys, "left_anti"), split, split_is_stored=True)
 
     @property
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
         if self.split is None:
             return self.whole
-        return self.whole.unionByName(self.split.drop(_BLOCK, _POSITION))
+        return self.whole.unionByName(self.split.drop(BLOCK, _POSITION))
 
     def with_columns(self, **values: str) -> OrderedGroups:
         """Add or replace columns that depend on the row alone."""
         columns = {name: F.expr(value) for name, value in values.items()}
-        return self._map(lambda rows: rows.withColumns(columns))
+        return self.map(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: str) -> OrderedGroups:
         """Keep the rows that meet the condition. Later functions see only those."""
-        return self._map(lambda rows: rows.where(condition))
-
-    def neighbours(
-        self, before: Mapping[str, str] | None = None, after: Mapping[str, str] | None = None
-    ) -> OrderedGroups:
-        """Add columns with the nearest non-null value among the earlier or the later rows."""
-        before, after = before or {}, after or {}
-        position = f"IF({{0}} IS NULL, NULL, {_POSITION})"
-        return self._window(
-            inside={name: f"lag({value}) IGNORE NULLS OVER (%s)" for name, value in before.items()}
-            | {name: f"lead({value}) IGNORE NULLS OVER (%s)" for name, value in after.items()},
-            summaries={name: f"max_by({value}, {position.format(value)})" for name, value in before.items()}
-            | {name: f"min_by({value}, {position.format(value)})" for name, value in after.items()},
-            across=lambda blocks: blocks.neighbours(
-                {_carried(name): _summary(name) for name in before}, {_carried(name): _summary(name) for name in after}
-            ),
-            combine="coalesce({inside}, {carried})",
-        )
-
-    def running_sum(self, name: str, value: str) -> OrderedGroups:
-        """Add the sum of a non-null whole number over the rows up to and including each row."""
-        return self._window(
-            inside={name: f"sum({value}) OVER (%s ROWS UNBOUNDED PRECEDING)"},
-            summaries={name: f"sum({value})"},
-            across=lambda blocks: blocks.running_sum(_carried(name), _summary(name)).with_columns(
-                **{_carried(name): f"{_carried(name)} - {_summary(name)}"}
-            ),
-            combine="{inside} + {carried}",
-        )
-
-    def numbered(self, name: str) -> OrderedGroups:
-        """Number each group's rows from 1."""
-        return self.running_sum(name, "1")
-
-    def regroup(self, summarise: Transform, order: Sequence[str]) -> OrderedGroups:
-        """Aggregate stretches of rows and go on with the results in a new order.
-
-        ``summarise`` must group by the keys and by the first column of ``order``, a running number
-        of the stretches, and may give only a few rows for each.
-        """
-        split = self.split and summarise(self.split).withColumns(
-            {_POSITION: F.struct(*order), _BLOCK: F.expr(f"{order[0]} DIV {self._block_rows}")}
-        )
-        return OrderedGroups(self.keys, order, self.limit, summarise(self.whole), split)
-
-    def scan(self, name: str, step: str, start: str) -> OrderedGroups:
-        """Run a finite automaton along each group and add the state it is in after each row.
-
-        States are numbered from 0. ``step`` gives a row's array of next states, indexed by the
-        current state, and ``start`` the state before a group's first row. A block is summarised by
-        the step that its rows make together, so blocks don't wait for each other.
-        """
-        whole = _scan_groups(self.whole, self.keys, self.order, name, step, start)
-        if self.split is None:
-            return replace(self, whole=whole)
-        split, block = self._stored_split(), [*self.keys, _BLOCK]
-        blocks = split.groupBy(*block).agg(
-            F.expr(f"sort_array(collect_list(struct({_POSITION}, {step} AS step))).step AS steps"),
-            F.expr(f"min({start}) AS start"),
-        )
-        joint_step = "transform(steps[0], (_, entry) -> aggregate(steps, entry, (state, step) -> step[state]))"
-        entries = (
-            self._of_blocks(blocks.selectExpr(*block, "start", f"{joint_step} AS step"))
-            .scan("exit", "step", "start")
-            .neighbours(before={"entry": "exit"})
-            .rows.selectExpr(*block, "coalesce(entry, start) AS _entry")
-        )
-        split = _scan_groups(split.join(entries, block), block, [_POSITION], name, step, "_entry").drop("_entry")
-        return replace(self, whole=whole, split=split, split_is_stored=False)
-
-    @property
-    def _block_rows(self) -> int:
-        return max(self.limit // _BLOCKS_PER_LIMIT, 2)
-
-    def _map(self, transform: Transform) -> OrderedGroups:
-        return replace(self, whole=transform(self.whole), split=self.split and transform(self.split))
-
-    def _stored_split(self) -> DataFrame:
-        """The split rows are read twice, for the summaries and for the result."""
-        return self.split if self.split_is_stored else materialize(self.split)
-
-    def _of_blocks(self, summaries: DataFrame) -> OrderedGroups:
-        """Block summaries are ordered groups in turn. Each range partition adds a block of its own."""
-        partitions = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return OrderedGroups.of(summaries, self.keys, [_BLOCK], max(self.limit, 4 * partitions))
-
-    def _window(
-        self,
-        inside: Mapping[str, str],
-        summaries: Mapping[str, str],
-        across: Callable[[OrderedGroups], OrderedGroups],
-        combine: str,
-    ) -> OrderedGroups:
-        """Add window columns.
-
-        ``inside`` has the window functions, with ``%s`` for the window. For split groups,
-        ``summaries`` condenses each block, ``across`` derives from those what each block is
-        carried, and ``combine`` merges that with the result inside the block.
-        """
-
-        def over(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
-            window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-            return {name: function.replace("%s", window) for name, function in inside.items()}
-
-        whole = self.whole.selectExpr("*", *(f"{sql} AS {name}" for name, sql in over(self.keys, self.order).items()))
-        if self.split is None:
-            return replace(self, whole=whole)
-        split, block = self._stored_split(), [*self.keys, _BLOCK]
-        blocks = split.groupBy(*block).agg(*(F.expr(f"{sql} AS {_summary(name)}") for name, sql in summaries.items()))
-        carried = across(self._of_blocks(blocks)).rows.select(*block, *map(_carried, inside))
-        results = (
-            f"{combine.format(inside=sql, carried=_carried(name))} AS {name}"
-            for name, sql in over(block, [_POSITION]).items()
-        )
-        split = split.join(carried, block).selectExpr(*split.columns, *results)
-        return replace(self, whole=whole, split=split, split_is_stored=False)
-
-
-def _summary(name: str) -> str:
-    return f"_summary_{name}"
-
-
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
-
-
-def _scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, step: str, start: str
-) -> DataFrame:
-    """Pack each group, whose size is bounded, into an array, fold over it and unpack it again."""
-    fields = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
-    packed = rows.groupBy(*keys).agg(
-        F.expr(f"sort_array(collect_list(struct({', '.join(fields)}, {step} AS _step))) AS _rows"),
-        F.expr(f"min({start}) AS _start"),
-    )
-    # Appending copies the array, so states are gathered in short pieces that are joined afterwards.
-    piece = f"""aggregate(
-        slice(_rows, first, {_FOLD_PIECE}), slice(done, -1, 1),
-        (states, row) -> array_append(states, row._step[element_at(states, -1)]))"""
-    states = f"""aggregate(
-        sequence(1, size(_rows), {_FOLD_PIECE}), array(_start),
-        (done, first) -> concat(done, slice({piece}, 2, {_FOLD_PIECE})),
-        done -> slice(done, 2, size(_rows)))"""
-    return packed.selectExpr(*keys, f"inline(arrays_zip(_rows, {states})) AS (_row, {name})").selectExpr(
-        *keys, *(f"_row.{field} AS {field}" for field in fields), name
+        return self.map(lambda rows: rows.where(condition))
+
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Apply a step that treats each row on its own and passes unknown columns on."""
+        return replace(self, whole=transform(self.whole), split=None if self.split is None else transform(self.split))
+
+    def within(self, *columns: str) -> OrderedGroups:
+        """Divide the groups further by more columns."""
+        return replace(self, keys=[*self.keys, *columns])
+
+    def window(self, **functions: WindowFunction) -> OrderedGroups:
+        """Add a new column for each function. Functions that are given together share one pass."""
+        plain = (f"{function.over(self.keys, self.order)} AS {name}" for name, function in functions.items())
+        split = None if self.split is None else self._window_in_blocks(functions)
+        return replace(self, whole=self.whole.selectExpr("*", *plain), split=split, split_is_stored=False)
+
+    def _window_in_blocks(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        # The rows are read twice, for the summaries and for the result.
+        rows = self.split if self.split_is_stored else materialize(self.split)
+        block = [*self.keys, BLOCK]
+        summaries, across, results = [], {}, []
+        for name, function in functions.items():
+            parts = {"summary": f"_summary_{name}", "across": f"_across_{name}"}
+            summaries.append(F.expr(f"{function.summary} AS {parts['summary']}"))
+            across[parts["across"]] = function.across(parts["summary"])
+            results.append(f"{function.combine.format(inside=function.over(block, [_POSITION]), **parts)} AS {name}")
+        # The summaries are ordered groups in turn, and get blocks of their own if there are very many.
+        blocks = rows.groupBy(*self.keys, F.col(BLOCK).alias("block_no")).agg(*summaries)
+        blocks = OrderedGroups.of(blocks, self.keys, ["block_no"], self.limit).window(**across).rows
+        return rows.join(blocks.withColumnRenamed("block_no", BLOCK), block).selectExpr(*rows.columns, *results)
+
+
+def _cut_into_blocks(rows: DataFrame, count: int, order: Sequence[str], limit: int) -> DataFrame:
+    """Sort ``count`` rows across tasks, and give each a position and a block that rise in that order."""
+    block_rows = max(limit // _BLOCKS_PER_LIMIT, _MIN_BLOCK_ROWS)
+    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / block_rows))
+    # The first row id lets the ranges cut through a long run of identical rows.
+    return materialize(
+        rows.withColumn(_POSITION, F.monotonically_increasing_id())
+        .repartitionByRange(ranges, *order, _POSITION)
+        .sortWithinPartitions(*order)
+        .withColumn(_POSITION, F.monotonically_increasing_id())
+        .withColumn(BLOCK, F.expr(f"{_POSITION} DIV {block_rows}"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE, distance_m
-from stopwise.operators.joins import lookup
 
 
 def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +32,7 @@ def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: S
     metres = distance_m("lon", "lat", "place_lon", "place_lat")
     # Behind explode(), the distance is computed once instead of again inside the join condition.
     return (
-        lookup(tiled, copies, [*on, "tile_row", "tile_column"])
+        tiled.join(copies, [*on, "tile_row", "tile_column"])
         .drop("tile_row", "tile_column")
         .withColumn("metres", F.explode(F.array(metres)))
         .where(f"metres <= {radius_m}")

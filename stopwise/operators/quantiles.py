@@ -5,9 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, running_sum, total
 
 
 def percentiles(
@@ -19,15 +17,9 @@ def percentiles(
     before the shuffle, and the ranks come from a running sum over those counts.
     """
     counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies"))
-    ranked = OrderedGroups.of(counts, keys, [value]).running_sum("last_rank", "copies").rows
-    sizes = materialize(ranked.groupBy(*keys).agg(F.expr(f"sum(copies) AS {count_as}")))
-    return (
-        lookup(ranked, sizes, keys)
-        .groupBy(*keys, count_as)
-        .agg(
-            *(
-                F.expr(f"min(IF(100 * last_rank >= {percent} * {count_as}, {value}, NULL)) AS {name}")
-                for name, percent in percents.items()
-            )
-        )
+    ranked = OrderedGroups.of(counts, keys, [value]).window(last_rank=running_sum("copies"), size=total("copies"))
+    picks = (
+        F.min(F.when(100 * F.col("last_rank") >= percent * F.col("size"), F.col(value))).alias(name)
+        for name, percent in percents.items()
     )
+    return ranked.rows.groupBy(*keys).agg(F.sum("copies").alias(count_as), *picks)

@@ -1,8 +1,8 @@
 """Working sessions: a tracker's pings between silences.
 
 No silence can hide inside a time slot that is as long as the allowed gap. Sessions therefore follow
-from the first and last ping of each slot. Those are aggregated before the shuffle, so the window
-that links them sees one row per slot however many pings a tracker sends.
+from the span between the first and last ping of each slot. Spans are aggregated before the shuffle, so
+the window that links them sees one row per slot however many pings a tracker sends.
 """
 
 from pyspark.sql import DataFrame
@@ -28,15 +28,18 @@ def slot_spans(slotted_pings: DataFrame) -> DataFrame:
     )
 
 
+def starts_session(t_ms: str, previous_ms: str, gap_ms: int, within_date: bool = False) -> str:
+    """SQL for whether a ping starts a session, given the time of the ping before it, if any."""
+    allowed = f"least({gap_ms}, pmod({t_ms}, {DAY_MS}))" if within_date else gap_ms
+    return f"coalesce({t_ms} - {previous_ms} > {allowed}, true)"
+
+
 def link_spans(spans: DataFrame, gap_ms: int, within_date: bool = False) -> DataFrame:
     """Add ``session_ms`` to disjoint spans: the start of the unbroken stretch that each belongs to."""
     window = "PARTITION BY monitor_id ORDER BY first_ms"
-    continues = f"first_ms - previous_ms <= {gap_ms}"
-    if within_date:
-        continues += f" AND first_ms - previous_ms <= pmod(first_ms, {DAY_MS})"
-    return (
-        spans.selectExpr("*", f"lag(last_ms) OVER ({window}) AS previous_ms")
-        .selectExpr("*", f"max(IF({continues}, NULL, first_ms)) OVER ({window}) AS session_ms")
+    starts = starts_session("first_ms", "previous_ms", gap_ms, within_date)
+    return spans.selectExpr("*", f"lag(last_ms) OVER ({window}) AS previous_ms").selectExpr(
+        "*", f"max(IF({starts}, first_ms, NULL)) OVER ({window}) AS session_ms"
     )
 
 
@@ -49,21 +52,20 @@ def session_totals(linked_spans: DataFrame) -> DataFrame:
 
 def sessions(pings: DataFrame, rules: Rules) -> DataFrame:
     """The sessions that have enough pings."""
-    gap_ms = rules.session_gap_s * 1000
-    spans = link_spans(slot_spans(with_slot(pings, gap_ms)), gap_ms)
+    spans = link_spans(slot_spans(with_slot(pings, rules.session_gap_ms)), rules.session_gap_ms)
     return session_totals(spans).where(f"pings >= {rules.min_session_pings}")
 
 
-def in_sessions(rows: DataFrame, pings: DataFrame, rules: Rules, within_date: bool = False) -> DataFrame:
-    """Add ``session_ms`` to rows taken from ``pings``, and drop those whose session is too short.
+def in_sessions(pings: DataFrame, rules: Rules, within_date: bool = False) -> DataFrame:
+    """Add ``session_ms`` to the pings, and drop those whose session is too short.
 
     With ``within_date``, midnight UTC ends a session too.
     """
-    gap_ms = rules.session_gap_s * 1000
+    slotted = with_slot(pings, rules.session_gap_ms, within_date)
     slots = (
-        link_spans(slot_spans(with_slot(pings, gap_ms, within_date)), gap_ms, within_date)
+        link_spans(slot_spans(slotted), rules.session_gap_ms, within_date)
         .selectExpr(*SLOT, "session_ms", "sum(pings) OVER (PARTITION BY monitor_id, session_ms) AS pings")
         .where(f"pings >= {rules.min_session_pings}")
         .drop("pings")
     )
-    return lookup(with_slot(rows, gap_ms, within_date), slots, SLOT).drop("slot_ms")
+    return lookup(slotted, slots, SLOT).drop("slot_ms")

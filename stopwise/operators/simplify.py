@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.plane import segment_distance
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize, materialize_counting
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.lineage import materialize_counting
 from stopwise.operators.ordered import max_group_rows
 from stopwise.operators.snapping import TIE_DEGREES
 from stopwise.operators.trips import TRIP_ID
@@ -60,8 +60,9 @@ def simplify_paths(points: DataFrame, tolerance_degrees: float = 0.00025) -> Dat
         long, count = materialize_counting(_chords(spans).where(f"size > {limit}").drop("size"))
         if not count:
             break
-        small.append(lookup(spans, long, _SPAN, "left_anti"))
-        spans, total = materialize_counting(_split(lookup(spans, long, _SPAN), tolerance_degrees))
+        chords = LookupTable.of(long)
+        small.append(lookup(spans, chords, _SPAN, "left_anti"))
+        spans, total = materialize_counting(_split(lookup(spans, chords, _SPAN), tolerance_degrees))
     kept = _finish(reduce(DataFrame.unionByName, small, spans), tolerance_degrees)
     # The point at which a long span was split ends one piece and starts the next.
     return kept.distinct() if small else kept
@@ -81,8 +82,8 @@ def _split(chorded: DataFrame, tolerance: float) -> DataFrame:
     """Cut each span in two at its farthest point, or reduce it to its ends if that is close enough."""
     away = segment_distance("lon", "lat", "first_lon", "first_lat", "(last_lon - first_lon)", "(last_lat - first_lat)")
     measured = chorded.selectExpr(*_SPAN, *_POINT, f"IF(point_no IN (first_no, last_no), NULL, {away}) AS away")
-    farthest = materialize(measured.groupBy(*_SPAN).agg(F.expr("max(away) AS farthest")))
-    cuts = materialize(
+    farthest = measured.groupBy(*_SPAN).agg(F.expr("max(away) AS farthest"))
+    cuts = (
         lookup(measured, farthest, _SPAN)
         .where(f"away >= farthest - {TIE_DEGREES}D")
         .groupBy(*_SPAN)
@@ -105,7 +106,8 @@ def _finish(spans: DataFrame, tolerance: float) -> DataFrame:
     @F.arrow_udf("array<struct<point_no: int, lon: double, lat: double, t_ms: bigint>>")
     def thinned(paths: pa.Array) -> pa.Array:
         points, offsets = paths.flatten(), paths.offsets.to_numpy() - paths.offsets[0].as_py()
-        keep = kept_points(points.field("lon").to_numpy(), points.field("lat").to_numpy(), offsets, tolerance, TIE_DEGREES)
+        lon, lat = points.field("lon").to_numpy(), points.field("lat").to_numpy()
+        keep = kept_points(lon, lat, offsets, tolerance, TIE_DEGREES)
         kept_before = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
         return pa.ListArray.from_arrays(kept_before[offsets], points.filter(keep))
 

@@ -1,33 +1,57 @@
-"""Projecting pings onto the stop-to-stop segments of their line."""
+"""Projecting pings onto the stop-to-stop segments of their line.
+
+A line's buses pass the same places again and again. So its segments are searched once for each small
+tile of the map that has pings, and a ping is then compared only with the few that can be closest to some
+point of its tile.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stopwise.functions.plane import projection_share, segment_distance
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
-from stopwise.operators.network import segments
 
 TIE_DEGREES = 1e-12
 
+_TILE = ["line_no", "tile_lon", "tile_lat"]
+_TILE_DEGREES = 0.001
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """The ``segments`` of each line that has any, in the order of direction and stop number."""
+    segment = "struct(a.direction, a.stop_seq, a.lng AS x, a.lat AS y, b.lng - a.lng AS dx, b.lat - a.lat AS dy)"
+    of_list = f"zip_with(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops)), (a, b) -> {segment})"
+    return lines.where("size(cells) > 0").selectExpr("line_no", f"flatten(transform(lists, stops -> {of_list})) AS segments")
+
+
+def _keep_closest(rows: DataFrame, lon: str, lat: str, slack: float) -> DataFrame:
+    """Reduce each row's ``segments`` to those that are at most ``slack`` farther away than the closest."""
+    distances = f"transform(segments, s -> {segment_distance(lon, lat, 's.x', 's.y', 's.dx', 's.dy')})"
+    # Behind explode(), the reach is computed once per row instead of once per segment.
+    return (
+        rows.selectExpr("*", f"{distances} AS distances")
+        .selectExpr("*", f"explode(array(array_min(distances) + {slack}D)) AS reach")
+        .selectExpr(*rows.drop("segments").columns, "filter(segments, (s, i) -> distances[i] <= reach) AS segments")
+    )
+
 
-def snap_to_line(pings: DataFrame, stops: DataFrame) -> DataFrame:
+def snap_to_line(pings: DataFrame, lines: LookupTable) -> DataFrame:
     """Add the closest point on any segment of each ping's ``line_no``, however far away that is.
 
     Degrees are treated as plane coordinates. Among equally close segments the least direction wins,
-    then the least stop number. A line's segments travel with the ping as one array, so the search adds
-    neither rows nor a shuffle. Pings of lines without a segment are dropped.
+    then the least stop number. Pings of lines without a segment are dropped.
     """
-    segment = "struct(direction, stop_seq, lng AS x, lat AS y, next.lng - lng AS dx, next.lat - lat AS dy)"
-    shapes = materialize(segments(stops).groupBy("line_no").agg(F.expr(f"sort_array(collect_list({segment})) AS shape")))
-    distances = f"transform(shape, s -> {segment_distance('lon', 'lat', 's.x', 's.y', 's.dx', 's.dy')})"
+    centres = (f"rint({axis} / {_TILE_DEGREES}D) * {_TILE_DEGREES}D AS tile_{axis}" for axis in ("lon", "lat"))
+    tiled = materialize(pings.selectExpr("*", *centres))
+    tiles = lookup(tiled.select(*_TILE).distinct(), lines.reshaped(_shapes), ["line_no"])
+    # From a tile's centre to a ping, one distance grows and another shrinks by half the diagonal at most.
+    candidates = _keep_closest(tiles, "tile_lon", "tile_lat", math.sqrt(2) * _TILE_DEGREES + 2 * TIE_DEGREES)
     share = projection_share("lon", "lat", "s.x", "s.y", "s.dx", "s.dy")
     return (
-        lookup(pings, shapes, ["line_no"])
-        .selectExpr("*", f"{distances} AS distances")
-        .selectExpr("*", f"array_min(distances) + {TIE_DEGREES}D AS reach")
-        .selectExpr("*", "array_position(transform(distances, distance -> distance <= reach), true) AS nearest")
-        .selectExpr(*pings.columns, "explode(slice(shape, int(nearest), 1)) AS s")
+        _keep_closest(lookup(tiled, candidates, _TILE), "lon", "lat", TIE_DEGREES)
+        .selectExpr(*pings.columns, "segments[0] AS s")
         .selectExpr(
             *pings.columns,
             "s.direction",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.times import HOUR_MS
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.ordered import OrderedGroups, after, before, row_number
 from stopwise.sources.gps import PING, PING_ORDER, located
 
 _FIX = "struct(t_ms, lon, lat)"
@@ -18,7 +18,7 @@ def ping_steps(pings: DataFrame, max_gap_ms: int = HOUR_MS, max_kmh: float = 120
     """
     track = OrderedGroups.of(located(pings).select(*PING), ["monitor_id"], PING_ORDER)
     return (
-        track.neighbours(before={"previous": _FIX})
+        track.window(previous=before(_FIX))
         .rows.where(f"previous != {_FIX} AND t_ms - previous.t_ms <= {max_gap_ms}")
         .select(
             "monitor_id",
@@ -39,8 +39,7 @@ def resample(session_pings: DataFrame, every_s: int = 5) -> DataFrame:
     session = ["monitor_id", "session_ms"]
     return (
         OrderedGroups.of(session_pings.select(*session, *PING_ORDER), session, PING_ORDER)
-        .numbered("pair_no")
-        .neighbours(after={"next": _FIX})
+        .window(pair_no=row_number(), next=after(_FIX))
         .rows.where("next IS NOT NULL")
         .selectExpr("*", "(next.t_ms - t_ms) DIV 1000 AS seconds")
         .selectExpr("*", f"int(seconds DIV {every_s}) + 1 AS parts")

@@ -5,25 +5,30 @@ direction and starts its first trip. An unsteady trend ends the trip at the foll
 next trip starts. A steady trend against the direction turns the direction without ending the trip.
 After a turn or an unsteady trend the rule passes over one visit, whose trend overlaps the last one.
 
-Which visits are passed over depends on all earlier ones, so the rule is a small automaton. Its
-transition table is built here and applied by Spark.
+Which visits are passed over depends on all earlier ones, so the rule is a small automaton. Its table of
+moves is built here and applied by Spark.
 """
 
 from enum import Enum
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.automata import Automaton, cut
+from stopwise.operators.ordered import OrderedGroups, before, row_number
 from stopwise.operators.visits import LEAVING, NEARING, SESSION, UNSTEADY
 from stopwise.sources.gps import PING, PING_ORDER
 
 TRIP = [*SESSION, "trip_no"]
 TRIP_ID = ["monitor_id", "session_ms", "trip_no"]
+TRIP_EXTENT = [*TRIP_ID, "line_no", "direction", "first_visit", "last_visit", "start_ms", "end_ms"]
 
 NO_DIRECTION = -1
 
+# The rule reads a stay as its trend, as a visit at either end of its session, or as no visit at all.
+_NO_TREND, _NO_VISIT = 3, 4
+_SYMBOLS = (NEARING, LEAVING, UNSTEADY, _NO_TREND, _NO_VISIT)
+
 _READING, _PASSING_OVER, _CLOSING = _PHASES = range(3)
 _STATES = list(product((NO_DIRECTION, NEARING, LEAVING), _PHASES))
 
@@ -35,9 +40,9 @@ class Cutting(Enum):
     SLIDE = "read the next visit"
 
 
-def _next_state(direction: int, phase: int, trend: int | None, cutting: Cutting) -> tuple[int, int]:
+def _after_visit(direction: int, phase: int, trend: int, cutting: Cutting) -> tuple[int, int]:
     restarts = cutting is Cutting.RESTART
-    if trend is None or phase == _PASSING_OVER or (phase == _CLOSING and restarts):
+    if trend == _NO_TREND or phase == _PASSING_OVER or (phase == _CLOSING and restarts):
         return direction, _READING
     if trend == UNSTEADY:
         if direction != NO_DIRECTION:
@@ -46,96 +51,77 @@ def _next_state(direction: int, phase: int, trend: int | None, cutting: Cutting)
     return trend, _READING if direction in (NO_DIRECTION, trend) else _PASSING_OVER
 
 
-def _step(cutting: Cutting) -> str:
-    """SQL for a visit's row of the transition table. Rows aside from the line change nothing."""
-
-    def row(trend: int | None) -> str:
-        return f"array{tuple(_STATES.index(_next_state(*state, trend, cutting)) for state in _STATES)}"
+def _automaton(cutting: Cutting) -> Automaton:
+    def move(direction: int, phase: int, symbol: int) -> tuple[int, bool]:
+        if symbol == _NO_VISIT:
+            return _STATES.index((direction, phase)), False
+        following = _after_visit(direction, phase, symbol, cutting)
+        starts_trip = phase == _CLOSING or direction == NO_DIRECTION != following[0]
+        return _STATES.index(following), starts_trip
 
-    by_trend = " ".join(f"WHEN trend = {trend} THEN {row(trend)}" for trend in (NEARING, LEAVING, UNSTEADY))
-    return f"CASE WHEN is_aside THEN array{tuple(range(len(_STATES)))} {by_trend} ELSE {row(None)} END"
+    return Automaton([[move(*state, symbol) for state in _STATES] for symbol in _SYMBOLS])
 
 
-def assign_trips(
+def cut_sessions(
     visits: OrderedGroups,
     cutting: Cutting = Cutting.RESTART,
-    start_direction: str = str(NO_DIRECTION),
     earlier_trips: str = "0",
+    last_direction: str = str(NO_DIRECTION),
 ) -> DataFrame:
-    """Keep the visits from a session's first trip on, and add ``trip_no``, ``direction`` and ``closes``.
+    """One row per piece of a session, with its ``stays``.
 
-    A visit is listed with the trip that leaves from it. ``closes`` marks the visit whose ``next``
-    opening ends the trip; a session's last trip has none and is still open. To resume a session from
-    the end of a trip, give that trip's direction and number as expressions over the group keys.
+    ``trip_no`` is 0 for what precedes the first trip. A trip that ``is_closed`` ends with the stay that the
+    next one starts with; a session's last trip is still open. To resume a session from the end of a trip,
+    give that trip's number and direction as expressions over the group keys.
     """
     phases = len(_PHASES)
-    return (
-        visits.scan("state", _step(cutting), f"({start_direction} - {NO_DIRECTION}) * {phases} + {_READING}")
-        .with_columns(
-            direction=f"int(state DIV {phases}) + {NO_DIRECTION}",
-            is_last=f"state % {phases} = {_CLOSING}",
-            closes=f"state % {phases} = {_CLOSING} AND NOT is_aside",
-        )
-        .where(f"direction != {NO_DIRECTION}")
-        .running_sum("closed", "int(closes)")
-        .rows.selectExpr(
-            *visits.keys,
-            f"int({earlier_trips} + closed - int(is_last) + 1) AS trip_no",
-            "int(visit_no) AS visit_no",
-            "direction",
-            "closes",
-            "cell",
-            "last_ms",
-            "opening",
-            "next",
-        )
+    start = f"({last_direction} - {NO_DIRECTION}) * {phases} + IF({earlier_trips} > 0, {_CLOSING}, {_READING})"
+    symbols = visits.with_columns(symbol=f"IF(opens, coalesce(trend, {_NO_TREND}), {_NO_VISIT})")
+    return cut(symbols, _automaton(cutting), start, ["visit_no", "cell", "previous_ms"]).selectExpr(
+        *SESSION,
+        f"int(IF(piece_no = 0, 0, {earlier_trips} + piece_no)) AS trip_no",
+        f"int(state DIV {phases}) + {NO_DIRECTION} AS direction",
+        f"piece_no > 0 AND state % {phases} = {_CLOSING} AS is_closed",
+        "int(members[0].visit_no) AS first_visit",
+        "int(element_at(members, -1).visit_no) AS last_visit",
+        "members[0].t_ms AS start_ms",
+        "members AS stays",
     )
 
 
-def _trip_extents(trip_visits: DataFrame) -> DataFrame:
-    return trip_visits.groupBy(*TRIP).agg(
-        F.expr("max_by(direction, visit_no) AS direction"),
-        F.expr("min(visit_no) AS first_visit"),
-        F.expr("max(visit_no) AS last_visit"),
-        F.expr("min(opening) AS first_ping"),
-        F.expr("max(opening.t_ms) AS last_opened_ms"),
-        F.expr("max(IF(closes, next, NULL)) AS last_ping"),
-    )
+def closed_trips(pieces: DataFrame) -> DataFrame:
+    """One row per finished trip, with the pings at its ends and its ``passes``.
 
+    A pass is a stop cell and the time of the last ping of a stay there. The last stay is cut short: only
+    its first ping belongs to the trip.
+    """
+    passes = "transform(stays, (stay, i) -> struct(stay.cell, coalesce(get(stays, i + 1).previous_ms, stay.t_ms) AS t_ms))"
+
+    def ping(stay: str) -> str:
+        return f"struct({', '.join(f'{stay}.{name}' for name in PING_ORDER)})"
 
-def closed_trips(trip_visits: DataFrame) -> DataFrame:
-    """One row per finished trip, with its first and last visit and the pings that open them."""
     return (
-        _trip_extents(trip_visits)
-        .where("last_ping IS NOT NULL")
+        pieces.where("is_closed")
+        .selectExpr("*", "element_at(stays, -1).t_ms AS end_ms")
         .selectExpr(
-            *TRIP_ID,
-            "line_no",
-            "direction",
-            "first_visit",
-            "last_visit + 1 AS last_visit",
-            "first_ping.t_ms AS start_ms",
-            "last_ping.t_ms AS end_ms",
-            "first_ping",
-            "last_ping",
+            *TRIP_EXTENT,
+            f"{ping('stays[0]')} AS first_ping",
+            f"{ping('element_at(stays, -1)')} AS last_ping",
+            f"{passes} AS passes",
         )
     )
 
 
-def open_trips(trip_visits: DataFrame) -> DataFrame:
+def open_trips(pieces: DataFrame) -> DataFrame:
     """Each session's unfinished last trip, if it has the three visits that show a trend."""
-    return (
-        _trip_extents(trip_visits)
-        .where("last_ping IS NULL AND last_visit - first_visit >= 2")
-        .selectExpr(
-            *SESSION,
-            "direction",
-            "first_visit",
-            "last_visit",
-            "first_ping.t_ms AS start_ms",
-            "last_opened_ms AS end_ms",
-            "trip_no - 1 AS closed_trips",
-        )
+    return pieces.where("trip_no > 0 AND NOT is_closed AND last_visit - first_visit >= 2").selectExpr(
+        *SESSION,
+        "direction",
+        "first_visit",
+        "last_visit",
+        "start_ms",
+        "filter(stays, stay -> stay.visit_no = last_visit)[0].t_ms AS end_ms",
+        "trip_no - 1 AS closed_trips",
     )
 
 
@@ -157,8 +143,8 @@ def trip_points(pings: DataFrame, trips: DataFrame) -> DataFrame:
     timeline = pings.selectExpr(*PING, f"{ping} AS kind").unionByName(markers, allowMissingColumns=True)
     return (
         OrderedGroups.of(timeline, ["monitor_id"], [*PING_ORDER, "kind"])
-        .numbered("place")
-        .neighbours(before={"marker": f"IF(kind = {ping}, NULL, struct(trip, place))"})
+        .window(place=row_number())
+        .window(marker=before(f"IF(kind = {ping}, NULL, struct(trip, place))"))
         .rows.where(f"kind != {opening} AND marker.trip IS NOT NULL")
         .selectExpr(
             "monitor_id",
@@ -170,6 +156,5 @@ def trip_points(pings: DataFrame, trips: DataFrame) -> DataFrame:
             "lon",
             "lat",
             "t_ms",
-            f"kind = {closing} AS is_last",
         )
     )

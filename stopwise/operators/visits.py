@@ -1,4 +1,8 @@
-"""Visits: the sequence of its line's stop cells that a bus touches during a session."""
+"""Visits: the sequence of its line's stop cells that a bus touches during a session.
+
+The pings are read once and condensed into a timeline. A ping in a stop cell keeps a row of its own, less
+its copies. Of the others, which are most, only the span of each time slot is needed, to find the sessions.
+"""
 
 from collections.abc import Sequence
 
@@ -6,57 +10,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.ordered import OrderedGroups, after, before, running_sum, total
+from stopwise.operators.sessions import starts_session, with_slot
+from stopwise.rules import Rules
 from stopwise.sources.gps import PING_ORDER
 
+BUS = ["monitor_id", "line_no"]
 SESSION = ["monitor_id", "session_ms", "line_no"]
 
 # How the distance to the terminal develops over three successive visits.
 NEARING, LEAVING, UNSTEADY = 0, 1, 2
 
+_STOP_PING = ["lon", "lat", "cell", "on_line", "terminal_lng", "terminal_lat"]
 
-def find_visits(stop_pings: DataFrame, keys: Sequence[str] = SESSION) -> OrderedGroups:
-    """Reduce each session's pings at stops to one row per visit.
 
-    A visit lasts until the bus is seen in another of the line's cells. Its row has ``visit_no``,
-    ``cell``, ``last_ms`` (its last ping), ``opening`` (its first ping, with the distance to the
-    terminal), the ``next`` visit's opening and the ``trend`` of the distance from the previous
-    visit through this one to the next.
+def _stop_cells(lines: DataFrame) -> DataFrame:
+    """The cells of all stops of the lines that have a terminal.
 
-    The only stop of a one-stop list may lie outside the line's cells. Pings there make no visit, but
-    a trip can still be matched to that list. They are kept as rows with ``is_aside`` true, which
-    follow the visit that they fall into.
+    The only stop of a one-stop list may lie outside the line's cells, so that ``on_line`` is false. A bus
+    makes no visit there, but a trip can still be matched to that list.
     """
+    return (
+        lines.where("terminal IS NOT NULL")
+        .selectExpr("*", "size(cells) AS on_line_cells", "posexplode(array_union(cells, flatten(lists).cell)) AS (n, cell)")
+        .selectExpr(
+            "line_no", "cell", "n < on_line_cells AS on_line", "terminal.lng AS terminal_lng", "terminal.lat AS terminal_lat"
+        )
+    )
+
+
+def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bool = False) -> DataFrame:
+    """Condense pings that have a ``line_no`` and a ``cell`` into pings at stops and spans.
+
+    A row with ``is_span`` stands for all ``pings`` of a time slot, from ``t_ms`` to ``last_ms``. It has no
+    position, so it sorts before the slot's pings at stops.
+    """
+    marked = lookup(pings, lines.reshaped(_stop_cells), ["line_no", "cell"], "left")
+    return (
+        with_slot(marked, rules.session_gap_ms, within_date)
+        .selectExpr("*", "explode(IF(on_line IS NULL, array(true), array(true, false))) AS is_span")
+        .selectExpr(
+            *BUS,
+            "t_ms",
+            "is_span",
+            "IF(is_span, slot_ms, t_ms) AS key_ms",
+            *(f"IF(is_span, NULL, {name}) AS {name}" for name in _STOP_PING),
+        )
+        .groupBy(*BUS, "is_span", "key_ms", *_STOP_PING)
+        .agg(F.expr("min(t_ms) AS t_ms"), F.expr("max(t_ms) AS last_ms"), F.expr("count(*) AS pings"))
+        .drop("key_ms")
+    )
+
+
+def in_time_order(timeline_rows: DataFrame) -> OrderedGroups:
+    """Materialize a timeline, ordered for each bus."""
+    return OrderedGroups.of(timeline_rows, BUS, PING_ORDER)
 
-    def summarise(pings: DataFrame) -> DataFrame:
-        visits = pings.groupBy(*keys, "visit_no", "cell", F.expr("NOT on_line AS is_aside")).agg(
-            F.expr("max(t_ms) AS last_ms"),
-            *(F.expr(f"max(IF(opens, {name}, NULL)) AS {name}") for name in PING_ORDER),
-            F.expr("max(terminal.lng) AS terminal_lng"),
-            F.expr("max(terminal.lat) AS terminal_lat"),
+
+def find_stays(
+    rows: OrderedGroups, rules: Rules, within_date: bool = False, inherited: Sequence[str] = ()
+) -> OrderedGroups:
+    """Group a timeline by session, and keep only the first of successive pings in the same cell.
+
+    That ping stands for a stay. ``previous_ms`` is the time at which the stay before it ended. A stay
+    ``opens`` a visit unless the bus has been in no other of the line's cells since it was last there.
+    Each session takes the ``inherited`` columns from its first span, as further keys.
+    """
+    from_start = {"session_ms": "t_ms"} | {name: name for name in inherited}
+    session = ", ".join(f"{column} AS {name}" for name, column in from_start.items())
+    return (
+        rows.window(
+            previous_cell=before("IF(is_span, '', cell)"),
+            previous_ms=before("IF(is_span, NULL, t_ms)"),
+            previous_span_ms=before("IF(is_span, last_ms, NULL)"),
         )
-        return visits.withColumn("terminal_m", distance_m("lon", "lat", "terminal_lng", "terminal_lat")).selectExpr(
-            *keys,
-            "visit_no",
-            "is_aside",
-            "cell",
-            "last_ms",
-            "IF(is_aside, NULL, struct(t_ms, lon, lat, cell, terminal_m)) AS opening",
+        .where("is_span OR cell != previous_cell")
+        .with_columns(starts=f"is_span AND {starts_session('t_ms', 'previous_span_ms', rules.session_gap_ms, within_date)}")
+        .window(
+            session=before(f"IF(starts, struct({session}), NULL)"),
+            visited_cell=before("CASE WHEN starts THEN '' WHEN on_line THEN cell END"),
         )
+        .with_columns(
+            opens="NOT is_span AND on_line AND cell != visited_cell",
+            **{name: f"IF(starts, {column}, session.{name})" for name, column in from_start.items()},
+        )
+        .within(*from_start)
+    )
 
+
+def find_visits(stays: OrderedGroups, rules: Rules) -> OrderedGroups:
+    """The stays of the sessions that have enough pings, each with the ``visit_no`` that it falls into.
+
+    A stay that opens a visit has ``terminal_m``, the distance of its ping from the terminal, and the
+    ``trend`` of that distance from the previous visit through this one to the next.
+    """
+    to_terminal = distance_m("lon", "lat", "terminal_lng", "terminal_lat")
     return (
-        OrderedGroups.of(stop_pings, keys, PING_ORDER)
-        .neighbours(before={"previous_cell": "IF(on_line, cell, NULL)"})
-        .with_columns(opens="on_line AND cell IS DISTINCT FROM previous_cell")
-        .running_sum("visit_no", "int(opens)")
-        .where("visit_no > 0")
-        .regroup(summarise, ["visit_no", "is_aside", "cell"])
-        .neighbours(before={"previous_m": "opening.terminal_m"}, after={"next": "opening"})
+        stays.map(lambda rows: rows.withColumn("terminal_m", to_terminal))
+        .window(
+            session_pings=total("IF(is_span, pings, 0)"),
+            visit_no=running_sum("int(opens)"),
+            previous_m=before("IF(opens, terminal_m, NULL)"),
+            next_m=after("IF(opens, terminal_m, NULL)"),
+        )
+        .where(f"NOT is_span AND session_pings >= {rules.min_session_pings}")
         .with_columns(
             trend=f"""CASE
-                WHEN previous_m IS NULL OR opening IS NULL OR next IS NULL THEN NULL
-                WHEN previous_m > opening.terminal_m AND opening.terminal_m > next.terminal_m THEN {NEARING}
-                WHEN previous_m < opening.terminal_m AND opening.terminal_m < next.terminal_m THEN {LEAVING}
+                WHEN NOT opens OR previous_m IS NULL OR next_m IS NULL THEN NULL
+                WHEN previous_m > terminal_m AND terminal_m > next_m THEN {NEARING}
+                WHEN previous_m < terminal_m AND terminal_m < next_m THEN {LEAVING}
                 ELSE {UNSTEADY} END"""
         )
     )
@@ -64,17 +127,7 @@ def find_visits(stop_pings: DataFrame, keys: Sequence[str] = SESSION) -> Ordered
 
 def visit_signs(visits: OrderedGroups) -> DataFrame:
     """One row per visit, whose ``sign`` is the trend over it and the two visits after it."""
-    return (
-        visits.where("NOT is_aside")
-        .neighbours(after={"sign": "trend"})
-        .rows.selectExpr(
-            "monitor_id",
-            "session_ms",
-            "int(visit_no) AS visit_no",
-            "line_no",
-            "cell",
-            "opening.t_ms AS t_ms",
-            "opening.terminal_m AS terminal_m",
-            "sign",
-        )
+    signed = visits.where("opens").window(sign=after("trend")).rows
+    return signed.selectExpr(
+        "monitor_id", "session_ms", "int(visit_no) AS visit_no", "line_no", "cell", "t_ms", "terminal_m", "sign"
     )

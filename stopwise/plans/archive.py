@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 from stopwise.rules import DEFAULT_RULES, Rules
-from stopwise.session import work_folder
+from stopwise.session import apply_defaults, work_folder
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources import schemas
 from stopwise.sources.gps import clean_pings
@@ -18,6 +18,7 @@ class Archive:
     """Access to the tables in ``data_dir`` and to the chains built on them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES):
+        apply_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.rules = rules

@@ -1,5 +1,7 @@
 """The network that pings are matched against."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,15 +9,16 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id
 from stopwise.operators import network
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.rules import DEFAULT_RULES
+from stopwise.session import apply_defaults
 
 
 class Network:
-    """Stops and tracker assignments, cleaned and materialized once for any number of runs."""
+    """Stops and tracker assignments, cleaned, materialized and measured once for any number of runs."""
 
     def __init__(self, bus_stops: DataFrame, bus_fleet: DataFrame, cell_size_m: float = DEFAULT_RULES.cell_size_m):
+        apply_defaults(bus_stops.sparkSession)
         self.bus_stops = bus_stops
         self.bus_fleet = bus_fleet
         self.cell_size_m = cell_size_m
@@ -26,21 +29,26 @@ class Network:
         return network.listed_stops(self.bus_stops, self.cell_size_m)
 
     @cached_property
-    def stops(self) -> DataFrame:
-        """The listed stops with their roles in matching."""
-        return materialize(network.with_stop_roles(self.listed_stops))
+    def lines(self) -> LookupTable:
+        """One row per line with its stop lists, its terminal and its cells."""
+        return LookupTable.of(network.lines(self.listed_stops))
 
     @cached_property
-    def trackers(self) -> DataFrame:
+    def trackers(self) -> LookupTable:
         """The ``line_no`` of each ``monitor_id``."""
-        return materialize(network.vehicle_lines(self.bus_fleet).select("monitor_id", "line_no"))
+        return LookupTable.of(network.vehicle_lines(self.bus_fleet).select("monitor_id", "line_no"))
 
     @cached_property
-    def cells(self) -> DataFrame:
+    def cells(self) -> LookupTable:
         """Each ``line_no`` and ``cell`` that counts as one of the line's stops."""
-        return self.stops.where("leads_cell AND on_line").select("line_no", "cell")
+        return self.lines.reshaped(network.cells_of)
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        """The listed stops, each with its place in its list and the stop after it."""
+        return network.stops_of(self.lines.rows)
 
-    def resized(self, cell_size_m: float) -> "Network":
+    def resized(self, cell_size_m: float) -> Network:
         """The same network on another grid. The trackers are shared."""
         if cell_size_m == self.cell_size_m:
             return self
@@ -58,12 +66,10 @@ class Network:
 
     def with_at_stop(self, rows: DataFrame) -> DataFrame:
         """Add ``cell`` and ``at_stop`` to positions that have a ``line_no``."""
-        marked = lookup(self.with_cell(rows), self.cells.selectExpr("*", "true AS at_stop"), ["line_no", "cell"], "left")
+        marks = self.cells.reshaped(lambda cells: cells.selectExpr("*", "true AS at_stop"))
+        marked = lookup(self.with_cell(rows), marks, ["line_no", "cell"], "left")
         return marked.withColumn("at_stop", F.expr("at_stop IS NOT NULL"))
 
-    def stop_pings(self, pings: DataFrame) -> DataFrame:
-        """The pings in a stop cell of their tracker's line, for lines that have a terminal."""
-        targets = self.stops.where("leads_cell AND terminal IS NOT NULL").select("line_no", "cell", "on_line", "terminal")
-        # A key that can't be null spares the join a null check that would compute the cell again.
-        cell = F.coalesce(cell_id("lon", "lat", self.cell_size_m), F.lit(""))
-        return lookup(self.with_line(pings).withColumn("cell", cell), targets, ["line_no", "cell"])
+    def place(self, pings: DataFrame) -> DataFrame:
+        """The pings that have a line, with the ``line_no`` and ``cell`` by which they are matched."""
+        return self.with_cell(self.with_line(pings))

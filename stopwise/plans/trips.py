@@ -1,5 +1,7 @@
 """The chain from pings to trips, arrivals, runs, headways and delays."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,8 +17,8 @@ from stopwise.sources.gps import PING, located
 class TripPlan:
     """The stages of trip matching for one set of pings.
 
-    Asking for a stage runs the work up to the pings at stops; the rest stays a lazy DataFrame. Call
-    :meth:`keep` before reading a stage more than once.
+    Asking for a stage runs the work up to the timeline of pings at stops; the rest stays a lazy
+    DataFrame. Call :meth:`keep` before reading a stage more than once.
 
     Args:
         pings: Rows with ``monitor_id``, ``lon``, ``lat`` and ``t_ms``.
@@ -32,7 +34,7 @@ class TripPlan:
         self.within_date = within_date
         self._kept: set[str] = set()
 
-    def keep(self, *stages: str) -> "TripPlan":
+    def keep(self, *stages: str) -> TripPlan:
         """Materialize the named stages. List them upstream first, so that later ones build on them."""
         for stage in stages:
             if stage not in self._kept:
@@ -43,23 +45,29 @@ class TripPlan:
     @cached_property
     def session_pings(self) -> DataFrame:
         """All pings of the sessions that are long enough, with their ``session_ms``."""
-        return sessions.in_sessions(self.pings, self.pings, self.rules, self.within_date)
+        return sessions.in_sessions(self.pings, self.rules, self.within_date)
+
+    @cached_property
+    def snapped(self) -> DataFrame:
+        """The distinct located pings, each projected onto its tracker's line."""
+        return snapping.snap_to_line(self.network.with_line(located(self.pings)).distinct(), self.network.lines)
 
     @cached_property
     def visits(self) -> OrderedGroups:
-        """Each session's visits of its line's stop cells."""
-        at_stops = self.network.stop_pings(self.pings)
-        return visits.find_visits(sessions.in_sessions(at_stops, self.pings, self.rules, self.within_date))
+        """Each session's stays in its line's stop cells, and the visits that they make."""
+        timeline = visits.timeline(self.network.place(self.pings), self.network.lines, self.rules, self.within_date)
+        stays = visits.find_stays(visits.in_time_order(timeline), self.rules, self.within_date)
+        return visits.find_visits(stays, self.rules)
 
     @cached_property
-    def trip_visits(self) -> DataFrame:
-        """The visits with the trip that each belongs to."""
-        return trips.assign_trips(self.visits)
+    def pieces(self) -> DataFrame:
+        """The sessions, cut into a lead-in, finished trips and an open one."""
+        return trips.cut_sessions(self.visits)
 
     @cached_property
     def trips(self) -> DataFrame:
         """One row per finished trip."""
-        return trips.closed_trips(self.trip_visits)
+        return trips.closed_trips(self.pieces)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -67,24 +75,29 @@ class TripPlan:
         return trips.trip_points(self.pings, self.trips)
 
     @cached_property
-    def snapped(self) -> DataFrame:
-        """The distinct located pings, each projected onto its tracker's line."""
-        return snapping.snap_to_line(self.network.with_line(located(self.pings).distinct()), self.network.stops)
+    def matches(self) -> DataFrame:
+        """One row per finished trip with the stop list that fits it, if any."""
+        return matching.match_trips(self.trips, self.network.lines)
 
     @cached_property
     def hits(self) -> DataFrame:
         """The stops at which matched trips were seen."""
-        return matching.stop_hits(self.trip_visits, self.network.stops)
+        return matching.stop_hits(self.matches)
+
+    @cached_property
+    def timed_trips(self) -> DataFrame:
+        """One row per finished trip with its array of ``arrivals``, which is null if it wasn't matched."""
+        return matching.with_arrivals(self.matches, self.rules.max_hop_s).drop("hits")
 
     @cached_property
     def arrivals(self) -> DataFrame:
         """A seen or estimated time at each stop of a matched trip."""
-        return matching.stop_arrivals(self.hits, self.network.stops, self.rules.max_hop_s)
+        return matching.stop_arrivals(self.timed_trips)
 
     @cached_property
     def runs(self) -> DataFrame:
         """One row per trip and pair of adjacent stops."""
-        return matching.link_runs(self.arrivals)
+        return matching.link_runs(self.timed_trips)
 
     @cached_property
     def observed_runs(self) -> DataFrame:
@@ -94,7 +107,7 @@ class TripPlan:
     @cached_property
     def events(self) -> DataFrame:
         """The moments at which trips pass stops."""
-        return matching.stop_events(self.runs)
+        return matching.stop_events(self.timed_trips)
 
     @cached_property
     def headways(self) -> DataFrame:

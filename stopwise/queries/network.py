@@ -20,12 +20,12 @@ def line_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's directed links between cells, with the names of the stops at their ends."""
-    return network.cell_links(Archive(spark, data_dir).network.listed_stops)
+    return network.cell_links(Archive(spark, data_dir).network.stops)
 
 
 def line_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cells that count as each line's stops, and how many lines share each."""
-    return network.line_cells(Archive(spark, data_dir).network.stops)
+    return network.line_cells(Archive(spark, data_dir).network.lines.rows)
 
 
 def vehicle_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,7 @@ def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end running times by line, direction and hour of departure."""
-    archive = Archive(spark, data_dir)
-    return service.running_times(archive.plan.arrivals, archive.network.stops)
+    return service.running_times(Archive(spark, data_dir).plan.timed_trips)
 
 
 def buses_in_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from stopwise.operators.visits import visit_signs
 from stopwise.plans.archive import Archive
 from stopwise.sources.gps import located
 
-_END_PINGS = ("first_ping", "last_ping")
-
 
 def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's visits of its line's stop cells, and whether the bus is nearing or leaving the terminal."""
@@ -20,18 +18,18 @@ def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directional_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions cut into one-way trips where the approach to the terminal stops being steady."""
-    return Archive(spark, data_dir).plan.trips.drop(*_END_PINGS)
+    return Archive(spark, data_dir).plan.trips.select(*trips.TRIP_EXTENT)
 
 
 def sliding_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by the alternative rule, which reads the very next visit after a break."""
-    trip_visits = trips.assign_trips(Archive(spark, data_dir).plan.visits, trips.Cutting.SLIDE)
-    return trips.closed_trips(trip_visits).drop(*_END_PINGS)
+    pieces = trips.cut_sessions(Archive(spark, data_dir).plan.visits, trips.Cutting.SLIDE)
+    return trips.closed_trips(pieces).select(*trips.TRIP_EXTENT)
 
 
 def open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished last trip of each session, which all other queries leave out."""
-    return trips.open_trips(Archive(spark, data_dir).plan.trip_visits)
+    return trips.open_trips(Archive(spark, data_dir).plan.pieces)
 
 
 def trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +65,7 @@ def stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, how many trips were matched, by which method, and how many failed."""
-    return quality.match_quality(Archive(spark, data_dir).plan)
+    return quality.match_quality(Archive(spark, data_dir).plan.timed_trips)
 
 
 def ping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

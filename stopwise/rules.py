@@ -29,5 +29,10 @@ class Rules:
             if not isinstance(value, (int, float)) or not 0 < value < math.inf:
                 raise ValueError(f"{name} must be a positive number, not {value!r}")
 
+    @property
+    def session_gap_ms(self) -> int:
+        """The longest silence within a session, in milliseconds."""
+        return math.ceil(self.session_gap_s * 1000)
+
 
 DEFAULT_RULES = Rules()

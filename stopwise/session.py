@@ -9,20 +9,42 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SETTINGS = {
+# These take effect only when a session is created.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Long runs and streams would otherwise keep every checkpoint they have ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Trip matching compiles over 200 classes. The default of 100 recompiles them for each day and batch.
+    # With the default of 100 classes, trip matching is compiled anew for each day and each batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These can be changed in a running session. They bear on speed, never on results.
+_RUNTIME_SETTINGS = {
+    # Split a join's dominant keys even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # GPS rows compress well and are costly to process, so even a few megabytes are worth spreading.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Inferred null checks would compute grid cells and distances a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Let queries, and the sessions that streams run in, share the code that Spark has compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "stopwise") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master, memory and partitions are the caller's."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | _RUNTIME_SETTINGS)
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the runtime settings that its owner has left unset."""
+    for name, value in _RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

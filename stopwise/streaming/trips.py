@@ -12,30 +12,26 @@ from pyspark.sql import functions as F
 from stopwise.functions.times import utc_date
 from stopwise.operators.delays import duration_histogram, hourly_rates
 from stopwise.operators.headways import APPROACH
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import union
 from stopwise.operators.lineage import materialize
-from stopwise.operators.matching import link_runs, stop_arrivals, stop_events, stop_hits
-from stopwise.operators.ordered import OrderedGroups
-from stopwise.operators.sessions import SLOT, link_spans, slot_spans, with_slot
-from stopwise.operators.trips import NO_DIRECTION, assign_trips
-from stopwise.operators.visits import SESSION, find_visits
+from stopwise.operators.matching import link_runs, match_trips, stop_arrivals, stop_events, with_arrivals
+from stopwise.operators.ordered import OrderedGroups, before
+from stopwise.operators.trips import NO_DIRECTION, closed_trips, cut_sessions
+from stopwise.operators.visits import BUS, SESSION, find_stays, find_visits, in_time_order, timeline
 from stopwise.plans.network import Network
 from stopwise.rules import DEFAULT_RULES, Rules
 from stopwise.sinks.parquet import ParquetStore, dates_in
 from stopwise.sources.schemas import Table
 from stopwise.streaming.base import CarriedTable, SettledBatch, SettledPingJob
 
-_SESSION_ID = ["monitor_id", "session_ms"]
-_PROGRESS = ["start_direction", "earlier_trips"]
+_PROGRESS = ["earlier_trips", "last_direction"]
 _VISITS_IN_FIRST_TRIP = 4
 
-SESSION_PROGRESS = Table(
-    "session_progress", "monitor_id string, session_ms bigint, last_ms bigint, start_direction int, earlier_trips int"
-)
-OPEN_TRIP_PINGS = Table(
-    "open_trip_pings",
-    """monitor_id string, session_ms bigint, line_no string, start_direction int, earlier_trips int, t_ms bigint,
-    lon double, lat double, cell string, on_line boolean, terminal struct<lng:double,lat:double>""",
+OPEN_TIMELINE = Table(
+    "open_timeline",
+    """monitor_id string, line_no string, is_span boolean, t_ms bigint, last_ms bigint, pings bigint, lon double,
+    lat double, cell string, on_line boolean, terminal_lng double, terminal_lat double, earlier_trips int,
+    last_direction int""",
 )
 ARRIVALS = Table(
     "arrivals",
@@ -68,7 +64,7 @@ LINK_DELAYS = Table(
 
 
 class FinishedTripJob(SettledPingJob):
-    """A job that acts on the stop arrivals of the trips that each batch completes."""
+    """A job that acts on the trips that each batch completes."""
 
     def __init__(self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES):
         if rules.min_session_pings > _VISITS_IN_FIRST_TRIP:
@@ -76,61 +72,49 @@ class FinishedTripJob(SettledPingJob):
         super().__init__(store)
         self.network = network.resized(rules.cell_size_m)
         self.rules = rules
-        self._sessions = CarriedTable(store, SESSION_PROGRESS)
-        self._open_pings = CarriedTable(store, OPEN_TRIP_PINGS)
+        self._open = CarriedTable(store, OPEN_TIMELINE)
 
     @abstractmethod
-    def publish(self, batch: SettledBatch, arrivals: DataFrame) -> None:
-        """Update the job's tables with the arrivals of newly finished trips."""
+    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
+        """Update the job's tables with newly finished trips and their arrivals."""
 
     def process(self, batch: SettledBatch) -> None:
-        gap_ms = self.rules.session_gap_s * 1000
-        spans = materialize(self._session_spans(batch, gap_ms))
-        new_pings = lookup(with_slot(self.network.stop_pings(batch.pings), gap_ms), spans, SLOT)
-        stop_pings = self._open_pings.before(batch.batch_id).unionByName(new_pings.select(*OPEN_TRIP_PINGS.columns))
-        visits = find_visits(stop_pings, [*SESSION, *_PROGRESS])
-        trip_visits = materialize(assign_trips(visits, start_direction="start_direction", earlier_trips="earlier_trips"))
-        hits = stop_hits(trip_visits, self.network.stops)
-        self.publish(batch, stop_arrivals(hits, self.network.stops, self.rules.max_hop_s))
-        if not batch.is_last:
-            going_on = spans.where(f"last_ms + {gap_ms} >= {batch.horizon_ms}")
-            self._carry_on(batch.batch_id, going_on, trip_visits, stop_pings)
-
-    def _session_spans(self, batch: SettledBatch, gap_ms: int) -> DataFrame:
-        """The batch's time slots and the carried sessions, each with its session and that session's progress."""
-        carried = self._sessions.before(batch.batch_id).withColumnRenamed("session_ms", "first_ms")
-        spans = carried.unionByName(slot_spans(with_slot(batch.pings, gap_ms)), allowMissingColumns=True)
-        session = "PARTITION BY monitor_id, session_ms"
-        return link_spans(spans, gap_ms).selectExpr(
-            *SLOT,
-            "session_ms",
-            "last_ms",
-            f"coalesce(max(start_direction) OVER ({session}), {NO_DIRECTION}) AS start_direction",
-            f"coalesce(max(earlier_trips) OVER ({session}), 0) AS earlier_trips",
+        arrived = timeline(self.network.place(batch.pings), self.network.lines, self.rules).selectExpr(
+            "*", "0 AS earlier_trips", f"{NO_DIRECTION} AS last_direction"
         )
+        rows = in_time_order(self._open.before(batch.batch_id).unionByName(arrived))
+        visits = find_visits(find_stays(rows, self.rules, inherited=_PROGRESS), self.rules)
+        trips = closed_trips(cut_sessions(visits, earlier_trips="earlier_trips", last_direction="last_direction"))
+        if not batch.is_last:
+            trips = materialize(trips)
+            self._open.write(batch.batch_id, self._still_open(rows, trips, batch.horizon_ms))
+        self.publish(batch, with_arrivals(match_trips(trips, self.network.lines), self.rules.max_hop_s))
 
-    def _carry_on(self, batch_id: int, spans: DataFrame, trip_visits: DataFrame, stop_pings: DataFrame) -> None:
-        """Store the sessions that may go on, and their pings from the end of their last finished trip."""
-        last_trips = (
-            trip_visits.where("closes")
-            .groupBy(*_SESSION_ID)
-            .agg(F.expr("max(struct(trip_no, direction, struct(next.t_ms, next.lon, next.lat) AS end)) AS last_trip"))
-        )
+    def _still_open(self, rows: OrderedGroups, trips: DataFrame, horizon_ms: int) -> DataFrame:
+        """A span for each session that may go on, and its pings at stops from the end of its last trip."""
+        last_trips = trips.groupBy(*SESSION).agg(F.expr("max(struct(trip_no, direction, last_ping)) AS last_trip"))
         sessions = materialize(
-            spans.groupBy(*_SESSION_ID, *_PROGRESS)
-            .agg(F.expr("max(last_ms) AS last_ms"))
-            .join(last_trips, _SESSION_ID, "left")
-            .selectExpr(
-                *_SESSION_ID,
-                "last_ms",
-                "coalesce(last_trip.direction, start_direction) AS start_direction",
-                "coalesce(last_trip.trip_no, earlier_trips) AS earlier_trips",
-                "last_trip.end AS resume_at",
-            )
+            find_stays(rows.where("is_span"), self.rules, inherited=_PROGRESS)
+            .rows.groupBy(*SESSION, *_PROGRESS)
+            .agg(F.expr("max(last_ms) AS last_ms"), F.expr("sum(pings) AS pings"))
+            .where(f"last_ms + {self.rules.session_gap_ms} >= {horizon_ms}")
+            .join(last_trips, SESSION, "left")
+        )
+        spans = sessions.selectExpr(
+            *BUS,
+            "true AS is_span",
+            "session_ms AS t_ms",
+            "last_ms",
+            "pings",
+            "coalesce(last_trip.trip_no, earlier_trips) AS earlier_trips",
+            "coalesce(last_trip.direction, last_direction) AS last_direction",
+        )
+        unfinished = (
+            rows.rows.where("NOT is_span")
+            .join(sessions.select(*SESSION, "last_trip"), BUS)
+            .where("IF(last_trip IS NULL, t_ms >= session_ms, struct(t_ms, lon, lat) >= last_trip.last_ping)")
         )
-        unfinished = lookup(stop_pings.drop(*_PROGRESS), sessions, _SESSION_ID)
-        self._open_pings.write(batch_id, unfinished.where("resume_at IS NULL OR struct(t_ms, lon, lat) >= resume_at"))
-        self._sessions.write(batch_id, sessions)
+        return union(spans, unfinished)
 
     def _of_touched_dates(self, table: Table, batch: SettledBatch) -> DataFrame:
         """All rows of the dates to which this batch has added some."""
@@ -141,8 +125,8 @@ class FinishedTripJob(SettledPingJob):
 class StopArrivals(FinishedTripJob):
     """Publishes each trip's stop arrivals once the trip is complete."""
 
-    def publish(self, batch: SettledBatch, arrivals: DataFrame) -> None:
-        self.append(ARRIVALS, batch, arrivals)
+    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
+        self.append(ARRIVALS, batch, stop_arrivals(timed_trips))
 
     def result(self) -> DataFrame:
         """The arrivals of all finished trips."""
@@ -160,14 +144,15 @@ class HeadwayBoard(FinishedTripJob):
         super().__init__(store, network, rules)
         self._board = CarriedTable(store, HEADWAY_BOARD)
 
-    def publish(self, batch: SettledBatch, arrivals: DataFrame) -> None:
-        events = stop_events(link_runs(arrivals)).where("line_no != ''").withColumn("service_date", utc_date("t_ms"))
+    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
+        events = stop_events(timed_trips).where("line_no != ''").withColumn("service_date", utc_date("t_ms"))
         self.append(EVENTS, batch, events, "service_date")
         self.store.replace_dates(DAILY_WAITS, _daily_waits(self._of_touched_dates(EVENTS, batch).drop("batch_id")))
         touched = self.store.read(EVENTS, f"batch_id={batch.batch_id}").select(*APPROACH).distinct()
         updated = _joined_up(self.store.read(DAILY_WAITS).join(touched, APPROACH, "left_semi"))
         unchanged = self._board.before(batch.batch_id).join(touched, APPROACH, "left_anti")
-        self._board.write(batch.batch_id, unchanged.unionByName(updated.where(f"event_count >= {self.rules.min_stop_events}")))
+        reported = updated.where(f"event_count >= {self.rules.min_stop_events}")
+        self._board.write(batch.batch_id, unchanged.unionByName(reported))
 
     def result(self) -> DataFrame:
         """One row per line, previous stop and stop."""
@@ -178,7 +163,7 @@ def _daily_waits(events: DataFrame) -> DataFrame:
     stop_day = [*APPROACH, "service_date"]
     return (
         OrderedGroups.of(events, stop_day, ["t_ms"])
-        .neighbours(before={"previous_ms": "t_ms"})
+        .window(previous_ms=before("t_ms"))
         .rows.groupBy(*stop_day)
         .agg(
             F.expr("count(*) AS event_count"),
@@ -211,8 +196,9 @@ class LinkDelays(FinishedTripJob):
     therefore kept, and the dates that get new runs are restated from them.
     """
 
-    def publish(self, batch: SettledBatch, arrivals: DataFrame) -> None:
-        self.append(RUN_COUNTS, batch, duration_histogram(link_runs(arrivals), ["service_date", "hour"]), "service_date")
+    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
+        counts = duration_histogram(link_runs(timed_trips), ["service_date", "hour"])
+        self.append(RUN_COUNTS, batch, counts, "service_date")
         rates = hourly_rates(self._of_touched_dates(RUN_COUNTS, batch), self.rules.delay_factor, ["service_date"])
         self.store.replace_dates(LINK_DELAYS, rates)
 

@@ -7,6 +7,7 @@ import pytest
 
 from stopwise import queries
 from stopwise.cli import archive_queries
+from stopwise.operators.joins import MAX_BROADCAST_BYTES
 from stopwise.operators.ordered import MAX_GROUP_ROWS
 from stopwise.plans.archive import Archive
 from stopwise.session import session_builder
@@ -15,7 +16,8 @@ from tests.bruteforce.chain import Chain
 from tests.compare import load_tables
 from tests.town import write_town
 
-pytest.register_assert_rewrite("tests.compare")
+# The tests run thousands of tiny tasks, for which the optimising compiler never pays off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,7 +50,7 @@ class Dataset:
         return cls(Archive(spark, str(data_dir)), Chain(load_tables(data_dir)))
 
     def query(self, name, **arguments):
-        self.archive.plan.keep("pings", "trip_visits", "hits", "arrivals", "runs")
+        self.archive.plan.keep("pings", "pieces", "matches", "timed_trips")
         with pytest.MonkeyPatch.context() as patch:
             for module in (queries.pings, queries.network, queries.trips, queries.service, queries.models):
                 patch.setattr(module, "Archive", lambda spark, data_dir: self.archive)
@@ -88,3 +90,10 @@ def configure(spark):
 def small_groups(configure):
     """Make any group of more than 60 rows count as too large for one task."""
     configure(MAX_GROUP_ROWS, 60)
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Make every table count as too large to broadcast."""
+    configure(MAX_BROADCAST_BYTES, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -1,23 +1,29 @@
 """The general operators, with one key holding most of the rows."""
 
 import random
-from itertools import accumulate, combinations
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.operators.automata import Automaton, cut
 from stopwise.operators.graphs import cheapest_journeys, component_roots
-from stopwise.operators.joins import lookup
-from stopwise.operators.lineage import materialize
-from stopwise.operators.ordered import OrderedGroups
+from stopwise.operators.joins import MAX_BROADCAST_BYTES, LookupTable, lookup
+from stopwise.operators.ordered import BLOCK, OrderedGroups, after, before, row_number, running_sum, total
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
-from stopwise.session import shared_folder
+from stopwise.session import apply_defaults, shared_folder
 from tests.bruteforce.basics import at_percent, components, vincenty
 from tests.compare import assert_same_rows
 
-STEPS = [(1, 2, 0), (0, 0, 2), (2, 1, 0), (1, 0, 2)]
+# Every symbol permutes the states, so the automaton never forgets where it started.
+MOVES = [
+    [(1, False), (2, True), (0, False)],
+    [(0, False), (2, False), (1, True)],
+    [(2, True), (1, False), (0, False)],
+    [(1, False), (0, False), (2, False)],
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,44 +37,67 @@ def groups():
     return {"large": sorted(rows(700) + [(-1, 1)] * 150, key=lambda row: row[0]), "small": rows(20), "one": rows(1)}
 
 
+def shuffled_frame(spark, rows, schema):
+    return spark.createDataFrame(random.Random(4).sample(rows, len(rows)), schema)
+
+
 @pytest.mark.parametrize("limit", [20, 100_000])
-def test_ordered_groups_equal_a_plain_pass(spark, groups, limit):
-    shuffled = [(key, *row) for key, rows in groups.items() for row in rows]
-    random.Random(4).shuffle(shuffled)
-    table = f"array({', '.join(f'array{step}' for step in STEPS)})"
-    result = (
-        OrderedGroups.of(spark.createDataFrame(shuffled, "key string, t int, value int"), ["key"], ["t"], limit)
-        .neighbours(before={"earlier": "value"}, after={"later": "value"})
-        .numbered("place")
-        .rows
+def test_window_functions_equal_a_plain_pass(spark, groups, limit):
+    rows = [(key, *row) for key in groups for row in groups[key]]
+    result = OrderedGroups.of(shuffled_frame(spark, rows, "key string, t int, value int"), ["key"], ["t"], limit).window(
+        earlier=before("value"), later=after("value"), place=row_number(), so_far=running_sum("t"), size=total("1")
     )
-    scanned = OrderedGroups.of(result, ["key"], ["place"], limit).scan("state", f"{table}[coalesce(value, 3)]", "1").rows
     expected = []
     for key, rows in groups.items():
-        values = [value for _, value in rows]
-        states = list(accumulate(values, lambda state, value: STEPS[3 if value is None else value][state], initial=1))
-        for index, (t, value) in enumerate(rows):
-            earlier, later = (next((v for v in side if v is not None), None) for side in (values[:index][::-1], values[index + 1 :]))
-            expected.append((key, t, value, earlier, later, index + 1, states[index + 1]))
-    assert_same_rows(scanned.select("key", "t", "value", "earlier", "later", "place", "state"), expected)
+        times, values = zip(*rows, strict=True)
+        for index, row in enumerate(rows):
+            sides = values[:index][::-1], values[index + 1 :]
+            earlier, later = (next((value for value in side if value is not None), None) for side in sides)
+            expected.append((key, *row, earlier, later, index + 1, sum(times[: index + 1]), len(rows)))
+    assert_same_rows(result.rows, expected)
+
+
+@pytest.mark.parametrize("limit", [20, 100_000])
+def test_cutting_equals_a_plain_pass(spark, groups, limit):
+    symbols = {key: [3 if value is None else value for _, value in rows] for key, rows in groups.items()}
+    rows = [(key, place, symbol) for key in symbols for place, symbol in enumerate(symbols[key])]
+    ordered = OrderedGroups.of(shuffled_frame(spark, rows, "key string, place int, symbol int"), ["key"], ["place"], limit)
+    expected = []
+    for key in symbols:
+        piece_no, state, places = 0, 1, []
+        for place, symbol in enumerate(symbols[key]):
+            places.append(place)
+            following, cuts = MOVES[symbol][state]
+            if cuts:
+                expected.append((key, piece_no, state, places))
+                piece_no, places = piece_no + 1, [place]
+            state = following
+        expected.append((key, piece_no, state, places))
+    assert_same_rows(cut(ordered, Automaton(MOVES), "1").select("key", "piece_no", "state", "members.place"), expected)
 
 
 def test_no_block_of_a_large_group_exceeds_the_limit(spark):
     copies = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS key", "7 AS t")
     ordered = OrderedGroups.of(copies, ["key"], ["t"], limit=100)
     assert ordered.whole.count() == 1000
-    assert ordered.split.groupBy("key", "_block").count().agg(F.max("count")).first()[0] <= 100
+    assert ordered.split.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] <= 100
 
 
-def test_lookup_splits_a_dominant_key_when_the_table_is_not_broadcast(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_lookup_splits_a_dominant_key_when_the_table_is_not_broadcast(spark, configure, no_broadcasts, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    facts = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id % 97, 0) AS key", "xxhash64(id) AS load")
-    table = materialize(spark.range(97).groupBy(F.col("id").alias("key")).count())
+    facts = spark.range(0, 20_000, 1, 8).selectExpr("IF(id % 10 = 0, id % 97, 0) AS key", "xxhash64(id) AS load")
+    table = spark.range(97).groupBy(F.col("id").alias("key")).count()
     totals = lookup(facts, table, ["key"]).groupBy("key").agg(F.sum("count").alias("rows"), F.max("load"))
     assert sum(row.rows for row in totals.collect()) == 20_000
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, configure):
+    configure(MAX_BROADCAST_BYTES, 10_000)
+    assert LookupTable.of(spark.range(100)).is_small
+    assert not LookupTable.of(spark.range(2).selectExpr("id", "repeat('x', 6000) AS name")).is_small
 
 
 def test_percentiles_are_exact_in_split_groups(spark, small_groups):
@@ -114,3 +143,9 @@ def test_a_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_defaults_leave_the_callers_settings_alone(spark, configure):
+    configure("spark.sql.files.openCostInBytes", "7m")
+    apply_defaults(spark)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "7m"

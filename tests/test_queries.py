@@ -38,8 +38,7 @@ def test_query_matches_brute_force_on_the_sample(sample, name):
 
 
 @pytest.mark.parametrize("name", ["stop_headways", "trip_points", "off_route_episodes", "ping_assignments_as_of"])
-def test_split_groups_and_shuffled_joins_give_the_same_rows(spark, town, small_groups, configure, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_split_groups_and_shuffled_joins_give_the_same_rows(spark, town, small_groups, no_broadcasts, name):
     result = archive_queries()[name](spark, town.archive.data_dir)
     assert_same_rows(result, getattr(answers, name)(town.chain))
 
