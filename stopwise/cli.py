@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with bus_stops.parquet and bus_fleet.parquet")
-    source.add_argument("--database", type=Path, help="JSON file with the url and properties of a database that has them")
+    source.add_argument("--database", type=Path, help="JSON file with the url and properties of their database")
     job.add_argument("--output", required=True, help="folder for the job's tables")
     job.add_argument("--delay-factor", type=float, default=DEFAULT_RULES.delay_factor)
     job.add_argument("--cell-size", type=float, default=DEFAULT_RULES.cell_size_m, help="in metres")
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("folder", help="with --database, the two tables go into the database")
     many = commands.add_parser("backfill", parents=[job], help="do so for all day folders that aren't done yet")
     many.add_argument("folder", help="the parent of the day folders")
-    late = commands.add_parser("restate", parents=[job], help="restate the link delays of the dates that a folder touches")
+    late = commands.add_parser("restate", parents=[job], help="restate the delays of the dates that a folder touches")
     late.add_argument("folder")
     stream = commands.add_parser("stream", parents=[job], help="run a streaming job")
     stream.add_argument("name", choices=_STREAMS)
@@ -114,11 +114,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    arguments = _parser().parse_args(argv)
+    """Run one command, in the active session if there is one."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, function in archive_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-    else:
-        run = _run_query if arguments.command == "query" else _run_job
-        run(session_builder().getOrCreate(), arguments)
+        return
+    run = _run_query if arguments.command == "query" else _run_job
+    try:
+        run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments)
+    except (ValueError, FileNotFoundError) as mistake:
+        parser.error(str(mistake))

@@ -1,7 +1,8 @@
 """Keeping the tracker-to-line table current from the dispatchers' daily batches of changes.
 
-Each batch turns the last complete version of the table into a new one, named after the batch's date.
-A version counts only once it is completely written, so the job can be stopped at any point.
+Each batch turns the last version of the table into a new one. A version counts only once the merge log
+names it, so the job can be stopped at any point. The log also holds a fingerprint of each batch: a batch
+that has gained entries since it was merged is merged again, and all others are skipped.
 """
 
 from pyspark.sql import DataFrame
@@ -11,52 +12,50 @@ from stopwise.functions.times import utc_date
 from stopwise.operators.assignments import IS_USABLE_CHANGE, merge_changes
 from stopwise.operators.network import vehicle_lines
 from stopwise.sinks.parquet import ParquetStore
-from stopwise.sources.folders import entries, exists, touch
 from stopwise.sources.schemas import ASSIGNMENT_CHANGES, Table
 
 ASSIGNMENTS = Table(
-    "assignments", "version string, monitor_id string, line_no string, change_id bigint, effective_at timestamp"
+    "assignments", "version int, monitor_id string, line_no string, change_id bigint, effective_at timestamp"
 )
-IGNORED_CHANGES = Table("ignored_changes", f"version string, {ASSIGNMENT_CHANGES.schema}")
-
-# Sorts before the date of any batch.
-_REGISTER = "0000-00-00"
-_COMPLETE = "_COMPLETE"
+MERGE_LOG = Table("merge_log", "version int, batch_date string, fingerprint bigint")
+IGNORED_CHANGES = Table("ignored_changes", f"batch_date string, {ASSIGNMENT_CHANGES.schema}")
 
 
 def apply_changes(bus_fleet: DataFrame, changes: DataFrame, store: ParquetStore) -> None:
-    """Merge the batches that are newer than the stored table, one UTC date of ``recorded_at`` at a time."""
+    """Merge what the stored table lacks, one UTC date of ``recorded_at`` at a time. The register is version 0."""
     version = _latest_version(store)
     if version is None:
-        version = _REGISTER
+        version = 0
         no_change = {"change_id": F.lit(None).cast("bigint"), "effective_at": F.lit(None).cast("timestamp")}
-        _store_version(store, version, vehicle_lines(bus_fleet).withColumns(no_change))
-    dated = changes.withColumn("version", utc_date("unix_millis(recorded_at)").cast("string"))
-    pending = dated.where(F.col("version") > version).select("version").distinct().collect()
-    for batch_date in sorted(row.version for row in pending):
-        batch = dated.where(F.col("version") == batch_date)
-        store.replace_partition(IGNORED_CHANGES, "version", batch_date, batch.where(f"NOT ({IS_USABLE_CHANGE})"))
-        _store_version(store, batch_date, merge_changes(_read_version(store, version), batch.where(IS_USABLE_CHANGE)))
-        version = batch_date
+        _commit(store, version, vehicle_lines(bus_fleet).withColumns(no_change))
+    dated = changes.withColumn("batch_date", utc_date("unix_millis(recorded_at)").cast("string"))
+    batches = dated.groupBy("batch_date").agg(F.expr("bit_xor(DISTINCT xxhash64(change_id)) AS fingerprint"))
+    for batch_date, fingerprint in sorted(batches.join(store.read(MERGE_LOG), batches.columns, "left_anti").collect()):
+        batch = dated.where(F.col("batch_date") == batch_date)
+        store.replace_partition(IGNORED_CHANGES, "batch_date", batch_date, batch.where(f"NOT ({IS_USABLE_CHANGE})"))
+        merged = merge_changes(_read_version(store, version), batch.where(IS_USABLE_CHANGE))
+        version += 1
+        _commit(store, version, merged, batch_date, fingerprint)
 
 
 def current_assignments(store: ParquetStore) -> DataFrame:
     """The trackers in service, with their line and the change that set it, if any."""
-    table = _read_version(store, _latest_version(store) or _REGISTER)
+    version = _latest_version(store)
+    table = store.empty(ASSIGNMENTS) if version is None else _read_version(store, version)
     return table.where("line_no IS NOT NULL").select("monitor_id", "line_no", "change_id")
 
 
-def _latest_version(store: ParquetStore) -> str | None:
-    folder = store.path(ASSIGNMENTS)
-    newest_first = reversed(entries(store.spark, folder))
-    complete = (name for name in newest_first if exists(store.spark, f"{folder}/{name}/{_COMPLETE}"))
-    return next((name.removeprefix("version=") for name in complete), None)
+def _latest_version(store: ParquetStore) -> int | None:
+    return store.read(MERGE_LOG).agg(F.max("version")).first()[0]
 
 
-def _read_version(store: ParquetStore, version: str) -> DataFrame:
-    return store.read(ASSIGNMENTS, f"version={version}").drop("version")
+def _read_version(store: ParquetStore, version: int) -> DataFrame:
+    return store.read_partitions(ASSIGNMENTS, "version", [version]).drop("version")
 
 
-def _store_version(store: ParquetStore, version: str, rows: DataFrame) -> None:
+def _commit(
+    store: ParquetStore, version: int, rows: DataFrame, batch_date: str | None = None, fingerprint: int | None = None
+) -> None:
     store.replace_partition(ASSIGNMENTS, "version", version, rows)
-    touch(store.spark, f"{store.path(ASSIGNMENTS)}/version={version}/{_COMPLETE}")
+    entry = {"batch_date": F.lit(batch_date).cast("string"), "fingerprint": F.lit(fingerprint).cast("bigint")}
+    store.replace_partition(MERGE_LOG, "version", version, store.spark.range(1, numPartitions=1).withColumns(entry))

@@ -1,11 +1,10 @@
 """Running the daily job over many day folders, with a log that lets it resume after a failure."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from stopwise.jobs.daily import MISSRATE, WAITTIME, store_results
 from stopwise.jobs.ingest import QUARANTINE, decode_day
+from stopwise.operators.joins import union
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 from stopwise.rules import DEFAULT_RULES, Rules
@@ -14,7 +13,8 @@ from stopwise.sources.folders import day_folders, file_day
 from stopwise.sources.schemas import Table
 
 RUN_LOG = Table(
-    "run_log", "file_day string, lines_read bigint, pings bigint, rejected bigint, headway_rows bigint, delay_rows bigint"
+    "run_log",
+    "file_day string, lines_read bigint, pings bigint, rejected bigint, headway_rows bigint, delay_rows bigint",
 )
 
 
@@ -36,8 +36,9 @@ def backfill(root: str, network: Network, store: ParquetStore, rules: Rules = DE
 
 def _log_entry(pings: DataFrame, store: ParquetStore, day: str) -> DataFrame:
     stored = {"rejected": QUARANTINE, "headway_rows": WAITTIME, "delay_rows": MISSRATE}
-    counted = {"pings": pings} | {name: store.read(table, f"file_day={day}") for name, table in stored.items()}
-    rows = reduce(DataFrame.union, (frame.selectExpr(f"'{name}' AS kind") for name, frame in counted.items()))
+    counted = {name: store.read_partitions(table, "file_day", [day]) for name, table in stored.items()}
+    counted["pings"] = pings
+    rows = union(*(frame.selectExpr(f"'{name}' AS kind") for name, frame in counted.items()))
     return rows.selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in counted)).selectExpr(
         "*", "pings + rejected AS lines_read"
     )

@@ -1,5 +1,6 @@
 """Link delays by service date, kept right when a later folder brings pings of an earlier date."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
@@ -25,19 +26,26 @@ DATED_DELAYS = Table(
 
 
 def restate(folder: str, network: Network, store: ParquetStore, rules: Rules = DEFAULT_RULES) -> None:
-    """Store a folder's pings by date, then recompute the dates it touches from all pings received so far.
+    """Recompute the dates that a folder touches from all pings received so far, and store its pings by date.
 
     The dates are recomputed together in one plan, in which midnight ends a session. Other dates are
-    neither read nor written. A folder that is delivered again replaces its own pings.
+    neither read nor written. A folder that is delivered again replaces its own pings, so the dates of its
+    earlier delivery count as touched too. The pings are stored last: until then a rerun touches the same dates.
     """
-    pings = decode_day(folder, store).withColumn("service_date", utc_date("t_ms"))
-    store.replace_partition(DATED_PINGS, "file_day", file_day(folder), pings, partition_by=["service_date"])
-    touched = dates_in(pings)
-    if not touched:
-        return
-    received = store.read(DATED_PINGS).where(F.col("service_date").isin(touched))
-    runs = TripPlan(received, network, rules, within_date=True).runs.withColumn("service_date", utc_date("session_ms"))
-    last_folders = received.groupBy("service_date").agg(F.expr("max(file_day) AS last_file_day"))
-    delays = link_delays(runs, rules.delay_factor, ["service_date"])
-    delays = materialize(lookup(delays, last_folders, ["service_date"]))
-    store.replace_dates(DATED_DELAYS, delays, cleared=set(touched) - set(dates_in(delays)))
+    day = file_day(folder)
+    pings = decode_day(folder, store).withColumns({"file_day": F.lit(day), "service_date": utc_date("t_ms")})
+    touched = dates_in(pings) | set(store.partitions(DATED_PINGS, "service_date", parent=f"file_day={day}"))
+    in_touched = F.col("service_date").cast("string").isin(list(touched))
+    received = store.read(DATED_PINGS).where(in_touched & (F.col("file_day") != day)).unionByName(pings)
+
+    delays = materialize(_delays_by_date(received, network, rules))
+    store.replace_dates(DATED_DELAYS, delays)
+    for emptied in (touched - dates_in(delays)).intersection(store.partitions(DATED_DELAYS, "service_date")):
+        store.replace_partition(DATED_DELAYS, "service_date", emptied, store.empty(DATED_DELAYS))
+    store.replace_partition(DATED_PINGS, "file_day", day, pings, partition_by=["service_date"])
+
+
+def _delays_by_date(pings: DataFrame, network: Network, rules: Rules) -> DataFrame:
+    runs = TripPlan(pings, network, rules, within_date=True).runs.withColumn("service_date", utc_date("session_ms"))
+    last_folders = pings.groupBy("service_date").agg(F.expr("max(file_day) AS last_file_day"))
+    return lookup(link_delays(runs, rules.delay_factor, ["service_date"]), last_folders, ["service_date"])

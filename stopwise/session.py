@@ -34,6 +34,13 @@ _RUNTIME_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On a local disk, Hadoop's default way to rename starts several processes for each file of a stream's state.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def session_builder(app_name: str = "stopwise") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master, memory and partitions are the caller's."""
@@ -42,7 +49,7 @@ def session_builder(app_name: str = "stopwise") -> SparkSession.Builder:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session that was built elsewhere the runtime settings that its owner has left unset."""
-    for name, value in _RUNTIME_SETTINGS.items():
+    for name, value in (_RUNTIME_SETTINGS | (_LOCAL_SETTINGS if _is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -57,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stopwise-")
     if not in_use:
@@ -73,3 +80,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def ship_to_executors(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -1,16 +1,16 @@
 """Tables as Parquet folders."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.sources.folders import exists
+from stopwise.sources.folders import entries, exists
 from stopwise.sources.schemas import Table
+from stopwise.sources.tables import empty_table
 
 
 class ParquetStore:
-    """One folder per table under ``root``. A write replaces only the table or partition that it names."""
+    """One folder per table under ``root``. A write replaces only the table or partitions that it names."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -20,45 +20,53 @@ class ParquetStore:
         """The table's folder."""
         return f"{self.root}/{table.name}"
 
-    def read(self, table: Table, partition: str = "") -> DataFrame:
-        """The table, or one ``column=value`` partition of it. Before the first write it is empty."""
-        folder = f"{self.path(table)}/{partition}"
-        if not exists(self.spark, folder):
-            return self.empty(table)
-        return self.spark.read.schema(table.schema).parquet(folder, basePath=self.path(table)).select(*table.columns)
+    def read(self, table: Table) -> DataFrame:
+        """The whole table. Before the first write it is empty."""
+        return self._read(table, [self.path(table)])
+
+    def read_partitions(self, table: Table, column: str, values: Iterable[object]) -> DataFrame:
+        """The rows with these values in the first partition column. No other folder is even listed."""
+        return self._read(table, [f"{self.path(table)}/{column}={value}" for value in values])
+
+    def partitions(self, table: Table, column: str, parent: str = "") -> list[str]:
+        """The stored values of a partition column, within a ``column=value`` parent if it is not the first."""
+        names = entries(self.spark, f"{self.path(table)}/{parent}")
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
     def empty(self, table: Table) -> DataFrame:
         """The table's columns without rows."""
-        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields))
+        return empty_table(self.spark, table)
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table."""
-        _overwrite(rows.select(*table.columns), self.path(table), partition_by)
+        self._write(rows.select(*table.columns), self.path(table), partition_by)
 
     def replace_partition(
         self, table: Table, column: str, value: object, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Replace the rows in which ``column`` has ``value``. ``rows`` need not have that column."""
         data = rows.select(*(name for name in table.columns if name != column))
-        _overwrite(data, f"{self.path(table)}/{column}={value}", partition_by)
+        self._write(data, f"{self.path(table)}/{column}={value}", partition_by)
 
     def replace_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
         """Replace the rows of one ``file_day``."""
         self.replace_partition(table, "file_day", file_day, rows)
 
-    def replace_dates(self, table: Table, rows: DataFrame, cleared: Iterable[date] = ()) -> None:
-        """Replace every ``service_date`` that occurs in ``rows``, and empty the ``cleared`` ones."""
-        writer = rows.select(*table.columns).write.partitionBy("service_date")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode="overwrite")
-        for service_date in cleared:
-            if exists(self.spark, f"{self.path(table)}/service_date={service_date}"):
-                self.replace_partition(table, "service_date", service_date, self.empty(table))
+    def replace_dates(self, table: Table, rows: DataFrame, *then_by: str) -> None:
+        """Replace the partitions, by ``service_date`` and any further columns, that occur in ``rows``."""
+        self._write(rows.select(*table.columns), self.path(table), ["service_date", *then_by], mode="dynamic")
 
+    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        if not present:
+            return self.empty(table)
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*present).select(*table.columns)
 
-def dates_in(rows: DataFrame) -> list[date]:
-    """The distinct values of ``service_date``, which the calendar keeps few."""
-    return [row.service_date for row in rows.select("service_date").distinct().collect()]
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str = "static") -> None:
+        rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", mode).parquet(folder, mode="overwrite")
 
 
-def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+def dates_in(rows: DataFrame) -> set[str]:
+    """The distinct values of ``service_date``, which the calendar keeps few, as partitions name them."""
+    return {day for (day,) in rows.selectExpr("string(service_date)").distinct().collect()}

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.sources.folders import exists
 from stopwise.sources.schemas import Table
+from stopwise.sources.tables import empty_table
 
 # RFC 4180 quoting. Spark would otherwise trim white space and escape quotes with a backslash.
 _DIALECT = {
@@ -29,6 +31,9 @@ class TextStore:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of all days. A damaged record fails the read instead of turning into nulls."""
+        folder = f"{self.root}/{table.name}"
+        if not exists(self.spark, folder):
+            return empty_table(self.spark, table)
         reader = self.spark.read.schema(table.schema).options(**_DIALECT)
         # The reader takes empty text for null.
-        return reader.csv(f"{self.root}/{table.name}", multiLine=True, mode="FAILFAST").select(*table.columns).fillna("")
+        return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*table.columns).fillna("")

@@ -8,3 +8,8 @@ from stopwise.sources.schemas import Table
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+
+
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """The table's columns without rows."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields))

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopwise.operators.lineage import materialize_observing
-from stopwise.sinks.parquet import ParquetStore
+from stopwise.session import apply_defaults
+from stopwise.sinks.parquet import ParquetStore, dates_in
 from stopwise.sources.folders import entries, touch
 from stopwise.sources.schemas import Table
 from stopwise.streaming.feed import MAX_LAG_MS, timely_pings
@@ -29,6 +31,7 @@ class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoints in one store."""
 
     def __init__(self, store: ParquetStore):
+        apply_defaults(store.spark)
         self.store = store
 
     @abstractmethod
@@ -103,7 +106,8 @@ class CarriedTable:
 
     def _batch_in(self, side: int) -> int:
         names = entries(self.store.spark, self.store.path(self._side(side)))
-        return max((int(name.removeprefix(_BATCH_MARKER)) for name in names if name.startswith(_BATCH_MARKER)), default=-1)
+        batches = (int(name.removeprefix(_BATCH_MARKER)) for name in names if name.startswith(_BATCH_MARKER))
+        return max(batches, default=-1)
 
 
 @dataclass(frozen=True)
@@ -148,9 +152,14 @@ class SettledPingJob(StreamingJob):
         self.process(SettledBatch(batch_id, pings, _BEFORE_ANY_PING if newest_ms is None else newest_ms, True))
         return self.result()
 
-    def append(self, table: Table, batch: SettledBatch, rows: DataFrame, *partition_by: str) -> None:
+    def append(self, table: Table, batch: SettledBatch, rows: DataFrame) -> None:
         """Add a batch's rows to a table that has a ``batch_id`` column."""
-        self.store.replace_partition(table, "batch_id", batch.batch_id, rows, partition_by)
+        self.store.replace_partition(table, "batch_id", batch.batch_id, rows)
+
+    def append_by_date(self, table: Table, batch: SettledBatch, stored_rows: DataFrame) -> DataFrame:
+        """Add a batch's materialized rows under their ``service_date``, and return all rows of those dates."""
+        self.store.replace_dates(table, stored_rows.withColumn("batch_id", F.lit(batch.batch_id)), "batch_id")
+        return self.store.read_partitions(table, "service_date", dates_in(stored_rows)).drop("batch_id")
 
     def _settle(self, arrived: DataFrame, batch_id: int) -> None:
         known = self._waiting.before(batch_id).unionByName(arrived).distinct()

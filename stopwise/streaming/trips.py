@@ -20,7 +20,7 @@ from stopwise.operators.trips import NO_DIRECTION, closed_trips, cut_sessions
 from stopwise.operators.visits import BUS, SESSION, find_stays, find_visits, in_time_order, timeline
 from stopwise.plans.network import Network
 from stopwise.rules import DEFAULT_RULES, Rules
-from stopwise.sinks.parquet import ParquetStore, dates_in
+from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources.schemas import Table
 from stopwise.streaming.base import CarriedTable, SettledBatch, SettledPingJob
 
@@ -116,11 +116,6 @@ class FinishedTripJob(SettledPingJob):
         )
         return union(spans, unfinished)
 
-    def _of_touched_dates(self, table: Table, batch: SettledBatch) -> DataFrame:
-        """All rows of the dates to which this batch has added some."""
-        dates = dates_in(self.store.read(table, f"batch_id={batch.batch_id}"))
-        return self.store.read(table).where(F.col("service_date").isin(dates))
-
 
 class StopArrivals(FinishedTripJob):
     """Publishes each trip's stop arrivals once the trip is complete."""
@@ -146,9 +141,9 @@ class HeadwayBoard(FinishedTripJob):
 
     def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
         events = stop_events(timed_trips).where("line_no != ''").withColumn("service_date", utc_date("t_ms"))
-        self.append(EVENTS, batch, events, "service_date")
-        self.store.replace_dates(DAILY_WAITS, _daily_waits(self._of_touched_dates(EVENTS, batch).drop("batch_id")))
-        touched = self.store.read(EVENTS, f"batch_id={batch.batch_id}").select(*APPROACH).distinct()
+        events = materialize(events)
+        self.store.replace_dates(DAILY_WAITS, _daily_waits(self.append_by_date(EVENTS, batch, events)))
+        touched = events.select(*APPROACH).distinct()
         updated = _joined_up(self.store.read(DAILY_WAITS).join(touched, APPROACH, "left_semi"))
         unchanged = self._board.before(batch.batch_id).join(touched, APPROACH, "left_anti")
         reported = updated.where(f"event_count >= {self.rules.min_stop_events}")
@@ -198,9 +193,8 @@ class LinkDelays(FinishedTripJob):
 
     def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
         counts = duration_histogram(link_runs(timed_trips), ["service_date", "hour"])
-        self.append(RUN_COUNTS, batch, counts, "service_date")
-        rates = hourly_rates(self._of_touched_dates(RUN_COUNTS, batch), self.rules.delay_factor, ["service_date"])
-        self.store.replace_dates(LINK_DELAYS, rates)
+        counts = self.append_by_date(RUN_COUNTS, batch, materialize(counts))
+        self.store.replace_dates(LINK_DELAYS, hourly_rates(counts, self.rules.delay_factor, ["service_date"]))
 
     def result(self) -> DataFrame:
         """One row per link, date and hour."""

@@ -1,6 +1,7 @@
 """One Spark session and two archives for all tests: a made-up town, and a sample from ``TEST_DATA_DIR``."""
 
 import os
+import sys
 from dataclasses import dataclass
 
 import pytest
@@ -16,8 +17,11 @@ from tests.bruteforce.chain import Chain
 from tests.compare import load_tables
 from tests.town import write_town
 
-# The tests run thousands of tiny tasks, for which the optimising compiler never pays off.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny tasks. The optimising compiler never pays off, and cheap process starts do.
+SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + (" -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+)
 
 
 @pytest.fixture(scope="session")
@@ -47,10 +51,15 @@ class Dataset:
 
     @classmethod
     def open(cls, spark, data_dir):
-        return cls(Archive(spark, str(data_dir)), Chain(load_tables(data_dir)))
+        archive = Archive(spark, str(data_dir))
+        archive.plan.keep("pings", "pieces", "matches", "timed_trips")
+        return cls(archive, Chain(load_tables(data_dir)))
+
+    @property
+    def plan(self):
+        return self.archive.plan
 
     def query(self, name, **arguments):
-        self.archive.plan.keep("pings", "pieces", "matches", "timed_trips")
         with pytest.MonkeyPatch.context() as patch:
             for module in (queries.pings, queries.network, queries.trips, queries.service, queries.models):
                 patch.setattr(module, "Archive", lambda spark, data_dir: self.archive)

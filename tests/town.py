@@ -8,6 +8,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stopwise import Network
 from stopwise.sources import schemas
 from tests.bruteforce.basics import cell_of, centre_of
 
@@ -183,3 +184,15 @@ def write_town(folder, seed=11):
     for table, rows in tables.items():
         pq.write_table(to_arrow(table, rows), folder / f"{table.name}.parquet")
     return folder
+
+
+def straight_line(spark, trackers, stops=6):
+    """A network of one line, L, with ``stops`` stops from west to east and back."""
+    rows = [
+        dict(line_no="L", direction=way, stop_seq=seq, stop_name=f"P{place}", lng=spot(place)[0], lat=spot(place)[1])
+        for way, places in enumerate([range(stops), reversed(range(stops))])
+        for seq, place in enumerate(places, 1)
+    ]
+    bus_stops = to_arrow(schemas.BUS_STOPS, [{**row, "stop_id": number} for number, row in enumerate(rows)])
+    buses = [dict(bus_id=number, monitor_id=tracker, line_no="L") for number, tracker in enumerate(trackers)]
+    return Network(spark.createDataFrame(bus_stops), spark.createDataFrame(to_arrow(schemas.BUS_FLEET, buses)))
