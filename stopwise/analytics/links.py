@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.times import utc_hour
+from stopwise.functions.times import utc_date, utc_hour
 from stopwise.operators.delays import duration_histogram, late_runs, with_standard
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
@@ -17,6 +17,9 @@ from stopwise.operators.trips import TRIP_ID
 
 _LOST_MS = "sum((duration_ms - std_ms) * runs) AS lost_ms"
 
+# Times come in steps of the reporting interval, so even equal ones are uncertain by about 5 percent.
+_MIN_LOG_VARIANCE = 0.05**2
+
 
 def factor_sweep(runs: DataFrame, percents: Sequence[int] = (110, 125, 150, 200, 300)) -> DataFrame:
     """Each line's share of late runs for several delay factors, given in percent."""
@@ -98,3 +101,32 @@ def incidents(runs: DataFrame, min_runs: int = 10, min_excess_ms: int = 120_000,
         .where(f"deviation_ms > {spreads} * spread_ms")
         .select(*runs.columns, "median_ms", "spread_ms")
     )
+
+
+def time_shifts(runs: DataFrame, min_runs: int = 5, min_score: float = 3, min_change: float = 0.2) -> DataFrame:
+    """Each link's run times of a date against those of all earlier dates, to spot road works and their end.
+
+    Run times are skewed, so their logarithms are compared. ``ratio`` is that of the geometric means and
+    ``score`` is Welch's t. A link has ``shifted`` if the change is both significant and large.
+    """
+    days = (
+        runs.where("duration_ms > 0")
+        .withColumn("x", F.log("duration_ms"))
+        .groupBy(*LINK, utc_date("to_ms").alias("service_date"))
+        .agg(F.count("*").alias("runs"), F.sum("x").alias("sum"), F.sum(F.col("x") ** 2).alias("squares"))
+    )
+    earlier = Window.partitionBy(*LINK).orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumns({f"earlier_{name}": F.sum(name).over(earlier) for name in ("runs", "sum", "squares")})
+
+    def mean_and_variance(prefix: str) -> tuple[Column, Column]:
+        count, total, squares = (F.col(prefix + name) for name in ("runs", "sum", "squares"))
+        return total / count, F.greatest((squares - total**2 / count) / (count - 1), F.lit(_MIN_LOG_VARIANCE)) / count
+
+    (mean, variance), (earlier_mean, earlier_variance) = mean_and_variance(""), mean_and_variance("earlier_")
+    ratio, score = F.exp(mean - earlier_mean), (mean - earlier_mean) / F.sqrt(variance + earlier_variance)
+    shifted = (F.abs(score) >= min_score) & (F.abs(ratio - 1) >= min_change)
+    return (
+        days.where((F.col("runs") >= min_runs) & (F.col("earlier_runs") >= min_runs))
+        .withColumns({"ratio": ratio, "score": score, "shifted": shifted})
+        .select(*LINK, "service_date", "runs", "earlier_runs", "ratio", "score", "shifted")
+    )

@@ -1,21 +1,21 @@
-"""Where buses report from, slow down and stand."""
+"""Where buses report from, slow down, stand and fall silent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.grid import cell_centre, cell_id, mesh_box, mesh_id
-from stopwise.functions.times import utc_hour
+from stopwise.functions.times import HOUR_MS, MINUTE_MS, utc_hour
 from stopwise.operators.graphs import component_roots
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
-from stopwise.operators.ordered import OrderedGroups, before, running_sum
+from stopwise.operators.ordered import OrderedGroups, after, before, running_sum
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.visits import SESSION
 from stopwise.plans.network import Network
-from stopwise.sources.gps import PING_ORDER, located, speed_reports
+from stopwise.sources.gps import PING, PING_ORDER, located, speed_reports
 
 
 def mesh_coverage(pings: DataFrame, cell_size_m: float) -> DataFrame:
@@ -109,3 +109,27 @@ def standing_zones(standing: DataFrame, network: Network, min_pings: int = 10, r
     zoned = cells.join(roots, "cell", "left").selectExpr("cell", "pings", "coalesce(root, cell) AS zone")
     totals = zoned.groupBy("zone").agg(F.expr("count(*) AS zone_cells"), F.expr("sum(pings) AS zone_pings"))
     return lookup(zoned, totals, ["zone"]).select("cell", "pings", "zone", "zone_cells", "zone_pings")
+
+
+def dead_zones(
+    pings: DataFrame, cell_size_m: float, min_silence_ms: int = 5 * MINUTE_MS, max_silence_ms: int = HOUR_MS
+) -> DataFrame:
+    """The cells from which moving buses vanish, such as the mouths of tunnels.
+
+    An outage is a silence of the given length after which the bus is in another cell. A bus that is
+    switched off and on again in one place has had none.
+    """
+    fixes = located(pings).select(*PING).distinct().withColumn("cell", cell_id("lon", "lat", cell_size_m))
+    steps = OrderedGroups.of(fixes, ["monitor_id"], PING_ORDER).window(next=after("struct(t_ms, cell)")).rows
+    silence_ms = F.col("next.t_ms") - F.col("t_ms")
+    is_outage = silence_ms.between(min_silence_ms, max_silence_ms) & (F.col("next.cell") != F.col("cell"))
+    return (
+        steps.groupBy("cell")
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(is_outage).alias("outages"),
+            F.count_distinct(F.when(is_outage, F.col("monitor_id"))).alias("trackers"),
+            F.sum(F.when(is_outage, silence_ms)).alias("lost_ms"),
+        )
+        .where("outages > 0")
+    )

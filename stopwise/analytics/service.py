@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import MINUTE_MS, floor_ms, utc_date, utc_hour
-from stopwise.operators.headways import APPROACH
+from stopwise.operators.headways import APPROACH, within_dates
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
@@ -19,8 +19,7 @@ def regularity(headways: DataFrame) -> DataFrame:
     ``rider_wait_ms`` weights each wait by its length.
     """
     return (
-        headways.withColumn("service_date", utc_date("arrival_ms"))
-        .where(F.col("service_date") == utc_date("arrival_ms + wait_ms"))
+        within_dates(headways)
         .groupBy(*APPROACH, "service_date")
         .agg(
             F.expr("count(*) AS waits"),

@@ -13,7 +13,7 @@ from stopwise.jobs.daily import run_day
 from stopwise.jobs.restate import restate
 from stopwise.plans.archive import Archive
 from stopwise.plans.network import Network
-from stopwise.queries import models, network, pings, service, trips
+from stopwise.queries import models, network, pings, planning, service, trips
 from stopwise.rules import DEFAULT_RULES, Rules
 from stopwise.session import session_builder
 from stopwise.sinks.database import DatabaseStore
@@ -25,6 +25,8 @@ from stopwise.streaming import fleet, intake
 from stopwise.streaming import trips as live_trips
 from stopwise.streaming.feed import read_feed
 
+QUERY_MODULES = (pings, network, trips, service, planning, models)
+
 _STREAMS = {
     "folders": lambda store, network, rules: intake.FolderIngest(store),
     "intake": lambda store, network, rules: intake.PingIntake(store),
@@ -42,7 +44,7 @@ def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (pings, network, trips, service, models)
+        for module in QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

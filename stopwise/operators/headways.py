@@ -1,7 +1,9 @@
 """Headways: how long a rider waits from one bus to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stopwise.functions.times import utc_date
 from stopwise.operators.ordered import OrderedGroups, after, row_number, total
 
 APPROACH = ["line_no", "prev_stop", "stop_name"]
@@ -18,3 +20,9 @@ def stop_headways(events: DataFrame, min_events: int) -> DataFrame:
     return waits.where(f"wait_no < events AND events >= {min_events}").selectExpr(
         *APPROACH, "wait_no", "t_ms AS arrival_ms", "next_ms - t_ms AS wait_ms"
     )
+
+
+def within_dates(headways: DataFrame) -> DataFrame:
+    """The waits that start and end on the same ``service_date``, which leaves out the nights."""
+    dated = headways.withColumn("service_date", utc_date("arrival_ms"))
+    return dated.where(F.col("service_date") == utc_date("arrival_ms + wait_ms"))

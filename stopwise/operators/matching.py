@@ -78,13 +78,13 @@ def match_trips(trips: DataFrame, lines: LookupTable) -> DataFrame:
 
 
 def with_arrivals(matches: DataFrame, max_hop_s: int) -> DataFrame:
-    """Replace a match's ``stops`` by ``stop_count`` and ``arrivals``: times at the stops, each with its ``source``.
+    """Give each match its ``arrivals``: times at the stops, each with its ``source``.
 
     Stops missed between two hits are ``filled`` at even hops. The trip is extended to the start
     (``head``) and the end (``tail``) of its list at the pace of its first and last hop. Nothing is
     estimated from hops of ``max_hop_s`` or more. If the last hit goes backwards, it replaces the one
     before it. Times are spaced by stop number but made only for listed stops, so gaps in the numbering
-    cost nothing.
+    cost nothing. Of the list itself, only its ``stop_count`` and ``first_seq`` are kept.
     """
 
     def short(gap_ms: str) -> str:
@@ -121,6 +121,7 @@ def with_arrivals(matches: DataFrame, max_hop_s: int) -> DataFrame:
         .selectExpr(
             *(column for column in matches.columns if column != "stops"),
             "array_size(stops) AS stop_count",
+            "stops[0].stop_seq AS first_seq",
             f"explode(array({head} || {body} || {tail})) AS arrivals",
         )
     )

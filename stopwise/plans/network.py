@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id
 from stopwise.operators import network
+from stopwise.operators.assignments import assignments_as_of
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.rules import DEFAULT_RULES
 from stopwise.session import apply_defaults
@@ -73,3 +74,20 @@ class Network:
     def place(self, pings: DataFrame) -> DataFrame:
         """The pings that have a line, with the ``line_no`` and ``cell`` by which they are matched."""
         return self.with_cell(self.with_line(pings))
+
+
+class ChangingNetwork(Network):
+    """A network whose buses move between lines as the dispatchers' log of ``changes`` says.
+
+    A ping is matched against the line that its bus was on at that moment, and each line gets its own sessions.
+    """
+
+    def __init__(self, registered: Network, changes: DataFrame):
+        super().__init__(registered.bus_stops, registered.bus_fleet, registered.cell_size_m)
+        self.changes = changes
+
+    def resized(self, cell_size_m: float) -> ChangingNetwork:
+        return self if cell_size_m == self.cell_size_m else ChangingNetwork(super().resized(cell_size_m), self.changes)
+
+    def place(self, pings: DataFrame) -> DataFrame:
+        return self.with_cell(assignments_as_of(pings, self.trackers, self.changes).where("line_no IS NOT NULL"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.analytics import fleet, places, sketches
 from stopwise.functions.grid import cell_id, mesh_id
 from stopwise.jobs.ingest import quarantine_delivery
-from stopwise.operators import sessions, tracks
+from stopwise.operators import repair, sessions, tracks
 from stopwise.operators.assignments import assignments_as_of
 from stopwise.plans.archive import Archive
 from stopwise.sources import gps
@@ -17,6 +17,12 @@ def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gps.clean_pings(Archive(spark, data_dir).records, ["record_id"])
 
 
+def repaired_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pings, with clocks that are 1024 weeks off and negated or swapped positions put right and marked."""
+    pings = gps.clean_pings(Archive(spark, data_dir).records, ["record_id", "received_at"])
+    return repair.repair_positions(repair.repair_clocks(pings)).drop("received_at")
+
+
 def quarantine_ping_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered JSON lines that can't be decoded, each with the first reason that applies."""
     archive = Archive(spark, data_dir)
@@ -110,6 +116,12 @@ def standing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.standing_zones(gps.standing_pings(archive.records), archive.network)
 
 
+def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells from which moving buses vanish for five minutes to an hour."""
+    archive = Archive(spark, data_dir)
+    return places.dead_zones(archive.pings, archive.rules.cell_size_m)
+
+
 def approx_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles, hour by hour, of how long reports take to arrive."""
     return sketches.report_lag(gps.clean_pings(Archive(spark, data_dir).records, ["received_at"]))

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.analytics import links, service, sketches
 from stopwise.operators.delays import link_delays
 from stopwise.plans.archive import Archive
+from stopwise.plans.network import ChangingNetwork
+from stopwise.plans.trips import TripPlan
+from stopwise.sources.schemas import ASSIGNMENT_CHANGES
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,13 @@ def link_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).plan.delays
 
 
+def link_delays_as_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly link delays with every bus matched to the line it was assigned to at the time."""
+    archive = Archive(spark, data_dir)
+    network = ChangingNetwork(archive.network, archive.table(ASSIGNMENT_CHANGES))
+    return TripPlan(archive.pings, network, archive.rules).delays
+
+
 def observed_link_delays_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link delays per date from measured runs only, so that estimated times can't set the standard."""
     archive = Archive(spark, data_dir)
@@ -63,6 +73,11 @@ def link_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.incidents(Archive(spark, data_dir).plan.observed_runs)
 
 
+def link_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each link was significantly slower or faster on a date than on the dates before."""
+    return links.time_shifts(Archive(spark, data_dir).plan.observed_runs)
+
+
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly buses come at each stop each day, and how long a rider who comes at random waits."""
     return service.regularity(Archive(spark, data_dir).plan.headways)

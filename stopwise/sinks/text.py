@@ -1,4 +1,4 @@
-"""Tables as comma-separated UTF-8 text, for delivery to other systems."""
+"""Tables as comma-separated UTF-8 text, for delivery to other systems. Their text columns must hold no nulls."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,22 @@ _DIALECT = {
 }
 
 
+def write_text(rows: DataFrame, folder: str, header: bool = False) -> None:
+    """Replace the folder by text files that hold the rows."""
+    rows.write.options(**_DIALECT).csv(folder, mode="overwrite", header=header, quoteAll=True)
+
+
+def read_text(spark: SparkSession, folder: str, table: Table, header: bool = False) -> DataFrame:
+    """Read the files back. A damaged record fails the read instead of turning into nulls."""
+    if not exists(spark, folder):
+        return empty_table(spark, table)
+    rows = spark.read.schema(table.schema).options(**_DIALECT).csv(folder, header=header, multiLine=True, mode="FAILFAST")
+    # The reader takes empty text for null.
+    return rows.select(*table.columns).fillna("")
+
+
 class TextStore:
-    """One folder of text files per table and day, without headers. For tables that hold no nulls."""
+    """One folder of text files per table and day, without headers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -26,14 +40,8 @@ class TextStore:
     def replace_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
         """Replace the folder of one ``file_day``."""
         fields = rows.select(*(name for name in table.columns if name != "file_day"))
-        folder = f"{self.root}/{table.name}/file_day={file_day}"
-        fields.write.options(**_DIALECT).csv(folder, mode="overwrite", quoteAll=True)
+        write_text(fields, f"{self.root}/{table.name}/file_day={file_day}")
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of all days. A damaged record fails the read instead of turning into nulls."""
-        folder = f"{self.root}/{table.name}"
-        if not exists(self.spark, folder):
-            return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.schema).options(**_DIALECT)
-        # The reader takes empty text for null.
-        return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*table.columns).fillna("")
+        """The rows of all days."""
+        return read_text(self.spark, f"{self.root}/{table.name}", table)

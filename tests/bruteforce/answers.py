@@ -22,6 +22,7 @@ from tests.bruteforce.basics import (
     mesh_box,
     mesh_of,
     number,
+    on_grid,
     ping_order,
     vincenty,
 )
@@ -519,6 +520,100 @@ def standing_zones(chain):
         yield from ((cell, counts[cell], min(zone), len(zone), sum(counts[c] for c in zone)) for cell in zone)
 
 
+def repaired_pings(chain):
+    week_ms = 7 * 86_400_000
+    for ping in chain.pings:
+        fitting = (n for n in range(-3, 4) if abs(ping.t_ms - n * 1024 * week_ms - ping.received_at) <= week_ms)
+        eras, x, y = next(fitting, 0), ping.lon, ping.lat
+        readings = [(x, y, None), (abs(x), abs(y), "negated"), (y, x, "swapped")]
+        lon, lat, fault = next((reading for reading in readings if on_grid(*reading[:2])), readings[0])
+        yield ping.record_id, ping.monitor_id, lon, lat, ping.t_ms - eras * 1024 * week_ms, eras, fault
+
+
+def signal_dead_zones(chain):
+    tracks, outages = _tracks(chain).values(), defaultdict(list)
+    pings = Counter(ping.cell for track in tracks for ping in track)
+    for a, b in (pair for track in tracks for pair in pairwise(track)):
+        if 300_000 <= b.t_ms - a.t_ms <= 3_600_000 and a.cell != b.cell:
+            outages[a.cell].append((a.monitor_id, b.t_ms - a.t_ms))
+    for cell, found in outages.items():
+        yield cell, pings[cell], len(found), len(dict(found)), sum(lost for _, lost in found)
+
+
+def link_delays_as_assigned(chain):
+    """Each tracker and line is treated as a bus of its own."""
+    lines = [row[-1] for row in ping_assignments_as_of(chain)]
+    pings = [extend(p, monitor_id=(p.monitor_id, line), line_no=line) for p, line in zip(chain.pings, lines, strict=True)]
+    return delay_rows(Chain({**chain.tables, "bus_fleet": pings}, pings).runs)
+
+
+def link_time_shifts(chain):
+    for link, runs in groups([run for run in chain.observed_runs if run.duration_ms], *LINK).items():
+        for (day,), same in groups(runs, "service_date").items():
+            now = [math.log(run.duration_ms) for run in same]
+            before = [math.log(run.duration_ms) for run in runs if run.service_date < day]
+            if min(len(now), len(before)) >= 5:
+                error = math.sqrt(sum(max(statistics.variance(logs), 0.05**2) / len(logs) for logs in (now, before)))
+                ratio, score = math.exp(mean(now) - mean(before)), (mean(now) - mean(before)) / error
+                yield *link, day, len(now), len(before), ratio, score, abs(score) >= 3 and abs(ratio - 1) >= 0.2
+
+
+def service_spans(chain):
+    seen = [extend(arrival, day=day_of(arrival.t_ms)) for arrival in chain.arrivals if arrival.source == "observed"]
+    for key, same in groups(seen, "line_no", "direction", "stop_seq", "stop_name", "day").items():
+        times = [arrival.t_ms for arrival in same]
+        yield *key, min(times), max(times), len(times), len({arrival.monitor_id for arrival in same})
+
+
+def service_gaps(chain):
+    dated = [extend(wait, service_date=day_of(wait.arrival_ms)) for wait in chain.headways]
+    by_day = [wait for wait in dated if wait.service_date == day_of(wait.arrival_ms + wait.wait_ms)]
+    for waits in groups(by_day, "line_no", "prev_stop", "stop_name", "service_date").values():
+        median = at_percent([wait.wait_ms for wait in waits], 50)
+        for wait in waits:
+            if len(waits) >= 5 and wait.wait_ms >= 600_000 and wait.wait_ms > 3 * median:
+                yield extend(wait, median_ms=median)
+
+
+def observed_timetable(chain):
+    offsets = defaultdict(list)
+    for arrivals in groups(chain.arrivals, *TRIP).values():
+        start = arrivals[0]
+        if start.stop_seq == chain.lists[start.line_no, start.direction][0].stop_seq:
+            for a in distinct(arrivals, "stop_seq"):
+                offsets[a.line_no, a.direction, a.stop_seq, a.stop_name, hour_of(start.t_ms)].append(a.t_ms - start.t_ms)
+    return [(*key, len(times), at_percent(times, 50), at_percent(times, 85)) for key, times in offsets.items()]
+
+
+def short_turns(chain):
+    clear = {trip: hits for trip, hits in groups(chain.hits, *TRIP).items() if len(hits) >= 3}
+    for (monitor_id, session_ms, trip_no), hits in clear.items():
+        following = clear.get((monitor_id, session_ms, trip_no + 1))
+        turn = max(hits, key=lambda hit: (hit.stop_seq, hit.t_ms))
+        unserved = sum(stop.stop_seq > turn.stop_seq for stop in chain.lists[turn.line_no, turn.direction])
+        if following and {turn.direction, following[0].direction} == {0, 1} and unserved >= 2:
+            yield extend(turn, unserved_stops=unserved)
+
+
+def vehicle_utilisation(chain):
+    sessions, trips = (
+        groups([extend(row, day=day_of(row.session_ms)) for row in rows], "monitor_id", "day")
+        for rows in (chain.sessions, chain.trips)
+    )
+    for key, same in sessions.items():
+        working = sum(session.pings[-1].t_ms - session.session_ms for session in same)
+        driving = sum(trip.end_ms - trip.start_ms for trip in trips[key])
+        yield *key, len(same), working, len(trips[key]), driving, driving / working if working else None
+
+
+def export_gtfs_feed(chain):
+    for trip, arrivals in groups(chain.arrivals, *TRIP).items():
+        for a in arrivals if len(arrivals) > 1 else []:
+            minutes, seconds = divmod(a.t_ms // 1000 - arrivals[0].t_ms // 86_400_000 * 86_400, 60)
+            clock, stop = f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}", f"stop:{a.line_no}:{a.direction}:{a.stop_seq}"
+            yield "trip:{}:{}:{}".format(*trip), clock, clock, stop, a.arrival_no, int(a.source == "observed")
+
+
 def ingest_ping_files(chain):
     return [line for line in chain.lines if not line.reason]
 

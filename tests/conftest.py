@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 import pytest
 
-from stopwise import queries
-from stopwise.cli import archive_queries
+from stopwise.cli import QUERY_MODULES, archive_queries
 from stopwise.operators.joins import MAX_BROADCAST_BYTES
 from stopwise.operators.ordered import MAX_GROUP_ROWS
 from stopwise.plans.archive import Archive
@@ -61,7 +60,7 @@ class Dataset:
 
     def query(self, name, **arguments):
         with pytest.MonkeyPatch.context() as patch:
-            for module in (queries.pings, queries.network, queries.trips, queries.service, queries.models):
+            for module in QUERY_MODULES:
                 patch.setattr(module, "Archive", lambda spark, data_dir: self.archive)
             return archive_queries()[name](self.archive.spark, self.archive.data_dir, **arguments)
 

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from stopwise import Network
-from stopwise.jobs import assignments, daily, ingest, network_model, restate
+from stopwise.jobs import assignments, daily, gtfs, ingest, network_model, restate
 from stopwise.jobs.backfill import RUN_LOG, backfill
 from stopwise.sinks.database import DatabaseStore
 from stopwise.sinks.text import TextStore
@@ -157,3 +157,20 @@ def test_building_the_network_model_twice_gives_the_same_tables(town, store):
         network_model.build_model(town.archive.network, store)
     assert_same_rows(network_model.readiness(store), answers.build_network_model(town.chain))
     assert store.read(network_model.UNUSABLE_STOPS).count() == 7
+
+
+def test_every_id_in_the_gtfs_feed_is_defined_once(spark, town, store):
+    gtfs.export_feed(town.plan, store.root)
+
+    def ids(table, column):
+        return [value for (value,) in gtfs.read_feed_table(spark, store.root, table).select(column).collect()]
+
+    references = [
+        (gtfs.STOP_TIMES, "trip_id", gtfs.TRIPS),
+        (gtfs.STOP_TIMES, "stop_id", gtfs.STOPS),
+        (gtfs.TRIPS, "route_id", gtfs.ROUTES),
+        (gtfs.TRIPS, "service_id", gtfs.CALENDAR_DATES),
+    ]
+    for user, column, owner in references:
+        used, defined = set(ids(user, column)), ids(owner, column)
+        assert used and used <= set(defined) and len(set(defined)) == len(defined)
