@@ -39,27 +39,31 @@ class Automaton:
         return f"array({', '.join(f'array({row})' for row in rows)})"
 
 
-def cut(groups: OrderedGroups, automaton: Automaton, start: str, fields: Sequence[str] = ()) -> DataFrame:
+def cut(
+    groups: OrderedGroups, automaton: Automaton, start: str, fields: Sequence[str] = (), whole_from: int = 0
+) -> DataFrame:
     """One row per piece: the keys, ``piece_no`` from 0, the ``state`` it ends in and its ``members``.
 
-    The row that starts a piece is also the last member of the piece before. Pieces must be short.
+    The row that starts a piece is also the last member of the piece before.
 
     Args:
         groups: Rows with a ``symbol`` column, no two of which tie in the order.
         start: The state before a group's first row, as SQL over the keys.
         fields: Columns for the members to have, besides the order columns and ``symbol``.
+        whole_from: Pieces from this number on have all their members, so the rule must keep them short.
+            Earlier ones have only their last member and may be of any length.
     """
     whole, blocks = _pack(groups, ["symbol", *fields], f"{automaton.table}[member.symbol]", start, automaton.states)
-    pieces = _pieces(whole, groups.keys, automaton)
+    pieces = _pieces(whole, groups.keys, automaton, whole_from)
     if blocks is None:
         return pieces
+    is_whole = F.col("piece_no") >= whole_from
+    parts = F.sort_array(F.collect_list(F.when(is_whole, F.struct(BLOCK, "members"))))
+    members = F.when(is_whole, F.flatten(parts["members"])).otherwise(F.max_by("members", BLOCK))
     joined_up = (
-        _pieces(blocks, [*groups.keys, BLOCK], automaton)
+        _pieces(blocks, [*groups.keys, BLOCK], automaton, whole_from)
         .groupBy(*groups.keys, "piece_no")
-        .agg(
-            F.expr(f"max_by(state, {BLOCK}) AS state"),
-            F.expr(f"flatten(sort_array(collect_list(struct({BLOCK}, members))).members) AS members"),
-        )
+        .agg(F.max_by("state", BLOCK).alias("state"), members.alias("members"))
     )
     return pieces.unionByName(joined_up)
 
@@ -98,7 +102,7 @@ def _advance(mark: str, moves: str, states: int) -> str:
     return f"{mark} - {mark} % {states} + {moves}[int({mark} % {states})]"
 
 
-def _pieces(packs: DataFrame, keys: Sequence[str], automaton: Automaton) -> DataFrame:
+def _pieces(packs: DataFrame, keys: Sequence[str], automaton: Automaton, whole_from: int) -> DataFrame:
     """Fold over each pack, noting the place of every cut and the state before it, and cut the pack there."""
     states = automaton.states
     move = f"{automaton.table}[members[place].symbol][fold.state]"
@@ -112,8 +116,10 @@ def _pieces(packs: DataFrame, keys: Sequence[str], automaton: Automaton) -> Data
         (fold, place) -> struct(
             {move} % {states} AS state, IF({move} < {states}, fold.bounds, {with_bound("place")}) AS bounds),
         fold -> {with_bound("size(members) - 1")})"""
+    piece_no = f"entry DIV {states} + i"
+    first_place = f"IF({piece_no} >= {whole_from}, bounds[i].place, bound.place)"
     pieces = f"""transform(slice(bounds, 2, size(bounds)), (bound, i) -> struct(
-        entry DIV {states} + i AS piece_no,
+        {piece_no} AS piece_no,
         bound.state AS state,
-        transform(sequence(bounds[i].place, bound.place), place -> members[place]) AS members))"""
+        transform(sequence({first_place}, bound.place), place -> members[place]) AS members))"""
     return packs.selectExpr("*", f"{bounds} AS bounds").selectExpr(*keys, f"inline({pieces})")

@@ -54,7 +54,7 @@ def simplify_paths(points: DataFrame, tolerance_degrees: float = 0.00025) -> Dat
     No dropped point lies farther than the tolerance from the segment between its kept neighbours.
     """
     limit = max_group_rows(points)
-    spans, total = materialize_counting(points.selectExpr(*TRIP_ID, "0 AS span_no", *_POINT))
+    spans, total = materialize_counting(_without_copies(points).selectExpr(*TRIP_ID, "0 AS span_no", *_POINT))
     small = []
     while total > limit:
         long, count = materialize_counting(_chords(spans).where(f"size > {limit}").drop("size"))
@@ -68,6 +68,11 @@ def simplify_paths(points: DataFrame, tolerance_degrees: float = 0.00025) -> Dat
     return kept.distinct() if small else kept
 
 
+def _without_copies(points: DataFrame) -> DataFrame:
+    """Copies of a ping follow each other and lose every tie to the first. No trip ends on a copy."""
+    return points.groupBy(*TRIP_ID, "t_ms", "lon", "lat").agg(F.min("point_no").alias("point_no"))
+
+
 def _chords(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*_SPAN).agg(
         F.expr("count(*) AS size"),

@@ -70,14 +70,15 @@ def cut_sessions(
 ) -> DataFrame:
     """One row per piece of a session, with its ``stays``.
 
-    ``trip_no`` is 0 for what precedes the first trip. A trip that ``is_closed`` ends with the stay that the
-    next one starts with; a session's last trip is still open. To resume a session from the end of a trip,
-    give that trip's number and direction as expressions over the group keys.
+    ``trip_no`` is 0 for what precedes the first trip. Parked buses that share a tracker id never get beyond
+    that, so only its last stay is kept. A trip that ``is_closed`` ends with the stay that the next one starts
+    with; a session's last trip is still open. To resume a session from the end of a trip, give that trip's
+    number and direction as expressions over the group keys.
     """
     phases = len(_PHASES)
     start = f"({last_direction} - {NO_DIRECTION}) * {phases} + IF({earlier_trips} > 0, {_CLOSING}, {_READING})"
     symbols = visits.with_columns(symbol=f"IF(opens, coalesce(trend, {_NO_TREND}), {_NO_VISIT})")
-    return cut(symbols, _automaton(cutting), start, ["visit_no", "cell", "previous_ms"]).selectExpr(
+    return cut(symbols, _automaton(cutting), start, ["visit_no", "cell", "previous_ms"], whole_from=1).selectExpr(
         *SESSION,
         f"int(IF(piece_no = 0, 0, {earlier_trips} + piece_no)) AS trip_no",
         f"int(state DIV {phases}) + {NO_DIRECTION} AS direction",

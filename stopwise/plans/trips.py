@@ -45,7 +45,7 @@ class TripPlan:
     @cached_property
     def session_pings(self) -> DataFrame:
         """All pings of the sessions that are long enough, with their ``session_ms``."""
-        return sessions.in_sessions(self.pings, self.rules, self.within_date)
+        return sessions.in_sessions(self.keep("pings").pings, self.rules, self.within_date)
 
     @cached_property
     def snapped(self) -> DataFrame:
@@ -72,7 +72,7 @@ class TripPlan:
     @cached_property
     def points(self) -> DataFrame:
         """Every ping of every finished trip."""
-        return trips.trip_points(self.pings, self.trips)
+        return trips.trip_points(self.keep("pings").pings, self.trips)
 
     @cached_property
     def matches(self) -> DataFrame:

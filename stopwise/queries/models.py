@@ -52,5 +52,5 @@ def most_likely_stop_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path that each line really drives, as ordered vertices from its first stop to its last."""
-    archive = Archive(spark, data_dir)
-    return route_shapes.route_shapes(archive.plan.pings, archive.plan.runs, archive.network.stops)
+    plan = Archive(spark, data_dir).plan.keep("pings")
+    return route_shapes.route_shapes(plan.pings, plan.runs, plan.network.stops)

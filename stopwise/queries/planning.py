@@ -31,8 +31,8 @@ def short_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its working time that each bus spent on trips each day."""
-    archive = Archive(spark, data_dir)
-    return planning.vehicle_utilisation(sessions(archive.pings, archive.rules), archive.plan.trips)
+    plan = Archive(spark, data_dir).plan.keep("pings")
+    return planning.vehicle_utilisation(sessions(plan.pings, plan.rules), plan.trips)
 
 
 def export_gtfs_feed(spark: SparkSession, data_dir: str) -> DataFrame:

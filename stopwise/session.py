@@ -24,6 +24,8 @@ _STARTUP_SETTINGS = {
 _RUNTIME_SETTINGS = {
     # Split a join's dominant keys even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge a tracker's sessions before the shuffle, so that a shared id can't swamp one task of a stream.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # GPS rows compress well and are costly to process, so even a few megabytes are worth spreading.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

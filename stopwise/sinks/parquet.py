@@ -64,6 +64,9 @@ class ParquetStore:
         return reader.parquet(*present).select(*table.columns)
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str = "static") -> None:
+        if partition_by:
+            # Gives a small partition one file instead of one per task, and still splits a large one.
+            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", mode).parquet(folder, mode="overwrite")
 
 

@@ -1,9 +1,10 @@
-"""What the streaming jobs share: starting and stopping, and state that is kept in tables.
+"""What the streaming jobs share: starting and stopping, and two ways to keep state.
 
-Spark's keyed state would send all of a tracker's pings to one task, however many buses share its id.
-Jobs that follow trackers therefore hand each micro-batch to the batch operators, which split such
-groups, and carry their state from batch to batch as tables. A batch reads only what the batch before it
-wrote and replaces only its own output, so running it again after a failure gives the same tables.
+A job whose state is an aggregate leaves it to Spark's watermarks and windows. A job that has to follow a tracker
+ping by ping can't: keyed state would send all of those pings to one task, however many buses share the id. It
+hands each micro-batch to the batch operators instead, which split such groups, and carries its state from batch
+to batch as tables. A batch reads only what the batch before it wrote and replaces only its own output, so
+running it again after a failure gives the same tables.
 """
 
 from abc import ABC, abstractmethod
@@ -17,14 +18,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stopwise.operators.lineage import materialize_observing
 from stopwise.session import apply_defaults
 from stopwise.sinks.parquet import ParquetStore, dates_in
-from stopwise.sources.folders import entries, touch
+from stopwise.sources.folders import entries, make_folder, touch
 from stopwise.sources.schemas import Table
-from stopwise.streaming.feed import MAX_LAG_MS, timely_pings
+from stopwise.streaming.feed import MAX_LAG_MS, timely_pings, without_repeats
 
 _BATCH_MARKER = "_BATCH-"
 _BEFORE_ANY_PING = -(2**62)
+# Later than any time with a four-digit year.
+_AFTER_ANY_PING = 2**48
 
 WAITING_PINGS = Table("waiting_pings", "monitor_id string, lon double, lat double, t_ms bigint")
+END_OF_FEED = Table("end_of_feed", WAITING_PINGS.schema)
 
 
 class StreamingJob(ABC):
@@ -69,6 +73,34 @@ class StreamingJob(ABC):
         return rows.select(*table.columns).writeStream.format("parquet").option("path", self.store.path(table))
 
 
+class WindowedJob(StreamingJob):
+    """A job that aggregates the feed's distinct timely pings and stores each window once it is complete."""
+
+    table: Table
+
+    @abstractmethod
+    def aggregate(self, pings: DataFrame) -> DataFrame:
+        """The table's rows, from windows over ``event_time``."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        folder = self.store.path(END_OF_FEED)
+        make_folder(self.store.spark, folder)
+        end = self.store.spark.readStream.schema(END_OF_FEED.schema).parquet(folder)
+        pings = without_repeats(timely_pings(stream).unionByName(end))
+        return {self.table.name: self.file_writer(self.table, self.aggregate(pings))}
+
+    def result(self) -> DataFrame:
+        """The complete windows."""
+        return self.store.read(self.table)
+
+    def finish(self, stream: DataFrame) -> DataFrame:
+        """Close the last windows with a ping of no tracker from the far future, whose own window never closes."""
+        self.catch_up(stream)
+        end = self.store.spark.sql(f"VALUES ('', 0D, 0D, {_AFTER_ANY_PING}L)").toDF(*END_OF_FEED.columns)
+        end.write.parquet(self.store.path(END_OF_FEED), mode="append")
+        return super().finish(stream)
+
+
 class CarriedTable:
     """A table that each micro-batch rewrites from the version before it.
 
@@ -132,8 +164,6 @@ class SettledPingJob(StreamingJob):
     until that horizon has passed them and are then handed on together.
     """
 
-    horizon_step_ms = 1
-
     def __init__(self, store: ParquetStore):
         super().__init__(store)
         self._waiting = CarriedTable(store, WAITING_PINGS)
@@ -165,6 +195,5 @@ class SettledPingJob(StreamingJob):
         known = self._waiting.before(batch_id).unionByName(arrived).distinct()
         known, newest_ms = materialize_observing(known, "max(t_ms)")
         horizon_ms = _BEFORE_ANY_PING if newest_ms is None else newest_ms - MAX_LAG_MS
-        horizon_ms -= horizon_ms % self.horizon_step_ms
         self.process(SettledBatch(batch_id, known.where(f"t_ms < {horizon_ms}"), horizon_ms, False))
         self._waiting.write(batch_id, known.where(f"t_ms >= {horizon_ms}"))

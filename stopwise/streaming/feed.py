@@ -1,13 +1,17 @@
 """The live feed: GPS records in the order of their receipt."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopwise.functions.times import MINUTE_MS
+from stopwise.functions.times import DAY_MS, MINUTE_MS
 from stopwise.sources.gps import PING, clean_pings
 from stopwise.sources.schemas import GPS_RECORDS
 
 MAX_LAG_MS = 10 * MINUTE_MS
 
+# Spark's watermark starts at 1970, where a clock that was reset also stands. Event time is moved clear of that.
+EVENT_TIME_SHIFT_MS = 720_000 * DAY_MS
+
 # Pings from the future are untimely too, so a wrong clock can never push event time ahead.
 IS_TIMELY = f"unix_micros(received_at) - t_ms * 1000 BETWEEN 0 AND {MAX_LAG_MS * 1000}"
 
@@ -24,3 +28,13 @@ def read_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 def timely_pings(records: DataFrame) -> DataFrame:
     """The valid pings that were received within ``MAX_LAG_MS`` of their own time, repeats included."""
     return clean_pings(records, ["received_at"]).where(IS_TIMELY).select(*PING)
+
+
+def without_repeats(pings: DataFrame) -> DataFrame:
+    """Each ping of a timely stream once, with an ``event_time`` and a watermark that loses none."""
+    # Spark drops rows that lie exactly on the watermark, hence the extra second.
+    return (
+        pings.withColumn("event_time", F.timestamp_millis(F.col("t_ms") + EVENT_TIME_SHIFT_MS))
+        .withWatermark("event_time", f"{MAX_LAG_MS // 1000 + 1} seconds")
+        .dropDuplicates([*PING, "event_time"])
+    )

@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopwise.functions.times import MINUTE_MS, floor_ms
+from stopwise.functions.times import MINUTE_MS
 from stopwise.operators.lineage import materialize
-from stopwise.operators.sessions import link_spans, session_totals, slot_spans, with_slot
+from stopwise.operators.sessions import link_spans, slot_spans, with_slot
 from stopwise.plans.network import Network
 from stopwise.rules import DEFAULT_RULES, Rules
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources.gps import PING, located
 from stopwise.sources.schemas import Table
-from stopwise.streaming.base import CarriedTable, SettledBatch, SettledPingJob, StreamingJob
-from stopwise.streaming.feed import timely_pings
+from stopwise.streaming.base import CarriedTable, SettledBatch, SettledPingJob, StreamingJob, WindowedJob
+from stopwise.streaming.feed import EVENT_TIME_SHIFT_MS, timely_pings
 
 POSITIONS = Table(
     "positions", "monitor_id string, t_ms bigint, lon double, lat double, cell string, line_no string, at_stop boolean"
 )
 LINE_ACTIVITY = Table(
-    "line_activity", "batch_id bigint, line_no string, window_ms bigint, pings bigint, buses bigint, at_stop_pings bigint"
+    "line_activity", "line_no string, window_ms bigint, pings bigint, buses bigint, at_stop_pings bigint"
 )
-OPEN_SESSIONS = Table("open_sessions", "monitor_id string, session_ms bigint, end_ms bigint, pings bigint")
-CLOSED_SESSIONS = Table("closed_sessions", f"batch_id bigint, {OPEN_SESSIONS.schema}")
+SESSIONS = Table("sessions", "monitor_id string, session_ms bigint, end_ms bigint, pings bigint")
 LAST_SEEN = Table("last_seen", "monitor_id string, last_ms bigint, is_silent boolean")
 SIGNAL_ALERTS = Table("signal_alerts", "batch_id bigint, monitor_id string, last_seen_ms bigint, back_ms bigint")
 
@@ -54,53 +53,48 @@ class LatestPositions(StreamingJob):
         self._positions.write(batch_id, self.network.with_at_stop(self.network.with_line(newest, "left")))
 
 
-class LineActivity(SettledPingJob):
-    """Pings and reporting buses per line and time window. A window is written once, when it is complete."""
+class LineActivity(WindowedJob):
+    """Pings and reporting buses per line and time window."""
+
+    table = LINE_ACTIVITY
 
     def __init__(self, store: ParquetStore, network: Network, window_ms: int = 5 * MINUTE_MS):
         super().__init__(store)
         self.network = network
-        self.horizon_step_ms = window_ms
-
-    def process(self, batch: SettledBatch) -> None:
-        counts = (
-            self.network.with_at_stop(self.network.with_line(batch.pings))
-            .groupBy("line_no", floor_ms("t_ms", self.horizon_step_ms).alias("window_ms"))
+        self.window_ms = window_ms
+
+    def aggregate(self, pings: DataFrame) -> DataFrame:
+        length, offset = (f"{ms} milliseconds" for ms in (self.window_ms, EVENT_TIME_SHIFT_MS % self.window_ms))
+        # A stream can't count distinct values, so it counts per bus first.
+        return (
+            self.network.with_at_stop(self.network.with_line(pings))
+            .groupBy(F.window("event_time", length, startTime=offset), "line_no", "monitor_id")
+            .agg(F.count("*").alias("pings"), F.count_if("at_stop").alias("at_stop_pings"))
+            .groupBy("window", "line_no")
             .agg(
-                F.expr("count(*) AS pings"),
-                F.expr("count(DISTINCT monitor_id) AS buses"),
-                F.expr("count_if(at_stop) AS at_stop_pings"),
+                F.sum("pings").alias("pings"),
+                F.count("*").alias("buses"),
+                F.sum("at_stop_pings").alias("at_stop_pings"),
             )
+            .withColumn("window_ms", F.unix_millis("window.start") - EVENT_TIME_SHIFT_MS)
         )
-        self.append(LINE_ACTIVITY, batch, counts)
-
-    def result(self) -> DataFrame:
-        """The complete windows."""
-        return self.store.read(LINE_ACTIVITY).drop("batch_id")
 
 
-class VehicleSessions(SettledPingJob):
+class VehicleSessions(WindowedJob):
     """Writes each working session once the silence after it is too long for it to go on."""
 
+    table = SESSIONS
+
     def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
         super().__init__(store)
         self.rules = rules
-        self._open = CarriedTable(store, OPEN_SESSIONS)
 
-    def process(self, batch: SettledBatch) -> None:
-        gap_ms = self.rules.session_gap_s * 1000
-        carried = self._open.before(batch.batch_id).selectExpr(
-            "monitor_id", "session_ms AS first_ms", "end_ms AS last_ms", "pings"
+    def aggregate(self, pings: DataFrame) -> DataFrame:
+        return (
+            pings.groupBy("monitor_id", F.session_window("event_time", f"{self.rules.session_gap_ms} milliseconds"))
+            .agg(F.min("t_ms").alias("session_ms"), F.max("t_ms").alias("end_ms"), F.count("*").alias("pings"))
+            .where(F.col("pings") >= self.rules.min_session_pings)
         )
-        spans = carried.unionByName(slot_spans(with_slot(batch.pings, gap_ms)).drop("slot_ms"))
-        sessions = materialize(session_totals(link_spans(spans, gap_ms)))
-        is_over = F.lit(True) if batch.is_last else F.col("end_ms") + gap_ms < batch.horizon_ms
-        self.append(CLOSED_SESSIONS, batch, sessions.where(is_over).where(f"pings >= {self.rules.min_session_pings}"))
-        self._open.write(batch.batch_id, sessions.where(~is_over))
-
-    def result(self) -> DataFrame:
-        """The closed sessions."""
-        return self.store.read(CLOSED_SESSIONS).drop("batch_id")
 
 
 class SignalLoss(SettledPingJob):

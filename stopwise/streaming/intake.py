@@ -10,7 +10,7 @@ from stopwise.jobs.restate import DATED_PINGS
 from stopwise.sources.gps import PING, accepted, clean_pings, decode_lines, decode_records, rejected
 from stopwise.sources.schemas import Table
 from stopwise.streaming.base import StreamingJob
-from stopwise.streaming.feed import IS_TIMELY, MAX_LAG_MS, timely_pings
+from stopwise.streaming.feed import IS_TIMELY, timely_pings, without_repeats
 
 LIVE_PINGS = Table("live_pings", "monitor_id string, t_ms bigint, lon double, lat double")
 UNTIMELY_PINGS = Table("untimely_pings", f"record_id bigint, received_at timestamp, {LIVE_PINGS.schema}")
@@ -26,16 +26,9 @@ class PingIntake(StreamingJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         receipt = ["record_id", "received_at"]
-        # Spark drops rows that lie exactly on the watermark, hence the extra second.
-        distinct = (
-            timely_pings(stream)
-            .withColumn("sent_at", F.timestamp_millis("t_ms"))
-            .withWatermark("sent_at", f"{MAX_LAG_MS // 1000 + 1} seconds")
-            .dropDuplicates([*PING, "sent_at"])
-        )
         as_sent = stream.selectExpr("*", "struct(monitor_id, lon, lat, send_date) AS report")
         tables = {
-            LIVE_PINGS: distinct,
+            LIVE_PINGS: without_repeats(timely_pings(stream)),
             UNTIMELY_PINGS: clean_pings(stream, receipt).where(f"NOT ({IS_TIMELY})"),
             INVALID_RECORDS: rejected(decode_records(as_sent, [*receipt, "report"])),
         }

@@ -1,5 +1,7 @@
 """The streaming jobs on the town's feed, with restarts between batches and failures inside them."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,13 +17,15 @@ from tests.files import FailingStore, Feed, write_day_files
 # How to make each job, and the table at whose second version or batch it is killed.
 JOBS = {
     "stream_latest_positions": (fleet.LatestPositions, "positions/side-1"),
-    "stream_line_activity": (fleet.LineActivity, "waiting_pings/side-1"),
-    "stream_vehicle_sessions": (lambda store, network: fleet.VehicleSessions(store), "open_sessions/side-1"),
     "stream_signal_loss": (lambda store, network: fleet.SignalLoss(store), "last_seen/side-1"),
     "stream_stop_arrivals": (trips.StopArrivals, "arrivals/batch_id=1"),
     "stream_stop_headways": (trips.HeadwayBoard, "headway_board/side-1"),
     "stream_link_delays": (trips.LinkDelays, "waiting_pings/side-1"),
 }
+WINDOWED_JOBS = {
+    "stream_line_activity": fleet.LineActivity,
+    "stream_vehicle_sessions": lambda store, network: fleet.VehicleSessions(store),
+}
 
 
 @pytest.fixture
@@ -47,6 +51,36 @@ def test_a_job_that_is_killed_inside_a_batch_ends_with_the_right_rows(town, feed
     assert_same_rows(make_job(store, town.archive.network).finish(stream), expected)
 
 
+@pytest.mark.parametrize("name", WINDOWED_JOBS)
+def test_a_windowed_job_that_is_killed_inside_a_batch_ends_with_the_right_rows(town, feed, stream, store, name):
+    make_job = WINDOWED_JOBS[name]
+    feed.deliver(3)
+    failing = stream.where("assert_true(_metadata.file_name != 'part-2.parquet', 'Killed') IS NULL")
+    with pytest.raises(StreamingQueryException, match="Killed"):
+        make_job(store, town.archive.network).catch_up(failing)
+    job = make_job(store, town.archive.network)
+    job.catch_up(stream)
+    early = set(rows_of(job.result()))
+    feed.deliver()
+    final = make_job(store, town.archive.network).finish(stream)
+    assert early and early < set(rows_of(final))
+    assert_same_rows(final, getattr(answers, name)(town.chain))
+
+
+def test_a_late_ping_bridges_a_session_and_exactly_an_hour_does_not_cut_one(spark, store, tmp_path):
+    folder, job = str(tmp_path / "feed"), fleet.VehicleSessions(store)
+    seconds = {"exact": [0, 1, 3601, 3602], "cut": [0, 1, 2, 3, 3604], "bridged": [0, 1, 3700]}
+    on_time = [(name, second, second) for name in seconds for second in seconds[name]]
+    for delivery in (on_time, [("bridged", 3100, 3700)]):
+        reports = [(name, f"{datetime.fromtimestamp(sent, UTC):%b %d, %Y %I:%M:%S %p}", got) for name, sent, got in delivery]
+        records = spark.createDataFrame(reports, "monitor_id string, send_date string, got int")
+        records = records.selectExpr("*", "timestamp_seconds(got) AS received_at", "'0' AS lon", "'0' AS lat")
+        records.write.parquet(folder, mode="append")
+        job.catch_up(read_feed(spark, folder))
+    expected = [("exact", 0, 3_602_000, 4), ("cut", 0, 3000, 4), ("bridged", 0, 3_700_000, 4)]
+    assert_same_rows(job.finish(read_feed(spark, folder)), expected)
+
+
 def test_intake_accounts_for_every_record_across_a_restart(town, feed, stream, store):
     feed.deliver(2)
     intake.PingIntake(store).catch_up(stream)
