@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.graphs import cheapest_journeys, component_roots
+from stopwise.functions.times import DAY_MS, HOUR_MS, floor_ms, utc_date
+from stopwise.operators.graphs import cheapest_journeys, component_roots, earliest_arrivals
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import LIST_ORDER, STOP_LIST
 from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
+from stopwise.operators.trips import TRIP_ID
 
 
 def _lines_per_name(stops: DataFrame) -> LookupTable:
     served = stops.select("stop_name", "line_no").distinct()
     return LookupTable.of(
-        served.groupBy("stop_name").agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line"))
+        served.groupBy("stop_name").agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line"))
     )
 
 
@@ -33,8 +35,8 @@ def walking_transfers(stops: DataFrame, radius_m: float = 400) -> DataFrame:
             radius_m,
         )
         .where("quiet < busy")
-        .groupBy(F.expr("quiet.stop_name AS quiet"), F.expr("busy.stop_name AS busy"))
-        .agg(F.expr("min(metres) AS metres"))
+        .groupBy(F.col("quiet.stop_name").alias("quiet"), F.col("busy.stop_name").alias("busy"))
+        .agg(F.min("metres").alias("metres"))
     )
     shared = (
         pairs.join(stops.selectExpr("stop_name AS quiet", "line_no").distinct(), "quiet")
@@ -61,9 +63,9 @@ def components(stops: DataFrame) -> DataFrame:
         )
     )
     hubs = parts.groupBy("root").agg(
-        F.expr("min(struct(-line_count, stop_name)).stop_name AS hub"), F.expr("count(*) AS component_stops")
+        F.expr("min(struct(-line_count, stop_name)).stop_name AS hub"), F.count("*").alias("component_stops")
     )
-    lines = roots.groupBy("root").agg(F.expr("count(*) AS component_lines"))
+    lines = roots.groupBy("root").agg(F.count("*").alias("component_lines"))
     totals = hubs.join(lines, "root", "left").fillna({"component_lines": 1})
     return lookup(parts, totals, ["root"]).drop("root")
 
@@ -103,3 +105,27 @@ def travel_times(runs: DataFrame, stops: DataFrame) -> DataFrame:
     )
     journeys = _from_hubs(stops, calls, boarding_cost=0)
     return journeys.selectExpr("stop_name", "hub", "cost AS travel_ms", "int(hops) AS hops")
+
+
+def journey_times(arrivals: DataFrame, stops: DataFrame, start_hour: int) -> DataFrame:
+    """How long a rider who got to the hub at that UTC hour of each date needed to reach each stop, waits included.
+
+    The rider takes the buses that really ran. A stop that couldn't be reached on that date has no row.
+    """
+    calls = arrivals.select(
+        floor_ms("t_ms", DAY_MS).alias("day"),
+        F.struct(*TRIP_ID).alias("trip"),
+        F.col("arrival_no").alias("place"),
+        F.col("stop_name").alias("node"),
+        "t_ms",
+    )
+    calls, hubs = materialize(calls), LookupTable.of(components(stops).selectExpr("stop_name AS node", "hub"))
+    start_ms = F.col("day") + start_hour * HOUR_MS
+    starts = lookup(calls, hubs, ["node"]).where("node = hub").select("day", "node", start_ms.alias("t_ms")).distinct()
+    return lookup(earliest_arrivals(calls, starts), hubs, ["node"]).select(
+        utc_date("day").alias("service_date"),
+        F.col("node").alias("stop_name"),
+        "hub",
+        (F.col("t_ms") - start_ms).alias("journey_ms"),
+        "rides",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.grid import is_located
+from stopwise.functions.grid import is_located, key_of_cell
 from stopwise.functions.times import HOUR_MS, MINUTE_MS, utc_date
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
@@ -19,8 +19,8 @@ _TRACKER_DAY = ["monitor_id", "service_date"]
 def daily_mileage(steps: DataFrame, network: Network) -> DataFrame:
     """The distance each tracker covered per date, without GPS jumps."""
     totals = steps.groupBy("monitor_id", utc_date("t_ms").alias("service_date")).agg(
-        F.expr("count(*) AS step_count"),
-        F.expr("count_if(is_jump) AS jumps"),
+        F.count("*").alias("step_count"),
+        F.count_if("is_jump").alias("jumps"),
         F.expr("sum(IF(is_jump, 0D, metres)) / 1000 AS km"),
         F.expr("sum(IF(is_jump, 0, elapsed_ms)) AS tracked_ms"),
     )
@@ -40,10 +40,10 @@ def off_route_episodes(
         .window(stretch_no=running_sum(f"IF({continues}, 0, 1)"))
         .rows.groupBy(*BUS, "stretch_no")
         .agg(
-            F.expr("min(t_ms) AS start_ms"),
-            F.expr("max(t_ms) AS end_ms"),
-            F.expr("count(*) AS pings"),
-            F.expr("max(offset_m) AS max_offset_m"),
+            F.min("t_ms").alias("start_ms"),
+            F.max("t_ms").alias("end_ms"),
+            F.count("*").alias("pings"),
+            F.max("offset_m").alias("max_offset_m"),
         )
         .where(f"pings >= {min_pings}")
     )
@@ -68,8 +68,8 @@ def tracker_health(records: DataFrame, late_after_ms: int = 10 * MINUTE_MS) -> D
         .count()
     )
     reports = distinct_records.groupBy(*day, *PING_ORDER, "valid").agg(
-        F.expr("sum(count) AS stored_rows"),
-        F.expr("count(*) AS records"),
+        F.sum("count").alias("stored_rows"),
+        F.count("*").alias("records"),
         F.expr(f"count_if(valid AND lag_us > {late_after_ms * 1000}) AS late"),
         F.expr("count_if(valid AND lag_us < 0) AS ahead"),
     )
@@ -77,13 +77,13 @@ def tracker_health(records: DataFrame, late_after_ms: int = 10 * MINUTE_MS) -> D
         reports.withColumn("located", is_located("lon", "lat"))
         .groupBy(*day)
         .agg(
-            F.expr("sum(stored_rows) AS stored_rows"),
-            F.expr("sum(records) AS records"),
+            F.sum("stored_rows").alias("stored_rows"),
+            F.sum("records").alias("records"),
             F.expr("sum(IF(valid, 0, records)) AS invalid"),
             F.expr("sum(IF(valid AND NOT located, records, 0)) AS unlocated"),
             F.expr("sum(IF(valid, records - 1, 0)) AS resent"),
-            F.expr("sum(late) AS late"),
-            F.expr("sum(ahead) AS ahead"),
+            F.sum("late").alias("late"),
+            F.sum("ahead").alias("ahead"),
         )
     )
 
@@ -113,10 +113,12 @@ def inferred_lines(pings: DataFrame, network: Network, crowded_from: int = 32) -
 
     Trackers meet lines through the cells they share, so lines elsewhere are never looked at.
     """
-    index = LookupTable.of(_line_index(network.cells.rows, crowded_from))
-    touched = network.with_cell(pings).select("monitor_id", utc_date("t_ms").alias("service_date"), "cell")
+    index = LookupTable.of(_line_index(network.cells.rows.withColumn("cell", key_of_cell("cell")), crowded_from))
+    touched = network.with_cell_key(pings).select(
+        "monitor_id", utc_date("t_ms").alias("service_date"), F.col("cell_key").alias("cell")
+    )
     seen = materialize(lookup(touched, index, ["cell"], "left_semi").distinct())
-    seen_sizes = seen.groupBy(*_TRACKER_DAY).agg(F.expr("count(*) AS seen_size"))
+    seen_sizes = seen.groupBy(*_TRACKER_DAY).agg(F.count("*").alias("seen_size"))
     candidate = [*_TRACKER_DAY, "line_no", "line_size"]
     overlaps = (
         lookup(seen, index.reshaped(lambda cells: cells.where("nominates")), ["cell"])

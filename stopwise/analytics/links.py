@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.times import utc_date, utc_hour
+from stopwise.functions.times import MINUTE_MS, utc_date, utc_hour
 from stopwise.operators.delays import duration_histogram, late_runs, with_standard
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.matching import LINK
 from stopwise.operators.network import STOP_LIST, segments
+from stopwise.operators.ordered import OrderedGroups, before, running_sum
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.trips import TRIP_ID
 
@@ -30,7 +31,7 @@ def factor_sweep(runs: DataFrame, percents: Sequence[int] = (110, 125, 150, 200,
     return (
         with_standard(duration_histogram(runs, []))
         .groupBy("line_no")
-        .agg(F.expr("sum(runs) AS runs"), F.expr(f"array({', '.join(late)}) AS factors"))
+        .agg(F.sum("runs").alias("runs"), F.expr(f"array({', '.join(late)}) AS factors"))
         .selectExpr("line_no", "runs", "inline(factors)")
         .selectExpr("line_no", "factor_pct", "runs", "late_runs", "late_runs / runs AS rate")
     )
@@ -43,7 +44,7 @@ def rollup(runs: DataFrame, delay_factor: float) -> DataFrame:
         .cube("line_no", "hour")
         .agg(
             F.expr("array('line_hour', 'line', 'hour', 'network')[int(grouping_id())] AS level"),
-            F.expr("sum(runs) AS runs"),
+            F.sum("runs").alias("runs"),
             F.expr(f"{late_runs(delay_factor)} AS late_runs"),
             F.expr(_LOST_MS),
         )
@@ -59,7 +60,7 @@ def worst_links(runs: DataFrame, places: int = 20) -> DataFrame:
     return (
         with_standard(duration_histogram(runs, ["service_date"]))
         .groupBy(*LINK, "service_date")
-        .agg(F.expr("sum(runs) AS runs"), F.expr(_LOST_MS))
+        .agg(F.sum("runs").alias("runs"), F.expr(_LOST_MS))
         .selectExpr("service_date", place, *LINK, "runs", "lost_ms")
         .where(f"place <= {places}")
     )
@@ -76,11 +77,10 @@ def time_percentiles(runs: DataFrame) -> DataFrame:
 def speeds(runs: DataFrame, stops: DataFrame) -> DataFrame:
     """Straight-line distance over total time between adjacent stops, by hour of day."""
     hop = [*STOP_LIST, "from_seq"]
-    lengths = segments(stops).select(
-        *STOP_LIST, F.expr("stop_seq AS from_seq"), distance_m("lng", "lat", "next.lng", "next.lat").alias("length_m")
-    )
+    length_m = distance_m("lng", "lat", "next.lng", "next.lat")
+    lengths = segments(stops).select(*STOP_LIST, F.col("stop_seq").alias("from_seq"), length_m.alias("length_m"))
     totals = runs.groupBy(*hop, utc_hour("to_ms").alias("hour")).agg(
-        F.expr("count(*) AS runs"), F.expr("sum(duration_ms) AS total_ms")
+        F.count("*").alias("runs"), F.sum("duration_ms").alias("total_ms")
     )
     return totals.join(lengths, hop).selectExpr(
         *hop, "hour", "length_m", "runs", "total_ms", "try_divide(3600 * length_m * runs, total_ms) AS kmh"
@@ -103,6 +103,36 @@ def incidents(runs: DataFrame, min_runs: int = 10, min_excess_ms: int = 120_000,
     )
 
 
+def congestion_episodes(
+    runs: DataFrame, slow_factor: float = 1.5, max_gap_ms: int = 30 * MINUTE_MS, min_buses: int = 2
+) -> DataFrame:
+    """Periods in which one bus after another, of whatever line, was slow between the same two stops.
+
+    A run is slow if it took more than ``slow_factor`` times the stretch's median. An episode ends with a run that
+    isn't, or when none follows within ``max_gap_ms``. It takes several buses to put the blame on the road.
+    """
+    stretch = ["from_stop", "to_stop"]
+    runs = materialize(runs.select(*stretch, "monitor_id", "from_ms", "to_ms", "duration_ms"))
+    medians = percentiles(runs, stretch, "duration_ms", {"median_ms": 50}).drop("n")
+    rated = lookup(runs, medians, stretch).withColumn("slow", F.col("duration_ms") > slow_factor * F.col("median_ms"))
+    return (
+        OrderedGroups.of(rated, stretch, ["from_ms", "to_ms", "monitor_id"])
+        .window(previous=before("struct(slow, from_ms)"))
+        .where("slow")
+        .window(episode_no=running_sum(f"IF(previous.slow AND from_ms - previous.from_ms <= {max_gap_ms}, 0, 1)"))
+        .rows.groupBy(*stretch, "episode_no", "median_ms")
+        .agg(
+            F.min("from_ms").alias("start_ms"),
+            F.max("to_ms").alias("end_ms"),
+            F.count("*").alias("runs"),
+            F.count_distinct("monitor_id").alias("buses"),
+            F.sum(F.col("duration_ms") - F.col("median_ms")).alias("lost_ms"),
+        )
+        .where(F.col("buses") >= min_buses)
+        .drop("episode_no")
+    )
+
+
 def time_shifts(runs: DataFrame, min_runs: int = 5, min_score: float = 3, min_change: float = 0.2) -> DataFrame:
     """Each link's run times of a date against those of all earlier dates, to spot road works and their end.
 

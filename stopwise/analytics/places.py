@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.grid import cell_centre, cell_id, mesh_box, mesh_id
+from stopwise.functions.grid import cell_centre, cell_id, cell_key, mesh_box, mesh_id
 from stopwise.functions.times import HOUR_MS, MINUTE_MS, utc_hour
 from stopwise.operators.graphs import component_roots
 from stopwise.operators.joins import lookup
@@ -22,13 +22,13 @@ def mesh_coverage(pings: DataFrame, cell_size_m: float) -> DataFrame:
     """The meshes that have pings, with their edges, their grid and how much of it was seen."""
     return (
         located(pings)
-        .groupBy(mesh_id("lon", "lat").alias("mesh"), cell_id("lon", "lat", cell_size_m).alias("cell"), "monitor_id")
+        .groupBy(mesh_id("lon", "lat").alias("mesh"), cell_key("lon", "lat", cell_size_m).alias("cell"), "monitor_id")
         .count()
         .groupBy("mesh")
         .agg(
-            F.expr("sum(count) AS pings"),
-            F.expr("count(DISTINCT monitor_id) AS trackers"),
-            F.expr("count(DISTINCT cell) AS cells_seen"),
+            F.sum("count").alias("pings"),
+            F.count_distinct("monitor_id").alias("trackers"),
+            F.count_distinct("cell").alias("cells_seen"),
         )
         .withColumn("box", mesh_box("mesh", cell_size_m))
         .select("mesh", "box.*", "pings", "trackers", "cells_seen")
@@ -41,9 +41,9 @@ def speed_map(records: DataFrame, cell_size_m: float, max_kmh: float = 120) -> D
         speed_reports(records.where("validate_flag = 'A'"), 0, max_kmh)
         .groupBy(cell_id("lon", "lat", cell_size_m).alias("cell"), utc_hour("t_ms").alias("hour"))
         .agg(
-            F.expr("count(*) AS pings"),
-            F.expr("count(DISTINCT monitor_id) AS trackers"),
-            F.expr("avg(kmh) AS mean_kmh"),
+            F.count("*").alias("pings"),
+            F.count_distinct("monitor_id").alias("trackers"),
+            F.avg("kmh").alias("mean_kmh"),
             F.expr("count_if(kmh = 0) / count(*) AS standing_share"),
         )
     )
@@ -65,7 +65,7 @@ def dwell_times(session_pings: DataFrame, network: Network) -> DataFrame:
     ends = network.stops.where("place IN (0, stop_count - 1)").selectExpr("line_no", "cell", "true AS is_end")
     return (
         stays.groupBy("line_no", "cell")
-        .agg(F.expr("count(*) AS stays"), F.expr("avg(dwell_ms) AS mean_ms"), F.expr("max(dwell_ms) AS max_ms"))
+        .agg(F.count("*").alias("stays"), F.avg("dwell_ms").alias("mean_ms"), F.max("dwell_ms").alias("max_ms"))
         .join(ends.distinct(), ["line_no", "cell"], "left")
         .fillna({"is_end": False})
     )
@@ -95,7 +95,7 @@ def standing_zones(standing: DataFrame, network: Network, min_pings: int = 10, r
     cells = materialize(
         network.with_cell(standing)
         .groupBy("cell")
-        .agg(F.expr("count(*) AS pings"))
+        .agg(F.count("*").alias("pings"))
         .where(f"pings >= {min_pings}")
         .join(network.cells.rows, "cell", "left_anti")
         .withColumn("centre", cell_centre("cell", network.cell_size_m))
@@ -107,7 +107,7 @@ def standing_zones(standing: DataFrame, network: Network, min_pings: int = 10, r
     )
     roots = component_roots(neighbours).withColumnRenamed("node", "cell")
     zoned = cells.join(roots, "cell", "left").selectExpr("cell", "pings", "coalesce(root, cell) AS zone")
-    totals = zoned.groupBy("zone").agg(F.expr("count(*) AS zone_cells"), F.expr("sum(pings) AS zone_pings"))
+    totals = zoned.groupBy("zone").agg(F.count("*").alias("zone_cells"), F.sum("pings").alias("zone_pings"))
     return lookup(zoned, totals, ["zone"]).select("cell", "pings", "zone", "zone_cells", "zone_pings")
 
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.grid import cell_id
+from stopwise.functions.grid import cell_id, cell_key
 from stopwise.operators import sessions
 from stopwise.operators.joins import lookup, union
 from stopwise.operators.matching import METHODS, RUNS
@@ -21,7 +21,7 @@ FUNNEL = ("invalid", "short_session", "no_line", "no_terminal", "outside_trip",
 def match_quality(timed_trips: DataFrame) -> DataFrame:
     """Per line, how many trips were matched by each method, and how many not at all."""
     return timed_trips.groupBy("line_no").agg(
-        F.expr("count(*) AS trips"),
+        F.count("*").alias("trips"),
         *(F.expr(f"count_if(method = '{method}') AS {method}_trips") for method in METHODS),
         F.expr("count_if(method IS NULL) AS unmatched_trips"),
         F.expr(f"count_if(array_size({RUNS}) = 0) AS without_runs"),
@@ -68,11 +68,11 @@ def _pings_in_trips(plan: TripPlan) -> DataFrame:
         struct(2 * trip_no + 2 AS stretch, 1L AS size)))"""
     return (
         plan.points.groupBy(*TRIP_ID)
-        .agg(F.expr("count(*) AS points"))
+        .agg(F.count("*").alias("points"))
         .join(plan.matches.select(*TRIP_ID, "method"), TRIP_ID)
         .selectExpr("monitor_id", "session_ms", "method", stretches)
         .groupBy("monitor_id", "session_ms", "stretch")
-        .agg(F.expr("max(size) AS in_trip"), F.expr("max(IF(method IS NULL, 0, size)) AS in_match"))
+        .agg(F.max("size").alias("in_trip"), F.expr("max(IF(method IS NULL, 0, size)) AS in_match"))
     )
 
 
@@ -97,13 +97,13 @@ def stop_table_audit(network: Network) -> DataFrame:
             *(rows.selectExpr("line_no", f"'{issue}' AS issue", "1L AS cases") for issue, rows in of_row.items()),
         )
         .groupBy("line_no", "issue")
-        .agg(F.expr("sum(cases) AS cases"))
+        .agg(F.sum("cases").alias("cases"))
         .where("cases > 0")
     )
 
 
 class _NetworkOnSeveralGrids(Network):
-    """A network with one copy of each line per cell size. Its ``line_no`` is a struct that names the size."""
+    """A network with one copy of each line per cell size. Its ``line_no`` starts with the size and a colon."""
 
     def __init__(self, network: Network, sizes_m: Sequence[int]):
         super().__init__(network.bus_stops, network.bus_fleet, network.cell_size_m)
@@ -111,30 +111,29 @@ class _NetworkOnSeveralGrids(Network):
 
     @cached_property
     def listed_stops(self) -> DataFrame:
-        return self._on_each_grid(listed_stops(self.bus_stops, self.cell_size_m).drop("cell"), "lng")
+        stops = self._on_each_grid(listed_stops(self.bus_stops, self.cell_size_m))
+        return stops.withColumn("cell", cell_id("lng", "lat", "size_m"))
 
     def place(self, pings: DataFrame) -> DataFrame:
-        return self._on_each_grid(self.with_line(pings), "lon")
+        return self._on_each_grid(self.with_line(pings)).withColumn("cell_key", cell_key("lon", "lat", "size_m"))
 
-    def _on_each_grid(self, rows: DataFrame, lon: str) -> DataFrame:
-        copies = (
-            F.struct(F.expr(f"struct({size} AS size_m, line_no) AS line_no"), cell_id(lon, "lat", size).alias("cell"))
-            for size in self.sizes_m
-        )
-        return rows.select(*rows.drop("line_no").columns, F.inline(F.array(*copies)))
+    def _on_each_grid(self, rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("size_m", F.explode(F.lit(list(self.sizes_m))))
+        return copies.withColumn("line_no", F.concat_ws(":", "size_m", "line_no"))
 
 
 def cell_size_sweep(plan: TripPlan, sizes_m: Sequence[int] = (50, 100, 200)) -> DataFrame:
     """How many rows each stage of matching yields with each cell size. All sizes share one pass over the pings."""
     swept = TripPlan(plan.pings, _NetworkOnSeveralGrids(plan.network, sizes_m), plan.rules).keep("pieces")
+    size_m = "int(substring_index(line_no, ':', 1)) AS size_m"
     observed = "size(filter(arrivals, arrival -> arrival.source = 'observed'))"
     counts = union(
         plan.pings.sparkSession.range(1).select(F.explode(F.lit(list(sizes_m))).alias("size_m")),
         swept.pieces.selectExpr(
-            "line_no.size_m", "last_visit - IF(trip_no = 0, 0, first_visit) AS visits", "int(is_closed) AS trips"
+            size_m, "last_visit - IF(trip_no = 0, 0, first_visit) AS visits", "int(is_closed) AS trips"
         ),
         swept.timed_trips.where("arrivals IS NOT NULL").selectExpr(
-            "line_no.size_m",
+            size_m,
             "1 AS matched_trips",
             f"{observed} AS observed_arrivals",
             f"size(arrivals) - {observed} AS inferred_arrivals",

@@ -8,7 +8,7 @@ from stopwise.operators.headways import APPROACH, within_dates
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
-from stopwise.operators.ordered import OrderedGroups, after, before
+from stopwise.operators.ordered import OrderedGroups, after, before, greatest_before
 from stopwise.operators.trips import TRIP_ID
 
 
@@ -22,9 +22,9 @@ def regularity(headways: DataFrame) -> DataFrame:
         within_dates(headways)
         .groupBy(*APPROACH, "service_date")
         .agg(
-            F.expr("count(*) AS waits"),
-            F.expr("avg(wait_ms) AS mean_ms"),
-            F.expr("max(wait_ms) AS max_ms"),
+            F.count("*").alias("waits"),
+            F.avg("wait_ms").alias("mean_ms"),
+            F.max("wait_ms").alias("max_ms"),
             F.expr("try_divide(stddev_pop(wait_ms), avg(wait_ms)) AS variation"),
             F.expr("try_divide(sum(wait_ms * wait_ms), 2 * sum(wait_ms)) AS rider_wait_ms"),
         )
@@ -43,6 +43,21 @@ def bunching(arrivals: DataFrame, max_gap_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
+def overtakes(runs: DataFrame) -> DataFrame:
+    """Runs that left a stop after another bus of the same list and reached the next stop before it.
+
+    Of the buses that were passed, ``overtaken_id`` is the one that arrived last, ``lead_ms`` later.
+    """
+    hop, run = [*STOP_LIST, "from_seq"], [*TRIP_ID, "run_no"]
+    departures = runs.select(*run, *hop, "from_stop", "to_stop", "from_ms", "to_ms")
+    return (
+        OrderedGroups.of(departures, hop, ["from_ms", "to_ms", *run])
+        .window(slowest=greatest_before("struct(to_ms, monitor_id)"))
+        .rows.where("slowest.to_ms > to_ms")
+        .selectExpr(*departures.columns, "slowest.monitor_id AS overtaken_id", "slowest.to_ms - to_ms AS lead_ms")
+    )
+
+
 def corridors(runs: DataFrame) -> DataFrame:
     """The gaps between buses of any line on stretches that several lines serve, per date."""
     stretch = ["from_stop", "to_stop", "service_date"]
@@ -52,8 +67,8 @@ def corridors(runs: DataFrame) -> DataFrame:
         .window(previous_ms=before("to_ms"))
         .rows.groupBy(*stretch)
         .agg(
-            F.expr("sort_array(collect_set(line_no)) AS line_nos"),
-            F.expr("count(*) AS runs"),
+            F.sort_array(F.collect_set("line_no")).alias("line_nos"),
+            F.count("*").alias("runs"),
             F.expr("avg(to_ms - previous_ms) AS mean_gap_ms"),
             F.expr("max(to_ms - previous_ms) AS max_gap_ms"),
         )
@@ -68,7 +83,7 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
     stop. There it is either one of that line's buses or a rider who looks ahead for the next one.
     """
     moments = materialize(
-        arrivals.groupBy("stop_name", F.expr("line_no AS from_line"), "t_ms").agg(F.expr("count(*) AS arrivals"))
+        arrivals.groupBy("stop_name", F.col("line_no").alias("from_line"), "t_ms").agg(F.count("*").alias("arrivals"))
     )
     lines = moments.selectExpr("stop_name", "from_line AS to_line").distinct()
     timelines = lookup(moments, lines, ["stop_name"]).selectExpr("*", "from_line = to_line AS is_bus")
@@ -79,8 +94,8 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
         .selectExpr("*", f"IF(bus_ms - t_ms <= {max_wait_ms}, arrivals, 0) AS connected")
         .groupBy("stop_name", "from_line", "to_line")
         .agg(
-            F.expr("sum(arrivals) AS arrivals"),
-            F.expr("sum(connected) AS connected"),
+            F.sum("arrivals").alias("arrivals"),
+            F.sum("connected").alias("connected"),
             F.expr("try_divide(sum(connected * (bus_ms - t_ms)), sum(connected)) AS mean_wait_ms"),
         )
     )
@@ -94,11 +109,11 @@ def running_times(timed_trips: DataFrame) -> DataFrame:
         .selectExpr("*", f"IF({is_complete}, element_at(arrivals, -1).t_ms - arrivals[0].t_ms, NULL) AS running_ms")
         .groupBy(*STOP_LIST, utc_hour("arrivals[0].t_ms").alias("hour"))
         .agg(
-            F.expr("count(*) AS trips"),
-            F.expr("count(running_ms) AS complete_trips"),
-            F.expr("min(running_ms) AS min_ms"),
-            F.expr("avg(running_ms) AS mean_ms"),
-            F.expr("max(running_ms) AS max_ms"),
+            F.count("*").alias("trips"),
+            F.count("running_ms").alias("complete_trips"),
+            F.min("running_ms").alias("min_ms"),
+            F.avg("running_ms").alias("mean_ms"),
+            F.max("running_ms").alias("max_ms"),
         )
     )
 
@@ -111,7 +126,7 @@ def buses_in_service(trips: DataFrame, every_ms: int = 15 * MINUTE_MS) -> DataFr
         .where("start_ms <= mark_ms AND mark_ms < end_ms")
         .groupBy("line_no", "mark_ms")
         .agg(
-            F.expr("count(*) AS buses"),
+            F.count("*").alias("buses"),
             F.expr("count_if(direction = 0) AS toward"),
             F.expr("count_if(direction = 1) AS away"),
         )

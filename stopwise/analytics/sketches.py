@@ -31,9 +31,9 @@ _TRACKED_IDS = 8000
 def link_time_summaries(runs: DataFrame) -> DataFrame:
     """A KLL sketch of the run times per link and date."""
     return runs.groupBy(*LINK, utc_date("to_ms").alias("service_date")).agg(
-        F.expr("count(*) AS runs"),
-        F.expr("min(duration_ms) AS min_ms"),
-        F.expr("max(duration_ms) AS max_ms"),
+        F.count("*").alias("runs"),
+        F.min("duration_ms").alias("min_ms"),
+        F.max("duration_ms").alias("max_ms"),
         F.expr(f"kll_sketch_agg_bigint(duration_ms, {_KLL_K}) AS sketch"),
     )
 
@@ -43,9 +43,9 @@ def link_time_quantiles(summaries: DataFrame) -> DataFrame:
     return (
         summaries.groupBy(*LINK)
         .agg(
-            F.expr("sum(runs) AS runs"),
-            F.expr("min(min_ms) AS min_ms"),
-            F.expr("max(max_ms) AS max_ms"),
+            F.sum("runs").alias("runs"),
+            F.min("min_ms").alias("min_ms"),
+            F.max("max_ms").alias("max_ms"),
             F.expr(f"kll_merge_agg_bigint(sketch, {_KLL_K}) AS sketch"),
         )
         .selectExpr("*", *(f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS p{p}_ms" for p in (50, 90, 99)))
@@ -58,15 +58,15 @@ def cell_tracker_summaries(pings: DataFrame, cell_size_m: float) -> DataFrame:
     return (
         located(pings)
         .groupBy(cell_id("lon", "lat", cell_size_m).alias("cell"), utc_date("t_ms").alias("service_date"))
-        .agg(F.expr("count(*) AS pings"), F.expr(f"hll_sketch_agg(monitor_id, {_HLL_LOG_BUCKETS}) AS sketch"))
+        .agg(F.count("*").alias("pings"), F.expr(f"hll_sketch_agg(monitor_id, {_HLL_LOG_BUCKETS}) AS sketch"))
     )
 
 
 def cell_trackers(summaries: DataFrame) -> DataFrame:
     """The number of different trackers per cell over all the given summaries."""
     return summaries.groupBy("cell").agg(
-        F.expr("sum(pings) AS pings"),
-        F.expr("count(*) AS dates"),
+        F.sum("pings").alias("pings"),
+        F.count("*").alias("dates"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS trackers"),
     )
 
@@ -76,7 +76,7 @@ def report_lag(pings: DataFrame) -> DataFrame:
     lags = f"percentile_approx(unix_millis(received_at) - t_ms, array(0.5D, 0.95D, 0.99D), {_LAG_ACCURACY})"
     return (
         pings.groupBy(floor_ms("unix_millis(received_at)", HOUR_MS).alias("hour_ms"))
-        .agg(F.expr("count(*) AS pings"), F.expr(f"{lags} AS lags"))
+        .agg(F.count("*").alias("pings"), F.expr(f"{lags} AS lags"))
         .selectExpr("hour_ms", "pings", "lags[0] AS p50_ms", "lags[1] AS p95_ms", "lags[2] AS p99_ms")
     )
 

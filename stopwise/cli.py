@@ -1,26 +1,30 @@
-"""The command line: ``python -m stopwise <command>``."""
+"""The command line: ``stopwise <command>``. Each command is a function of the session and its arguments."""
 
-import argparse
 import inspect
 import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopwise.jobs import assignments, gtfs, network_model
 from stopwise.jobs.backfill import backfill
 from stopwise.jobs.daily import run_day
+from stopwise.jobs.ingest import ingest_day
 from stopwise.jobs.restate import restate
 from stopwise.plans.archive import Archive
 from stopwise.plans.network import Network
 from stopwise.queries import models, network, pings, planning, service, trips
 from stopwise.rules import DEFAULT_RULES, Rules
 from stopwise.session import session_builder
+from stopwise.sinks import DayStore
 from stopwise.sinks.database import DatabaseStore
 from stopwise.sinks.parquet import ParquetStore
+from stopwise.sinks.text import TextStore
 from stopwise.sources.database import Database
 from stopwise.sources.folders import watch_days
-from stopwise.sources.schemas import BUS_FLEET, BUS_STOPS
+from stopwise.sources.schemas import ASSIGNMENT_CHANGES, BUS_FLEET, BUS_STOPS
 from stopwise.streaming import fleet, intake
 from stopwise.streaming import trips as live_trips
 from stopwise.streaming.feed import read_feed
@@ -50,38 +54,36 @@ def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stopwise", description="Bus service analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the archive queries")
+def _rules(arguments: Namespace) -> Rules:
+    return Rules(cell_size_m=arguments.cell_size, delay_factor=arguments.delay_factor)
 
-    query = commands.add_parser("query", help="run an archive query")
-    query.add_argument("name", choices=archive_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder with the archive's Parquet tables")
-    query.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
 
-    job = argparse.ArgumentParser(add_help=False)
-    source = job.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data-dir", help="folder with bus_stops.parquet and bus_fleet.parquet")
-    source.add_argument("--database", type=Path, help="JSON file with the url and properties of their database")
-    job.add_argument("--output", required=True, help="folder for the job's tables")
-    job.add_argument("--delay-factor", type=float, default=DEFAULT_RULES.delay_factor)
-    job.add_argument("--cell-size", type=float, default=DEFAULT_RULES.cell_size_m, help="in metres")
-
-    daily = commands.add_parser("daily", parents=[job], help="store waittime and missrate for one day folder")
-    daily.add_argument("folder", help="with --database, the two tables go into the database")
-    many = commands.add_parser("backfill", parents=[job], help="do so for all day folders that aren't done yet")
-    many.add_argument("folder", help="the parent of the day folders")
-    late = commands.add_parser("restate", parents=[job], help="restate the delays of the dates that a folder touches")
-    late.add_argument("folder")
-    stream = commands.add_parser("stream", parents=[job], help="run a streaming job")
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("folder", help="where the feed's Parquet files, or for 'folders' the day folders, appear")
-    stream.add_argument("--every", help="batch interval such as '1 minute'; without it, catch up and stop")
-    return parser
+def _database(arguments: Namespace) -> Database:
+    return Database(**json.loads(arguments.database.read_text()))
+
+
+def _network(spark: SparkSession, arguments: Namespace) -> Network:
+    rules = _rules(arguments)
+    if arguments.database:
+        database = _database(arguments)
+        return Network(database.read(spark, BUS_STOPS), database.read(spark, BUS_FLEET), rules.cell_size_m)
+    if arguments.network_model:
+        return network_model.load_model(ParquetStore(spark, arguments.network_model), rules.cell_size_m)
+    return Archive(spark, arguments.data_dir, rules).network
+
 
+def _output(spark: SparkSession, arguments: Namespace) -> ParquetStore:
+    return ParquetStore(spark, arguments.output)
 
-def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+
+def _results(spark: SparkSession, arguments: Namespace) -> DayStore:
+    if arguments.text:
+        return TextStore(spark, arguments.text)
+    return DatabaseStore(spark, _database(arguments)) if arguments.database else _output(spark, arguments)
+
+
+def _query(spark: SparkSession, arguments: Namespace) -> None:
+    """Run an archive query."""
     result = archive_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -89,30 +91,98 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rules = Rules(cell_size_m=arguments.cell_size, delay_factor=arguments.delay_factor)
-    store, results = ParquetStore(spark, arguments.output), None
-    if arguments.database:
-        database = Database(**json.loads(arguments.database.read_text()))
-        lines = Network(database.read(spark, BUS_STOPS), database.read(spark, BUS_FLEET), rules.cell_size_m)
-        results = DatabaseStore(spark, database)
-    else:
-        lines = Archive(spark, arguments.data_dir, rules).network
-
-    if arguments.command == "daily":
-        run_day(arguments.folder, lines, store, rules.delay_factor, results=results)
-    elif arguments.command == "backfill":
-        backfill(arguments.folder, lines, store, rules).orderBy("file_day").show()
-    elif arguments.command == "restate":
-        restate(arguments.folder, lines, store, rules)
+def _ingest(spark: SparkSession, arguments: Namespace) -> None:
+    """Store a day folder's pings and quarantine its bad lines."""
+    ingest_day(arguments.folder, _output(spark, arguments))
+
+
+def _daily(spark: SparkSession, arguments: Namespace) -> None:
+    """Store waittime and missrate for one day folder."""
+    output, results = _output(spark, arguments), _results(spark, arguments)
+    run_day(arguments.folder, _network(spark, arguments), output, arguments.delay_factor, results=results)
+
+
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Store waittime and missrate for the day folders under a folder that aren't done yet."""
+    output, results = _output(spark, arguments), _results(spark, arguments)
+    log = backfill(arguments.folder, _network(spark, arguments), output, _rules(arguments), results)
+    log.orderBy("file_day", ascending=False).show()
+
+
+def _restate(spark: SparkSession, arguments: Namespace) -> None:
+    """Restate the link delays of the dates that a day folder touches."""
+    restate(arguments.folder, _network(spark, arguments), _output(spark, arguments), _rules(arguments))
+
+
+def _build_network(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the cleaned stops and trackers for later runs, and show lines that aren't ready."""
+    output = _output(spark, arguments)
+    network_model.build_model(_network(spark, arguments), output)
+    network_model.readiness(output).where("NOT ready").show(truncate=False)
+
+
+def _assignments(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge an archive folder's line changes into the stored tracker-to-line table."""
+    archive = Archive(spark, arguments.folder)
+    assignments.apply_changes(archive.table(BUS_FLEET), archive.table(ASSIGNMENT_CHANGES), _output(spark, arguments))
+
+
+def _gtfs(spark: SparkSession, arguments: Namespace) -> None:
+    """Export an archive folder's matched trips as GTFS tables."""
+    gtfs.export_feed(Archive(spark, arguments.folder).plan, arguments.output)
+
+
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a streaming job on the Parquet files, or for 'folders' the day folders, that appear in a folder."""
+    job = _STREAMS[arguments.name](_output(spark, arguments), _network(spark, arguments), _rules(arguments))
+    stream = (watch_days if arguments.name == "folders" else read_feed)(spark, arguments.folder)
+    if arguments.every:
+        job.start(stream, processingTime=arguments.every)
+        spark.streams.awaitAnyTermination()
+    elif arguments.finish:
+        job.finish(stream)
     else:
-        job = _STREAMS[arguments.name](store, lines, rules)
-        stream = (watch_days if arguments.name == "folders" else read_feed)(spark, arguments.folder)
-        if arguments.every:
-            job.start(stream, processingTime=arguments.every)
-            spark.streams.awaitAnyTermination()
-        else:
-            job.catch_up(stream)
+        job.catch_up(stream)
+
+
+def _parser() -> ArgumentParser:
+    output, matching, results = (ArgumentParser(add_help=False) for _ in range(3))
+    output.add_argument("--output", required=True, help="folder for the job's tables")
+    source = matching.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder with bus_stops.parquet and bus_fleet.parquet")
+    source.add_argument("--network-model", help="folder that the build-network command has filled")
+    source.add_argument("--database", type=Path, help="JSON file with the url and properties of a database")
+    matching.add_argument("--delay-factor", type=float, default=DEFAULT_RULES.delay_factor)
+    matching.add_argument("--cell-size", type=float, default=DEFAULT_RULES.cell_size_m, help="in metres")
+    results.add_argument("--text", help="folder that gets the two tables as CSV, instead of the database or --output")
+
+    parser = ArgumentParser(prog="stopwise", description="Bus service analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the archive queries.")
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *options: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    query = command("query", _query)
+    query.add_argument("name", choices=archive_queries(), metavar="name")
+    query.add_argument("data_dir", help="folder with the archive's Parquet tables")
+    query.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    command("ingest", _ingest, output).add_argument("folder")
+    command("daily", _daily, matching, output, results).add_argument("folder")
+    command("backfill", _backfill, matching, output, results).add_argument("folder")
+    command("restate", _restate, matching, output).add_argument("folder")
+    command("build-network", _build_network, matching, output)
+    command("assignments", _assignments, output).add_argument("folder")
+    command("gtfs", _gtfs, output).add_argument("folder")
+    stream = command("stream", _stream, matching, output)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("folder")
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--every", help="batch interval such as '1 minute'; without it, catch up and stop")
+    pace.add_argument("--finish", action="store_true", help="the feed has ended for good, so close what is open")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -123,8 +193,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in archive_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
-    run = _run_query if arguments.command == "query" else _run_job
     try:
-        run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments)
+        arguments.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments)
     except (ValueError, FileNotFoundError) as mistake:
         parser.error(str(mistake))

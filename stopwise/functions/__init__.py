@@ -1,4 +1,5 @@
 """Column functions built from Spark's own expressions.
 
-Arguments are column names or SQL expressions, given as text.
+Arguments are column names or SQL expressions, given as text. A formula then reaches the JVM in one call, where
+building it from Column objects would take several calls for each of its operators.
 """

@@ -2,7 +2,8 @@
 
 The area from 60 to 160 degrees east, north of the equator, is tiled with meshes 1/8 degree wide and
 1/12 degree high. Each mesh is cut evenly into as many whole cells of the wanted size as fit. A cell
-is named ``mesh_column_row``, counted from the mesh's south-west corner.
+is named ``mesh_column_row``, counted from the mesh's south-west corner. Its key packs the same three numbers
+into one, which is much cheaper to compute and to join on.
 """
 
 import math
@@ -16,6 +17,13 @@ WEST_EDGE, EAST_EDGE = 60, 160
 STRIPS_PER_DEGREE = 8
 BANDS_PER_DEGREE = 12
 
+# With cells of this size, a mesh's columns and rows still fit into their part of a key.
+MIN_CELL_SIZE_M = 0.01
+_KEY_BASE = 2**21
+
+# A cell size in metres, or the name of a column that holds one.
+Size = float | str
+
 
 def is_located(lon: str, lat: str) -> Column:
     """Whether a position lies on the grid."""
@@ -28,16 +36,23 @@ def mesh_id(lon: str, lat: str) -> Column:
     return F.expr(f"IF({_on_grid(lon, lat)}, {_mesh_number(strip, band)}, NULL)")
 
 
-def cell_id(lon: str, lat: str, size_m: float = 100) -> Column:
+def cell_id(lon: str, lat: str, size_m: Size = 100) -> Column:
     """The name of the position's cell, or null off the grid."""
-    strip, band = f"floor({_strips(lon)})", f"floor({_bands(lat)})"
-    column = f"floor(({_strips(lon)} - {strip}) * {_columns(band, size_m)})"
-    row = f"floor(({_bands(lat)} - {band}) * {_rows(band, size_m)})"
-    name = f"concat_ws('_', string({_mesh_number(strip, band)}), string({column}), string({row}))"
-    return F.expr(f"IF({_on_grid(lon, lat)}, {name}, NULL)")
+    parts = ", ".join(f"string({part})" for part in _parts_of_position(lon, lat, size_m))
+    return F.expr(f"IF({_on_grid(lon, lat)}, concat_ws('_', {parts}), NULL)")
+
+
+def cell_key(lon: str, lat: str, size_m: Size = 100) -> Column:
+    """The key of the position's cell, or null off the grid."""
+    return F.expr(f"IF({_on_grid(lon, lat)}, {_packed(*_parts_of_position(lon, lat, size_m))}, NULL)")
+
+
+def key_of_cell(cell: str) -> Column:
+    """The key of the cell with the given name."""
+    return F.expr(_packed(*_parts_of_name(cell)))
 
 
-def mesh_box(mesh: str, size_m: float = 100) -> Column:
+def mesh_box(mesh: str, size_m: Size = 100) -> Column:
     """A struct of a mesh's edges in degrees and the numbers of columns and rows it is cut into."""
     strip, band = _strip_of(mesh), _band_of(mesh)
     return F.expr(
@@ -48,9 +63,9 @@ def mesh_box(mesh: str, size_m: float = 100) -> Column:
     )
 
 
-def cell_centre(cell: str, size_m: float = 100) -> Column:
+def cell_centre(cell: str, size_m: Size = 100) -> Column:
     """A struct of the ``lon`` and ``lat`` in the middle of a cell."""
-    mesh, column, row = (f"int(split_part({cell}, '_', {part}))" for part in (1, 2, 3))
+    mesh, column, row = _parts_of_name(cell)
     strip, band = _strip_of(mesh), _band_of(mesh)
     return F.expr(
         f"""struct(
@@ -59,6 +74,21 @@ def cell_centre(cell: str, size_m: float = 100) -> Column:
     )
 
 
+def _parts_of_position(lon: str, lat: str, size_m: Size) -> list[str]:
+    strip, band = f"floor({_strips(lon)})", f"floor({_bands(lat)})"
+    column = f"floor(({_strips(lon)} - {strip}) * {_columns(band, size_m)})"
+    row = f"floor(({_bands(lat)} - {band}) * {_rows(band, size_m)})"
+    return [_mesh_number(strip, band), column, row]
+
+
+def _parts_of_name(cell: str) -> list[str]:
+    return [f"int(split_part({cell}, '_', {part}))" for part in (1, 2, 3)]
+
+
+def _packed(mesh: str, column: str, row: str) -> str:
+    return f"({mesh} * {_KEY_BASE}L + {column}) * {_KEY_BASE}L + {row}"
+
+
 def _on_grid(lon: str, lat: str) -> str:
     return f"({lon} >= {WEST_EDGE}D AND {lon} < {EAST_EDGE}D AND {lat} >= 0D AND {lat} < 90D)"
 
@@ -84,7 +114,7 @@ def _band_of(mesh: str) -> str:
     return f"({mesh} DIV 10000 * 8 + {mesh} DIV 10 % 10)"
 
 
-def _columns(band: str, size_m: float) -> str:
+def _columns(band: str, size_m: Size) -> str:
     """Cells along the south edge. The shortest path between its ends cuts inside the parallel."""
     span = math.radians(1 / STRIPS_PER_DEGREE)
     lat = f"radians({band} / {BANDS_PER_DEGREE}D)"
@@ -92,7 +122,7 @@ def _columns(band: str, size_m: float) -> str:
     return _whole_cells(f"{parallel} * (1D - pow({span}D * sin({lat}), 2D) / 24D)", size_m)
 
 
-def _rows(band: str, size_m: float) -> str:
+def _rows(band: str, size_m: Size) -> str:
     """Cells along the west edge, from the meridian's curvature in the middle of the band."""
     span = math.radians(1 / BANDS_PER_DEGREE)
     damping = f"(1D - {ECCENTRICITY_SQUARED}D * pow(sin(radians(({band} + 0.5D) / {BANDS_PER_DEGREE}D)), 2D))"
@@ -100,5 +130,5 @@ def _rows(band: str, size_m: float) -> str:
     return _whole_cells(meridian, size_m)
 
 
-def _whole_cells(length_m: str, size_m: float) -> str:
-    return f"greatest(floor({length_m} / {float(size_m)}D), 1L)"
+def _whole_cells(length_m: str, size_m: Size) -> str:
+    return f"greatest(floor({length_m} / double({size_m})), 1L)"

@@ -8,6 +8,7 @@ from stopwise.operators.joins import union
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 from stopwise.rules import DEFAULT_RULES, Rules
+from stopwise.sinks import DayStore
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources.folders import day_folders, file_day
 from stopwise.sources.schemas import Table
@@ -18,26 +19,35 @@ RUN_LOG = Table(
 )
 
 
-def backfill(root: str, network: Network, store: ParquetStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def backfill(
+    root: str, network: Network, store: ParquetStore, rules: Rules = DEFAULT_RULES, results: DayStore | None = None
+) -> DataFrame:
     """Process the day folders under ``root`` that the log lacks, earliest first, and return the log.
 
     A day is logged only after both of its tables are stored. A day that was cut short is therefore done
     again from the start, which replaces whatever it had left behind.
+
+    Args:
+        store: Takes the log and the quarantine, and the result tables unless ``results`` names another place.
     """
+    results = results or store
     finished = {row.file_day for row in store.read(RUN_LOG).select("file_day").collect()}
     for folder in day_folders(store.spark, root):
         day = file_day(folder)
         if day not in finished:
             pings = decode_day(folder, store)
-            store_results(TripPlan(pings, network, rules), day, store)
-            store.replace_day(RUN_LOG, day, _log_entry(pings, store, day))
+            store_results(TripPlan(pings, network, rules), day, results)
+            store.replace_day(RUN_LOG, day, _log_entry(pings, store, results, day))
     return store.read(RUN_LOG)
 
 
-def _log_entry(pings: DataFrame, store: ParquetStore, day: str) -> DataFrame:
-    stored = {"rejected": QUARANTINE, "headway_rows": WAITTIME, "delay_rows": MISSRATE}
-    counted = {name: store.read_partitions(table, "file_day", [day]) for name, table in stored.items()}
-    counted["pings"] = pings
+def _log_entry(pings: DataFrame, store: ParquetStore, results: DayStore, day: str) -> DataFrame:
+    counted = {
+        "pings": pings,
+        "rejected": store.read_day(QUARANTINE, day),
+        "headway_rows": results.read_day(WAITTIME, day),
+        "delay_rows": results.read_day(MISSRATE, day),
+    }
     rows = union(*(frame.selectExpr(f"'{name}' AS kind") for name, frame in counted.items()))
     return rows.selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in counted)).selectExpr(
         "*", "pings + rejected AS lines_read"

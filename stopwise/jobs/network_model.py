@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stopwise.operators.joins import union
 from stopwise.operators.network import is_usable_stop, line_cells, stop_lists, terminals, vehicle_lines
 from stopwise.plans.network import Network
+from stopwise.rules import DEFAULT_RULES
 from stopwise.sinks.parquet import ParquetStore
+from stopwise.sources.folders import exists
 from stopwise.sources.schemas import BUS_STOPS, Table
 
 STOP_LISTS = Table(
@@ -33,6 +35,15 @@ def build_model(network: Network, store: ParquetStore) -> None:
     store.replace(VEHICLE_LINES, vehicle_lines(network.bus_fleet))
 
 
+def load_model(store: ParquetStore, cell_size_m: float = DEFAULT_RULES.cell_size_m) -> Network:
+    """The network as it was when the model was built, so that a rerun isn't moved by later edits of the stops."""
+    for table in (STOP_LISTS, VEHICLE_LINES):
+        if not exists(store.spark, store.path(table)):
+            raise FileNotFoundError(f"no such table of a network model: {store.path(table)}")
+    stops = store.read(STOP_LISTS).selectExpr("0L AS stop_id", "line_no", "direction", "inline(stops)")
+    return Network(stops, store.read(VEHICLE_LINES), cell_size_m)
+
+
 def readiness(store: ParquetStore) -> DataFrame:
     """What the stored model holds per line. A line is ready if it has a terminal, a cell and a tracker."""
     parts = (
@@ -45,11 +56,11 @@ def readiness(store: ParquetStore) -> DataFrame:
         union(*parts)
         .groupBy("line_no")
         .agg(
-            F.expr("sort_array(collect_set(direction)) AS directions"),
+            F.sort_array(F.collect_set("direction")).alias("directions"),
             F.expr("coalesce(sum(stop_count), 0) AS stops"),
-            F.expr("count(cell) AS cells"),
-            F.expr("count(monitor_id) AS trackers"),
-            F.expr("max(last_stop) AS terminal_stop"),
+            F.count("cell").alias("cells"),
+            F.count("monitor_id").alias("trackers"),
+            F.max("last_stop").alias("terminal_stop"),
         )
         .selectExpr("*", "terminal_stop IS NOT NULL AND cells > 0 AND trackers > 0 AS ready")
     )

@@ -47,5 +47,5 @@ def restate(folder: str, network: Network, store: ParquetStore, rules: Rules = D
 
 def _delays_by_date(pings: DataFrame, network: Network, rules: Rules) -> DataFrame:
     runs = TripPlan(pings, network, rules, within_date=True).runs.withColumn("service_date", utc_date("session_ms"))
-    last_folders = pings.groupBy("service_date").agg(F.expr("max(file_day) AS last_file_day"))
+    last_folders = pings.groupBy("service_date").agg(F.max("file_day").alias("last_file_day"))
     return lookup(link_delays(runs, rules.delay_factor, ["service_date"]), last_folders, ["service_date"])

@@ -38,13 +38,14 @@ def train(runs: DataFrame, delay_factor: float, store: ParquetStore) -> bool:
     histogram, size = materialize_counting(with_standard(by_hour))
     history = histogram.groupBy(*LINK, "std_ms").agg(
         F.expr(f"std_ms * {float(delay_factor)}D AS limit_ms"),
-        F.expr("sum(runs) AS link_runs"),
+        F.sum("runs").alias("link_runs"),
         F.expr(f"{late_runs(delay_factor)} AS link_late"),
         F.expr("sum(runs * ln(duration_ms + 1000)) / sum(runs) AS mean_log_ms"),
     )
     store.replace(LINK_HISTORY, history)
     if size:
-        examples = lookup(histogram, store.read(LINK_HISTORY), LINK).selectExpr("*", "double(duration_ms > limit_ms) AS label")
+        is_late = F.col("duration_ms") > F.col("limit_ms")
+        examples = lookup(histogram, store.read(LINK_HISTORY), LINK).withColumn("label", is_late.cast("double"))
         learner = LogisticRegression(family="binomial", weightCol="runs", regParam=0.01, maxIter=15, tol=1e-4)
         model = learner.fit(materialize(_features(examples).select("features", "label", "runs")))
         model.write().overwrite().save(f"{store.root}/{_CLASSIFIER}")

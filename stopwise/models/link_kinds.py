@@ -27,7 +27,8 @@ def cluster_links(percentiles: DataFrame, kinds: int = 4, min_runs: int = 5, see
     if not any(spread for _, spread in scales):
         return links.withColumn("cluster_no", F.lit(0))
     scaled = (
-        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_FEATURES, scales, strict=True)
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(_FEATURES, scales, strict=True)
     )
     points = links.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01).fit(points)

@@ -53,7 +53,9 @@ def _hop_frames(stops: DataFrame) -> DataFrame:
     )
 
 
-def route_shapes(pings: DataFrame, runs: DataFrame, stops: DataFrame, bin_m: float = 60, min_trips: int = 3) -> DataFrame:
+def route_shapes(
+    pings: DataFrame, runs: DataFrame, stops: DataFrame, bin_m: float = 60, min_trips: int = 3
+) -> DataFrame:
     """The vertices of each stop list's path in driving order, the stops themselves included.
 
     ``trips`` is the number of trips behind a learned vertex, and ``spread_m`` the width of the band that

@@ -5,7 +5,7 @@ error. Stretches with little or no history lean on a regression of time on lengt
 stretches. The model is a table per stretch and a table of coefficients, so it is applied by a join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
@@ -49,10 +49,10 @@ def stretches(stops: DataFrame, stops_ahead: int) -> DataFrame:
 
 def look_ahead_cases(arrivals: DataFrame, stops_ahead: int) -> DataFrame:
     """Observed arrivals whose trip is later observed exactly ``stops_ahead`` stop numbers further on."""
-    ahead = f"ORDER BY bigint(stop_seq) RANGE BETWEEN {stops_ahead} FOLLOWING AND {stops_ahead} FOLLOWING"
+    ahead = Window.partitionBy(*TRIP).orderBy(F.col("stop_seq").cast("bigint")).rangeBetween(stops_ahead, stops_ahead)
     return (
         arrivals.where("source = 'observed'")
-        .selectExpr("*", f"min(struct(arrival_no, stop_name, t_ms)) OVER (PARTITION BY {', '.join(TRIP)} {ahead}) AS target")
+        .withColumn("target", F.min(F.struct("arrival_no", "stop_name", "t_ms")).over(ahead))
         .where("target.arrival_no > arrival_no")
         .selectExpr(
             *TRIP_ID,

@@ -24,7 +24,7 @@ def duration_histogram(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         runs.withColumns(missing)
         .groupBy(*LINK, *by, "duration_ms")
-        .agg(F.expr("count(*) AS runs"), F.expr("max(to_ms) AS last_ms"))
+        .agg(F.count("*").alias("runs"), F.max("to_ms").alias("last_ms"))
     )
 
 
@@ -44,7 +44,7 @@ def hourly_rates(histogram: DataFrame, delay_factor: float, per: Sequence[str] =
         with_standard(histogram, per)
         .groupBy(*LINK, *per, "hour", "std_ms")
         .agg(
-            F.expr("sum(runs) AS runs"),
+            F.sum("runs").alias("runs"),
             F.expr("sum(duration_ms * runs) DIV sum(runs) AS avg_ms"),
             F.expr(f"{late_runs(delay_factor)} / sum(runs) AS rate"),
             utc_date("max(last_ms)").alias("last_date"),

@@ -1,4 +1,4 @@
-"""Connected components and cheapest journeys, as repeated joins that run until nothing changes."""
+"""Connected components and best journeys, as repeated joins that run until nothing changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("inline(array(struct(node, root, 1 AS down), struct(root AS node, root, 0 AS down)))")
         least, unsettled = materialize_counting(
             ends.groupBy("node").agg(
-                F.expr("min(root) AS least"), F.expr("sum(down) > 0 AND count(*) > 1 AS unsettled")
+                F.min("root").alias("least"), F.expr("sum(down) > 0 AND count(*) > 1 AS unsettled")
             ),
             "unsettled",
         )
@@ -30,7 +30,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         # Large star: every node hands its greater neighbours to its least one.
         edges = edges.join(least.selectExpr("node AS root", "least"), "root").selectExpr("node", "least AS root")
         # Small star: every node hands itself and its lesser neighbours to the least of them.
-        handed = lookup(edges, edges.groupBy("node").agg(F.expr("min(root) AS least")), ["node"])
+        handed = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("least")), ["node"])
         edges = materialize(handed.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct())
 
 
@@ -77,3 +77,36 @@ def cheapest_journeys(calls: DataFrame, origins: DataFrame, boarding_cost: int =
             "improved",
         )
     return known.select("node", "best.*")
+
+
+def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each ``day``, the earliest ``t_ms`` at every reachable ``node``, and the fewest ``rides`` that achieve it.
+
+    Args:
+        calls: The times of vehicles along their trips: ``day``, ``trip``, ``place`` (their order), ``node`` and
+            ``t_ms``, which never falls within a trip. Every pass reads them, so they should be materialized.
+        starts: The ``day``, ``node`` and ``t_ms`` at which riders set out.
+
+    Each pass adds one ride. It boards every trip at its first call that a rider of the pass before can catch, as
+    in Delling et al., "Round-Based Public Transit Routing" (2012).
+    """
+    known, improved = materialize_counting(starts.selectExpr("day", "node", "t_ms", "0 AS rides"))
+    rides = 0
+    while improved:
+        waiting = known.where(F.col("rides") == rides).selectExpr("day", "node", "t_ms AS ready_ms")
+        rides += 1
+        boarded = (
+            calls.join(waiting, ["day", "node"])
+            .where("t_ms >= ready_ms")
+            .groupBy("day", "trip")
+            .agg(F.min("place").alias("boarded_at"))
+        )
+        offers = calls.join(boarded, ["day", "trip"]).where("place > boarded_at").withColumn("rides", F.lit(rides))
+        known, improved = materialize_counting(
+            known.unionByName(offers.select(*known.columns))
+            .groupBy("day", "node")
+            .agg(F.min(F.struct("t_ms", "rides")).alias("best"))
+            .select("day", "node", "best.*"),
+            f"rides = {rides}",
+        )
+    return known

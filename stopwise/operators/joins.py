@@ -14,24 +14,31 @@ from stopwise.operators.lineage import materialize_observing
 MAX_BROADCAST_BYTES = "spark.stopwise.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+_SALT = "_salt"
+_SALTS = 32
+
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A materialized table, and whether its measured size allows a broadcast."""
+    """A materialized table and its measured size, which decides whether it may be broadcast."""
 
     rows: DataFrame
-    is_small: bool
+    size_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> LookupTable:
         """Materialize the rows and measure them, as JSON text, in the same job."""
-        stored, size = materialize_observing(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-        limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        return cls(stored, size <= limit)
+        return cls(*materialize_observing(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's limit for broadcasts."""
+        limit = self.rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
 
     def reshaped(self, transform: Callable[[DataFrame], DataFrame]) -> LookupTable:
         """The same data in another layout, which must not be much larger."""
-        return LookupTable(transform(self.rows), self.is_small)
+        return LookupTable(transform(self.rows), self.size_bytes)
 
 
 def lookup(facts: DataFrame, table: DataFrame | LookupTable, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,11 +46,18 @@ def lookup(facts: DataFrame, table: DataFrame | LookupTable, on: Sequence[str],
 
     A small table is broadcast, so the facts stay where they are. With a large one both sides are
     shuffled, and adaptive execution splits the partitions of dominant keys. It can do so because the
-    table is materialized: it never splits a join that reads straight from an aggregation.
+    table is materialized: it never splits a join that reads straight from an aggregation. A stream has no
+    adaptive execution, so there the keys are salted.
     """
     if not isinstance(table, LookupTable):
         table = LookupTable.of(table)
-    return facts.join(F.broadcast(table.rows) if table.is_small else table.rows.hint("merge"), list(on), how)
+    if table.is_small:
+        return facts.join(F.broadcast(table.rows), list(on), how)
+    if facts.isStreaming:
+        salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), _SALTS))
+        copies = table.rows.withColumn(_SALT, F.explode(F.lit(list(range(_SALTS)))))
+        return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    return facts.join(table.rows.hint("merge"), list(on), how)
 
 
 def union(*frames: DataFrame) -> DataFrame:

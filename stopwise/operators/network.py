@@ -31,7 +31,7 @@ def listed_stops(bus_stops: DataFrame, cell_size_m: float) -> DataFrame:
     return (
         bus_stops.where(is_usable_stop())
         .groupBy(*STOP_LIST, "stop_seq")
-        .agg(F.expr("max_by(struct(stop_name, lng, lat), stop_id) AS stop"), F.expr("count(*) AS entries"))
+        .agg(F.expr("max_by(struct(stop_name, lng, lat), stop_id) AS stop"), F.count("*").alias("entries"))
         .selectExpr(*STOP_LIST, "stop_seq", "stop.*", "entries")
         .withColumn("cell", cell_id("lng", "lat", cell_size_m))
     )
@@ -91,7 +91,7 @@ def terminals(stops: DataFrame) -> DataFrame:
         stops.where(f"direction != {BACK}")
         .groupBy("line_no")
         .agg(
-            F.expr("min(direction) AS direction"),
+            F.min("direction").alias("direction"),
             F.expr("min_by(struct(stop_name, lng, lat), struct(direction, stop_seq)) AS first"),
             F.expr("max_by(struct(stop_name, lng, lat), struct(-bigint(direction), stop_seq)) AS last"),
         )
@@ -112,7 +112,7 @@ def cell_links(stops: DataFrame) -> DataFrame:
     """Each line's directed links between cells. The last pair of stops on a link gives it its names."""
     return (
         segments(stops)
-        .groupBy("line_no", F.expr("cell AS from_cell"), F.expr("next.cell AS to_cell"))
+        .groupBy("line_no", F.col("cell").alias("from_cell"), F.col("next.cell").alias("to_cell"))
         .agg(F.expr("max_by(struct(stop_name, next.stop_name AS next_name), struct(direction, stop_seq)) AS pair"))
         .selectExpr("line_no", "from_cell", "to_cell", "pair.stop_name AS from_stop", "pair.next_name AS to_stop")
     )
@@ -124,9 +124,9 @@ def line_cells(lines: DataFrame) -> DataFrame:
         stops_of(lines)
         .where("stop_count > 1")
         .groupBy("line_no", "cell")
-        .agg(F.expr("sort_array(collect_set(stop_name)) AS stop_names"))
+        .agg(F.sort_array(F.collect_set("stop_name")).alias("stop_names"))
     )
-    sharing = cells_of(lines).groupBy("cell").agg(F.expr("count(*) AS lines_in_cell"))
+    sharing = cells_of(lines).groupBy("cell").agg(F.count("*").alias("lines_in_cell"))
     return lookup(named, sharing, ["cell"]).select("line_no", "cell", "stop_names", "lines_in_cell")
 
 
@@ -136,8 +136,8 @@ def vehicle_lines(bus_fleet: DataFrame) -> DataFrame:
         bus_fleet.where("monitor_id != '' AND line_no IS NOT NULL")
         .groupBy("monitor_id")
         .agg(
-            F.expr("min(line_no) AS line_no"),
-            F.expr("count(DISTINCT line_no) AS line_count"),
-            F.expr("count(*) AS buses"),
+            F.min("line_no").alias("line_no"),
+            F.count_distinct("line_no").alias("line_count"),
+            F.count("*").alias("buses"),
         )
     )

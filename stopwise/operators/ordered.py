@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import LookupTable, lookup
-from stopwise.operators.lineage import materialize, materialize_counting, materialize_observing
+from stopwise.operators.lineage import materialize, materialize_counting
 
 MAX_GROUP_ROWS = "spark.stopwise.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -79,6 +79,17 @@ def after(value: str) -> WindowFunction:
     )
 
 
+def greatest_before(value: str) -> WindowFunction:
+    """The greatest value among the earlier rows."""
+    return WindowFunction(
+        call=f"max({value})",
+        frame="ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+        summary=f"max({value})",
+        across=greatest_before,
+        combine="greatest({inside}, {across})",
+    )
+
+
 def running_sum(value: str) -> WindowFunction:
     """The sum of a non-null whole number over the rows up to and including each row."""
     return WindowFunction(
@@ -131,11 +142,14 @@ class OrderedGroups:
         rows, count = materialize_counting(rows)
         if count <= limit:
             return cls(keys, order, limit, rows)
-        sizes, split_count = materialize_observing(rows.groupBy(*keys).count().where(f"count > {limit}"), "sum(count)")
-        if not split_count:
+        large = LookupTable.of(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+        if not large.size_bytes:
             return cls(keys, order, limit, rows)
-        large = LookupTable.of(sizes.drop("count"))
-        split = _cut_into_blocks(lookup(rows, large, keys, "left_semi"), split_count, [*keys, *order], limit)
+        split = lookup(rows, large, keys, "left_semi")
+        if not large.is_small:
+            # A shuffle may hand a retried task its rows in another order, which would change their row ids.
+            split = materialize(split)
+        split = _cut_into_blocks(split, count, [*keys, *order], limit)
         return cls(keys, order, limit, lookup(rows, large, keys, "left_anti"), split, split_is_stored=True)
 
     @property
@@ -185,7 +199,7 @@ class OrderedGroups:
 
 
 def _cut_into_blocks(rows: DataFrame, count: int, order: Sequence[str], limit: int) -> DataFrame:
-    """Sort ``count`` rows across tasks, and give each a position and a block that rise in that order."""
+    """Sort up to ``count`` rows across tasks, and give each a position and a block that rise in that order."""
     block_rows = max(limit // _BLOCKS_PER_LIMIT, _MIN_BLOCK_ROWS)
     ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / block_rows))
     # The first row id lets the ranges cut through a long run of identical rows.

@@ -16,7 +16,7 @@ def percentiles(
     ``percents`` maps result columns to percents; 0 gives the least value. Equal values are counted
     before the shuffle, and the ranks come from a running sum over those counts.
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = OrderedGroups.of(counts, keys, [value]).window(last_rank=running_sum("copies"), size=total("copies"))
     picks = (
         F.min(F.when(100 * F.col("last_rank") >= percent * F.col("size"), F.col(value))).alias(name)

@@ -24,7 +24,7 @@ def with_slot(pings: DataFrame, gap_ms: int, within_date: bool = False) -> DataF
 def slot_spans(slotted_pings: DataFrame) -> DataFrame:
     """The ``first_ms``, ``last_ms`` and number of ``pings`` of each tracker and slot."""
     return slotted_pings.groupBy(*SLOT).agg(
-        F.expr("min(t_ms) AS first_ms"), F.expr("max(t_ms) AS last_ms"), F.expr("count(*) AS pings")
+        F.min("t_ms").alias("first_ms"), F.max("t_ms").alias("last_ms"), F.count("*").alias("pings")
     )
 
 
@@ -46,7 +46,7 @@ def link_spans(spans: DataFrame, gap_ms: int, within_date: bool = False) -> Data
 def session_totals(linked_spans: DataFrame) -> DataFrame:
     """One row per session with its ``end_ms`` and number of ``pings``."""
     return linked_spans.groupBy("monitor_id", "session_ms").agg(
-        F.expr("max(last_ms) AS end_ms"), F.expr("sum(pings) AS pings")
+        F.max("last_ms").alias("end_ms"), F.sum("pings").alias("pings")
     )
 
 

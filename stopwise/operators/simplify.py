@@ -75,9 +75,9 @@ def _without_copies(points: DataFrame) -> DataFrame:
 
 def _chords(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*_SPAN).agg(
-        F.expr("count(*) AS size"),
-        F.expr("min(point_no) AS first_no"),
-        F.expr("max(point_no) AS last_no"),
+        F.count("*").alias("size"),
+        F.min("point_no").alias("first_no"),
+        F.max("point_no").alias("last_no"),
         *(F.expr(f"min_by({axis}, point_no) AS first_{axis}") for axis in ("lon", "lat")),
         *(F.expr(f"max_by({axis}, point_no) AS last_{axis}") for axis in ("lon", "lat")),
     )
@@ -87,7 +87,7 @@ def _split(chorded: DataFrame, tolerance: float) -> DataFrame:
     """Cut each span in two at its farthest point, or reduce it to its ends if that is close enough."""
     away = segment_distance("lon", "lat", "first_lon", "first_lat", "(last_lon - first_lon)", "(last_lat - first_lat)")
     measured = chorded.selectExpr(*_SPAN, *_POINT, f"IF(point_no IN (first_no, last_no), NULL, {away}) AS away")
-    farthest = measured.groupBy(*_SPAN).agg(F.expr("max(away) AS farthest"))
+    farthest = measured.groupBy(*_SPAN).agg(F.max("away").alias("farthest"))
     cuts = (
         lookup(measured, farthest, _SPAN)
         .where(f"away >= farthest - {TIE_DEGREES}D")

@@ -23,7 +23,8 @@ def _shapes(lines: DataFrame) -> DataFrame:
     """The ``segments`` of each line that has any, in the order of direction and stop number."""
     segment = "struct(a.direction, a.stop_seq, a.lng AS x, a.lat AS y, b.lng - a.lng AS dx, b.lat - a.lat AS dy)"
     of_list = f"zip_with(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops)), (a, b) -> {segment})"
-    return lines.where("size(cells) > 0").selectExpr("line_no", f"flatten(transform(lists, stops -> {of_list})) AS segments")
+    of_line = f"flatten(transform(lists, stops -> {of_list}))"
+    return lines.where("size(cells) > 0").selectExpr("line_no", f"{of_line} AS segments")
 
 
 def _keep_closest(rows: DataFrame, lon: str, lat: str, slack: float) -> DataFrame:

@@ -96,7 +96,8 @@ def closed_trips(pieces: DataFrame) -> DataFrame:
     A pass is a stop cell and the time of the last ping of a stay there. The last stay is cut short: only
     its first ping belongs to the trip.
     """
-    passes = "transform(stays, (stay, i) -> struct(stay.cell, coalesce(get(stays, i + 1).previous_ms, stay.t_ms) AS t_ms))"
+    left_ms = "coalesce(get(stays, i + 1).previous_ms, stay.t_ms)"
+    passes = f"transform(stays, (stay, i) -> struct(stay.cell, {left_ms} AS t_ms))"
 
     def ping(stay: str) -> str:
         return f"struct({', '.join(f'{stay}.{name}' for name in PING_ORDER)})"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
+from stopwise.functions.grid import key_of_cell
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.ordered import OrderedGroups, after, before, running_sum, total
 from stopwise.operators.sessions import starts_session, with_slot
@@ -33,20 +34,25 @@ def _stop_cells(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.where("terminal IS NOT NULL")
-        .selectExpr("*", "size(cells) AS on_line_cells", "posexplode(array_union(cells, flatten(lists).cell)) AS (n, cell)")
+        .selectExpr("*", "posexplode(array_union(cells, flatten(lists).cell)) AS (place, cell)")
         .selectExpr(
-            "line_no", "cell", "n < on_line_cells AS on_line", "terminal.lng AS terminal_lng", "terminal.lat AS terminal_lat"
+            "line_no",
+            "cell",
+            "place < size(cells) AS on_line",
+            "terminal.lng AS terminal_lng",
+            "terminal.lat AS terminal_lat",
         )
+        .withColumn("cell_key", key_of_cell("cell"))
     )
 
 
 def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bool = False) -> DataFrame:
-    """Condense pings that have a ``line_no`` and a ``cell`` into pings at stops and spans.
+    """Condense pings that have a ``line_no`` and a ``cell_key`` into pings at stops and spans.
 
     A row with ``is_span`` stands for all ``pings`` of a time slot, from ``t_ms`` to ``last_ms``. It has no
     position, so it sorts before the slot's pings at stops.
     """
-    marked = lookup(pings, lines.reshaped(_stop_cells), ["line_no", "cell"], "left")
+    marked = lookup(pings, lines.reshaped(_stop_cells), ["line_no", "cell_key"], "left")
     return (
         with_slot(marked, rules.session_gap_ms, within_date)
         .selectExpr("*", "explode(IF(on_line IS NULL, array(true), array(true, false))) AS is_span")
@@ -58,7 +64,7 @@ def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bo
             *(f"IF(is_span, NULL, {name}) AS {name}" for name in _STOP_PING),
         )
         .groupBy(*BUS, "is_span", "key_ms", *_STOP_PING)
-        .agg(F.expr("min(t_ms) AS t_ms"), F.expr("max(t_ms) AS last_ms"), F.expr("count(*) AS pings"))
+        .agg(F.min("t_ms").alias("t_ms"), F.max("t_ms").alias("last_ms"), F.count("*").alias("pings"))
         .drop("key_ms")
     )
 
@@ -79,6 +85,7 @@ def find_stays(
     """
     from_start = {"session_ms": "t_ms"} | {name: name for name in inherited}
     session = ", ".join(f"{column} AS {name}" for name, column in from_start.items())
+    after_silence = starts_session("t_ms", "previous_span_ms", rules.session_gap_ms, within_date)
     return (
         rows.window(
             previous_cell=before("IF(is_span, '', cell)"),
@@ -86,7 +93,7 @@ def find_stays(
             previous_span_ms=before("IF(is_span, last_ms, NULL)"),
         )
         .where("is_span OR cell != previous_cell")
-        .with_columns(starts=f"is_span AND {starts_session('t_ms', 'previous_span_ms', rules.session_gap_ms, within_date)}")
+        .with_columns(starts=f"is_span AND {after_silence}")
         .window(
             session=before(f"IF(starts, struct({session}), NULL)"),
             visited_cell=before("CASE WHEN starts THEN '' WHEN on_line THEN cell END"),

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.grid import cell_id
+from stopwise.functions.grid import cell_id, cell_key, key_of_cell
 from stopwise.operators import network
 from stopwise.operators.assignments import assignments_as_of
 from stopwise.operators.joins import LookupTable, lookup
@@ -61,19 +61,24 @@ class Network:
         """Add the ``cell`` of ``lon`` and ``lat``."""
         return rows.withColumn("cell", cell_id("lon", "lat", self.cell_size_m))
 
+    def with_cell_key(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell_key`` of ``lon`` and ``lat``."""
+        return rows.withColumn("cell_key", cell_key("lon", "lat", self.cell_size_m))
+
     def with_line(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``line_no`` of ``monitor_id``. An inner join drops unregistered trackers."""
         return lookup(rows, self.trackers, ["monitor_id"], how)
 
     def with_at_stop(self, rows: DataFrame) -> DataFrame:
         """Add ``cell`` and ``at_stop`` to positions that have a ``line_no``."""
-        marks = self.cells.reshaped(lambda cells: cells.selectExpr("*", "true AS at_stop"))
-        marked = lookup(self.with_cell(rows), marks, ["line_no", "cell"], "left")
-        return marked.withColumn("at_stop", F.expr("at_stop IS NOT NULL"))
+        mark = ["line_no", key_of_cell("cell").alias("cell_key"), F.lit(True).alias("at_stop")]
+        marks = self.cells.reshaped(lambda cells: cells.select(*mark))
+        marked = lookup(self.with_cell_key(rows), marks, ["line_no", "cell_key"], "left")
+        return self.with_cell(marked.drop("cell_key").fillna({"at_stop": False}))
 
     def place(self, pings: DataFrame) -> DataFrame:
-        """The pings that have a line, with the ``line_no`` and ``cell`` by which they are matched."""
-        return self.with_cell(self.with_line(pings))
+        """The pings that have a line, with the ``line_no`` and ``cell_key`` by which they are matched."""
+        return self.with_cell_key(self.with_line(pings))
 
 
 class ChangingNetwork(Network):
@@ -90,4 +95,4 @@ class ChangingNetwork(Network):
         return self if cell_size_m == self.cell_size_m else ChangingNetwork(super().resized(cell_size_m), self.changes)
 
     def place(self, pings: DataFrame) -> DataFrame:
-        return self.with_cell(assignments_as_of(pings, self.trackers, self.changes).where("line_no IS NOT NULL"))
+        return self.with_cell_key(assignments_as_of(pings, self.trackers, self.changes).where("line_no IS NOT NULL"))

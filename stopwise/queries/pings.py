@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.analytics import fleet, places, sketches
 from stopwise.functions.grid import cell_id, mesh_id
 from stopwise.jobs.ingest import quarantine_delivery
+from stopwise.models.devices import device_tracks
 from stopwise.operators import repair, sessions, tracks
 from stopwise.operators.assignments import assignments_as_of
 from stopwise.plans.archive import Archive
@@ -79,6 +80,11 @@ def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.tracker_health(Archive(spark, data_dir).records)
 
 
+def shared_tracker_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings of tracker ids that several buses use at once, sorted into the tracks of single devices."""
+    return device_tracks(Archive(spark, data_dir).records)
+
+
 def infer_vehicle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that each tracker drove each day, judged by its track, next to its registered line."""
     archive = Archive(spark, data_dir)

@@ -73,6 +73,11 @@ def link_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.incidents(Archive(spark, data_dir).plan.observed_runs)
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which several buses in a row, of any line, were slow between the same two stops."""
+    return links.congestion_episodes(Archive(spark, data_dir).plan.observed_runs)
+
+
 def link_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each link was significantly slower or faster on a date than on the dates before."""
     return links.time_shifts(Archive(spark, data_dir).plan.observed_runs)
@@ -88,6 +93,11 @@ def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.bunching(Archive(spark, data_dir).plan.arrivals)
 
 
+def bus_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buses that passed another bus of their line and direction between two stops."""
+    return service.overtakes(Archive(spark, data_dir).plan.observed_runs)
+
+
 def corridor_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined service on stretches that several lines share."""
     return service.corridors(Archive(spark, data_dir).plan.runs)

@@ -3,6 +3,8 @@
 import math
 from dataclasses import asdict, dataclass
 
+from stopwise.functions.grid import MIN_CELL_SIZE_M
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -28,6 +30,8 @@ class Rules:
         for name, value in asdict(self).items():
             if not isinstance(value, (int, float)) or not 0 < value < math.inf:
                 raise ValueError(f"{name} must be a positive number, not {value!r}")
+        if self.cell_size_m < MIN_CELL_SIZE_M:
+            raise ValueError(f"cell_size_m must be at least {MIN_CELL_SIZE_M}")
 
     @property
     def session_gap_ms(self) -> int:

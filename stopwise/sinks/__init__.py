@@ -15,3 +15,6 @@ class DayStore(Protocol):
 
     def read(self, table: Table) -> DataFrame:
         """The rows of all days."""
+
+    def read_day(self, table: Table, file_day: str) -> DataFrame:
+        """The rows of one day, without reading those of others."""

@@ -28,6 +28,10 @@ class ParquetStore:
         """The rows with these values in the first partition column. No other folder is even listed."""
         return self._read(table, [f"{self.path(table)}/{column}={value}" for value in values])
 
+    def read_day(self, table: Table, file_day: str) -> DataFrame:
+        """The rows of one ``file_day``."""
+        return self.read_partitions(table, "file_day", [file_day])
+
     def partitions(self, table: Table, column: str, parent: str = "") -> list[str]:
         """The stored values of a partition column, within a ``column=value`` parent if it is not the first."""
         names = entries(self.spark, f"{self.path(table)}/{parent}")

@@ -1,6 +1,7 @@
 """Tables as comma-separated UTF-8 text, for delivery to other systems. Their text columns must hold no nulls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.sources.folders import exists
 from stopwise.sources.schemas import Table
@@ -25,7 +26,8 @@ def read_text(spark: SparkSession, folder: str, table: Table, header: bool = Fal
     """Read the files back. A damaged record fails the read instead of turning into nulls."""
     if not exists(spark, folder):
         return empty_table(spark, table)
-    rows = spark.read.schema(table.schema).options(**_DIALECT).csv(folder, header=header, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(table.schema).options(**_DIALECT)
+    rows = reader.csv(folder, header=header, multiLine=True, mode="FAILFAST")
     # The reader takes empty text for null.
     return rows.select(*table.columns).fillna("")
 
@@ -45,3 +47,7 @@ class TextStore:
     def read(self, table: Table) -> DataFrame:
         """The rows of all days."""
         return read_text(self.spark, f"{self.root}/{table.name}", table)
+
+    def read_day(self, table: Table, file_day: str) -> DataFrame:
+        """The rows of one ``file_day``."""
+        return self.read(table).where(F.col("file_day") == file_day)

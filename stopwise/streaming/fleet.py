@@ -132,4 +132,4 @@ class SignalLoss(SettledPingJob):
     def result(self) -> DataFrame:
         """One row per silence. ``back_ms`` is null while it lasts."""
         alerts = self.store.read(SIGNAL_ALERTS)
-        return alerts.groupBy("monitor_id", "last_seen_ms").agg(F.expr("max(back_ms) AS back_ms"))
+        return alerts.groupBy("monitor_id", "last_seen_ms").agg(F.max("back_ms").alias("back_ms"))

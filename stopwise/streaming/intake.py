@@ -59,9 +59,9 @@ class FolderIngest(StreamingJob):
             self.store.read(DATED_PINGS)
             .groupBy("service_date", "monitor_id")
             .agg(
-                F.expr("count(*) AS pings"),
-                F.expr("min(t_ms) AS first_ms"),
-                F.expr("max(t_ms) AS last_ms"),
-                F.expr("count(DISTINCT file_day) AS folders"),
+                F.count("*").alias("pings"),
+                F.min("t_ms").alias("first_ms"),
+                F.max("t_ms").alias("last_ms"),
+                F.count_distinct("file_day").alias("folders"),
             )
         )

@@ -96,7 +96,7 @@ class FinishedTripJob(SettledPingJob):
         sessions = materialize(
             find_stays(rows.where("is_span"), self.rules, inherited=_PROGRESS)
             .rows.groupBy(*SESSION, *_PROGRESS)
-            .agg(F.expr("max(last_ms) AS last_ms"), F.expr("sum(pings) AS pings"))
+            .agg(F.max("last_ms").alias("last_ms"), F.sum("pings").alias("pings"))
             .where(f"last_ms + {self.rules.session_gap_ms} >= {horizon_ms}")
             .join(last_trips, SESSION, "left")
         )
@@ -161,9 +161,9 @@ def _daily_waits(events: DataFrame) -> DataFrame:
         .window(previous_ms=before("t_ms"))
         .rows.groupBy(*stop_day)
         .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("min(t_ms) AS first_ms"),
-            F.expr("max(t_ms) AS last_ms"),
+            F.count("*").alias("event_count"),
+            F.min("t_ms").alias("first_ms"),
+            F.max("t_ms").alias("last_ms"),
             F.expr("max(t_ms) - max(previous_ms) AS last_wait_ms"),
             F.expr("max(t_ms - previous_ms) AS max_wait_ms"),
         )
@@ -176,8 +176,8 @@ def _joined_up(daily_waits: DataFrame) -> DataFrame:
         daily_waits.selectExpr("*", f"{overnight} AS overnight_ms")
         .groupBy(*APPROACH)
         .agg(
-            F.expr("sum(event_count) AS event_count"),
-            F.expr("max(last_ms) AS last_ms"),
+            F.sum("event_count").alias("event_count"),
+            F.max("last_ms").alias("last_ms"),
             F.expr("max_by(coalesce(last_wait_ms, overnight_ms), service_date) AS last_wait_ms"),
             F.expr("max(greatest(max_wait_ms, overnight_ms)) AS max_wait_ms"),
         )

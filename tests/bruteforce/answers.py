@@ -9,6 +9,7 @@ from itertools import combinations, groupby, pairwise, permutations
 from types import SimpleNamespace as Row
 
 from tests.bruteforce.basics import (
+    DAY_MS,
     at_percent,
     centre_of,
     closest_point,
@@ -134,7 +135,7 @@ def open_trips(chain):
 
 def trip_points(chain):
     return [
-        extend(trip, point_no=n, lon=p.lon, lat=p.lat, t_ms=p.t_ms, cell=p.cell, at_stop=(trip.line_no, p.cell) in chain.cells)
+        extend(p, **vars(trip), point_no=n, at_stop=(trip.line_no, p.cell) in chain.cells)
         for trip in chain.trips
         for n, p in enumerate(trip.pings, 1)
     ]
@@ -184,7 +185,8 @@ def snap_pings_to_links(chain):
             offers = [(*closest_point(ping.lon, ping.lat, a.lng, a.lat, b.lng, b.lat), a) for a, b in segments[line]]
             least = min(offer[0] for offer in offers)
             _, lon, lat, start = next(offer for offer in offers if offer[0] <= least + 1e-12)
-            yield extend(ping, line_no=line, direction=start.direction, from_seq=start.stop_seq, snap_lon=lon, snap_lat=lat)
+            segment = dict(line_no=line, direction=start.direction, from_seq=start.stop_seq)
+            yield extend(ping, **segment, snap_lon=lon, snap_lat=lat)
 
 
 def simplify_trip_paths(chain):
@@ -224,7 +226,8 @@ def delay_rollup(chain):
 
 def worst_links(chain):
     for (day,), runs in groups(_with_standard(chain.runs), "service_date").items():
-        links = [(sum(r.std_ms - r.duration_ms for r in same), link, len(same)) for link, same in groups(runs, *LINK).items()]
+        by_link = groups(runs, *LINK)
+        links = [(sum(r.std_ms - r.duration_ms for r in same), link, len(same)) for link, same in by_link.items()]
         for place, (gained, link, count) in enumerate(sorted(links)[:20], 1):
             yield day, place, *link, count, -gained
 
@@ -237,7 +240,8 @@ def link_time_percentiles(chain):
 
 
 def link_speeds(chain):
-    for (line, direction, seq, hour), runs in groups(chain.observed_runs, "line_no", "direction", "from_seq", "hour").items():
+    hourly = groups(chain.observed_runs, "line_no", "direction", "from_seq", "hour")
+    for (line, direction, seq, hour), runs in hourly.items():
         a, b = (stop for stop in chain.lists[line, direction] if stop.stop_seq in (seq, seq + 1))
         length, total = vincenty(a.lng, a.lat, b.lng, b.lat), sum(run.duration_ms for run in runs)
         yield line, direction, seq, hour, length, len(runs), total, 3600 * length * len(runs) / total if total else None
@@ -339,7 +343,8 @@ def off_route_episodes(chain):
             if offset > 150:
                 episodes[-1].append((row.t_ms, offset))
         for n, episode in enumerate([episode for episode in episodes if len(episode) >= 4], 1):
-            yield monitor_id, n, rows[0].line_no, episode[0][0], episode[-1][0], len(episode), max(o for _, o in episode)
+            times, offsets = zip(*episode, strict=True)
+            yield monitor_id, n, rows[0].line_no, times[0], times[-1], len(episode), max(offsets)
 
 
 def cell_speed_map(chain):
@@ -351,11 +356,13 @@ def cell_speed_map(chain):
 
 
 def match_quality(chain):
-    methods, with_runs = {key: hits[0].method for key, hits in groups(chain.hits, *TRIP).items()}, groups(chain.runs, *TRIP)
+    methods = {key: hits[0].method for key, hits in groups(chain.hits, *TRIP).items()}
+    with_runs = groups(chain.runs, *TRIP)
     for (line,), trips in groups(chain.trips, "line_no").items():
         keys = list(groups(trips, *TRIP))
         counts = [sum(methods.get(key) == method for key in keys) for method in ("direct", "reversed", "single", None)]
-        yield line, len(keys), *counts, sum(key in methods and key not in with_runs for key in keys), counts[3] / len(keys)
+        without_runs = sum(key in methods and key not in with_runs for key in keys)
+        yield line, len(keys), *counts, without_runs, counts[3] / len(keys)
 
 
 def ping_funnel(chain):
@@ -476,7 +483,7 @@ def walking_transfers(chain):
 
 def network_components(chain):
     lines = _lines_at(chain)
-    joins = [(stops[0].stop_name, stop.stop_name) for stops in groups(chain.stops, "line_no").values() for stop in stops]
+    joins = [(same[0].stop_name, stop.stop_name) for same in groups(chain.stops, "line_no").values() for stop in same]
     for names in components(lines, joins):
         hub = min(names, key=lambda name: (-len(lines[name]), name))
         line_total = len(set().union(*(lines[name] for name in names)))
@@ -511,6 +518,45 @@ def hub_travel_times(chain):
     return _from_hubs(chain, edges)
 
 
+def hub_journey_times(chain):
+    hub_of = {name: hub for name, _, hub, _, _ in network_components(chain)}
+    for (day,), calls in groups([extend(a, day=a.t_ms // DAY_MS * DAY_MS) for a in chain.arrivals], "day").items():
+        start = day + 8 * 3_600_000
+        best = {call.stop_name: (start, 0) for call in calls if hub_of[call.stop_name] == call.stop_name}
+        rides = [ride for trip in groups(calls, *TRIP).values() for ride in combinations(trip, 2)]
+        known, ride_no = None, 0
+        while known != best:
+            known, ride_no = dict(best), ride_no + 1
+            for on, off in rides:
+                if on.stop_name in known and known[on.stop_name][0] <= on.t_ms:
+                    best[off.stop_name] = min(best.get(off.stop_name, (math.inf, 0)), (off.t_ms, ride_no))
+        yield from ((day_of(day), name, hub_of[name], t_ms - start, count) for name, (t_ms, count) in best.items())
+
+
+def bus_overtakes(chain):
+    for runs in groups(chain.observed_runs, "line_no", "direction", "from_seq").values():
+        for run in runs:
+            if passed := [(r.to_ms, r.monitor_id) for r in runs if r.from_ms < run.from_ms and r.to_ms > run.to_ms]:
+                yield extend(run, overtaken_id=max(passed)[1], lead_ms=max(passed)[0] - run.to_ms)
+
+
+def congestion_episodes(chain):
+    in_order = sorted(chain.observed_runs, key=lambda run: (run.from_ms, run.to_ms, run.monitor_id))
+    for stretch, runs in groups(in_order, "from_stop", "to_stop").items():
+        median, episodes = at_percent([run.duration_ms for run in runs], 50), [[]]
+        for run in runs:
+            if run.duration_ms <= 1.5 * median:
+                episodes.append([])
+            elif episodes[-1] and run.from_ms - episodes[-1][-1].from_ms > 1_800_000:
+                episodes.append([run])
+            else:
+                episodes[-1].append(run)
+        for slow in episodes:
+            if (buses := len({run.monitor_id for run in slow})) >= 2:
+                lost = sum(run.duration_ms - median for run in slow)
+                yield *stretch, median, slow[0].from_ms, max(run.to_ms for run in slow), len(slow), buses, lost
+
+
 def standing_zones(chain):
     stop_cells = {cell for _, cell in chain.cells}
     counts = Counter(ping.cell for ping in _standing(chain))
@@ -543,7 +589,8 @@ def signal_dead_zones(chain):
 def link_delays_as_assigned(chain):
     """Each tracker and line is treated as a bus of its own."""
     lines = [row[-1] for row in ping_assignments_as_of(chain)]
-    pings = [extend(p, monitor_id=(p.monitor_id, line), line_no=line) for p, line in zip(chain.pings, lines, strict=True)]
+    assigned = zip(chain.pings, lines, strict=True)
+    pings = [extend(p, monitor_id=(p.monitor_id, line), line_no=line) for p, line in assigned]
     return delay_rows(Chain({**chain.tables, "bus_fleet": pings}, pings).runs)
 
 
@@ -581,7 +628,8 @@ def observed_timetable(chain):
         start = arrivals[0]
         if start.stop_seq == chain.lists[start.line_no, start.direction][0].stop_seq:
             for a in distinct(arrivals, "stop_seq"):
-                offsets[a.line_no, a.direction, a.stop_seq, a.stop_name, hour_of(start.t_ms)].append(a.t_ms - start.t_ms)
+                key = a.line_no, a.direction, a.stop_seq, a.stop_name, hour_of(start.t_ms)
+                offsets[key].append(a.t_ms - start.t_ms)
     return [(*key, len(times), at_percent(times, 50), at_percent(times, 85)) for key, times in offsets.items()]
 
 
@@ -610,7 +658,8 @@ def export_gtfs_feed(chain):
     for trip, arrivals in groups(chain.arrivals, *TRIP).items():
         for a in arrivals if len(arrivals) > 1 else []:
             minutes, seconds = divmod(a.t_ms // 1000 - arrivals[0].t_ms // 86_400_000 * 86_400, 60)
-            clock, stop = f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}", f"stop:{a.line_no}:{a.direction}:{a.stop_seq}"
+            clock = f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
+            stop = f"stop:{a.line_no}:{a.direction}:{a.stop_seq}"
             yield "trip:{}:{}:{}".format(*trip), clock, clock, stop, a.arrival_no, int(a.source == "observed")
 
 
@@ -621,13 +670,15 @@ def ingest_ping_files(chain):
 def daily_headway_job(chain):
     for day, daily in chain.days.items():
         for h in daily.headways:
-            yield day, h.line_no, h.prev_stop, h.stop_name, str(h.arrival_ms), h.wait_ms, f"{day_of(h.arrival_ms):%Y/%m/%d}"
+            curdate = f"{day_of(h.arrival_ms):%Y/%m/%d}"
+            yield day, h.line_no, h.prev_stop, h.stop_name, str(h.arrival_ms), h.wait_ms, curdate
 
 
 def daily_link_delay_job(chain):
     for day, daily in chain.days.items():
         for r in delay_rows(daily.runs):
-            yield day, r.line_no, r.from_stop, r.to_stop, r.std_ms, r.avg_ms, r.hour, f"{r.last_date:%Y/%m/%d}", r.runs, r.rate
+            curdate = f"{r.last_date:%Y/%m/%d}"
+            yield day, r.line_no, r.from_stop, r.to_stop, r.std_ms, r.avg_ms, r.hour, curdate, r.runs, r.rate
 
 
 export_link_delay_text = daily_link_delay_job
@@ -681,7 +732,9 @@ def stream_latest_positions(chain):
 
 
 def stream_line_activity(chain):
-    lined = [extend(p, line_no=chain.line_of.get(p.monitor_id), window=p.t_ms // 300_000 * 300_000) for p in chain.live.pings]
+    lined = [
+        extend(p, line_no=chain.line_of.get(p.monitor_id), window=p.t_ms // 300_000 * 300_000) for p in chain.live.pings
+    ]
     for (line, window), pings in groups(lined, "line_no", "window").items():
         if line is not None:
             at_stops = sum((line, ping.cell) in chain.cells for ping in pings)

@@ -15,7 +15,9 @@ def load_tables(data_dir):
     """Read the input tables into lists of rows, with timestamps as epoch milliseconds."""
     tables = {}
     for name in TABLES:
-        table = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=RECORD_COLUMNS if name == "gps_records" else None)
+        table = pq.read_table(
+            Path(data_dir, f"{name}.parquet"), columns=RECORD_COLUMNS if name == "gps_records" else None
+        )
         for index, field in enumerate(table.schema):
             if pa.types.is_timestamp(field.type):
                 millis = table[index].cast(pa.timestamp("ms", "UTC"), safe=False).cast(pa.int64())

@@ -57,4 +57,6 @@ class FailingStore(ParquetStore):
 
 def data_files(folder):
     """The paths of all Parquet files below a folder. Spark never uses a name twice."""
-    return {os.path.join(path, name) for path, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+    return {
+        os.path.join(path, name) for path, _, names in os.walk(folder) for name in names if name.endswith(".parquet")
+    }

@@ -44,7 +44,9 @@ def shuffled_frame(spark, rows, schema):
 @pytest.mark.parametrize("limit", [20, 100_000])
 def test_window_functions_equal_a_plain_pass(spark, groups, limit):
     rows = [(key, *row) for key in groups for row in groups[key]]
-    result = OrderedGroups.of(shuffled_frame(spark, rows, "key string, t int, value int"), ["key"], ["t"], limit).window(
+    result = OrderedGroups.of(
+        shuffled_frame(spark, rows, "key string, t int, value int"), ["key"], ["t"], limit
+    ).window(
         earlier=before("value"), later=after("value"), place=row_number(), so_far=running_sum("t"), size=total("1")
     )
     expected = []
@@ -61,7 +63,9 @@ def test_window_functions_equal_a_plain_pass(spark, groups, limit):
 def test_cutting_equals_a_plain_pass(spark, groups, limit):
     symbols = {key: [3 if value is None else value for _, value in rows] for key, rows in groups.items()}
     rows = [(key, place, symbol) for key in symbols for place, symbol in enumerate(symbols[key])]
-    ordered = OrderedGroups.of(shuffled_frame(spark, rows, "key string, place int, symbol int"), ["key"], ["place"], limit)
+    ordered = OrderedGroups.of(
+        shuffled_frame(spark, rows, "key string, place int, symbol int"), ["key"], ["place"], limit
+    )
     expected = []
     for key in symbols:
         piece_no, state, places = 0, 1, []
@@ -105,7 +109,9 @@ def test_percentiles_are_exact_in_split_groups(spark, small_groups):
     values = {key: [rng.randrange(300) for _ in range(size)] for key, size in enumerate([1, 2, 20, 60, 900])}
     rows = spark.createDataFrame([(key, value) for key in values for value in values[key]], "key int, value int")
     result = percentiles(rows, ["key"], "value", {"least": 0, "p50": 50, "p85": 85, "most": 100})
-    assert_same_rows(result, [(k, len(v), min(v), at_percent(v, 50), at_percent(v, 85), max(v)) for k, v in values.items()])
+    assert_same_rows(
+        result, [(k, len(v), min(v), at_percent(v, 50), at_percent(v, 85), max(v)) for k, v in values.items()]
+    )
 
 
 def test_within_distance_finds_every_pair_from_the_equator_to_the_pole(spark):
@@ -129,9 +135,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 def test_journeys_prefer_cost_then_hops_and_survive_free_cycles(spark):
-    routes = {"slow": [("a", 0), ("d", 9)], "fast": [("a", 0), ("b", 2), ("c", 4), ("d", 6)], "direct": [("a", 0), ("c", 4)]}
+    routes = {
+        "slow": [("a", 0), ("d", 9)], "fast": [("a", 0), ("b", 2), ("c", 4), ("d", 6)], "direct": [("a", 0), ("c", 4)]
+    }
     routes |= {"free": [("d", 0), ("e", 0), ("d", 0)], "inbound": [("z", 0), ("a", 1)]}
-    calls = [(route, hops, node, cost, hops) for route, stops in routes.items() for hops, (node, cost) in enumerate(stops)]
+    calls = [
+        (route, hops, node, cost, hops) for route, stops in routes.items() for hops, (node, cost) in enumerate(stops)
+    ]
     result = cheapest_journeys(
         spark.createDataFrame(calls, "route string, place int, node string, cost bigint, hops bigint"),
         spark.createDataFrame([("a",)], "node string"),

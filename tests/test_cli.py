@@ -3,7 +3,11 @@
 import pytest
 
 from stopwise.cli import archive_queries, main
+from stopwise.jobs.assignments import current_assignments
+from stopwise.jobs.backfill import RUN_LOG
 from stopwise.jobs.daily import MISSRATE
+from stopwise.jobs.ingest import PINGS
+from stopwise.sinks.text import TextStore
 from stopwise.streaming.fleet import LatestPositions
 from tests.bruteforce import answers
 from tests.compare import assert_same_rows
@@ -40,3 +44,23 @@ def test_mistakes_are_reported_without_a_traceback(town, store, tmp_path, capsys
     with pytest.raises(SystemExit):
         main(["daily", str(tmp_path / "20240101"), "--data-dir", town.archive.data_dir, "--output", store.root, option])
     assert message in capsys.readouterr().err
+
+
+def test_a_backfill_runs_from_a_stored_network_model_into_text_files(spark, town, store, tmp_path):
+    days, model, text = (str(tmp_path / name) for name in ("days", "model", "text"))
+    write_day_files(tmp_path / "days", town.chain.lines)
+    main(["build-network", "--data-dir", town.archive.data_dir, "--output", model])
+    main(["backfill", days, "--network-model", model, "--output", store.root, "--text", text])
+    assert_same_rows(TextStore(spark, text).read(MISSRATE), answers.daily_link_delay_job(town.chain))
+    assert_same_rows(store.read(RUN_LOG), answers.backfill_days_resume(town.chain))
+
+
+def test_ingest_stores_each_days_pings(town, store, tmp_path):
+    for folder in write_day_files(tmp_path, town.chain.lines):
+        main(["ingest", folder, "--output", store.root])
+    assert_same_rows(store.read(PINGS), answers.ingest_ping_files(town.chain))
+
+
+def test_assignments_merges_the_archives_changes(town, store):
+    main(["assignments", town.archive.data_dir, "--output", store.root])
+    assert_same_rows(current_assignments(store), answers.merge_assignment_changes(town.chain))

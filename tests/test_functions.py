@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.grid import cell_centre, cell_id, mesh_box, mesh_id
+from stopwise.functions.grid import cell_centre, cell_id, cell_key, key_of_cell, mesh_box, mesh_id
 from stopwise.functions.parsing import decimal_number, report_time_ms
 from stopwise.functions.times import floor_ms, slashed_date, utc_date, utc_hour
 from stopwise.rules import Rules
@@ -22,7 +22,9 @@ def evaluate(spark, schema, rows, *columns):
 
 def test_decimal_numbers(spark):
     good = {"1": 1, " +1.50 ": 1.5, "-.5": -0.5, "7.": 7, "1e2": 100, "1E-2": 0.01, "-0.0": 0, "1e-999": 0}
-    bad = [None, "", " ", ".", "-", "NaN", "Infinity", "inf", "1e999", "1f", "1d", "0x1p3", "1,5", "1 2", "1\n", "\t1", "١"]
+    bad = [
+        None, "", " ", ".", "-", "NaN", "Infinity", "inf", "1e999", "1f", "1d", "0x1p3", "1,5", "1 2", "1\n", "\t1", "١"
+    ]
     found = evaluate(spark, "text string", [(text,) for text in [*good, *bad]], "text", decimal_number("text"))
     assert dict(found) == good | dict.fromkeys(bad)
     assert math.copysign(1, dict(found)["-0.0"]) == 1
@@ -88,6 +90,16 @@ def test_every_latitude_band_has_the_grid_that_vincenty_gives(spark, size):
         assert (west, south, columns, rows) == basics.mesh_box(mesh, size)
 
 
+@pytest.mark.parametrize("size", [0.01, 100, 50_000])
+def test_keys_and_names_stand_for_the_same_cells(spark, size):
+    rng = random.Random(3)
+    rows = [(rng.uniform(60, 160), rng.uniform(0, 90)) for _ in range(300)]
+    rows += [(60.0, 0.0), (60.124999999, 0.083333333), (159.999999999, 89.999999999), (0.0, 0.0), (1e300, None)]
+    cells = spark.createDataFrame(rows, "x double, y double").withColumn("name", cell_id("x", "y", size))
+    names, keys, from_names = zip(*cells.select("name", cell_key("x", "y", size), key_of_cell("name")).collect())
+    assert keys == from_names and len(set(keys)) == len(set(names))
+
+
 def test_a_cell_contains_its_centre(spark):
     rng = random.Random(2)
     cells = [(basics.cell_of(rng.uniform(60, 160), rng.uniform(0, 90)),) for _ in range(300)]

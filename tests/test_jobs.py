@@ -125,6 +125,8 @@ def test_the_daily_run_reads_from_and_writes_to_a_database(spark, town, folders,
         daily.run_day(folder, network, store, results=results)
     assert_same_rows(results.read(daily.WAITTIME), answers.daily_headway_job(town.chain))
     assert_same_rows(daily.stop_totals(results), answers.database_service_run(town.chain))
+    first_day = [row for row in answers.daily_link_delay_job(town.chain) if row[0] == "20240229"]
+    assert_same_rows(results.read_day(daily.MISSRATE, "20240229"), first_day)
 
 
 def test_a_failed_insert_fails_the_job_and_keeps_the_old_day(spark, database):

@@ -1,5 +1,6 @@
 """The models, by their accuracy on held-out runs and on tracks whose truth is known."""
 
+from collections import Counter
 from itertools import combinations_with_replacement, pairwise
 from statistics import fmean, median
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopwise.models import lateness, progress, travel_time
+from stopwise.models import devices, lateness, progress, travel_time
 from stopwise.queries.models import DEFAULT_CUT_MS as CUT_MS
 from tests.bruteforce.basics import extend, groups
 from tests.bruteforce.chain import LINK, TRIP
@@ -142,3 +143,32 @@ def test_route_shapes_find_the_bend_between_the_stops(town):
     for from_seq in (2, 3, 4):
         bend = max(point.lat for point in shape if point.from_seq == from_seq) - spot(0)[1]
         assert bend == pytest.approx(0.0006, abs=0.00015)
+
+
+def test_the_whole_fleet_under_one_id_is_sorted_back_into_its_buses(sample):
+    buses = {record.record_id: record.monitor_id for record in sample.chain.records if record.monitor_id}
+    factory_id = Counter(buses.values()).most_common(1)[0][0]
+    records = sample.archive.records.where(~F.col("monitor_id").isin("", factory_id))
+    found = devices.device_tracks(records.withColumn("monitor_id", F.lit("shared"))).collect()
+    tracks = [Counter(buses[row.record_id].strip() for row in rows) for rows in groups(found, "track_id").values()]
+    sent = {(p.lon, p.lat, p.t_ms) for p in sample.chain.pings if p.cell and p.monitor_id != factory_id}
+    assert {(row.lon, row.lat, row.t_ms) for row in found} == sent
+    assert sum(max(track.values()) for track in tracks) > 0.95 * len(found)
+    assert sum(track.total() for track in tracks if track.total() >= 30) > 0.9 * len(found)
+
+
+def test_tracks_bridge_a_lost_report_and_a_wrapping_counter_but_not_a_doubt(spark):
+    # Tracker, counter, second, and place in stops along a street.
+    west = [("shared", "254", 0, 0), ("shared", "255", 20, 0.3), ("shared", "1", 59, 0.9)]
+    east = [("shared", "254", 0, 50), ("shared", "255", 20, 50.3)]
+    doubtful = [("shared", "7", 0, 90), ("shared", "7", 1, 90), ("shared", "8", 20, 90), ("shared", "x", 30, 90)]
+    reports = [*west, *east, *doubtful, west[1], ("alone", "1", 0, 0), ("alone", "2", 20, 0.3), (None, None, 0, 0)]
+    records = spark.createDataFrame(
+        [
+            (number, tracker, counter, f"Mar 1, 2024 8:00:{second:02} AM", *map(str, spot(place)))
+            for number, (tracker, counter, second, place) in enumerate(reports)
+        ],
+        "record_id bigint, monitor_id string, data_sequence string, send_date string, lon string, lat string",
+    )
+    tracks = devices.device_tracks(records).select("record_id", "track_id")
+    assert_same_rows(tracks, enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8]))

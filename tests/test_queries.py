@@ -49,6 +49,11 @@ def test_long_paths_are_split_before_they_are_thinned(town, configure):
     assert_same_rows(simplify_paths(points), answers.simplify_trip_paths(town.chain))
 
 
+def test_overtakes_are_found_across_blocks(town, configure):
+    configure("spark.stopwise.maxGroupRows", 16)
+    assert_same_rows(town.query("bus_overtakes"), answers.bus_overtakes(town.chain))
+
+
 def test_crowded_cells_do_not_change_the_inferred_line(town):
     result = inferred_lines(town.archive.pings, town.archive.network, crowded_from=2)
     assert_same_rows(result, answers.infer_vehicle_lines(town.chain))
@@ -67,7 +72,8 @@ def empty(spark, town, tmp_path_factory):
     [
         "stop_headways", "delay_rollup", "ping_funnel", "hub_travel_times", "standing_zones", "quarantine_ping_lines",
         "simplify_trip_paths", "approx_heavy_trackers", "approx_link_time_quantiles", "predict_link_times",
-        "predict_late_runs", "cluster_links", "most_likely_stop_matching",
+        "predict_late_runs", "cluster_links", "most_likely_stop_matching", "hub_journey_times",
+        "shared_tracker_tracks",
     ],
 )
 def test_empty_tables(empty, name):

@@ -69,10 +69,13 @@ def test_heavy_trackers_stand_out_among_more_ids_than_the_sketch_tracks(spark):
     def tracker(n):
         return "shared" if n % 3 == 0 else "busy" if n % 90 == 1 else "calm" if n % 210 == 2 else str(n)
 
-    ids = "CASE WHEN id % 3 = 0 THEN 'shared' WHEN id % 90 = 1 THEN 'busy' WHEN id % 210 = 2 THEN 'calm' ELSE string(id) END"
+    ids = """CASE WHEN id % 3 = 0 THEN 'shared' WHEN id % 90 = 1 THEN 'busy' WHEN id % 210 = 2 THEN 'calm'
+        ELSE string(id) END"""
     total = 200_000
     blanks = spark.createDataFrame([("",), (None,)] * 5000, "monitor_id string")
     rows = rows_of(sketches.heavy_trackers(blanks.union(spark.range(total).selectExpr(ids))))
     counts = Counter(map(tracker, range(total)))
     assert {name for name, _, _ in rows} == {"shared", "busy"}
-    assert all(abs(estimate - counts[name]) <= total / 200 and everything == total for name, estimate, everything in rows)
+    assert all(
+        abs(estimate - counts[name]) <= total / 200 and everything == total for name, estimate, everything in rows
+    )

@@ -67,12 +67,21 @@ def test_a_windowed_job_that_is_killed_inside_a_batch_ends_with_the_right_rows(t
     assert_same_rows(final, getattr(answers, name)(town.chain))
 
 
+def test_line_activity_is_the_same_with_salted_joins(spark, town, feed, store, no_broadcasts):
+    feed.deliver()
+    assert not town.archive.network.trackers.is_small
+    result = fleet.LineActivity(store, town.archive.network).finish(read_feed(spark, str(feed.folder)))
+    assert_same_rows(result, answers.stream_line_activity(town.chain))
+
+
 def test_a_late_ping_bridges_a_session_and_exactly_an_hour_does_not_cut_one(spark, store, tmp_path):
     folder, job = str(tmp_path / "feed"), fleet.VehicleSessions(store)
     seconds = {"exact": [0, 1, 3601, 3602], "cut": [0, 1, 2, 3, 3604], "bridged": [0, 1, 3700]}
     on_time = [(name, second, second) for name in seconds for second in seconds[name]]
     for delivery in (on_time, [("bridged", 3100, 3700)]):
-        reports = [(name, f"{datetime.fromtimestamp(sent, UTC):%b %d, %Y %I:%M:%S %p}", got) for name, sent, got in delivery]
+        reports = [
+            (name, f"{datetime.fromtimestamp(sent, UTC):%b %d, %Y %I:%M:%S %p}", got) for name, sent, got in delivery
+        ]
         records = spark.createDataFrame(reports, "monitor_id string, send_date string, got int")
         records = records.selectExpr("*", "timestamp_seconds(got) AS received_at", "'0' AS lon", "'0' AS lat")
         records.write.parquet(folder, mode="append")

@@ -56,7 +56,9 @@ def _lists():
         ("flawed", 2): numbered(flawed[::-1]),
         ("stub", 0): numbered([("Lone", spot(5, 12))]),
         ("stub", 1): numbered(spur[::-1]),
-        ("swapped", 0): numbered([("Far", spot(-1, 16)), *[(f"S{n}", spot(n, 16)) for n in (4, 3, 2, 1, 0)], ("Top", spot(5, 16))]),
+        ("swapped", 0): numbered(
+            [("Far", spot(-1, 16)), *[(f"S{n}", spot(n, 16)) for n in (4, 3, 2, 1, 0)], ("Top", spot(5, 16))]
+        ),
         ("swapped", 1): numbered([(f"S{n}", spot(n, 16)) for n in range(5)]),
         ("back only", 1): numbered(north[:3]),
         ("single", 7): numbered([("Island", spot(20, 20))]),
@@ -66,7 +68,10 @@ def _lists():
 def _stops():
     rows = [dict(line_no="1", direction=0, stop_seq=3, stop_name="Replaced", lng=121.0, lat=31.0)]
     for (line, direction), stops in _lists().items():
-        rows += [dict(line_no=line, direction=direction, stop_seq=seq, stop_name=name, lng=x, lat=y) for seq, name, (x, y) in stops]
+        rows += [
+            dict(line_no=line, direction=direction, stop_seq=seq, stop_name=name, lng=x, lat=y)
+            for seq, name, (x, y) in stops
+        ]
     rows += [{**rows[5], column: None} for column in ("line_no", "direction", "stop_seq", "stop_name", "lng")]
     rows += [{**rows[5], "lng": 0.0, "lat": 0.0}, {**rows[5], "line_no": "broken", "lat": float("nan")}]
     return [{**row, "stop_id": number} for number, row in enumerate(rows)]
@@ -142,7 +147,8 @@ def _lines(records):
     days = [(f"{record['received_at']:%Y%m%d}", json_line(record)) for record in records]
     whole = days[0][1]
     odd = ["", "  ", "[]", f"[{whole}]", "null", "{}", "# text", whole[:-1], whole + " x", whole + whole, whole.upper()]
-    odd += [whole.replace('"', "'"), '{"last": {"lat": "0"}, ' + whole[1:], whole.replace('"lat": "', '"lat": 31.24, "x": "')]
+    odd += [whole.replace('"', "'"), '{"last": {"lat": "0"}, ' + whole[1:]]
+    odd += [whole.replace('"lat": "', '"lat": 31.24, "x": "')]
     days += [("20240301", body) for body in odd] + [("20240305", "not a report")]
     return [dict(entry_id=number, file_day=day, body=body) for number, (day, body) in enumerate(days)]
 
