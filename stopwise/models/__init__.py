@@ -1 +1 @@
-"""Models learned from matched trips: travel times, lateness, kinds of links, progress and route shapes."""
+"""What is learned from the tracks: travel times, lateness, kinds of links, progress, route shapes and devices."""

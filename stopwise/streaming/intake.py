@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stopwise.functions.times import utc_date
 from stopwise.jobs.ingest import QUARANTINE
 from stopwise.jobs.restate import DATED_PINGS
-from stopwise.sources.gps import PING, accepted, clean_pings, decode_lines, decode_records, rejected
+from stopwise.sources.gps import accepted, clean_pings, decode_lines, decode_records, rejected
 from stopwise.sources.schemas import Table
 from stopwise.streaming.base import StreamingJob
 from stopwise.streaming.feed import IS_TIMELY, timely_pings, without_repeats
