@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import MINUTE_MS, utc_date, utc_hour
+from stopwise.functions.times import DAY_MS, MINUTE_MS, floor_ms, utc_date, utc_hour
 from stopwise.operators.headways import APPROACH, within_dates
 from stopwise.operators.joins import lookup, union
 from stopwise.operators.network import BACK, OUTWARD, STOP_LIST
+from stopwise.operators.ordered import OrderedGroups, running_sum
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.trips import TRIP_ID
 
@@ -83,6 +84,32 @@ def short_turns(matches: DataFrame, min_unserved: int = 2, min_hits: int = 3) ->
     )
 
 
+def peak_buses(trips: DataFrame) -> DataFrame:
+    """The most buses that each line had under way at once on each date, and when that was first so.
+
+    Trips are cut at midnight. Each part adds a bus at its start and takes it away at its end, and the number
+    under way is the running sum of those changes. So no trip is ever compared with another.
+    """
+    line_day = ["line_no", "day_ms"]
+    midnights = F.sequence(floor_ms("start_ms", DAY_MS), F.col("end_ms"), F.lit(DAY_MS).cast("bigint"))
+    start_ms, end_ms = F.greatest("start_ms", "day_ms"), F.least("end_ms", F.col("day_ms") + DAY_MS)
+    changes = (
+        trips.withColumn("day_ms", F.explode(midnights))
+        .withColumns({"start_ms": start_ms, "end_ms": end_ms})
+        .where("start_ms < end_ms")
+        .selectExpr(*line_day, "stack(2, start_ms, 1, end_ms, -1) AS (t_ms, change)")
+        .groupBy(*line_day, "t_ms")
+        .agg(F.sum("change").alias("change"))
+    )
+    return (
+        OrderedGroups.of(changes, line_day, ["t_ms"])
+        .window(under_way=running_sum("change"))
+        .rows.groupBy(*line_day)
+        .agg(F.max("under_way").alias("buses"), F.max_by("t_ms", F.struct("under_way", -F.col("t_ms"))).alias("t_ms"))
+        .select("line_no", utc_date("day_ms").alias("service_date"), "buses", F.col("t_ms").alias("peak_ms"))
+    )
+
+
 def vehicle_utilisation(sessions: DataFrame, trips: DataFrame) -> DataFrame:
     """The share of its working time that each bus spent on trips. A session counts for the date it starts on."""
     times = union(

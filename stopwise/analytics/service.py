@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import MINUTE_MS, floor_ms, utc_date, utc_hour
+from stopwise.functions.times import HOUR_MS, MINUTE_MS, floor_ms, utc_date, utc_hour
 from stopwise.operators.headways import APPROACH, within_dates
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
@@ -58,6 +58,33 @@ def overtakes(runs: DataFrame) -> DataFrame:
     )
 
 
+def gap_sensitivity(runs: DataFrame, max_gap_ms: int = HOUR_MS, min_runs: int = 10) -> DataFrame:
+    """For each hop, the regression of a run's time on the gap since the departure of the bus ahead.
+
+    A bus that follows a long gap meets more riders, loses more time and widens the gap further. Where
+    ``ms_per_gap_minute`` and ``correlation`` are both high, holding buses to an even spacing pays off. Either is
+    null where the times don't vary enough to define it.
+    """
+    hop = [*STOP_LIST, "from_seq", "from_stop", "to_stop"]
+    return (
+        OrderedGroups.of(runs.select(*hop, "from_ms", "duration_ms"), hop, ["from_ms", "duration_ms"])
+        .window(leader_ms=before("from_ms"))
+        .rows.withColumn("gap_ms", F.col("from_ms") - F.col("leader_ms"))
+        .where(F.col("gap_ms") <= max_gap_ms)
+        .groupBy(*hop)
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("gap_ms").alias("mean_gap_ms"),
+            (F.regr_slope("duration_ms", "gap_ms") * MINUTE_MS).alias("ms_per_gap_minute"),
+            # Spark's corr() fails on a constant column.
+            F.try_divide(
+                F.covar_pop("duration_ms", "gap_ms"), F.stddev_pop("duration_ms") * F.stddev_pop("gap_ms")
+            ).alias("correlation"),
+        )
+        .where(F.col("runs") >= min_runs)
+    )
+
+
 def corridors(runs: DataFrame) -> DataFrame:
     """The gaps between buses of any line on stretches that several lines serve, per date."""
     stretch = ["from_stop", "to_stop", "service_date"]

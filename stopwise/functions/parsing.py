@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also let 'NaN', '12f' and hexadecimal through.
-_DECIMAL = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_DECIMAL_CHARACTERS = r"^[0-9. eE+-]*+\z"
 
 # Report times look like 'Mar 1, 2024 8:05:09 PM'; day and hour may have a leading zero.
 _REPORT_TIME = r"^[A-Za-z]{3} \d\d?, (?!0000)\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]\z"
@@ -13,9 +13,9 @@ _REPORT_TIME_FORMAT = "MMM d, yyyy h:mm:ss a"
 
 def decimal_number(text: str) -> Column:
     """Read a finite decimal number. A sign, an exponent and surrounding spaces are allowed."""
-    number = f"try_cast({text} AS double)"
-    # Adding zero turns -0.0 into 0.0, so that equal numbers also hash alike.
-    return F.expr(f"IF({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number} + 0D, NULL)")
+    number = f"try_cast(IF({text} RLIKE r'{_DECIMAL_CHARACTERS}', {text}, NULL) AS double)"
+    # The difference is NaN for an overflow. Otherwise adding it turns -0.0 into 0.0, so equal numbers hash alike.
+    return F.expr(f"nanvl({number} + ({number} - {number}), NULL)")
 
 
 def report_time_ms(text: str) -> Column:

@@ -1,16 +1,11 @@
-"""Points and segments in the plane. Both functions return SQL text, for use inside lambdas."""
+"""Points and segments in the plane."""
 
 
-def projection_share(x: str, y: str, start_x: str, start_y: str, dx: str, dy: str) -> str:
-    """Where a segment is closest to a point, from 0 at its start to 1 at its end.
+def segment_distance(x: str, y: str, start_x: str, start_y: str, dx: str, dy: str) -> str:
+    """SQL for the distance from a point to a segment, ends included.
 
     The segment leads from its start by ``dx`` and ``dy``. One of length 0 is its start.
     """
     along = f"(({x} - {start_x}) * {dx} + ({y} - {start_y}) * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)"
-    return f"least(greatest({along}, 0D), 1D)"
-
-
-def segment_distance(x: str, y: str, start_x: str, start_y: str, dx: str, dy: str) -> str:
-    """The distance from a point to a segment, ends included."""
-    share = projection_share(x, y, start_x, start_y, dx, dy)
+    share = f"least(greatest({along}, 0D), 1D)"
     return f"sqrt(pow({start_x} - {x} + {share} * {dx}, 2D) + pow({start_y} - {y} + {share} * {dy}, 2D))"

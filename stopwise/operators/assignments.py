@@ -1,8 +1,9 @@
-"""Which line a tracker was on, given the register and the dispatchers' log of changes."""
+"""Which line a tracker was on, given the register and either the dispatchers' log or the tracks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.times import utc_date
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.ordered import OrderedGroups, before
 
@@ -49,3 +50,19 @@ def assignments_as_of(pings: DataFrame, trackers: LookupTable, changes: DataFram
     return lookup(everything, trackers, ["monitor_id"], "left").selectExpr(
         *pings.columns, "in_force.change_id", "IF(in_force IS NULL, line_no, in_force.line_no) AS line_no"
     )
+
+
+def assignments_as_driven(
+    pings: DataFrame, trackers: LookupTable, inferred: DataFrame, min_score: float = 0.5
+) -> DataFrame:
+    """Add the ``line_no`` that each ping's bus drove on that UTC date.
+
+    That is the ``best_line`` of the tracker and ``service_date`` in ``inferred`` if its ``score`` reaches
+    ``min_score``, and otherwise the registered line. Only the dates that differ from the register are joined.
+    """
+    corrections = inferred.where((F.col("score") >= min_score) & ~F.col("agrees"))
+    day = ["monitor_id", "service_date"]
+    registered = lookup(pings, trackers, ["monitor_id"], "left").withColumn("service_date", utc_date("t_ms"))
+    return lookup(registered, corrections.select(*day, "best_line"), day, "left").select(
+        *pings.columns, F.coalesce("best_line", "line_no").alias("line_no")
+    )

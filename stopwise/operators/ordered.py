@@ -195,13 +195,19 @@ class OrderedGroups:
         # The summaries are ordered groups in turn, and get blocks of their own if there are very many.
         blocks = rows.groupBy(*self.keys, F.col(BLOCK).alias("block_no")).agg(*summaries)
         blocks = OrderedGroups.of(blocks, self.keys, ["block_no"], self.limit).window(**across).rows
-        return rows.join(blocks.withColumnRenamed("block_no", BLOCK), block).selectExpr(*rows.columns, *results)
+        # Sorted rows compress so well that adaptive execution would merge a group's blocks into one task again.
+        spread = rows.repartition(_shuffle_partitions(rows), *block)
+        return spread.join(blocks.withColumnRenamed("block_no", BLOCK), block).selectExpr(*rows.columns, *results)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _cut_into_blocks(rows: DataFrame, count: int, order: Sequence[str], limit: int) -> DataFrame:
     """Sort up to ``count`` rows across tasks, and give each a position and a block that rise in that order."""
     block_rows = max(limit // _BLOCKS_PER_LIMIT, _MIN_BLOCK_ROWS)
-    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / block_rows))
+    ranges = min(_shuffle_partitions(rows), math.ceil(count / block_rows))
     # The first row id lets the ranges cut through a long run of identical rows.
     return materialize(
         rows.withColumn(_POSITION, F.monotonically_increasing_id())

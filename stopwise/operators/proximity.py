@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stopwise.functions.evaluation import computed_once
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE, distance_m
 
 
@@ -29,11 +29,6 @@ def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: S
     copies = places.selectExpr("*", around.format(f"floor(place_lat / {height}D)", "tile_row")).selectExpr(
         "*", around.format(tile_column("place_lon"), "tile_column")
     )
-    metres = distance_m("lon", "lat", "place_lon", "place_lat")
-    # Behind explode(), the distance is computed once instead of again inside the join condition.
-    return (
-        tiled.join(copies, [*on, "tile_row", "tile_column"])
-        .drop("tile_row", "tile_column")
-        .withColumn("metres", F.explode(F.array(metres)))
-        .where(f"metres <= {radius_m}")
-    )
+    candidates = tiled.join(copies, [*on, "tile_row", "tile_column"]).drop("tile_row", "tile_column")
+    measured = computed_once(candidates, metres=distance_m("lon", "lat", "place_lon", "place_lat"))
+    return measured.where(f"metres <= {radius_m}")

@@ -8,8 +8,9 @@ point of its tile.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stopwise.functions.plane import projection_share, segment_distance
+from stopwise.functions.evaluation import computed_once
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 
@@ -20,20 +21,36 @@ _TILE_DEGREES = 0.001
 
 
 def _shapes(lines: DataFrame) -> DataFrame:
-    """The ``segments`` of each line that has any, in the order of direction and stop number."""
-    segment = "struct(a.direction, a.stop_seq, a.lng AS x, a.lat AS y, b.lng - a.lng AS dx, b.lat - a.lat AS dy)"
+    """The ``segments`` of each line that has any, in the order of direction and stop number.
+
+    A segment has its start ``x``, ``y``, the ``cos`` and ``sin`` of its angle and ``half`` of its length. Working
+    those out here leaves little to do for each ping.
+    """
+    dx, dy = "b.lng - a.lng", "b.lat - a.lat"
+    segment = f"""struct(
+        a.direction, a.stop_seq, a.lng AS x, a.lat AS y,
+        cos(atan2({dy}, {dx})) AS cos, sin(atan2({dy}, {dx})) AS sin, hypot({dx}, {dy}) / 2 AS half)"""
     of_list = f"zip_with(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops)), (a, b) -> {segment})"
     of_line = f"flatten(transform(lists, stops -> {of_list}))"
     return lines.where("size(cells) > 0").selectExpr("line_no", f"{of_line} AS segments")
 
 
+def _along(lon: str, lat: str) -> str:
+    """SQL for how far a position lies ahead of the start of segment ``s``."""
+    return f"(({lon} - s.x) * s.cos + ({lat} - s.y) * s.sin)"
+
+
+def _distance(lon: str, lat: str) -> str:
+    """SQL for the distance of a position from segment ``s``."""
+    beyond_ends = f"greatest(abs({_along(lon, lat)} - s.half) - s.half, 0D)"
+    return f"hypot({beyond_ends}, ({lat} - s.y) * s.cos - ({lon} - s.x) * s.sin)"
+
+
 def _keep_closest(rows: DataFrame, lon: str, lat: str, slack: float) -> DataFrame:
     """Reduce each row's ``segments`` to those that are at most ``slack`` farther away than the closest."""
-    distances = f"transform(segments, s -> {segment_distance(lon, lat, 's.x', 's.y', 's.dx', 's.dy')})"
-    # Behind explode(), the reach is computed once per row instead of once per segment.
     return (
-        rows.selectExpr("*", f"{distances} AS distances")
-        .selectExpr("*", f"explode(array(array_min(distances) + {slack}D)) AS reach")
+        rows.selectExpr("*", f"transform(segments, s -> {_distance(lon, lat)}) AS distances")
+        .transform(computed_once, reach=F.array_min("distances") + slack)
         .selectExpr(*rows.drop("segments").columns, "filter(segments, (s, i) -> distances[i] <= reach) AS segments")
     )
 
@@ -49,7 +66,7 @@ def snap_to_line(pings: DataFrame, lines: LookupTable) -> DataFrame:
     tiles = lookup(tiled.select(*_TILE).distinct(), lines.reshaped(_shapes), ["line_no"])
     # From a tile's centre to a ping, one distance grows and another shrinks by half the diagonal at most.
     candidates = _keep_closest(tiles, "tile_lon", "tile_lat", math.sqrt(2) * _TILE_DEGREES + 2 * TIE_DEGREES)
-    share = projection_share("lon", "lat", "s.x", "s.y", "s.dx", "s.dy")
+    along = f"least(greatest({_along('lon', 'lat')}, 0D), 2 * s.half)"
     return (
         _keep_closest(lookup(tiled, candidates, _TILE), "lon", "lat", TIE_DEGREES)
         .selectExpr(*pings.columns, "segments[0] AS s")
@@ -57,7 +74,7 @@ def snap_to_line(pings: DataFrame, lines: LookupTable) -> DataFrame:
             *pings.columns,
             "s.direction",
             "s.stop_seq AS from_seq",
-            f"s.x + {share} * s.dx AS snap_lon",
-            f"s.y + {share} * s.dy AS snap_lat",
+            f"s.x + {along} * s.cos AS snap_lon",
+            f"s.y + {along} * s.sin AS snap_lat",
         )
     )

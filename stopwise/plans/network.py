@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id, cell_key, key_of_cell
 from stopwise.operators import network
-from stopwise.operators.assignments import assignments_as_of
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.rules import DEFAULT_RULES
 from stopwise.session import apply_defaults
@@ -23,6 +24,7 @@ class Network:
         self.bus_stops = bus_stops
         self.bus_fleet = bus_fleet
         self.cell_size_m = cell_size_m
+        self._assign: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def listed_stops(self) -> DataFrame:
@@ -54,7 +56,17 @@ class Network:
         if cell_size_m == self.cell_size_m:
             return self
         other = Network(self.bus_stops, self.bus_fleet, cell_size_m)
-        other.trackers = self.trackers
+        other.trackers, other._assign = self.trackers, self._assign
+        return other
+
+    def reassigned(self, assign: Callable[[DataFrame], DataFrame]) -> Network:
+        """The same network for buses that move between lines.
+
+        ``assign`` adds to pings the ``line_no`` that they are matched against, null for none. A bus gets
+        separate sessions on each of its lines.
+        """
+        other = copy(self)
+        other._assign = assign
         return other
 
     def with_cell(self, rows: DataFrame) -> DataFrame:
@@ -78,21 +90,5 @@ class Network:
 
     def place(self, pings: DataFrame) -> DataFrame:
         """The pings that have a line, with the ``line_no`` and ``cell_key`` by which they are matched."""
-        return self.with_cell_key(self.with_line(pings))
-
-
-class ChangingNetwork(Network):
-    """A network whose buses move between lines as the dispatchers' log of ``changes`` says.
-
-    A ping is matched against the line that its bus was on at that moment, and each line gets its own sessions.
-    """
-
-    def __init__(self, registered: Network, changes: DataFrame):
-        super().__init__(registered.bus_stops, registered.bus_fleet, registered.cell_size_m)
-        self.changes = changes
-
-    def resized(self, cell_size_m: float) -> ChangingNetwork:
-        return self if cell_size_m == self.cell_size_m else ChangingNetwork(super().resized(cell_size_m), self.changes)
-
-    def place(self, pings: DataFrame) -> DataFrame:
-        return self.with_cell_key(assignments_as_of(pings, self.trackers, self.changes).where("line_no IS NOT NULL"))
+        assigned = self._assign(pings).where("line_no IS NOT NULL") if self._assign else self.with_line(pings)
+        return self.with_cell_key(assigned)

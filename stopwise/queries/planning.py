@@ -29,6 +29,11 @@ def short_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.short_turns(Archive(spark, data_dir).plan.matches)
 
 
+def peak_buses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most buses that each line had under way at once on each date, which is the fleet it needs."""
+    return planning.peak_buses(Archive(spark, data_dir).plan.trips)
+
+
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its working time that each bus spent on trips each day."""
     plan = Archive(spark, data_dir).plan.keep("pings")

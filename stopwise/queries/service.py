@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.analytics import links, service, sketches
+from stopwise.analytics import fleet, links, service, sketches
+from stopwise.operators.assignments import assignments_as_driven, assignments_as_of
 from stopwise.operators.delays import link_delays
 from stopwise.plans.archive import Archive
-from stopwise.plans.network import ChangingNetwork
 from stopwise.plans.trips import TripPlan
 from stopwise.sources.schemas import ASSIGNMENT_CHANGES
 
@@ -23,10 +23,20 @@ def link_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_delays_as_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly link delays with every bus matched to the line it was assigned to at the time."""
     archive = Archive(spark, data_dir)
-    network = ChangingNetwork(archive.network, archive.table(ASSIGNMENT_CHANGES))
+    trackers, changes = archive.network.trackers, archive.table(ASSIGNMENT_CHANGES)
+    network = archive.network.reassigned(lambda pings: assignments_as_of(pings, trackers, changes))
     return TripPlan(archive.pings, network, archive.rules).delays
 
 
+def link_delays_as_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly link delays that also use unregistered and wrongly registered buses, on the lines they really drove."""
+    archive = Archive(spark, data_dir)
+    all_pings = archive.plan.keep("pings").pings
+    trackers, inferred = archive.network.trackers, fleet.inferred_lines(all_pings, archive.network)
+    network = archive.network.reassigned(lambda pings: assignments_as_driven(pings, trackers, inferred))
+    return TripPlan(all_pings, network, archive.rules).delays
+
+
 def observed_link_delays_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link delays per date from measured runs only, so that estimated times can't set the standard."""
     archive = Archive(spark, data_dir)
@@ -98,6 +108,11 @@ def bus_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.overtakes(Archive(spark, data_dir).plan.observed_runs)
 
 
+def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer a run takes for each minute since the bus ahead, which shows where bunching builds up."""
+    return service.gap_sensitivity(Archive(spark, data_dir).plan.observed_runs)
+
+
 def corridor_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined service on stretches that several lines share."""
     return service.corridors(Archive(spark, data_dir).plan.runs)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.evaluation import computed_once
 from stopwise.functions.grid import is_located
 from stopwise.functions.parsing import decimal_number, report_time_ms
 from stopwise.sources.schemas import GPS_RECORDS, JSON_MEMBERS
@@ -27,13 +28,10 @@ _REASON = """CASE
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the ``keep`` columns, the ping columns and ``reason``, which is null for a valid report."""
-    typed = F.struct(
-        decimal_number("lon").alias("lon"),
-        decimal_number("lat").alias("lat"),
-        report_time_ms("send_date").alias("t_ms"),
+    typed = computed_once(
+        records, lon=decimal_number("lon"), lat=decimal_number("lat"), t_ms=report_time_ms("send_date")
     )
-    # Filters can't be pushed below inline(), where each of them would parse the text again.
-    return records.select(*keep, "monitor_id", F.inline(F.array(typed))).withColumn("reason", F.expr(_REASON))
+    return typed.selectExpr(*keep, *PING, f"{_REASON} AS reason")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     schema = ", ".join(f"{_MEMBER_OF[field]}: string" for field in _REPORT_FIELDS)
     # The parser stops after the first value. Inside an array, text after the object is an error too.
     values = F.from_json(F.expr("'[' || body || ',null]'"), f"array<struct<{schema}>>", _STRICT_JSON)
-    reports = lines.select("*", F.explode(F.array(values)).alias("values")).selectExpr(
+    reports = computed_once(lines, values=values).selectExpr(
         *lines.columns,
         "size(values) <=> 2 AND get(values, 0) IS NOT NULL AS is_object",
         *(f"get(values, 0).{_MEMBER_OF[field]} AS {field}" for field in _REPORT_FIELDS),
@@ -73,7 +71,7 @@ def located(pings: DataFrame) -> DataFrame:
 
 def speed_reports(records: DataFrame, min_kmh: float, max_kmh: float) -> DataFrame:
     """Located pings that report a speed ``kmh`` in the given range. A record stored twice counts once."""
-    in_range = records.withColumn("kmh", decimal_number("speed")).where(F.col("kmh").between(min_kmh, max_kmh))
+    in_range = computed_once(records, kmh=decimal_number("speed")).where(F.col("kmh").between(min_kmh, max_kmh))
     return located(clean_pings(in_range, ["record_id", "kmh"])).distinct()
 
 

@@ -20,7 +20,7 @@ from stopwise.session import apply_defaults
 from stopwise.sinks.parquet import ParquetStore, dates_in
 from stopwise.sources.folders import entries, make_folder, touch
 from stopwise.sources.schemas import Table
-from stopwise.streaming.feed import MAX_LAG_MS, timely_pings, without_repeats
+from stopwise.streaming.feed import MAX_LAG_MS, settled_without_repeats, timely_pings
 
 _BATCH_MARKER = "_BATCH-"
 _BEFORE_ANY_PING = -(2**62)
@@ -86,7 +86,7 @@ class WindowedJob(StreamingJob):
         folder = self.store.path(END_OF_FEED)
         make_folder(self.store.spark, folder)
         end = self.store.spark.readStream.schema(END_OF_FEED.schema).parquet(folder)
-        pings = without_repeats(timely_pings(stream).unionByName(end))
+        pings = settled_without_repeats(timely_pings(stream).unionByName(end))
         return {self.table.name: self.file_writer(self.table, self.aggregate(pings))}
 
     def result(self) -> DataFrame:

@@ -31,10 +31,21 @@ def timely_pings(records: DataFrame) -> DataFrame:
 
 
 def without_repeats(pings: DataFrame) -> DataFrame:
-    """Each ping of a timely stream once, with an ``event_time`` and a watermark that loses none."""
+    """Each ping of a timely stream once, as soon as it arrives."""
+    return _watermarked(pings).dropDuplicates([*PING, "event_time"])
+
+
+def settled_without_repeats(pings: DataFrame) -> DataFrame:
+    """Each ping of a timely stream once, when the watermark has passed it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a tracker that sends one report
+    over and over can't swamp a task. The wait costs nothing where windows have to wait for the watermark anyway.
+    """
+    return _watermarked(pings).groupBy(*PING, "event_time").count().drop("count")
+
+
+def _watermarked(pings: DataFrame) -> DataFrame:
+    """Add an ``event_time`` and a watermark that loses no timely ping."""
+    timed = pings.withColumn("event_time", F.timestamp_millis(F.col("t_ms") + EVENT_TIME_SHIFT_MS))
     # Spark drops rows that lie exactly on the watermark, hence the extra second.
-    return (
-        pings.withColumn("event_time", F.timestamp_millis(F.col("t_ms") + EVENT_TIME_SHIFT_MS))
-        .withWatermark("event_time", f"{MAX_LAG_MS // 1000 + 1} seconds")
-        .dropDuplicates([*PING, "event_time"])
-    )
+    return timed.withWatermark("event_time", f"{MAX_LAG_MS // 1000 + 1} seconds")

@@ -540,6 +540,18 @@ def bus_overtakes(chain):
                 yield extend(run, overtaken_id=max(passed)[1], lead_ms=max(passed)[0] - run.to_ms)
 
 
+def gap_sensitivity(chain):
+    in_order = sorted(chain.observed_runs, key=lambda run: (run.from_ms, run.duration_ms))
+    for hop, runs in groups(in_order, "line_no", "direction", "from_seq", "from_stop", "to_stop").items():
+        cases = [(run.from_ms - leader.from_ms, run.duration_ms) for leader, run in pairwise(runs)]
+        cases = [case for case in cases if case[0] <= 3_600_000]
+        if len(cases) >= 10:
+            gaps, times = zip(*cases, strict=True)
+            slope = statistics.linear_regression(gaps, times).slope * 60_000 if len(set(gaps)) > 1 else None
+            correlation = statistics.correlation(gaps, times) if len(set(gaps)) > 1 < len(set(times)) else None
+            yield *hop, len(cases), mean(gaps), slope, correlation
+
+
 def congestion_episodes(chain):
     in_order = sorted(chain.observed_runs, key=lambda run: (run.from_ms, run.to_ms, run.monitor_id))
     for stretch, runs in groups(in_order, "from_stop", "to_stop").items():
@@ -586,14 +598,23 @@ def signal_dead_zones(chain):
         yield cell, pings[cell], len(found), len(dict(found)), sum(lost for _, lost in found)
 
 
-def link_delays_as_assigned(chain):
-    """Each tracker and line is treated as a bus of its own."""
-    lines = [row[-1] for row in ping_assignments_as_of(chain)]
+def _delays_on_lines(chain, lines):
+    """Each ping has its own line, and each tracker and line is treated as a bus of its own."""
     assigned = zip(chain.pings, lines, strict=True)
     pings = [extend(p, monitor_id=(p.monitor_id, line), line_no=line) for p, line in assigned]
     return delay_rows(Chain({**chain.tables, "bus_fleet": pings}, pings).runs)
 
 
+def link_delays_as_assigned(chain):
+    return _delays_on_lines(chain, [row[-1] for row in ping_assignments_as_of(chain)])
+
+
+def link_delays_as_driven(chain):
+    driven = {(tracker, day): line for tracker, day, line, score, *_ in infer_vehicle_lines(chain) if score >= 0.5}
+    lines = [driven.get((p.monitor_id, day_of(p.t_ms)), chain.line_of.get(p.monitor_id)) for p in chain.pings]
+    return _delays_on_lines(chain, lines)
+
+
 def link_time_shifts(chain):
     for link, runs in groups([run for run in chain.observed_runs if run.duration_ms], *LINK).items():
         for (day,), same in groups(runs, "service_date").items():
@@ -643,6 +664,16 @@ def short_turns(chain):
             yield extend(turn, unserved_stops=unserved)
 
 
+def peak_buses(chain):
+    for (line,), trips in groups(chain.trips, "line_no").items():
+        moments = {trip.start_ms for trip in trips}
+        moments |= {ms for t in trips for ms in range((t.start_ms // DAY_MS + 1) * DAY_MS, t.end_ms, DAY_MS)}
+        for day, same in groupby(sorted(moments), day_of):
+            under_way = {ms: sum(trip.start_ms <= ms < trip.end_ms for trip in trips) for ms in same}
+            if any(under_way.values()):
+                yield line, day, max(under_way.values()), max(under_way, key=under_way.get)
+
+
 def vehicle_utilisation(chain):
     sessions, trips = (
         groups([extend(row, day=day_of(row.session_ms)) for row in rows], "monitor_id", "day")

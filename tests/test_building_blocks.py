@@ -1,6 +1,7 @@
 """The general operators, with one key holding most of the rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from stopwise.operators.proximity import within_distance
 from stopwise.operators.quantiles import percentiles
 from stopwise.session import apply_defaults, shared_folder
 from tests.bruteforce.basics import at_percent, components, vincenty
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 # Every symbol permutes the states, so the automaton never forgets where it started.
 MOVES = [
@@ -87,6 +88,14 @@ def test_no_block_of_a_large_group_exceeds_the_limit(spark):
     assert ordered.split.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] <= 100
 
 
+def test_the_blocks_of_a_large_group_are_spread_over_tasks(spark):
+    rows = spark.range(9000).selectExpr("IF(id < 3000, 0, id) AS key", "id AS t")
+    numbered = OrderedGroups.of(rows, ["key"], ["t"], limit=200).window(place=row_number()).rows
+    placed = rows_of(numbered.select("key", "place", F.spark_partition_id()))
+    loads = Counter(task for key, _, task in placed if key == 0)
+    assert loads.total() == 3000 and max(loads.values()) < 1000
+
+
 def test_lookup_splits_a_dominant_key_when_the_table_is_not_broadcast(spark, configure, no_broadcasts, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -3,10 +3,12 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.functions.evaluation import computed_once
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.grid import cell_centre, cell_id, cell_key, key_of_cell, mesh_box, mesh_id
 from stopwise.functions.parsing import decimal_number, report_time_ms
@@ -30,6 +32,19 @@ def test_decimal_numbers(spark):
     assert math.copysign(1, dict(found)["-0.0"]) == 1
 
 
+def test_every_short_text_of_number_characters_is_read_by_the_decimal_grammar(spark):
+    texts = ["".join(letters) for length in range(1, 6) for letters in product("9. e+-", repeat=length)]
+    found = evaluate(spark, "text string", [(text,) for text in texts], "text", decimal_number("text"))
+    assert dict(found) == {text: basics.number(text) for text in texts}
+
+
+def test_a_column_that_is_computed_once_is_not_copied_into_filters(spark, capsys):
+    rows = computed_once(spark.range(4), root=F.sqrt("id"), id=-F.col("id")).where("root > 0.5 AND root < 1.2")
+    rows.explain()
+    assert capsys.readouterr().out.count("SQRT") == 1
+    assert rows_of(rows) == [(1.0, -1)]
+
+
 def test_report_times(spark):
     good = {
         "Mar 1, 2024 8:05:09 PM": 1709323509000,

@@ -73,7 +73,7 @@ def empty(spark, town, tmp_path_factory):
         "stop_headways", "delay_rollup", "ping_funnel", "hub_travel_times", "standing_zones", "quarantine_ping_lines",
         "simplify_trip_paths", "approx_heavy_trackers", "approx_link_time_quantiles", "predict_link_times",
         "predict_late_runs", "cluster_links", "most_likely_stop_matching", "hub_journey_times",
-        "shared_tracker_tracks",
+        "shared_tracker_tracks", "link_delays_as_driven", "peak_buses",
     ],
 )
 def test_empty_tables(empty, name):
