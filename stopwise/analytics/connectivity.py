@@ -8,7 +8,7 @@ from stopwise.operators.graphs import cheapest_journeys, component_roots, earlie
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import LIST_ORDER, STOP_LIST
-from stopwise.operators.proximity import within_distance
+from stopwise.operators.proximity import nearby_sites
 from stopwise.operators.quantiles import percentiles
 from stopwise.operators.trips import TRIP_ID
 
@@ -27,16 +27,9 @@ def walking_transfers(stops: DataFrame, radius_m: float = 400) -> DataFrame:
     interchange then doesn't multiply its neighbours by its lines.
     """
     spots = lookup(stops.select("stop_name", "lng", "lat").distinct(), _lines_per_name(stops), ["stop_name"])
-    spots = materialize(spots.selectExpr("struct(line_count, stop_name) AS stop", "lng", "lat"))
+    spots = materialize(spots.selectExpr("struct(line_count, stop_name) AS site", "lng AS lon", "lat"))
     pairs = materialize(
-        within_distance(
-            spots.selectExpr("stop AS quiet", "lng AS lon", "lat"),
-            spots.selectExpr("stop AS busy", "lng AS place_lon", "lat AS place_lat"),
-            radius_m,
-        )
-        .where("quiet < busy")
-        .groupBy(F.col("quiet.stop_name").alias("quiet"), F.col("busy.stop_name").alias("busy"))
-        .agg(F.min("metres").alias("metres"))
+        nearby_sites(spots, radius_m).selectExpr("a.stop_name AS quiet", "b.stop_name AS busy", "metres")
     )
     shared = (
         pairs.join(stops.selectExpr("stop_name AS quiet", "line_no").distinct(), "quiet")

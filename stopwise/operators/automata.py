@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.ordered import BLOCK, OrderedGroups
 
@@ -85,7 +86,7 @@ def _pack(
         *groups.keys, f"{BLOCK} AS block_no", f"transform(sequence(0L, {states - 1}), entry -> {outcome}) AS moves"
     )
     chains = OrderedGroups.of(outcomes, groups.keys, ["block_no"], min(groups.limit, _MAX_CHAINED))
-    return whole, blocks.join(_block_entries(chains, start, states), [*groups.keys, BLOCK])
+    return whole, lookup(blocks, _block_entries(chains, start, states), [*groups.keys, BLOCK])
 
 
 def _block_entries(chains: OrderedGroups, start: str, states: int) -> DataFrame:

@@ -7,7 +7,9 @@ So it is one row here, with its passes, hits and arrivals as arrays, and no step
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stopwise.functions.evaluation import computed_once
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.network import BACK, ONE_WAY, OUTWARD, STOP_LIST
 from stopwise.operators.trips import TRIP, TRIP_ID
@@ -69,10 +71,9 @@ def match_trips(trips: DataFrame, lines: LookupTable) -> DataFrame:
     A stop's time is that of the last ping there.
     """
     headed = trips.selectExpr(*TRIP, "direction AS heading", "passes")
-    # Behind explode(), the match is computed once, whichever of its parts later steps filter on.
     return (
         lookup(headed, lines.reshaped(_lists_to_try), ["line_no", "heading"])
-        .selectExpr(*TRIP, f"explode(array(coalesce({_attempt('first_list')}, {_attempt('second_list')}))) AS match")
+        .transform(computed_once, match=F.expr(f"coalesce({_attempt('first_list')}, {_attempt('second_list')})"))
         .selectExpr(*TRIP, "match.list.direction", "match.list.method", "match.list.stops", "match.hits")
     )
 
@@ -118,11 +119,12 @@ def with_arrivals(matches: DataFrame, max_hop_s: int) -> DataFrame:
             "*", "legs[0] AS first_leg", "element_at(legs, -1) AS last_leg", "try_element_at(legs, -2) AS leg_before"
         )
         .selectExpr("*", f"{short(first_gap)} AS head_ms", f"{short(last_gap)} AS tail_ms")
+        .transform(computed_once, arrivals=F.expr(f"{head} || {body} || {tail}"))
         .selectExpr(
             *(column for column in matches.columns if column != "stops"),
             "array_size(stops) AS stop_count",
             "stops[0].stop_seq AS first_seq",
-            f"explode(array({head} || {body} || {tail})) AS arrivals",
+            "arrivals",
         )
     )
 

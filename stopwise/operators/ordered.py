@@ -195,9 +195,10 @@ class OrderedGroups:
         # The summaries are ordered groups in turn, and get blocks of their own if there are very many.
         blocks = rows.groupBy(*self.keys, F.col(BLOCK).alias("block_no")).agg(*summaries)
         blocks = OrderedGroups.of(blocks, self.keys, ["block_no"], self.limit).window(**across).rows
-        # Sorted rows compress so well that adaptive execution would merge a group's blocks into one task again.
+        # Sorted rows compress so well that Spark would merge a group's blocks into one task again, or broadcast them.
         spread = rows.repartition(_shuffle_partitions(rows), *block)
-        return spread.join(blocks.withColumnRenamed("block_no", BLOCK), block).selectExpr(*rows.columns, *results)
+        context = blocks.withColumnRenamed("block_no", BLOCK).hint("shuffle_hash")
+        return spread.join(context, block).selectExpr(*rows.columns, *results)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

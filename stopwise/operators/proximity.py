@@ -1,34 +1,67 @@
-"""Joining positions that lie within a given distance of each other."""
+"""Joining positions that lie within a given distance of each other.
+
+The map is tiled so that no tile is narrower than the radius at any latitude. One side is copied to the nine
+tiles around each position, and an equality join on the tile finds the candidates. Positions must lie on the
+map grid.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stopwise.functions.evaluation import computed_once
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE, distance_m
 
+_TILE = ["tile_row", "tile_column"]
+
 
 def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair ``points`` (``lon``, ``lat``) with ``places`` (``place_lon``, ``place_lat``) and add ``metres``.
 
-    Only rows that agree in the ``on`` columns are paired. The map is tiled so that no tile is narrower
-    than the radius at any latitude. Each place is copied to the nine tiles around it, and an equality
-    join on the tile finds the candidates. Positions must lie on the map grid.
+    Only rows that agree in the ``on`` columns are paired.
     """
-    height = radius_m / METRES_PER_LAT_DEGREE
-
-    def tile_column(lon: str) -> str:
-        # A degree of longitude is shortest at the northern edge of the next row of tiles.
-        shrinkage = f"cos(radians(least((tile_row + 2) * {height}D, 90D)))"
-        return f"floor({lon} * {shrinkage} * {METRES_PER_LON_DEGREE / radius_m}D)"
-
-    tiled = points.selectExpr("*", f"floor(lat / {height}D) AS tile_row").selectExpr(
-        "*", f"{tile_column('lon')} AS tile_column"
-    )
-    around = "explode(transform(array(-1, 0, 1), step -> {} + step)) AS {}"
-    copies = places.selectExpr("*", around.format(f"floor(place_lat / {height}D)", "tile_row")).selectExpr(
-        "*", around.format(tile_column("place_lon"), "tile_column")
-    )
-    candidates = tiled.join(copies, [*on, "tile_row", "tile_column"]).drop("tile_row", "tile_column")
-    measured = computed_once(candidates, metres=distance_m("lon", "lat", "place_lon", "place_lat"))
-    return measured.where(f"metres <= {radius_m}")
+    candidates = _in_own_tile(points, radius_m).join(_in_nine_tiles(places, radius_m), [*on, *_TILE])
+    return _close_enough(candidates, radius_m)
+
+
+def nearby_sites(positions: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of sites ``a`` < ``b`` whose closest positions are ``metres`` apart, if that is within the radius.
+
+    ``positions`` has a ``site``, ``lon`` and ``lat``. It is read several times, so it should be materialized. A
+    position first meets the sites around it and only then their positions, so the positions of a large site are
+    never paired with each other.
+    """
+    points = _in_own_tile(positions.selectExpr("site AS a", "lon", "lat"), radius_m)
+    places = _in_nine_tiles(positions.selectExpr("site AS b", "lon AS place_lon", "lat AS place_lat"), radius_m)
+    site_in_tile = [*_TILE, "b"]
+    candidates = points.join(places.select(*site_in_tile).distinct(), _TILE).where("a < b").join(places, site_in_tile)
+    return _close_enough(candidates, radius_m).groupBy("a", "b").agg(F.min("metres").alias("metres"))
+
+
+def _tile_row(lat: str, radius_m: float) -> Column:
+    return F.floor(F.col(lat) / (radius_m / METRES_PER_LAT_DEGREE))
+
+
+def _tile_column(lon: str, radius_m: float) -> Column:
+    # A degree of longitude is shortest at the northern edge of the next row of tiles.
+    northern_edge = F.least((F.col("tile_row") + 2) * (radius_m / METRES_PER_LAT_DEGREE), F.lit(90.0))
+    return F.floor(F.col(lon) * F.cos(F.radians(northern_edge)) * (METRES_PER_LON_DEGREE / radius_m))
+
+
+def _in_own_tile(points: DataFrame, radius_m: float) -> DataFrame:
+    in_rows = points.withColumn("tile_row", _tile_row("lat", radius_m))
+    return in_rows.withColumn("tile_column", _tile_column("lon", radius_m))
+
+
+def _in_nine_tiles(places: DataFrame, radius_m: float) -> DataFrame:
+    def around(middle: Column) -> Column:
+        return F.explode(F.array(middle - 1, middle, middle + 1))
+
+    in_rows = places.withColumn("tile_row", around(_tile_row("place_lat", radius_m)))
+    return in_rows.withColumn("tile_column", around(_tile_column("place_lon", radius_m)))
+
+
+def _close_enough(candidates: DataFrame, radius_m: float) -> DataFrame:
+    measured = computed_once(candidates.drop(*_TILE), metres=distance_m("lon", "lat", "place_lon", "place_lat"))
+    return measured.where(F.col("metres") <= radius_m)

@@ -117,4 +117,5 @@ def _finish(spans: DataFrame, tolerance: float) -> DataFrame:
         return pa.ListArray.from_arrays(kept_before[offsets], points.filter(keep))
 
     paths = spans.groupBy(*_SPAN).agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("path"))
-    return paths.select(*TRIP_ID, F.inline(thinned("path")))
+    # No path is empty. With a plain inline(), Spark would thin each one a second time just to check that.
+    return paths.select(*TRIP_ID, F.inline_outer(thinned("path")))

@@ -12,7 +12,7 @@ from stopwise.operators.automata import Automaton, cut
 from stopwise.operators.graphs import cheapest_journeys, component_roots
 from stopwise.operators.joins import MAX_BROADCAST_BYTES, LookupTable, lookup
 from stopwise.operators.ordered import BLOCK, OrderedGroups, after, before, row_number, running_sum, total
-from stopwise.operators.proximity import within_distance
+from stopwise.operators.proximity import nearby_sites, within_distance
 from stopwise.operators.quantiles import percentiles
 from stopwise.session import apply_defaults, shared_folder
 from tests.bruteforce.basics import at_percent, components, vincenty
@@ -133,6 +133,14 @@ def test_within_distance_finds_every_pair_from_the_equator_to_the_pole(spark):
     assert_same_rows(pairs, [(a, b) for (a, here), (b, there) in numbered if vincenty(*here, *there) <= 400])
 
 
+def test_a_site_with_very_many_positions_is_paired_by_its_closest(spark):
+    interchange = spark.range(100_000).selectExpr("'hub' AS site", "121.5D - id * 1e-8D AS lon", "31.2D AS lat")
+    others = [("east", 121.501, 31.2), ("east", 121.502, 31.2), ("west", 121.496, 31.2), ("far", 121.6, 31.2)]
+    pairs = nearby_sites(interchange.union(spark.createDataFrame(others, interchange.schema)), 400)
+    east_m, west_m = vincenty(121.5, 31.2, 121.501, 31.2), vincenty(121.5 - 99_999e-8, 31.2, 121.496, 31.2)
+    assert_same_rows(pairs, [("east", "hub", east_m), ("hub", "west", west_m)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     order = list(range(120))
     random.Random(7).shuffle(order)

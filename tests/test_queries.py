@@ -49,6 +49,12 @@ def test_long_paths_are_split_before_they_are_thinned(town, configure):
     assert_same_rows(simplify_paths(points), answers.simplify_trip_paths(town.chain))
 
 
+@pytest.mark.parametrize("name", ["simplify_trip_paths", "most_likely_stop_matching"])
+def test_trips_pass_through_python_only_once(town, capsys, name):
+    town.query(name).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_overtakes_are_found_across_blocks(town, configure):
     configure("spark.stopwise.maxGroupRows", 16)
     assert_same_rows(town.query("bus_overtakes"), answers.bus_overtakes(town.chain))
