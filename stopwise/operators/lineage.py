@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stopwise.session import shared_folder
+from stopwise.session import shared_folder, work_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame, name: str) -> DataFrame:
+    """Compute the rows once, into a new Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and each reader scans only its own columns.
+    """
+    path = work_folder(rows.sparkSession, name)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """Materialize the rows and, in the same job, compute one aggregate over them."""
     observation = Observation()
