@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 MEGABYTE = 2**20
 
-Kernel = Callable[[pa.Array], Sequence[pa.Array]]
+Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | Sequence]]
 
 
 def column(name: str) -> Column:
@@ -36,17 +37,18 @@ def map_column(
 ) -> DataFrame:
     """The ``keep`` columns of each row, followed by the columns that the kernel computes from its value.
 
-    The kernel gets about ``slice_bytes`` of values at a time, and returns one array of equal length for each field
-    of ``schema``. A computed column replaces a kept one of the same name. Nothing is shuffled.
+    The kernel gets about ``slice_bytes`` of values at a time, and returns an array or list of as many results
+    for each field of ``schema``. A computed column replaces a kept one of the same name. Nothing is shuffled.
     """
     computed = StructType.fromDDL(schema)
     kept = [name for name in keep if name.lower() not in {field.lower() for field in computed.names}]
     result = StructType(rows.select(*map(column, kept)).schema.fields + computed.fields)
-    names = result.names
+    names, types = result.names, [to_arrow_type(field.dataType) for field in computed]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, slice_bytes):
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *kernel(part.columns[-1])], names)
+            results = [pa.array(own, kind) for own, kind in zip(kernel(part.columns[-1]), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *results], names)
 
     source = rows.select(*map(column, kept), values)
     return source.toDF(*(f"c{place}" for place in range(len(kept) + 1))).mapInArrow(run, result)

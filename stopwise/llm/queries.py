@@ -8,9 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.llm import personal_data, secrets
+from stopwise.llm.additive_model import AdditiveModel
 from stopwise.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from stopwise.llm.embeddings import embedding_classes
 from stopwise.llm.jaccard import jaccard_classes
 from stopwise.llm.packing import cut_into_pieces, pack_pieces
+from stopwise.llm.quality import score_quality, train_quality_model
+from stopwise.llm.spans import span_report
+from stopwise.llm.style_tree import extract_main_text
 from stopwise.llm.token_store import read_token_store, write_token_store
 from stopwise.llm.tokenization import WordTokenizer
 from stopwise.session import work_folder
@@ -18,6 +24,8 @@ from stopwise.session import work_folder
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+LEAST_QUALITY = 0.3
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +55,41 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the base kinds, and all spans."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return span_report(found, personal_data.BASE_KINDS)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class and links, where vectors with one label link at a cosine of 0.93."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"), least_cosine=0.93)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the base kinds, and all spans."""
+    return span_report(secrets.find_secrets(read_corpus_table(spark, data_dir, "documents")), secrets.BASE_KINDS)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """A model of the folder's quality labels. The labels of a fifth of the documents are held out, to judge it by."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return train_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out of training."""
+    scored = score_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.selectExpr(
+        "doc_id", f"coalesce({HELD_OUT}, true) AS held_out", "score", f"int(score >= {LEAST_QUALITY}D) AS predicted"
+    )
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2,048 tokens, with a checksum of its ids."""
     tokenizer = WordTokenizer.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=0)

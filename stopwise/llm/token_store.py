@@ -32,7 +32,7 @@ from stopwise.llm.batches import (
 from stopwise.llm.rans import CorruptBlockError, RansCoder, normalise
 from stopwise.llm.tokenization import WordTokenizer
 from stopwise.operators.joins import lookup
-from stopwise.session import work_folder
+from stopwise.operators.lineage import materialize_table
 
 _FREQUENCIES = "id int, frequency long"
 _BLOCKS = "shard int, tokens_before long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
@@ -66,11 +66,8 @@ def write_token_store(
         return [binary_array(ids.astype(id_type), offsets)]
 
     texts = docs.select(column(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    staging = work_folder(spark, "token-ids")
-    map_column(texts, F.col("text"), tokenise, "ids binary", ["doc_id"], 8 * MEGABYTE).write.parquet(
-        staging, compression="zstd"
-    )
-    tokens = spark.read.schema("doc_id long, ids binary").parquet(staging)
+    tokens = map_column(texts, F.col("text"), tokenise, "ids binary", ["doc_id"], 8 * MEGABYTE)
+    tokens = materialize_table(tokens, "token-ids")
 
     counts = _count_ids(tokens, id_type, tokenizer.id_count)
     frequencies = normalise(counts)
