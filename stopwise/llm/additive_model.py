@@ -48,7 +48,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, cycles: int = 40, step: float = 0.05, pair_count: int = 6
+        cls, rows: np.ndarray, labels: np.ndarray, cycles: int = 80, step: float = 0.05, pair_count: int = 6
     ) -> AdditiveModel:
         """Learn a table for each feature, then tables for the pairs that best explain what is left.
 
