@@ -6,12 +6,11 @@ the tracks of single devices. Where the link is in doubt a new track starts, bec
 harm than one that changes buses.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.grid import cell_key
-from stopwise.functions.times import MINUTE_MS, floor_ms
+from stopwise.functions.times import MINUTE_MS, floor_ms, utc_date
 from stopwise.operators.graphs import component_roots
 from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize
@@ -26,25 +25,23 @@ _GPS_ERROR_M = 50
 _MAX_STEPS = 3
 _MAX_LINK_MS = 100_000
 
-# Reports with the same counter, time slot and cell of this size can't be told apart.
-_DOUBT_M = 250
-
 
 def shared_ids(pings: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """The ids whose located pings lie too far apart for one bus in at least ``min_share`` of their minutes."""
+    """The ids whose located pings lie too far apart for one bus in at least ``min_share`` of some date's minutes."""
     spread_m = distance_m("west", "south", "east", "north")
     return (
-        pings.groupBy("monitor_id", floor_ms("t_ms", MINUTE_MS))
+        pings.groupBy("monitor_id", floor_ms("t_ms", MINUTE_MS).alias("minute_ms"))
         .agg(
             F.min("lon").alias("west"),
             F.min("lat").alias("south"),
             F.max("lon").alias("east"),
             F.max("lat").alias("north"),
         )
-        .groupBy("monitor_id")
+        .groupBy("monitor_id", utc_date("minute_ms").alias("service_date"))
         .agg(F.avg((spread_m > _TOP_SPEED_M_PER_MS * MINUTE_MS).cast("int")).alias("share"))
         .where(F.col("share") >= min_share)
         .select("monitor_id")
+        .distinct()
     )
 
 
@@ -64,33 +61,34 @@ def device_tracks(records: DataFrame) -> DataFrame:
 
 
 def _links(reports: DataFrame) -> DataFrame:
-    """Pairs of a report ``a`` and the report ``b`` that continues it. Each is the other's best candidate."""
-    fit = F.struct("steps", "metres", "a", "b")
+    """Pairs of a report ``a`` and the report ``b`` that continues it. Each is clearly the other's best candidate."""
+    return _clear_best(_clear_best(_candidates(reports).select("a", "b", "steps", "metres"), "b"), "a")
+
+
+def _clear_best(candidates: DataFrame, report: str) -> DataFrame:
+    """Each report's candidate with the fewest steps and then metres, unless the next is as good but for GPS error.
+
+    Spark keeps only each task's best two candidates of a report before it shuffles them.
+    """
+    by_fit = Window.partitionBy(report).orderBy("steps", "metres", "a", "b")
     return (
-        _candidates(reports)
-        .groupBy("b")
-        .agg(F.min(fit).alias("best"))
-        .select("best.*")
-        .where(F.col("a").isNotNull())
-        .groupBy("a")
-        .agg(F.min_by("b", fit).alias("b"))
+        candidates.withColumn("rank", F.row_number().over(by_fit))
+        .where("rank <= 2")
+        .withColumn("rival", F.lead(F.struct("steps", "metres")).over(by_fit))
+        .where(f"rank = 1 AND (rival IS NULL OR rival.steps > steps OR rival.metres > metres + {_GPS_ERROR_M})")
+        .drop("rank", "rival")
     )
 
 
 def _candidates(reports: DataFrame) -> DataFrame:
-    """The earlier reports that each report could continue. ``a`` is null where several can't be told apart.
+    """The earlier reports ``a`` that each report ``b`` could continue.
 
-    Those are merged before the join, so a report meets at most one row per cell within reach, however many
-    devices share the id.
+    Reports meet only if their counters, time slots and map tiles fit, so a report meets about one in a hundred of
+    the devices that share its id within a few kilometres.
     """
     key = ["monitor_id", "counter", "slot_ms"]
     slotted = reports.where(F.col("counter").isNotNull()).withColumn("slot_ms", floor_ms("t_ms", _MAX_LINK_MS))
-    earlier = slotted.groupBy(*key, cell_key("lon", "lat", _DOUBT_M).alias("cell_key")).agg(
-        F.when(F.count("*") == 1, F.min("record_id")).alias("a"),
-        F.min("t_ms").alias("from_ms"),
-        F.min("lon").alias("place_lon"),
-        F.min("lat").alias("place_lat"),
-    )
+    earlier = slotted.selectExpr(*key, "record_id AS a", "t_ms AS from_ms", "lon AS place_lon", "lat AS place_lat")
     later = (
         slotted.withColumnRenamed("record_id", "b")
         .withColumn("steps", F.explode(F.sequence(F.lit(1), F.lit(_MAX_STEPS))))

@@ -2,8 +2,9 @@
 
 This is a hidden Markov model. A bus is either at a stop or between it and the next, and it never goes
 back. A position supports the states close to it, but any position may also be an outlier, so one bad fix
-can't reject a trip. Spark gathers each trip's track and pairs it with each stop list of the line, the
-Viterbi algorithm runs inside the tasks, and the best-scoring list wins.
+can't reject a trip. Every distinct fix counts by itself, also if others have the same time. Spark cuts each
+trip's track into blocks and pairs them with each stop list of the line, the Viterbi algorithm runs inside the
+tasks, and the best-scoring list wins. A trip of many blocks gets the path that it would get whole.
 """
 
 import numpy as np
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE
-from stopwise.operators.joins import lookup
-from stopwise.operators.network import stop_lists
+from stopwise.models.viterbi import best_path, block_ends, block_matrix, chained
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.lineage import materialize, materialize_observing
+from stopwise.operators.network import STOP_LIST, stop_lists
+from stopwise.operators.ordered import OrderedGroups, max_group_rows, row_number
 from stopwise.operators.trips import TRIP, TRIP_ID
 from stopwise.session import ship_to_executors
-from stopwise.sources.gps import located
+from stopwise.sources.gps import PING_ORDER, located
 
 # For a bus at a stop and between stops: the scatter of its positions, and how much likelier a position
 # right on the spot is than an outlier. Roads bend, so the scatter around a straight hop is wide.
@@ -25,72 +29,23 @@ _PEAK_ODDS = np.array([400.0, 60.0])
 _SKIP_COST = 0.5
 _MIN_SUPPORT = 1.0
 
-_MATCH = pa.struct(
-    [
-        ("score", pa.float64()),
-        ("support", pa.float64()),
-        ("passed", pa.list_(pa.struct([("index", pa.int32()), ("t_ms", pa.int64()), ("seen", pa.bool_())]))),
-    ]
+_BLOCK_FIXES = 5000
+_BLOCKS_PER_PACK = 32
+
+_ATTEMPT = [*TRIP, "direction"]
+_STAY = pa.struct(
+    {
+        "state": pa.int32(),
+        "first_ms": pa.int64(),
+        "first_progress": pa.float64(),
+        "last_ms": pa.int64(),
+        "progress": pa.float64(),
+        "fixes": pa.int64(),
+    }
 )
-
-
-def best_path(gains: np.ndarray, skip_cost: float) -> tuple[float, np.ndarray]:
-    """The non-decreasing sequence of states with the greatest total of ``gains[state, step]``.
-
-    Each state that is jumped over costs ``skip_cost``. Staying in a state is a difference of running
-    sums, so the recursion goes state by state with all steps at once.
-    """
-    states, steps = gains.shape
-    totals = np.cumsum(gains, axis=1)
-    entering, best = np.empty_like(gains), np.empty_like(gains)
-    ahead = np.full(steps, -np.inf)
-    ahead[0] = 0.0
-    for state in range(states):
-        entering[state] = ahead - totals[state] + gains[state]
-        best[state] = np.maximum.accumulate(entering[state]) + totals[state]
-        ahead[1:] = np.maximum(ahead[1:] - skip_cost, best[state, :-1])
-    path, state, end = np.empty(steps, dtype=int), int(best[:, -1].argmax()), steps
-    while True:
-        start = int(entering[state, :end].argmax())
-        path[start:end] = state
-        if start == 0:
-            return float(best[:, -1].max()), path
-        state, end = int((best[:state, start - 1] + skip_cost * np.arange(state)).argmax()), start
-
-
-def follow_list(times: np.ndarray, track: np.ndarray, stops: np.ndarray) -> dict:
-    """Match a track to one stop list. Positions are complex numbers, longitude plus latitude times i."""
-    east_m = METRES_PER_LON_DEGREE * np.cos(np.radians(stops[0].imag))
-    track, stops = (points.real * east_m + 1j * points.imag * METRES_PER_LAT_DEGREE for points in (track, stops))
-    # Even states are stops, odd ones the hops between them.
-    kind = np.arange(2 * len(stops) - 1) % 2
-    starts = np.repeat(stops, 2)[:-1]
-    hops = np.repeat(stops, 2)[1:] - starts
-    offsets = track - starts[:, None]
-    shares = np.clip((offsets * hops.conj()[:, None]).real / np.maximum(np.abs(hops) ** 2, 1e-9)[:, None], 0, 1)
-    scatters = np.abs(offsets - shares * hops[:, None]) / _SCATTER_M[kind, None]
-    gains = np.log1p(_PEAK_ODDS[kind, None] * np.exp(-0.5 * scatters**2))
-    score, path = best_path(gains, _SKIP_COST)
-
-    steps = np.flatnonzero(gains[path, np.arange(len(path))] >= _MIN_SUPPORT)
-    if not len(steps):
-        return {"score": score, "support": 0.0, "passed": []}
-    states, times = path[steps], times[steps]
-    # Progress in stops: a whole number at a stop, and strictly between two of them on a hop.
-    progress = np.maximum.accumulate(states // 2 + states % 2 * np.clip(shares[states, steps], 0.01, 0.99))
-    passed = np.arange(np.ceil(progress[0]), np.floor(progress[-1]) + 1)
-    before = np.searchsorted(progress, passed, side="right") - 1
-    after = np.minimum(before + 1, len(steps) - 1)
-    share = (passed - progress[before]) / np.maximum(progress[after] - progress[before], 1e-9)
-    when = times[before] + np.rint(share * (times[after] - times[before])).astype(np.int64)
-    rows = zip(passed.astype(int).tolist(), when.tolist(), (share == 0).tolist(), strict=True)
-    return {"score": score, "support": len(steps) / len(path), "passed": list(rows)}
-
-
-def _unpack(lists: pa.Array, *fields: str) -> list[list[np.ndarray]]:
-    """Turn an Arrow array of lists of structs into, per field, one NumPy array for each list."""
-    items, cuts = lists.flatten(), lists.offsets.to_numpy()[1:-1] - lists.offsets[0].as_py()
-    return [np.split(items.field(name).to_numpy(), cuts) for name in fields]
+_PATH = pa.struct({"score": pa.float64(), "stays": pa.list_(_STAY)})
+_PATH_DDL = """score double, stays array<struct<
+    state: int, first_ms: bigint, first_progress: double, last_ms: bigint, progress: double, fixes: bigint>>"""
 
 
 def most_likely_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
@@ -99,36 +54,146 @@ def most_likely_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
     ``seen`` tells a time measured at the stop from one interpolated between positions. ``support`` is the
     share of the trip's positions that lie where the chosen progress puts the bus.
     """
-    ship_to_executors(__name__)
-
-    @F.arrow_udf("score double, support double, passed array<struct<index: int, t_ms: bigint, seen: boolean>>")
-    def follow(tracks: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = zip(*_unpack(tracks, "t_ms", "lon", "lat"), *_unpack(lists, "lng", "lat"), strict=True)
-        return pa.array([follow_list(t, x + 1j * y, stop_x + 1j * stop_y) for t, x, y, stop_x, stop_y in rows], _MATCH)
-
-    # A bus is in one place at a time. Merging simultaneous fixes also bounds a track by the trip's duration.
-    tracks = (
-        located(points)
-        .groupBy(*TRIP, "t_ms")
-        .agg(F.expr("bround(avg(lon), 7) AS lon"), F.expr("bround(avg(lat), 7) AS lat"))
-        .groupBy(*TRIP)
-        .agg(F.expr("sort_array(collect_list(struct(t_ms, lon, lat))) AS track"))
+    for module_name in (__name__, best_path.__module__):
+        ship_to_executors(module_name)
+    block_fixes = min(_BLOCK_FIXES, max_group_rows(points))
+    fixes = OrderedGroups.of(located(points).select(*TRIP, *PING_ORDER).distinct(), TRIP, PING_ORDER)
+    tracks, last_block = materialize_observing(
+        fixes.window(fix_no=row_number())
+        .rows.groupBy(*TRIP, F.expr(f"(fix_no - 1) DIV {block_fixes} AS block_no"))
+        .agg(F.expr("sort_array(collect_list(struct(t_ms, lon, lat))) AS track")),
+        "max(block_no)",
+    )
+    lists = LookupTable.of(stop_lists(stops).drop("stop_count"))
+    blocks = lookup(tracks, lists, ["line_no"])
+    if last_block:
+        long_trips = tracks.where("block_no = 1").select(*TRIP)
+        matrix = F.arrow_udf(_matrices, "array<double>")("track", "stops").alias("matrix")
+        matrices = lookup(blocks, long_trips, TRIP, "left_semi").select(*_ATTEMPT, "block_no", matrix)
+        blocks = lookup(blocks, _ends_of_blocks(matrices, last_block), [*_ATTEMPT, "block_no"], "left")
+    else:
+        blocks = blocks.withColumn("ends", F.lit(None).cast("array<int>"))
+    path = F.arrow_udf(_paths, _PATH_DDL)("track", "stops", "ends").alias("path")
+    return _passed_stops(_best_stays(blocks.select(*_ATTEMPT, F.size("track").alias("track_fixes"), path)), lists)
+
+
+def _ends_of_blocks(matrices: DataFrame, last_block: int) -> DataFrame:
+    """The ``ends`` of the best path in each block. Blocks are chained in packs, and a pack is a block in turn."""
+    packs = materialize(
+        matrices.groupBy(*_ATTEMPT, F.expr(f"block_no DIV {_BLOCKS_PER_PACK} AS pack_no"))
+        .agg(F.expr("sort_array(collect_list(struct(block_no, matrix))) AS members"))
+        .withColumnRenamed("pack_no", "block_no")
     )
+    if last_block < _BLOCKS_PER_PACK:
+        packs = packs.withColumn("ends", F.lit(None).cast("array<int>"))
+    else:
+        matrix = F.arrow_udf(_pack_matrices, "array<double>")("members.matrix").alias("matrix")
+        pack_ends = _ends_of_blocks(packs.select(*_ATTEMPT, "block_no", matrix), last_block // _BLOCKS_PER_PACK)
+        packs = packs.join(pack_ends, [*_ATTEMPT, "block_no"])
+    member_ends = F.arrow_udf(_member_ends, "array<array<int>>")("members.matrix", "ends").alias("ends")
+    return packs.select(*_ATTEMPT, "members.block_no", member_ends).selectExpr(
+        *_ATTEMPT, "inline(arrays_zip(block_no, ends))"
+    )
+
+
+def _best_stays(paths: DataFrame) -> DataFrame:
+    """For each trip's best list, a row for each state that has supporting fixes, from the paths of all its blocks."""
+    attempt, trip = ", ".join(_ATTEMPT), ", ".join(TRIP)
     return (
-        lookup(tracks, stop_lists(stops), ["line_no"])
-        .select(*TRIP, "direction", "stops", follow("track", "stops").alias("match"))
-        .groupBy(*TRIP)
-        .agg(F.expr("max_by(struct(direction, stops, match), struct(match.score, -bigint(direction))) AS best"))
-        .selectExpr(*TRIP, "best.*", "posexplode(best.match.passed) AS (place, passed)")
+        paths.repartition(*TRIP)
         .selectExpr(
-            *TRIP_ID,
-            "place + 1 AS hit_no",
-            "line_no",
-            "direction",
-            "stops[passed.index].stop_seq AS stop_seq",
-            "stops[passed.index].stop_name AS stop_name",
-            "passed.t_ms",
-            "passed.seen",
-            "match.support",
+            "*",
+            f"round(sum(path.score) OVER (PARTITION BY {attempt}), 6) AS score",
+            f"sum(track_fixes) OVER (PARTITION BY {attempt}) AS all_fixes",
         )
+        .selectExpr("*", f"rank() OVER (PARTITION BY {trip} ORDER BY score DESC, direction) AS rank")
+        .where("rank = 1")
+        .selectExpr(*_ATTEMPT, "all_fixes", "inline(path.stays)")
+        .groupBy(*_ATTEMPT, "all_fixes", "state")
+        .agg(
+            F.expr("min(struct(first_ms AS t_ms, first_progress AS progress)) AS first"),
+            F.max("last_ms").alias("last_ms"),
+            F.max("progress").alias("progress"),
+            F.sum("fixes").alias("fixes"),
+        )
+    )
+
+
+def _passed_stops(stays: DataFrame, lists: LookupTable) -> DataFrame:
+    """The stops from each state's last fix up to the next state's first, timed in proportion to the progress."""
+    trip = f"PARTITION BY {', '.join(TRIP)}"
+    last_stop = "coalesce(ceil(next.progress) - 1, floor(progress))"
+    driven_ms = "rint((place - progress) / (next.progress - progress) * (next.t_ms - last_ms))"
+    passed = (
+        stays.selectExpr(
+            "*", f"lead(first) OVER ({trip} ORDER BY state) AS next", f"sum(fixes) OVER ({trip}) / all_fixes AS support"
+        )
+        .where(f"ceil(progress) <= {last_stop}")
+        .selectExpr("*", f"explode(sequence(int(ceil(progress)), int({last_stop}))) AS place")
+        .selectExpr("*", f"row_number() OVER ({trip} ORDER BY place) AS hit_no")
+    )
+    return lookup(passed, lists, STOP_LIST).selectExpr(
+        *TRIP_ID,
+        "hit_no",
+        *STOP_LIST,
+        "stops[place].stop_seq AS stop_seq",
+        "stops[place].stop_name AS stop_name",
+        f"last_ms + coalesce(bigint({driven_ms}), 0) AS t_ms",
+        "place = progress AS seen",
+        "support",
     )
+
+
+def _gains(track: pa.ListScalar, stops: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """For each state and fix, how much the fix supports the state, and its share of the way along the state's hop."""
+    east_m = METRES_PER_LON_DEGREE * np.cos(np.radians(stops[0]["lat"].as_py()))
+    # Positions are complex numbers, metres east plus metres north times i.
+    fixes, places = (
+        rows.values.field(lon).to_numpy() * east_m + 1j * rows.values.field("lat").to_numpy() * METRES_PER_LAT_DEGREE
+        for rows, lon in ((track, "lon"), (stops, "lng"))
+    )
+    # Even states are stops, odd ones the hops between them.
+    kind = np.arange(2 * len(places) - 1) % 2
+    starts = np.repeat(places, 2)[:-1]
+    hops = np.repeat(places, 2)[1:] - starts
+    offsets = fixes - starts[:, None]
+    shares = np.clip((offsets * hops.conj()[:, None]).real / np.maximum(np.abs(hops) ** 2, 1e-9)[:, None], 0, 1)
+    scatters = np.abs(offsets - shares * hops[:, None]) / _SCATTER_M[kind, None]
+    return np.log1p(_PEAK_ODDS[kind, None] * np.exp(-0.5 * scatters**2)), shares
+
+
+def _path(track: pa.ListScalar, stops: pa.ListScalar, ends: list[int] | None) -> dict:
+    """A block's part of the best path: its score, and a summary of the supporting fixes in each state."""
+    gains, shares = _gains(track, stops)
+    score, path = best_path(gains, _SKIP_COST, ends)
+    times = track.values.field("t_ms").to_numpy()
+    steps = np.flatnonzero(gains[path, np.arange(len(path))] >= _MIN_SUPPORT)
+    stays = []
+    for state in np.unique(path[steps]):
+        own = steps[path[steps] == state]
+        # Progress in stops: a whole number at a stop, and strictly between two of them on a hop.
+        progress = state // 2 + state % 2 * np.clip(shares[state, own], 0.01, 0.99)
+        stays.append((state, times[own[0]], progress[0], times[own[-1]], progress.max(), len(own)))
+    return {"score": score, "stays": stays}
+
+
+def _paths(tracks: pa.Array, lists: pa.Array, ends: pa.Array) -> pa.Array:
+    return pa.array(list(map(_path, tracks, lists, ends.to_pylist())), _PATH)
+
+
+def _matrices(tracks: pa.Array, lists: pa.Array) -> pa.Array:
+    matrices = [block_matrix(gains, _SKIP_COST).ravel() for gains, _ in map(_gains, tracks, lists)]
+    return pa.array(matrices, pa.list_(pa.float64()))
+
+
+def _squares(pack: pa.ListScalar) -> np.ndarray:
+    states = round(len(pack[0]) ** 0.5)
+    return pack.values.flatten().to_numpy().reshape(-1, states, states)
+
+
+def _pack_matrices(packs: pa.Array) -> pa.Array:
+    return pa.array([chained(_squares(pack)).ravel() for pack in packs], pa.list_(pa.float64()))
+
+
+def _member_ends(packs: pa.Array, ends: pa.Array) -> pa.Array:
+    return pa.array(list(map(block_ends, map(_squares, packs), ends.to_pylist())), pa.list_(pa.list_(pa.int32())))

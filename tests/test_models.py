@@ -1,6 +1,7 @@
 """The models, by their accuracy on held-out runs and on tracks whose truth is known."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations_with_replacement, pairwise
 from statistics import fmean, median
 
@@ -8,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopwise.models import devices, lateness, progress, travel_time
+from stopwise.models import devices, lateness, progress, travel_time, viterbi
 from stopwise.queries.models import DEFAULT_CUT_MS as CUT_MS
 from tests.bruteforce.basics import extend, groups
 from tests.bruteforce.chain import LINK, TRIP
 from tests.compare import assert_same_rows, rows_of
-from tests.town import spot, straight_line
+from tests.town import START, report_time, spot, straight_line
 
 
 def error_ratio(actual, predicted, constant, power=1):
@@ -107,18 +108,47 @@ def test_the_best_path_is_the_best_of_all_paths(seed):
         skipped = sum(max(b - a - 1, 0) for a, b in pairwise(path))
         return gains[list(path), range(len(path))].sum() - 0.5 * skipped
 
-    best, path = progress.best_path(gains, skip_cost=0.5)
+    best, path = viterbi.best_path(gains, skip_cost=0.5)
     assert list(path) == sorted(path) and score(path) == pytest.approx(best)
     assert best == pytest.approx(max(map(score, combinations_with_replacement(range(len(gains)), gains.shape[1]))))
 
 
-def test_a_jump_back_and_a_missed_stop_do_not_derail_the_most_likely_progress(spark):
-    places = [0, 1, 2, 0, 2, 4, 5]
+@pytest.mark.parametrize("seed", range(10))
+def test_blocks_of_steps_find_the_path_of_the_whole(seed):
+    gains = np.random.default_rng(seed).uniform(0, 3, (1 + seed, 40))
+    blocks = np.array_split(gains, 7, axis=1)
+    matrices = [viterbi.block_matrix(block, 0.5) for block in blocks]
+    parts = [viterbi.best_path(block, 0.5, ends)[1] for block, ends in zip(blocks, viterbi.block_ends(matrices))]
+    best, path = viterbi.best_path(gains, 0.5)
+    assert np.array_equal(np.concatenate(parts), path) and viterbi.chained(matrices).max() == pytest.approx(best)
+
+
+def likely_stops(spark, fixes):
+    """The most likely stops of one trip on a straight line, from its positions and times."""
     points = spark.createDataFrame(
-        [("m", 0, "L", 1, *spot(place), 60_000 * n) for n, place in enumerate(places)],
+        [("m", 0, "L", 1, *position, t_ms) for position, t_ms in fixes],
         "monitor_id string, session_ms bigint, line_no string, trip_no int, lon double, lat double, t_ms bigint",
     )
-    result = progress.most_likely_stops(points, straight_line(spark, ["m"]).stops)
+    return progress.most_likely_stops(points, straight_line(spark, ["m"]).stops)
+
+
+def test_outliers_in_the_same_second_leave_every_stop_seen(spark):
+    fixes = [(spot(place + away, away), 60_000 * place) for place in range(6) for away in (0, -9, 9)]
+    expected = [(place + 1, 60_000 * place, True) for place in range(6)]
+    assert_same_rows(likely_stops(spark, fixes).select("stop_seq", "t_ms", "seen"), expected)
+
+
+def test_a_long_trip_in_many_blocks_gets_the_stops_that_it_gets_whole(spark, configure):
+    places = [0, 0.4, 1, 1.6] + [2, 2, 2, 0, 2, 5] * 40 + [2.4, 3.6, 4, 4.4, 5]
+    fixes = [(spot(place), 30_000 * n) for n, place in enumerate(places)]
+    whole = rows_of(likely_stops(spark, fixes))
+    configure("spark.stopwise.maxGroupRows", 6)
+    assert len(whole) == 6
+    assert_same_rows(likely_stops(spark, fixes), whole)
+
+
+def test_a_jump_back_and_a_missed_stop_do_not_derail_the_most_likely_progress(spark):
+    result = likely_stops(spark, [(spot(place), 60_000 * n) for n, place in enumerate([0, 1, 2, 0, 2, 4, 5])])
     minutes = {1: 0, 2: 1, 3: 4, 4: 4.5, 5: 5, 6: 6}
     expected = [(0, seq, int(minute * 60_000), seq != 4) for seq, minute in minutes.items()]
     assert_same_rows(result.select("direction", "stop_seq", "t_ms", "seen"), expected)
@@ -157,18 +187,28 @@ def test_the_whole_fleet_under_one_id_is_sorted_back_into_its_buses(sample):
     assert sum(track.total() for track in tracks if track.total() >= 30) > 0.9 * len(found)
 
 
-def test_tracks_bridge_a_lost_report_and_a_wrapping_counter_but_not_a_doubt(spark):
-    # Tracker, counter, second, and place in stops along a street.
-    west = [("shared", "254", 0, 0), ("shared", "255", 20, 0.3), ("shared", "1", 59, 0.9)]
-    east = [("shared", "254", 0, 50), ("shared", "255", 20, 50.3)]
-    doubtful = [("shared", "7", 0, 90), ("shared", "7", 1, 90), ("shared", "8", 20, 90), ("shared", "x", 30, 90)]
-    reports = [*west, *east, *doubtful, west[1], ("alone", "1", 0, 0), ("alone", "2", 20, 0.3), (None, None, 0, 0)]
+def tracks_of(spark, reports):
+    """The track of each report, given as tracker, counter, second, and place in stops along a street."""
     records = spark.createDataFrame(
         [
-            (number, tracker, counter, f"Mar 1, 2024 8:00:{second:02} AM", *map(str, spot(place)))
+            (number, tracker, counter, report_time(START + timedelta(seconds=second)), *map(str, spot(place)))
             for number, (tracker, counter, second, place) in enumerate(reports)
         ],
         "record_id bigint, monitor_id string, data_sequence string, send_date string, lon string, lat string",
     )
-    tracks = devices.device_tracks(records).select("record_id", "track_id")
-    assert_same_rows(tracks, enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8]))
+    return devices.device_tracks(records).select("record_id", "track_id")
+
+
+def test_an_id_that_is_shared_on_one_day_in_thirty_is_split_even_where_two_buses_stand_close(spark):
+    shared_day = [("id", str(n), 60 * n, place) for n in range(5) for place in (0, 0.3, 50)]
+    other_days = [("id", str(n), 86_400 * day + 60 * n, 0) for day in range(1, 30) for n in range(5)]
+    expected = [0, 1, 2] * 5 + [number - number % 5 for number in range(15, 160)]
+    assert_same_rows(tracks_of(spark, shared_day + other_days), enumerate(expected))
+
+
+def test_tracks_bridge_a_lost_report_and_a_wrapping_counter_but_not_a_doubt(spark):
+    west = [("shared", "254", 0, 0), ("shared", "255", 20, 0.3), ("shared", "1", 59, 0.9)]
+    east = [("shared", "254", 0, 50), ("shared", "255", 20, 50.3)]
+    doubtful = [("shared", "7", 0, 90), ("shared", "7", 1, 90), ("shared", "8", 20, 90), ("shared", "x", 30, 90)]
+    reports = [*west, *east, *doubtful, west[1], ("alone", "1", 0, 0), ("alone", "2", 20, 0.3), (None, None, 0, 0)]
+    assert_same_rows(tracks_of(spark, reports), enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8]))
