@@ -5,6 +5,7 @@ tiles around each position, and an equality join on the tile finds the candidate
 map grid.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,16 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.evaluation import computed_once
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE, distance_m
+from stopwise.operators.joins import lookup
+from stopwise.operators.lineage import materialize
 
 _TILE = ["tile_row", "tile_column"]
 
+# A degree is nowhere longer than this. The first boxes are about 50 m wide, and the last less than a micrometre.
+_LONGEST_DEGREE_M = 111_700
+_FIRST_BOX_LEVEL, _BOX_LEVEL_STEP, _LAST_BOX_LEVEL = 11, 2, 39
+_FEW_POSITIONS = 32
+
 
 def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair ``points`` (``lon``, ``lat``) with ``places`` (``place_lon``, ``place_lat``) and add ``metres``.
@@ -28,15 +36,58 @@ def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: S
 def nearby_sites(positions: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of sites ``a`` < ``b`` whose closest positions are ``metres`` apart, if that is within the radius.
 
-    ``positions`` has a ``site``, ``lon`` and ``lat``. It is read several times, so it should be materialized. A
-    position first meets the sites around it and only then their positions, so the positions of a large site are
-    never paired with each other.
+    ``positions`` has a ``site``, ``lon`` and ``lat``. It is read several times, so it should be materialized. A site's
+    positions are gathered into small boxes, and boxes are paired first. Two boxes are dropped if their bounds show
+    that they can't hold their sites' closest positions. Crowded pairs are cut into smaller boxes and tried again, so
+    two large sites never have all their positions paired.
     """
-    points = _in_own_tile(positions.selectExpr("site AS a", "lon", "lat"), radius_m)
-    places = _in_nine_tiles(positions.selectExpr("site AS b", "lon AS place_lon", "lat AS place_lat"), radius_m)
-    site_in_tile = [*_TILE, "b"]
-    candidates = points.join(places.select(*site_in_tile).distinct(), _TILE).where("a < b").join(places, site_in_tile)
-    return _close_enough(candidates, radius_m).groupBy("a", "b").agg(F.min("metres").alias("metres"))
+    level = _FIRST_BOX_LEVEL
+    boxes = materialize(_boxes(positions, level))
+    diagonal_m = math.sqrt(2) * _LONGEST_DEGREE_M / 2**level
+    pairs = within_distance(
+        boxes.selectExpr("site AS a", "box AS box_a", "box.lon", "box.lat"),
+        boxes.selectExpr("site AS b", "box AS box_b", "box.lon AS place_lon", "box.lat AS place_lat"),
+        radius_m + 2 * diagonal_m,
+    ).where("a < b")
+    while True:
+        pairs = materialize(pairs.select("a", "b", "box_a", "box_b", "metres"))
+        closest = pairs.groupBy("a", "b").agg(F.least(F.min("metres"), F.lit(radius_m)).alias("closest_m"))
+        pairs = lookup(pairs, closest, ["a", "b"]).where("metres - box_a.reach_m - box_b.reach_m <= closest_m")
+        crowded = pairs.where(f"least(box_a.positions, box_b.positions) > {_FEW_POSITIONS}")
+        is_last = level >= _LAST_BOX_LEVEL or crowded.isEmpty()
+        if is_last:
+            inner = positions.selectExpr("site", "struct(lon, lat) AS box")
+        else:
+            inner = materialize(_boxes(positions, level + _BOX_LEVEL_STEP))
+        pairs = _opened(_opened(pairs, inner, "a", level), inner, "b", level)
+        pairs = computed_once(pairs, metres=distance_m("box_a.lon", "box_a.lat", "box_b.lon", "box_b.lat"))
+        if is_last:
+            return pairs.where(F.col("metres") <= radius_m).groupBy("a", "b").agg(F.min("metres").alias("metres"))
+        level += _BOX_LEVEL_STEP
+
+
+def _square(lon: str, lat: str, level: int) -> Column:
+    """The square with sides of ``2 ** -level`` degrees that holds a position."""
+    return F.array(F.floor(F.col(lon) * 2.0**level), F.floor(F.col(lat) * 2.0**level))
+
+
+def _boxes(positions: DataFrame, level: int) -> DataFrame:
+    """A ``box`` for each ``site`` and square: one of its ``positions``, and how far the others can be from that."""
+    reach_m = f"hypot(max(lon) - min(lon), max(lat) - min(lat)) * {_LONGEST_DEGREE_M}"
+    one = "min(lon) AS lon, min(struct(lon, lat)).lat AS lat"
+    return (
+        positions.groupBy("site", _square("lon", "lat", level))
+        .agg(F.expr(f"struct({one}, {reach_m} AS reach_m, count(*) AS positions) AS box"))
+        .select("site", "box")
+    )
+
+
+def _opened(pairs: DataFrame, inner: DataFrame, side: str, level: int) -> DataFrame:
+    """The pairs with the box on one side replaced by each of the inner boxes that it holds."""
+    box = f"box_{side}"
+    held = inner.select(F.col("site").alias(side), _square("box.lon", "box.lat", level).alias("square"), "box")
+    outer = pairs.withColumn("square", _square(f"{box}.lon", f"{box}.lat", level)).drop(box)
+    return outer.join(held, [side, "square"]).drop("square").withColumnRenamed("box", box)
 
 
 def _tile_row(lat: str, radius_m: float) -> Column:

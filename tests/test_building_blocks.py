@@ -141,6 +141,15 @@ def test_a_site_with_very_many_positions_is_paired_by_its_closest(spark):
     assert_same_rows(pairs, [("east", "hub", east_m), ("hub", "west", west_m)])
 
 
+def test_two_neighbouring_sites_with_very_many_positions_are_paired_without_pairing_those(spark):
+    def square(site, east_edge):
+        lon, lat = f"{east_edge}D - id % 300 * 1e-6D AS lon", "31.2D + id DIV 300 * 1e-6D AS lat"
+        return spark.range(90_000).selectExpr(f"'{site}' AS site", lon, lat)
+
+    pairs = nearby_sites(square("west", 121.5).union(square("east", 121.501).withColumn("lat", F.col("lat") + 0.001)), 400)
+    assert_same_rows(pairs, [("east", "west", vincenty(121.5, 31.200299, 121.500701, 31.201))])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     order = list(range(120))
     random.Random(7).shuffle(order)
