@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import DAY_MS, HOUR_MS, floor_ms, utc_date
+from stopwise.operators.driving import DRIVE_ID
 from stopwise.operators.graphs import cheapest_journeys, component_roots, earliest_arrivals
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import LIST_ORDER, STOP_LIST
 from stopwise.operators.proximity import nearby_sites
 from stopwise.operators.quantiles import percentiles
-from stopwise.operators.trips import TRIP_ID
 
 
 def _lines_per_name(stops: DataFrame) -> LookupTable:
@@ -100,17 +100,18 @@ def travel_times(runs: DataFrame, stops: DataFrame) -> DataFrame:
     return journeys.selectExpr("stop_name", "hub", "cost AS travel_ms", "int(hops) AS hops")
 
 
-def journey_times(arrivals: DataFrame, stops: DataFrame, start_hour: int) -> DataFrame:
+def journey_times(driven_calls: DataFrame, stops: DataFrame, start_hour: int) -> DataFrame:
     """How long a rider who got to the hub at that UTC hour of each date needed to reach each stop, waits included.
 
-    The rider takes the buses that really ran. A stop that couldn't be reached on that date has no row.
+    The rider takes the buses that really ran, as far as they went. A stop that couldn't be reached has no row.
     """
-    calls = arrivals.select(
-        floor_ms("t_ms", DAY_MS).alias("day"),
-        F.struct(*TRIP_ID).alias("trip"),
-        F.col("arrival_no").alias("place"),
+    calls = driven_calls.select(
+        floor_ms("arrive_ms", DAY_MS).alias("day"),
+        F.struct(*DRIVE_ID).alias("trip"),
+        F.col("stop_seq").alias("place"),
         F.col("stop_name").alias("node"),
-        "t_ms",
+        F.col("arrive_ms").alias("t_ms"),
+        "depart_ms",
     )
     calls, hubs = materialize(calls), LookupTable.of(components(stops).selectExpr("stop_name AS node", "hub"))
     start_ms = F.col("day") + start_hour * HOUR_MS

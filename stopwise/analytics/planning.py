@@ -14,17 +14,13 @@ from stopwise.operators.trips import TRIP_ID
 _STOP = [*STOP_LIST, "stop_seq", "stop_name"]
 
 
-def service_spans(arrivals: DataFrame) -> DataFrame:
-    """The first and last bus that was seen at each stop on each date, and how many trackers served it."""
-    return (
-        arrivals.where(F.col("source") == "observed")
-        .groupBy(*_STOP, utc_date("t_ms").alias("service_date"))
-        .agg(
-            F.min("t_ms").alias("first_ms"),
-            F.max("t_ms").alias("last_ms"),
-            F.count("*").alias("arrivals"),
-            F.count_distinct("monitor_id").alias("buses"),
-        )
+def service_spans(calls: DataFrame) -> DataFrame:
+    """The first and last call of a driven trip at each stop on each date, and how many trackers served the stop."""
+    return calls.groupBy(*_STOP, utc_date("depart_ms").alias("service_date")).agg(
+        F.min("depart_ms").alias("first_ms"),
+        F.max("depart_ms").alias("last_ms"),
+        F.count("*").alias("arrivals"),
+        F.count_distinct("monitor_id").alias("buses"),
     )
 
 
@@ -40,17 +36,16 @@ def service_gaps(headways: DataFrame, factor: float = 3, min_ms: int = 10 * MINU
     )
 
 
-def observed_timetable(timed_trips: DataFrame) -> DataFrame:
-    """The time from the first stop to every stop, by hour of departure, as a basis for a schedule.
+def observed_timetable(drives: DataFrame) -> DataFrame:
+    """The time from leaving the first stop to reaching each stop, by hour of departure, as a basis for a schedule.
 
-    Half of the trips reach a stop within ``p50_ms`` and most within ``p85_ms``. Only trips that have a time at
-    the start of their list count, and each counts for a stop when it first gets there.
+    Half of the trips reach a stop within ``p50_ms`` and most within ``p85_ms``. Only trips that were seen to leave
+    the start of their list count, and only as far as they really went.
     """
-    first_calls = "filter(arrivals, (arrival, i) -> array_position(arrivals.stop_seq, arrival.stop_seq) = i + 1)"
     offsets = (
-        timed_trips.where("arrivals[0].stop_seq = first_seq")
-        .selectExpr(*STOP_LIST, "arrivals[0].t_ms AS departure_ms", f"inline({first_calls})")
-        .withColumns({"hour": utc_hour("departure_ms"), "offset_ms": F.col("t_ms") - F.col("departure_ms")})
+        drives.where("from_start")
+        .selectExpr(*STOP_LIST, "start_ms", "inline(calls)")
+        .withColumns({"hour": utc_hour("start_ms"), "offset_ms": F.col("arrive_ms") - F.col("start_ms")})
     )
     return percentiles(offsets, [*_STOP, "hour"], "offset_ms", {"p50_ms": 50, "p85_ms": 85}, "trips")
 
@@ -110,11 +105,15 @@ def peak_buses(trips: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_utilisation(sessions: DataFrame, trips: DataFrame) -> DataFrame:
-    """The share of its working time that each bus spent on trips. A session counts for the date it starts on."""
+def vehicle_utilisation(sessions: DataFrame, drives: DataFrame) -> DataFrame:
+    """The share of its working time that each bus spent driving trips. A session counts for the date it starts on.
+
+    Layovers are not part of a trip, and time in which two trips overlap counts once.
+    """
+    driving_ms = "greatest(end_ms - greatest(start_ms, busy_until_ms), 0) AS trip_ms"
     times = union(
         sessions.selectExpr("monitor_id", "session_ms", "end_ms - session_ms AS working_ms"),
-        trips.selectExpr("monitor_id", "session_ms", "end_ms - start_ms AS trip_ms"),
+        drives.selectExpr("monitor_id", "session_ms", driving_ms),
     )
     return (
         times.groupBy("monitor_id", utc_date("session_ms").alias("service_date"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import HOUR_MS, MINUTE_MS, floor_ms, utc_date, utc_hour
 from stopwise.operators.headways import APPROACH, within_dates
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import lookup, union
 from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
 from stopwise.operators.ordered import OrderedGroups, after, before, greatest_before
@@ -107,15 +107,23 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
     """The wait from each line's arrivals to the next bus of every other line at the same stop.
 
     Arrivals are never paired with each other. Each is placed once on the timeline of every line at its
-    stop. There it is either one of that line's buses or a rider who looks ahead for the next one.
+    stop. There it is either one of that line's buses or a rider who looks ahead for the next one. The timelines
+    are cut into slots as long as the longest wait, each of which ends with the first bus of the next slot. Their
+    sizes follow from the stop's arrivals, so the timelines are not stored to be counted.
     """
     moments = materialize(
         arrivals.groupBy("stop_name", F.col("line_no").alias("from_line"), "t_ms").agg(F.count("*").alias("arrivals"))
-    )
+    ).withColumn("slot_ms", floor_ms("t_ms", max_wait_ms))
     lines = moments.selectExpr("stop_name", "from_line AS to_line").distinct()
-    timelines = lookup(moments, lines, ["stop_name"]).selectExpr("*", "from_line = to_line AS is_bus")
+    next_buses = (
+        moments.groupBy("stop_name", "from_line", (F.col("slot_ms") - max_wait_ms).alias("slot_ms"))
+        .agg(F.min("t_ms").alias("t_ms"))
+        .withColumn("to_line", F.col("from_line"))
+    )
+    timelines = union(lookup(moments, lines, ["stop_name"]), next_buses).selectExpr("*", "from_line = to_line AS is_bus")
+    sizes = moments.groupBy("stop_name", "slot_ms").count()
     return (
-        OrderedGroups.of(timelines, ["stop_name", "to_line"], ["t_ms", "is_bus"])
+        OrderedGroups.of(timelines, ["stop_name", "slot_ms", "to_line"], ["t_ms", "is_bus"], sizes=sizes)
         .window(bus_ms=after("IF(is_bus, t_ms, NULL)"))
         .rows.where("NOT is_bus")
         .selectExpr("*", f"IF(bus_ms - t_ms <= {max_wait_ms}, arrivals, 0) AS connected")

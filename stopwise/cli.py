@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.jobs import assignments, gtfs, network_model
+from stopwise.jobs import archiving, assignments, delivery, gtfs, network_model
 from stopwise.jobs.backfill import backfill
 from stopwise.jobs.daily import run_day
 from stopwise.jobs.ingest import ingest_day
@@ -17,30 +17,30 @@ from stopwise.plans.archive import Archive
 from stopwise.plans.network import Network
 from stopwise.queries import models, network, pings, planning, service, trips
 from stopwise.rules import DEFAULT_RULES, Rules
-from stopwise.session import session_builder
+from stopwise.session import apply_defaults, session_builder
 from stopwise.sinks import DayStore
-from stopwise.sinks.database import DatabaseStore
+from stopwise.sinks.database import DatabaseStore, ExistingTables
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sinks.text import TextStore
 from stopwise.sources.database import Database
 from stopwise.sources.folders import watch_days
 from stopwise.sources.schemas import ASSIGNMENT_CHANGES, BUS_FLEET, BUS_STOPS
-from stopwise.streaming import fleet, intake
+from stopwise.streaming import boards, fleet, intake
 from stopwise.streaming import trips as live_trips
 from stopwise.streaming.feed import read_feed
 
 QUERY_MODULES = (pings, network, trips, service, planning, models)
 
 _STREAMS = {
-    "folders": lambda store, network, rules: intake.FolderIngest(store),
-    "intake": lambda store, network, rules: intake.PingIntake(store),
-    "positions": lambda store, network, rules: fleet.LatestPositions(store, network),
-    "activity": lambda store, network, rules: fleet.LineActivity(store, network),
+    "folders": lambda store, network, rules: intake.FolderIngest(store, rules),
+    "intake": lambda store, network, rules: intake.PingIntake(store, rules),
+    "positions": fleet.LatestPositions,
+    "activity": fleet.LineActivity,
     "sessions": lambda store, network, rules: fleet.VehicleSessions(store, rules),
-    "signal-loss": lambda store, network, rules: fleet.SignalLoss(store),
+    "signal-loss": lambda store, network, rules: fleet.SignalLoss(store, rules),
     "arrivals": live_trips.StopArrivals,
-    "headways": live_trips.HeadwayBoard,
-    "delays": live_trips.LinkDelays,
+    "headways": boards.HeadwayBoard,
+    "delays": boards.LinkDelays,
 }
 
 
@@ -55,7 +55,8 @@ def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _rules(arguments: Namespace) -> Rules:
-    return Rules(cell_size_m=arguments.cell_size, delay_factor=arguments.delay_factor)
+    options = {"time_zone": arguments.time_zone, "keep_open": arguments.keep_open}
+    return Rules(cell_size_m=arguments.cell_size, delay_factor=arguments.delay_factor, **options)
 
 
 def _database(arguments: Namespace) -> Database:
@@ -93,13 +94,27 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Store a day folder's pings and quarantine its bad lines."""
-    ingest_day(arguments.folder, _output(spark, arguments))
+    ingest_day(arguments.folder, _output(spark, arguments), arguments.time_zone)
+
+
+def _archive(spark: SparkSession, arguments: Namespace) -> None:
+    """Add a day folder's records to the archive in --output, each of them once."""
+    archiving.add_day(arguments.folder, _output(spark, arguments))
 
 
 def _daily(spark: SparkSession, arguments: Namespace) -> None:
     """Store waittime and missrate for one day folder."""
-    output, results = _output(spark, arguments), _results(spark, arguments)
-    run_day(arguments.folder, _network(spark, arguments), output, arguments.delay_factor, results=results)
+    if arguments.append and (arguments.text or not arguments.database):
+        raise ValueError("--append needs --database, and can't be combined with --text")
+    run_day(
+        arguments.folder,
+        _network(spark, arguments),
+        _output(spark, arguments),
+        arguments.delay_factor,
+        time_zone=arguments.time_zone,
+        keep_open=arguments.keep_open,
+        results=ExistingTables(spark, _database(arguments)) if arguments.append else _results(spark, arguments),
+    )
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -128,8 +143,16 @@ def _assignments(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _gtfs(spark: SparkSession, arguments: Namespace) -> None:
-    """Export an archive folder's matched trips as GTFS tables."""
-    gtfs.export_feed(Archive(spark, arguments.folder).plan, arguments.output)
+    """Export an archive folder's driven trips as GTFS tables."""
+    agency = gtfs.Agency(arguments.agency_name, arguments.agency_url)
+    gtfs.export_feed(Archive(spark, arguments.folder).plan, arguments.output, agency)
+    if arguments.zip:
+        gtfs.pack_feed(spark, arguments.output, arguments.zip)
+
+
+def _delivery(spark: SparkSession, arguments: Namespace) -> None:
+    """Store an archive folder's daily report of planned against driven trips."""
+    delivery.report_delivery(Archive(spark, arguments.folder), _output(spark, arguments))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -146,14 +169,17 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    output, matching, results = (ArgumentParser(add_help=False) for _ in range(3))
+    output, clocks, results = (ArgumentParser(add_help=False) for _ in range(3))
+    clocks.add_argument("--time-zone", default=DEFAULT_RULES.time_zone, help="of the trackers, as a name or an offset")
+    matching = ArgumentParser(add_help=False, parents=[clocks])
     output.add_argument("--output", required=True, help="folder for the job's tables")
     source = matching.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with bus_stops.parquet and bus_fleet.parquet")
     source.add_argument("--network-model", help="folder that the build-network command has filled")
-    source.add_argument("--database", type=Path, help="JSON file with the url and properties of a database")
+    source.add_argument("--database", type=Path, help="JSON file with the url, properties and table names of a database")
     matching.add_argument("--delay-factor", type=float, default=DEFAULT_RULES.delay_factor)
     matching.add_argument("--cell-size", type=float, default=DEFAULT_RULES.cell_size_m, help="in metres")
+    matching.add_argument("--keep-open", action="store_true", help="also match each session's unfinished last trip")
     results.add_argument("--text", help="folder that gets the two tables as CSV, instead of the database or --output")
 
     parser = ArgumentParser(prog="stopwise", description="Bus service analytics on Spark.")
@@ -169,13 +195,21 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=archive_queries(), metavar="name")
     query.add_argument("data_dir", help="folder with the archive's Parquet tables")
     query.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
-    command("ingest", _ingest, output).add_argument("folder")
-    command("daily", _daily, matching, output, results).add_argument("folder")
+    command("ingest", _ingest, clocks, output).add_argument("folder")
+    command("archive", _archive, output).add_argument("folder")
+    daily = command("daily", _daily, matching, output, results)
+    daily.add_argument("folder")
+    daily.add_argument("--append", action="store_true", help="add to the database's own tables, which have no file_day")
     command("backfill", _backfill, matching, output, results).add_argument("folder")
     command("restate", _restate, matching, output).add_argument("folder")
     command("build-network", _build_network, matching, output)
     command("assignments", _assignments, output).add_argument("folder")
-    command("gtfs", _gtfs, output).add_argument("folder")
+    command("delivery", _delivery, output).add_argument("folder")
+    feed = command("gtfs", _gtfs, output)
+    feed.add_argument("folder")
+    feed.add_argument("--agency-name", default=gtfs.Agency.name)
+    feed.add_argument("--agency-url", default=gtfs.Agency.url)
+    feed.add_argument("--zip", help="new zip file that journey planners can load")
     stream = command("stream", _stream, matching, output)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("folder")
@@ -193,7 +227,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in archive_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
+    spark = SparkSession.getActiveSession()
+    if not spark:
+        spark = session_builder().getOrCreate()
+        apply_defaults(spark)
     try:
-        arguments.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments)
+        arguments.run(spark, arguments)
     except (ValueError, FileNotFoundError) as mistake:
         parser.error(str(mistake))

@@ -1,8 +1,12 @@
 """Strict readers for the text that trackers send. Anything malformed becomes null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stopwise.functions.times import UTC, instant_ms
+
 # A plain cast would also let 'NaN', '12f' and hexadecimal through.
 _DECIMAL_CHARACTERS = r"^[0-9. eE+-]*+\z"
 
@@ -10,6 +14,15 @@ _DECIMAL_CHARACTERS = r"^[0-9. eE+-]*+\z"
 _REPORT_TIME = r"^[A-Za-z]{3} \d\d?, (?!0000)\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]\z"
 _REPORT_TIME_FORMAT = "MMM d, yyyy h:mm:ss a"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MEMBER = "end_of_line"
+_NUMERIC_MEMBER = r'"\s*:\s*[-0-9]'
+# Everything from the end of the last match up to the next number outside a string, and then that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+
 
 def decimal_number(text: str) -> Column:
     """Read a finite decimal number. A sign, an exponent and surrounding spaces are allowed."""
@@ -18,7 +31,23 @@ def decimal_number(text: str) -> Column:
     return F.expr(f"nanvl({number} + ({number} - {number}), NULL)")
 
 
-def report_time_ms(text: str) -> Column:
-    """Read a report time as UTC epoch milliseconds, whatever the session's time zone is."""
-    instant = f"try_to_timestamp({text} || 'Z', '{_REPORT_TIME_FORMAT}X')"
-    return F.expr(f"IF({text} RLIKE r'{_REPORT_TIME}', unix_millis({instant}), NULL)")
+def report_time_ms(text: str, time_zone: str = UTC) -> Column:
+    """Read a report time of the given zone as epoch milliseconds, whatever the session's time zone is."""
+    wall_ms = f"unix_millis(try_to_timestamp({text} || 'Z', '{_REPORT_TIME_FORMAT}X'))"
+    return F.expr(f"IF({text} RLIKE r'{_REPORT_TIME}', {instant_ms(wall_ms, time_zone)}, NULL)")
+
+
+def json_object(text: str, members: Sequence[str]) -> Column:
+    """Read text that is exactly one JSON object, as a struct of these members' texts. A number keeps its spelling."""
+    line = F.col(text)
+    # The parser would write 1.50 as 1.5, so numbers are put in quotes first.
+    quoted = F.when(line.rlike(_NUMERIC_MEMBER), F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')).otherwise(line)
+    # The parser stops after one value, so the line goes into an array before an end mark. A line could close that
+    # array and supply a mark of its own, but not one that holds the line's hash.
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_MEMBER}":"'), F.md5(line), F.lit('"}]'))
+    schema = ", ".join(f"{member}: string" for member in (*members, _END_MEMBER))
+
+    def only_object(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END_MEMBER] == F.md5(line)), F.get(values, 0))
+
+    return F.transform(F.array(F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)), only_object)[0]

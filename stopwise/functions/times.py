@@ -1,4 +1,7 @@
-"""UTC calendar fields of epoch milliseconds. None depends on the session's time zone."""
+"""Calendar fields of epoch milliseconds. None depends on the session's time zone."""
+
+import re
+import zoneinfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +10,30 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+UTC = "UTC"
+_FIXED_ZONE = re.compile(r"UTC|(UTC|GMT)?[+-]([0-9]|(0[0-9]|1[0-7])(:[0-5][0-9])?)")
+
+
+def check_time_zone(zone: str) -> str:
+    """Return a zone's name, such as ``Asia/Shanghai``, or its offset, such as ``UTC+08:00``. Refuse anything else."""
+    if not isinstance(zone, str) or not (_FIXED_ZONE.fullmatch(zone) or zone in zoneinfo.available_timezones()):
+        raise ValueError(f"not the name or offset of a time zone: {zone!r}")
+    return zone
+
+
+def wall_clock_ms(t_ms: str, zone: str) -> str:
+    """SQL for what a zone's clocks show at an instant. Its UTC hour and date are the zone's own."""
+    return _shifted("from_utc_timestamp", t_ms, zone)
+
+
+def instant_ms(wall_ms: str, zone: str) -> str:
+    """SQL for the instant at which a zone's clocks show a time. If they show it twice, it is the first."""
+    return _shifted("to_utc_timestamp", wall_ms, zone)
+
+
+def _shifted(function: str, t_ms: str, zone: str) -> str:
+    return t_ms if zone == UTC else f"unix_millis({function}(timestamp_millis({t_ms}), '{check_time_zone(zone)}'))"
+
 
 def floor_ms(t_ms: str, width_ms: int) -> Column:
     """The start of the period of the given width that holds the time."""

@@ -35,9 +35,9 @@ def backfill(
     for folder in day_folders(store.spark, root):
         day = file_day(folder)
         if day not in finished:
-            pings = decode_day(folder, store)
+            pings = decode_day(folder, store, rules.time_zone)
             store_results(TripPlan(pings, network, rules), day, results)
-            store.replace_day(RUN_LOG, day, _log_entry(pings, store, results, day))
+            store.store_day(RUN_LOG, day, _log_entry(pings, store, results, day))
     return store.read(RUN_LOG)
 
 

@@ -1,19 +1,23 @@
 """The service as it was really run, in the tables of the General Transit Feed Specification (GTFS).
 
-Journey planners and accessibility tools read that format. Each table is a folder of CSV files with headers.
-The operator adds its own agency table.
+Journey planners and accessibility tools read that format. Spark writes each table as a folder of CSV files, and
+``pack_feed`` then makes the single zip file that those tools load.
 """
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import DAY_MS, floor_ms, utc_date
+from stopwise.functions.times import DAY_MS, UTC, floor_ms, utc_date
+from stopwise.operators.driving import DRIVE_ID
 from stopwise.operators.network import BACK, OUTWARD, STOP_LIST
-from stopwise.operators.trips import TRIP_ID
 from stopwise.plans.trips import TripPlan
 from stopwise.sinks.text import read_text, write_text
+from stopwise.sources.folders import entries, locate
 from stopwise.sources.schemas import Table
 
+AGENCY = Table("agency", "agency_name string, agency_url string, agency_timezone string")
 ROUTES = Table("routes", "route_id string, route_short_name string, route_type int")
 STOPS = Table("stops", "stop_id string, stop_name string, stop_lat double, stop_lon double")
 CALENDAR_DATES = Table("calendar_dates", "service_id string, date string, exception_type int")
@@ -22,24 +26,38 @@ STOP_TIMES = Table(
     "stop_times",
     "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int, timepoint int",
 )
+TABLES = (AGENCY, ROUTES, STOPS, CALENDAR_DATES, TRIPS, STOP_TIMES)
 
 # GTFS codes for a bus route and for a date on which a service runs.
 _BUS, _RUNS_ON_DATE = 3, 1
 
 
-def export_feed(plan: TripPlan, root: str) -> None:
-    """Replace the feed under ``root`` by the plan's matched trips. Times are UTC."""
+@dataclass(frozen=True)
+class Agency:
+    """Who runs the service. The defaults are placeholders that keep a feed valid."""
+
+    name: str = "Bus operator"
+    url: str = "https://example.org"
+
+
+def export_feed(plan: TripPlan, root: str, agency: Agency = Agency()) -> None:
+    """Replace the feed under ``root`` by the plan's driven trips. Times are UTC.
+
+    A block is one bus's work, so a trip that overlaps an earlier one of its session gets a block of its own.
+    """
     stops = plan.network.stops
-    trips = plan.keep("timed_trips").timed_trips.where("size(arrivals) > 1").withColumns(
+    overlaps = F.col("start_ms") < F.col("busy_until_ms")
+    trips = plan.drives.withColumns(
         {
             "route_id": _id("route", "line_no"),
-            "service_id": F.translate(utc_date("arrivals[0].t_ms").cast("string"), "-", ""),
-            "trip_id": _id("trip", *TRIP_ID),
+            "service_id": F.translate(utc_date("start_ms").cast("string"), "-", ""),
+            "trip_id": _id("trip", *DRIVE_ID),
             "direction_id": F.when(F.col("direction") == BACK, BACK).otherwise(OUTWARD),
-            "block_id": _id("block", "monitor_id", "session_ms"),
+            "block_id": _id("block", "monitor_id", "session_ms", F.when(overlaps, F.col("drive_no")).otherwise(0)),
         }
     )
     tables = {
+        AGENCY: stops.sparkSession.range(1, numPartitions=1).select(*map(F.lit, (*astuple(agency), UTC))),
         ROUTES: plan.network.lines.rows.select(_id("route", "line_no"), "line_no", F.lit(_BUS)),
         STOPS: stops.select(_id("stop", *STOP_LIST, "stop_seq"), "stop_name", "lat", "lng"),
         CALENDAR_DATES: trips.select("service_id").distinct().select("*", "service_id", F.lit(_RUNS_ON_DATE)),
@@ -50,21 +68,55 @@ def export_feed(plan: TripPlan, root: str) -> None:
         write_text(rows.toDF(*table.columns), f"{root}/{table.name}", header=True)
 
 
+def pack_feed(spark: SparkSession, root: str, path: str) -> None:
+    """Stream the files of an exported feed into a new zip file, with one text file and one header for each table."""
+    file_system, location = locate(spark, path)
+    package = spark._jvm.java.util.zip.ZipOutputStream(file_system.create(location, False))
+    try:
+        for table in TABLES:
+            package.putNextEntry(spark._jvm.java.util.zip.ZipEntry(f"{table.name}.txt"))
+            package.write(bytearray(",".join(table.columns).encode() + b"\n"))
+            for name in entries(spark, f"{root}/{table.name}"):
+                if name.endswith(".csv"):
+                    _copy_records(spark, f"{root}/{table.name}/{name}", package)
+    finally:
+        package.close()
+
+
+def _copy_records(spark: SparkSession, path: str, target: object) -> None:
+    """Copy all but the first line of a file to a Java stream."""
+    file_system, location = locate(spark, path)
+    source = file_system.open(location)
+    try:
+        source.readLine()
+        source.transferTo(target)
+    finally:
+        source.close()
+
+
 def read_feed_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """One table of an exported feed."""
     return read_text(spark, f"{root}/{table.name}", table, header=True)
 
 
-def _id(kind: str, *columns: str) -> Column:
+def _id(kind: str, *columns: Column | str) -> Column:
     """Only the first column may be free text, so that different values never give the same id."""
     return F.concat_ws(":", F.lit(kind), *columns)
 
 
 def _stop_times(trips: DataFrame) -> DataFrame:
     """Times count from the midnight before the trip's start, so they can pass 24:00. Seen ones are timepoints."""
-    calls = trips.select(
-        "trip_id", *STOP_LIST, floor_ms("arrivals[0].t_ms", DAY_MS).alias("midnight_ms"), F.posexplode("arrivals")
-    ).selectExpr("*", "col.*", "(col.t_ms - midnight_ms) DIV 1000 AS seconds")
-    clock = F.expr("format_string('%02d:%02d:%02d', seconds DIV 3600, seconds DIV 60 % 60, seconds % 60)")
-    is_timepoint = (F.col("source") == "observed").cast("int")
-    return calls.select("trip_id", clock, clock, _id("stop", *STOP_LIST, "stop_seq"), F.col("pos") + 1, is_timepoint)
+
+    def clock(t_ms: str) -> Column:
+        seconds = f"({t_ms} - midnight_ms) DIV 1000"
+        return F.expr(f"format_string('%02d:%02d:%02d', {seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60)")
+
+    calls = trips.select("trip_id", *STOP_LIST, floor_ms("start_ms", DAY_MS).alias("midnight_ms"), F.posexplode("calls"))
+    return calls.select("*", "col.*").select(
+        "trip_id",
+        clock("arrive_ms"),
+        clock("depart_ms"),
+        _id("stop", *STOP_LIST, "stop_seq"),
+        F.col("pos") + 1,
+        F.col("observed").cast("int"),
+    )

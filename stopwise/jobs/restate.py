@@ -31,9 +31,11 @@ def restate(folder: str, network: Network, store: ParquetStore, rules: Rules = D
     The dates are recomputed together in one plan, in which midnight ends a session. Other dates are
     neither read nor written. A folder that is delivered again replaces its own pings, so the dates of its
     earlier delivery count as touched too. The pings are stored last: until then a rerun touches the same dates.
+    The trackers' clocks are read in the rules' zone, but dates and hours here are always UTC.
     """
     day = file_day(folder)
-    pings = decode_day(folder, store).withColumns({"file_day": F.lit(day), "service_date": utc_date("t_ms")})
+    pings = decode_day(folder, store, rules.time_zone)
+    pings = pings.withColumns({"file_day": F.lit(day), "service_date": utc_date("t_ms")})
     touched = dates_in(pings) | set(store.partitions(DATED_PINGS, "service_date", parent=f"file_day={day}"))
     in_touched = F.col("service_date").cast("string").isin(list(touched))
     received = store.read(DATED_PINGS).where(in_touched & (F.col("file_day") != day)).unionByName(pings)

@@ -8,7 +8,7 @@ blocks don't wait for each other.
 A ``mark`` holds a state and a number of cuts in one whole number: ``cuts * states + state``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,12 @@ class Automaton:
 
 
 def cut(
-    groups: OrderedGroups, automaton: Automaton, start: str, fields: Sequence[str] = (), whole_from: int = 0
+    groups: OrderedGroups,
+    automaton: Automaton,
+    start: str,
+    fields: Sequence[str] = (),
+    whole_from: int = 0,
+    thin: Callable[[DataFrame], DataFrame] = lambda parts: parts,
 ) -> DataFrame:
     """One row per piece: the keys, ``piece_no`` from 0, the ``state`` it ends in and its ``members``.
 
@@ -51,20 +56,22 @@ def cut(
         groups: Rows with a ``symbol`` column, no two of which tie in the order.
         start: The state before a group's first row, as SQL over the keys.
         fields: Columns for the members to have, besides the order columns and ``symbol``.
-        whole_from: Pieces from this number on have all their members, so the rule must keep them short.
-            Earlier ones have only their last member and may be of any length.
+        whole_from: Pieces before this number have only their last member.
+        thin: A piece of a split group may be of any length. This gets its parts, one row for each ``BLOCK``, and
+            leaves in their ``members`` a bounded number for each piece. The piece also keeps its first and last.
     """
     whole, blocks = _pack(groups, ["symbol", *fields], f"{automaton.table}[member.symbol]", start, automaton.states)
     pieces = _pieces(whole, groups.keys, automaton, whole_from)
     if blocks is None:
         return pieces
-    is_whole = F.col("piece_no") >= whole_from
-    parts = F.sort_array(F.collect_list(F.when(is_whole, F.struct(BLOCK, "members"))))
-    members = F.when(is_whole, F.flatten(parts["members"])).otherwise(F.max_by("members", BLOCK))
+    parts = _pieces(blocks, [*groups.keys, BLOCK], automaton, whole_from)
+    inner = f"flatten(collect_list(IF(piece_no >= {whole_from} AND size(members) > 0, members, NULL)))"
+    ends = f"IF(piece_no >= {whole_from}, array(min(first), max(last)), array(max(last)))"
     joined_up = (
-        _pieces(blocks, [*groups.keys, BLOCK], automaton, whole_from)
+        thin(parts.selectExpr("*", "members[0] AS first", "element_at(members, -1) AS last"))
         .groupBy(*groups.keys, "piece_no")
-        .agg(F.max_by("state", BLOCK).alias("state"), members.alias("members"))
+        .agg(F.max_by("state", BLOCK).alias("state"), F.expr(f"sort_array({inner} || {ends}) AS members"))
+        .withColumn("members", F.expr("filter(members, (member, i) -> i = 0 OR member != members[i - 1])"))
     )
     return pieces.unionByName(joined_up)
 
@@ -85,7 +92,7 @@ def _pack(
     outcomes = blocks.selectExpr(
         *groups.keys, f"{BLOCK} AS block_no", f"transform(sequence(0L, {states - 1}), entry -> {outcome}) AS moves"
     )
-    chains = OrderedGroups.of(outcomes, groups.keys, ["block_no"], min(groups.limit, _MAX_CHAINED))
+    chains = groups.of_blocks(outcomes, _MAX_CHAINED)
     return whole, lookup(blocks, _block_entries(chains, start, states), [*groups.keys, BLOCK])
 
 

@@ -10,21 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import utc_date, utc_hour
+from stopwise.functions.times import UTC, utc_date, utc_hour, wall_clock_ms
 from stopwise.operators.matching import LINK
 
 
-def duration_histogram(runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count ``runs`` per link, ``by`` columns and duration, and note when the last of them ended.
+def duration_histogram(runs: DataFrame, by: Sequence[str], time_zone: str = UTC) -> DataFrame:
+    """Count ``runs`` per link, ``by`` columns and duration, and note the clock time at which the last ended.
 
     ``by`` may name ``hour`` and ``service_date``, which default to those of the run's end.
     """
     calendar = {"hour": utc_hour, "service_date": utc_date}
-    missing = {name: field("to_ms") for name, field in calendar.items() if name in by and name not in runs.columns}
+    end_ms = wall_clock_ms("to_ms", time_zone)
+    missing = {name: field(end_ms) for name, field in calendar.items() if name in by and name not in runs.columns}
     return (
         runs.withColumns(missing)
         .groupBy(*LINK, *by, "duration_ms")
-        .agg(F.count("*").alias("runs"), F.max("to_ms").alias("last_ms"))
+        .agg(F.count("*").alias("runs"), F.max(F.expr(end_ms)).alias("last_ms"))
     )
 
 
@@ -52,6 +53,6 @@ def hourly_rates(histogram: DataFrame, delay_factor: float, per: Sequence[str] =
     )
 
 
-def link_delays(runs: DataFrame, delay_factor: float, per: Sequence[str] = ()) -> DataFrame:
+def link_delays(runs: DataFrame, delay_factor: float, per: Sequence[str] = (), time_zone: str = UTC) -> DataFrame:
     """The hourly rates of the runs, with one standard time per link and value of ``per``."""
-    return hourly_rates(duration_histogram(runs, [*per, "hour"]), delay_factor, per)
+    return hourly_rates(duration_histogram(runs, [*per, "hour"], time_zone), delay_factor, per)

@@ -83,8 +83,8 @@ def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``day``, the earliest ``t_ms`` at every reachable ``node``, and the fewest ``rides`` that achieve it.
 
     Args:
-        calls: The times of vehicles along their trips: ``day``, ``trip``, ``place`` (their order), ``node`` and
-            ``t_ms``, which never falls within a trip. Every pass reads them, so they should be materialized.
+        calls: The times of vehicles along their trips: ``day``, ``trip``, ``place`` (their order), ``node``, the
+            arrival ``t_ms`` and ``depart_ms``. Every pass reads them, so they should be materialized.
         starts: The ``day``, ``node`` and ``t_ms`` at which riders set out.
 
     Each pass adds one ride. It boards every trip at its first call that a rider of the pass before can catch, as
@@ -97,7 +97,7 @@ def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
         rides += 1
         boarded = (
             calls.join(waiting, ["day", "node"])
-            .where("t_ms >= ready_ms")
+            .where("depart_ms >= ready_ms")
             .groupBy("day", "trip")
             .agg(F.min("place").alias("boarded_at"))
         )

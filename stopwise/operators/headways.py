@@ -9,13 +9,15 @@ from stopwise.operators.ordered import OrderedGroups, after, row_number, total
 APPROACH = ["line_no", "prev_stop", "stop_name"]
 
 
-def stop_headways(events: DataFrame, min_events: int) -> DataFrame:
+def stop_headways(events: DataFrame, min_events: int, line_trips: DataFrame | None = None) -> DataFrame:
     """The wait after every event but the last of each line, previous stop and stop.
 
     The previous stop tells the two directions apart. Stops with fewer than ``min_events`` events and
-    lines without a number are left out.
+    lines without a number are left out. With ``line_trips``, the ``count`` of trips of each ``line_no``,
+    only the busiest lines' events are stored.
     """
-    times = OrderedGroups.of(events.where("line_no != ''").select(*APPROACH, "t_ms"), APPROACH, ["t_ms"])
+    events = events.where("line_no != ''").select(*APPROACH, "t_ms")
+    times = OrderedGroups.of(events, APPROACH, ["t_ms"], sizes=line_trips)
     waits = times.window(wait_no=row_number(), next_ms=after("t_ms"), events=total("1")).rows
     return waits.where(f"wait_no < events AND events >= {min_events}").selectExpr(
         *APPROACH, "wait_no", "t_ms AS arrival_ms", "next_ms - t_ms AS wait_ms"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stopwise.operators.lineage import materialize_observing
 MAX_BROADCAST_BYTES = "spark.stopwise.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+_SIZE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 _SALT = "_salt"
 _SALTS = 32
 
@@ -28,7 +30,13 @@ class LookupTable:
     @classmethod
     def of(cls, rows: DataFrame) -> LookupTable:
         """Materialize the rows and measure them, as JSON text, in the same job."""
-        return cls(*materialize_observing(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
+        return cls(*materialize_observing(rows, _SIZE_BYTES))
+
+    @classmethod
+    def observing(cls, rows: DataFrame, aggregate: str) -> tuple[LookupTable, Any]:
+        """As ``of``, and compute one more aggregate over the rows."""
+        stored, size_bytes, value = materialize_observing(rows, _SIZE_BYTES, aggregate)
+        return cls(stored, size_bytes), value
 
     @property
     def is_small(self) -> bool:

@@ -24,11 +24,12 @@ def materialize_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
-    """Materialize the rows and, in the same job, compute one aggregate over them."""
+def materialize_observing(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Materialize the rows and, in the same job, compute some aggregates over them."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
-    return stored, observation.get["value"]
+    named = {f"value_{place}": F.expr(aggregate) for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in named.items())))
+    return stored, *map(observation.get.get, named)
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

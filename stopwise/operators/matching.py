@@ -1,7 +1,7 @@
 """Matching trips to the ordered stops of their line, and the arrivals and runs that follow.
 
-A trip ends as soon as its visits stop making steady progress, which keeps it about as short as its line.
-So it is one row here, with its passes, hits and arrivals as arrays, and no step needs a shuffle or a sort.
+A trip is one row here, with its passes, hits and arrivals as arrays, so no step needs a shuffle or a sort. That
+row is bounded: a trip either comes from a session that fits into a task, or has only the passes that decide its match.
 """
 
 from collections.abc import Sequence

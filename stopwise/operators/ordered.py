@@ -126,6 +126,7 @@ class OrderedGroups:
     Attributes:
         whole: The rows of groups that fit into a task.
         split: The rows of larger groups, with their ``BLOCK``, or None if there are none.
+        most_blocks: About the number of those blocks, which no one group can exceed.
     """
 
     keys: Sequence[str]
@@ -134,23 +135,48 @@ class OrderedGroups:
     whole: DataFrame
     split: DataFrame | None = None
     split_is_stored: bool = False
+    most_blocks: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int | None = None) -> OrderedGroups:
-        """Materialize the rows, find the groups of more than ``limit`` rows and cut those into blocks."""
-        limit = limit or max_group_rows(rows)
-        rows, count = materialize_counting(rows)
-        if count <= limit:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        limit: int | None = None,
+        sizes: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """Find the groups of more than ``limit`` rows and cut those into blocks.
+
+        Args:
+            sizes: Some of the keys, and about the ``count`` of rows that a group with them can have at most. Where
+                that is cheap to tell, only the large groups are stored. Otherwise all rows are, to be counted.
+        """
+        limit, is_stored = limit or max_group_rows(rows), sizes is None
+        if is_stored:
+            rows, count = materialize_counting(rows)
+            if count <= limit:
+                return cls(keys, order, limit, rows)
+            sizes = rows.groupBy(*keys).count()
+        large, count = LookupTable.observing(sizes.where(f"count > {limit}"), "sum(count)")
+        if not count:
             return cls(keys, order, limit, rows)
-        large = LookupTable.of(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
-        if not large.size_bytes:
-            return cls(keys, order, limit, rows)
-        split = lookup(rows, large, keys, "left_semi")
-        if not large.is_small:
+        sized_by = sizes.drop("count").columns
+        split = lookup(rows, large, sized_by, "left_semi")
+        if not (is_stored and large.is_small):
             # A shuffle may hand a retried task its rows in another order, which would change their row ids.
-            split = materialize(split)
-        split = _cut_into_blocks(split, count, [*keys, *order], limit)
-        return cls(keys, order, limit, lookup(rows, large, keys, "left_anti"), split, split_is_stored=True)
+            split, count = materialize_counting(split)
+        if not count:
+            return cls(keys, order, limit, rows)
+        split, most_blocks = _cut_into_blocks(split, count, [*keys, *order], limit)
+        return cls(keys, order, limit, lookup(rows, large, sized_by, "left_anti"), split, True, most_blocks)
+
+    def of_blocks(self, summaries: DataFrame, limit: int | None = None) -> OrderedGroups:
+        """Order one row for each key and ``block_no``. They get blocks of their own only if there are very many."""
+        limit = min(limit or self.limit, self.limit)
+        if self.most_blocks <= limit:
+            return OrderedGroups(self.keys, ["block_no"], limit, summaries)
+        return OrderedGroups.of(summaries, self.keys, ["block_no"], limit)
 
     @property
     def rows(self) -> DataFrame:
@@ -192,9 +218,8 @@ class OrderedGroups:
             summaries.append(F.expr(f"{function.summary} AS {parts['summary']}"))
             across[parts["across"]] = function.across(parts["summary"])
             results.append(f"{function.combine.format(inside=function.over(block, [_POSITION]), **parts)} AS {name}")
-        # The summaries are ordered groups in turn, and get blocks of their own if there are very many.
         blocks = rows.groupBy(*self.keys, F.col(BLOCK).alias("block_no")).agg(*summaries)
-        blocks = OrderedGroups.of(blocks, self.keys, ["block_no"], self.limit).window(**across).rows
+        blocks = self.of_blocks(blocks).window(**across).rows
         # Sorted rows compress so well that Spark would merge a group's blocks into one task again, or broadcast them.
         spread = rows.repartition(_shuffle_partitions(rows), *block)
         context = blocks.withColumnRenamed("block_no", BLOCK).hint("shuffle_hash")
@@ -205,15 +230,16 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _cut_into_blocks(rows: DataFrame, count: int, order: Sequence[str], limit: int) -> DataFrame:
-    """Sort up to ``count`` rows across tasks, and give each a position and a block that rise in that order."""
+def _cut_into_blocks(rows: DataFrame, count: int, order: Sequence[str], limit: int) -> tuple[DataFrame, int]:
+    """Sort the rows across tasks, give each a position and a block that rise in that order, and bound the blocks."""
     block_rows = max(limit // _BLOCKS_PER_LIMIT, _MIN_BLOCK_ROWS)
     ranges = min(_shuffle_partitions(rows), math.ceil(count / block_rows))
     # The first row id lets the ranges cut through a long run of identical rows.
-    return materialize(
+    blocks = materialize(
         rows.withColumn(_POSITION, F.monotonically_increasing_id())
         .repartitionByRange(ranges, *order, _POSITION)
         .sortWithinPartitions(*order)
         .withColumn(_POSITION, F.monotonically_increasing_id())
         .withColumn(BLOCK, F.expr(f"{_POSITION} DIV {block_rows}"))
     )
+    return blocks, count // block_rows + 2 * ranges

@@ -62,7 +62,7 @@ def snap_to_line(pings: DataFrame, lines: LookupTable) -> DataFrame:
     then the least stop number. Pings of lines without a segment are dropped.
     """
     centres = (f"rint({axis} / {_TILE_DEGREES}D) * {_TILE_DEGREES}D AS tile_{axis}" for axis in ("lon", "lat"))
-    tiled = materialize(pings.selectExpr("*", *centres))
+    tiled = materialize(pings).selectExpr("*", *centres)
     tiles = lookup(tiled.select(*_TILE).distinct(), lines.reshaped(_shapes), ["line_no"])
     # From a tile's centre to a ping, one distance grows and another shrinks by half the diagonal at most.
     candidates = _keep_closest(tiles, "tile_lon", "tile_lat", math.sqrt(2) * _TILE_DEGREES + 2 * TIE_DEGREES)

@@ -11,12 +11,15 @@ from stopwise.sources.gps import PING, PING_ORDER, located
 _FIX = "struct(t_ms, lon, lat)"
 
 
-def ping_steps(pings: DataFrame, max_gap_ms: int = HOUR_MS, max_kmh: float = 120) -> DataFrame:
+def ping_steps(
+    pings: DataFrame, max_gap_ms: int = HOUR_MS, max_kmh: float = 120, tracker_sizes: DataFrame | None = None
+) -> DataFrame:
     """Distance and speed from each distinct located ping's predecessor.
 
-    A step is a jump if no bus could have driven it: it is faster than ``max_kmh`` or takes no time.
+    A step is a jump if no bus could have driven it: it is faster than ``max_kmh`` or takes no time. With
+    ``tracker_sizes``, the ``count`` of reports of each ``monitor_id``, only the largest trackers' pings are stored.
     """
-    track = OrderedGroups.of(located(pings).select(*PING), ["monitor_id"], PING_ORDER)
+    track = OrderedGroups.of(located(pings).select(*PING), ["monitor_id"], PING_ORDER, sizes=tracker_sizes)
     return (
         track.window(previous=before(_FIX))
         .rows.where(f"previous != {_FIX} AND t_ms - previous.t_ms <= {max_gap_ms}")

@@ -9,13 +9,16 @@ Which visits are passed over depends on all earlier ones, so the rule is a small
 moves is built here and applied by Spark.
 """
 
+from collections.abc import Sequence
 from enum import Enum
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopwise.operators.automata import Automaton, cut
-from stopwise.operators.ordered import OrderedGroups, before, row_number
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.ordered import BLOCK, OrderedGroups, before, row_number
 from stopwise.operators.visits import LEAVING, NEARING, SESSION, UNSTEADY
 from stopwise.sources.gps import PING, PING_ORDER
 
@@ -25,6 +28,9 @@ TRIP_EXTENT = [*TRIP_ID, "line_no", "direction", "first_visit", "last_visit", "s
 
 NO_DIRECTION = -1
 
+# An unfinished trip counts once it has the three visits that show a trend.
+IS_OPEN = "trip_no > 0 AND NOT is_closed AND last_visit - first_visit >= 2"
+
 # The rule reads a stay as its trend, as a visit at either end of its session, or as no visit at all.
 _NO_TREND, _NO_VISIT = 3, 4
 _SYMBOLS = (NEARING, LEAVING, UNSTEADY, _NO_TREND, _NO_VISIT)
@@ -42,6 +48,9 @@ class Cutting(Enum):
 
 def _after_visit(direction: int, phase: int, trend: int, cutting: Cutting) -> tuple[int, int]:
     restarts = cutting is Cutting.RESTART
+    if trend == _NO_TREND and phase == _PASSING_OVER:
+        # This is the session's last visit. The state keeps showing that it was passed over.
+        return direction, _PASSING_OVER
     if trend == _NO_TREND or phase == _PASSING_OVER or (phase == _CLOSING and restarts):
         return direction, _READING
     if trend == UNSTEADY:
@@ -64,66 +73,115 @@ def _automaton(cutting: Cutting) -> Automaton:
 
 def cut_sessions(
     visits: OrderedGroups,
+    lines: LookupTable,
     cutting: Cutting = Cutting.RESTART,
     earlier_trips: str = "0",
     last_direction: str = str(NO_DIRECTION),
+    fields: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per piece of a session, with its ``stays``.
+    """One row per piece of a session, with the ``stays`` that matching needs and any further ``fields`` of theirs.
 
     ``trip_no`` is 0 for what precedes the first trip. Parked buses that share a tracker id never get beyond
     that, so only its last stay is kept. A trip that ``is_closed`` ends with the stay that the next one starts
-    with; a session's last trip is still open. To resume a session from the end of a trip, give that trip's
-    number and direction as expressions over the group keys.
+    with; a session's last trip is still open, and ends with the session's last visit. A turn doesn't end a trip,
+    so in a session too large for one task a trip keeps only the stays that decide its match.
+
+    A session can be resumed from its last piece's ``resume_visit``, the last whose outcome is settled. Give the
+    number of finished trips and that piece's direction as expressions over the group keys.
     """
     phases = len(_PHASES)
-    start = f"({last_direction} - {NO_DIRECTION}) * {phases} + IF({earlier_trips} > 0, {_CLOSING}, {_READING})"
-    symbols = visits.with_columns(symbol=f"IF(opens, coalesce(trend, {_NO_TREND}), {_NO_VISIT})")
-    return cut(symbols, _automaton(cutting), start, ["visit_no", "cell", "previous_ms"], whole_from=1).selectExpr(
-        *SESSION,
-        f"int(IF(piece_no = 0, 0, {earlier_trips} + piece_no)) AS trip_no",
-        f"int(state DIV {phases}) + {NO_DIRECTION} AS direction",
-        f"piece_no > 0 AND state % {phases} = {_CLOSING} AS is_closed",
-        "int(members[0].visit_no) AS first_visit",
-        "int(element_at(members, -1).visit_no) AS last_visit",
-        "members[0].t_ms AS start_ms",
-        "members AS stays",
+    phase = f"IF({last_direction} = {NO_DIRECTION}, {_READING}, {_CLOSING})"
+    start = f"({last_direction} - {NO_DIRECTION}) * {phases} + {phase}"
+    symbols = visits.where("opens OR next_m IS NOT NULL").with_columns(
+        symbol=f"IF(opens, coalesce(trend, {_NO_TREND}), {_NO_VISIT})"
+    )
+    fields = ["visit_no", "cell", "left_ms", *fields]
+    settled_visit = f"last_visit - int(state % {phases} != {_PASSING_OVER})"
+    return (
+        cut(symbols, _automaton(cutting), start, fields, whole_from=1, thin=lambda parts: _thin_parts(parts, lines))
+        .selectExpr(
+            "*", "int(members[0].visit_no) AS first_visit", "int(element_at(members, -1).visit_no) AS last_visit"
+        )
+        .selectExpr(
+            *SESSION,
+            f"int(IF(piece_no = 0, 0, {earlier_trips} + piece_no)) AS trip_no",
+            f"int(state DIV {phases}) + {NO_DIRECTION} AS direction",
+            f"piece_no > 0 AND state % {phases} = {_CLOSING} AS is_closed",
+            "first_visit",
+            "last_visit",
+            f"greatest({settled_visit}, IF(piece_no = 0, 1, first_visit)) AS resume_visit",
+            "members[0].t_ms AS start_ms",
+            "element_at(members, -1).t_ms AS end_ms",
+            "members AS stays",
+        )
     )
 
 
-def closed_trips(pieces: DataFrame) -> DataFrame:
-    """One row per finished trip, with the pings at its ends and its ``passes``.
+def _last_at_each_stop(stays: str, stops: str) -> str:
+    """SQL for the ``stay`` and ``stop_name`` that end each run of stays at one name of a stop list.
 
-    A pass is a stop cell and the time of the last ping of a stay there. The last stay is cut short: only
-    its first ping belongs to the trip.
+    Only those stays become hits. A list fits no trip with two more hits than it has stops, so the rest of a longer
+    sequence can't matter. One more is kept, because the last may turn out not to end its run.
     """
-    left_ms = "coalesce(get(stays, i + 1).previous_ms, stay.t_ms)"
-    passes = f"transform(stays, (stay, i) -> struct(stay.cell, {left_ms} AS t_ms))"
+    name = f"get({stops}, size({stops}) - int(array_position(reverse({stops}.cell), stay.cell))).stop_name"
+    seen = f"filter(transform({stays}, stay -> struct(stay, {name} AS stop_name)), hit -> hit.stop_name IS NOT NULL)"
+    ends = "filter(seen, (hit, i) -> hit.stop_name IS DISTINCT FROM get(seen, i + 1).stop_name)"
+    return f"slice(transform(array({seen}), seen -> {ends})[0], 1, size({stops}) + 3)"
 
-    def ping(stay: str) -> str:
-        return f"struct({', '.join(f'{stay}.{name}' for name in PING_ORDER)})"
 
+def _thin_parts(parts: DataFrame, lines: LookupTable) -> DataFrame:
+    """For each part of a trip and each list of its line, the ``members`` that decide whether and how the list fits."""
+    trip = [*SESSION, "piece_no"]
+    along = f"PARTITION BY {', '.join(trip)}, list_no ORDER BY {BLOCK}"
+    goes_on = f"try_element_at(hits, -1).stop_name = lead(get(hits, 0).stop_name) IGNORE NULLS OVER ({along})"
     return (
-        pieces.where("is_closed")
-        .selectExpr("*", "element_at(stays, -1).t_ms AS end_ms")
-        .selectExpr(
-            *TRIP_EXTENT,
-            f"{ping('stays[0]')} AS first_ping",
-            f"{ping('element_at(stays, -1)')} AS last_ping",
-            f"{passes} AS passes",
-        )
+        lookup(parts, lines.reshaped(lambda rows: rows.select("line_no", "lists")), ["line_no"])
+        .selectExpr("*", "posexplode(lists) AS (list_no, stops)")
+        .withColumns({"hits": F.expr(_last_at_each_stop("members", "stops")), "stop_count": F.size("stops")})
+        .drop("members", "lists", "stops")
+        .repartition(*trip)
+        .withColumn("hits", F.expr(f"slice(hits, 1, size(hits) - IF({goes_on}, 1, 0))"))
+        .withColumn("earlier_hits", F.expr(f"sum(size(hits)) OVER ({along}) - size(hits)"))
+        .withColumn("members", F.expr("IF(earlier_hits < stop_count + 2, hits.stay, NULL)"))
     )
 
 
+def thin_stays(trips: DataFrame, lines: LookupTable) -> DataFrame:
+    """Reduce the ``stays`` of the beginnings of trips to those that can decide a match, however the trips go on."""
+    deciding = f"flatten(transform(lists, stops -> {_last_at_each_stop('stays', 'stops')}.stay))"
+    with_lists = lookup(trips, lines.reshaped(lambda rows: rows.select("line_no", "lists")), ["line_no"])
+    return with_lists.withColumn("stays", F.expr(f"sort_array(array_distinct({deciding}))")).drop("lists")
+
+
+def first_ping(stay: str) -> str:
+    """SQL for the ping that a stay begins with, as a struct that sorts in ping order."""
+    return f"struct({', '.join(f'{stay}.{name}' for name in PING_ORDER)})"
+
+
+def as_trips(pieces: DataFrame) -> DataFrame:
+    """One row per piece, with the pings at its ends and its ``passes``.
+
+    A pass is a stop cell and the time of the last ping of a stay there. The last stay is cut short: only
+    its first ping belongs to the trip.
+    """
+    left_ms = "IF(i + 1 < size(stays), stay.left_ms, stay.t_ms)"
+    return pieces.selectExpr(
+        *TRIP_EXTENT,
+        f"{first_ping('stays[0]')} AS first_ping",
+        f"{first_ping('element_at(stays, -1)')} AS last_ping",
+        f"transform(stays, (stay, i) -> struct(stay.cell, {left_ms} AS t_ms)) AS passes",
+    )
+
+
+def closed_trips(pieces: DataFrame, keep_open: bool = False) -> DataFrame:
+    """The finished trips, and with ``keep_open`` each session's unfinished last one too."""
+    return as_trips(pieces.where(f"is_closed OR {IS_OPEN}" if keep_open else "is_closed"))
+
+
 def open_trips(pieces: DataFrame) -> DataFrame:
-    """Each session's unfinished last trip, if it has the three visits that show a trend."""
-    return pieces.where("trip_no > 0 AND NOT is_closed AND last_visit - first_visit >= 2").selectExpr(
-        *SESSION,
-        "direction",
-        "first_visit",
-        "last_visit",
-        "start_ms",
-        "filter(stays, stay -> stay.visit_no = last_visit)[0].t_ms AS end_ms",
-        "trip_no - 1 AS closed_trips",
+    """Each session's unfinished last trip, with the number of trips that were finished before it."""
+    return pieces.where(IS_OPEN).selectExpr(
+        *SESSION, "direction", "first_visit", "last_visit", "start_ms", "end_ms", "trip_no - 1 AS closed_trips"
     )
 
 

@@ -27,18 +27,17 @@ _STOP_PING = ["lon", "lat", "cell", "on_line", "terminal_lng", "terminal_lat"]
 
 
 def _stop_cells(lines: DataFrame) -> DataFrame:
-    """The cells of all stops of the lines that have a terminal.
+    """The cells of all stops, and whether a bus makes a visit there (``on_line``).
 
-    The only stop of a one-stop list may lie outside the line's cells, so that ``on_line`` is false. A bus
-    makes no visit there, but a trip can still be matched to that list.
+    It makes none on a line without a terminal. Nor does it at the only stop of a one-stop list, if that lies
+    outside the line's cells, though a trip can still be matched to that list.
     """
     return (
-        lines.where("terminal IS NOT NULL")
-        .selectExpr("*", "posexplode(array_union(cells, flatten(lists).cell)) AS (place, cell)")
+        lines.selectExpr("*", "posexplode(array_union(cells, flatten(lists).cell)) AS (place, cell)")
         .selectExpr(
             "line_no",
             "cell",
-            "place < size(cells) AS on_line",
+            "terminal IS NOT NULL AND place < size(cells) AS on_line",
             "terminal.lng AS terminal_lng",
             "terminal.lat AS terminal_lat",
         )
@@ -69,9 +68,9 @@ def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bo
     )
 
 
-def in_time_order(timeline_rows: DataFrame) -> OrderedGroups:
-    """Materialize a timeline, ordered for each bus."""
-    return OrderedGroups.of(timeline_rows, BUS, PING_ORDER)
+def in_time_order(timeline_rows: DataFrame, tracker_sizes: DataFrame | None = None) -> OrderedGroups:
+    """A timeline, ordered for each bus. It is materialized unless the ``count`` of each tracker's reports is given."""
+    return OrderedGroups.of(timeline_rows, BUS, PING_ORDER, sizes=tracker_sizes)
 
 
 def find_stays(
@@ -110,7 +109,8 @@ def find_visits(stays: OrderedGroups, rules: Rules) -> OrderedGroups:
     """The stays of the sessions that have enough pings, each with the ``visit_no`` that it falls into.
 
     A stay that opens a visit has ``terminal_m``, the distance of its ping from the terminal, and the
-    ``trend`` of that distance from the previous visit through this one to the next.
+    ``trend`` of that distance from the previous visit through this one to the next. ``left_ms`` is the time
+    of a stay's last ping, null for the session's last stay.
     """
     to_terminal = distance_m("lon", "lat", "terminal_lng", "terminal_lat")
     return (
@@ -120,6 +120,7 @@ def find_visits(stays: OrderedGroups, rules: Rules) -> OrderedGroups:
             visit_no=running_sum("int(opens)"),
             previous_m=before("IF(opens, terminal_m, NULL)"),
             next_m=after("IF(opens, terminal_m, NULL)"),
+            left_ms=after("IF(is_span, NULL, previous_ms)"),
         )
         .where(f"NOT is_span AND session_pings >= {rules.min_session_pings}")
         .with_columns(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 from stopwise.rules import DEFAULT_RULES, Rules
-from stopwise.session import apply_defaults, work_folder
+from stopwise.session import work_folder
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources import schemas
 from stopwise.sources.gps import clean_pings
@@ -18,7 +18,6 @@ class Archive:
     """Access to the tables in ``data_dir`` and to the chains built on them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES):
-        apply_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.rules = rules
@@ -39,7 +38,12 @@ class Archive:
     @cached_property
     def pings(self) -> DataFrame:
         """One ping per valid record."""
-        return clean_pings(self.records)
+        return clean_pings(self.records, time_zone=self.rules.time_zone)
+
+    @cached_property
+    def tracker_sizes(self) -> DataFrame:
+        """The ``count`` of records of each ``monitor_id``, which takes only that column to find."""
+        return self.records.groupBy("monitor_id").count()
 
     @cached_property
     def network(self) -> Network:
@@ -49,4 +53,4 @@ class Archive:
     @cached_property
     def plan(self) -> TripPlan:
         """Trip matching over all pings."""
-        return TripPlan(self.pings, self.network, self.rules)
+        return TripPlan(self.pings, self.network, self.rules, tracker_sizes=self.tracker_sizes)

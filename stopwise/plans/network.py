@@ -13,14 +13,12 @@ from stopwise.functions.grid import cell_id, cell_key, key_of_cell
 from stopwise.operators import network
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.rules import DEFAULT_RULES
-from stopwise.session import apply_defaults
 
 
 class Network:
     """Stops and tracker assignments, cleaned, materialized and measured once for any number of runs."""
 
     def __init__(self, bus_stops: DataFrame, bus_fleet: DataFrame, cell_size_m: float = DEFAULT_RULES.cell_size_m):
-        apply_defaults(bus_stops.sparkSession)
         self.bus_stops = bus_stops
         self.bus_fleet = bus_fleet
         self.cell_size_m = cell_size_m

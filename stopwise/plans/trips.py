@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from stopwise.operators import delays, headways, matching, sessions, snapping, trips, visits
+from stopwise.operators import delays, driving, headways, matching, sessions, snapping, trips, visits
 from stopwise.operators.lineage import materialize
 from stopwise.operators.ordered import OrderedGroups
 from stopwise.plans.network import Network
@@ -17,21 +17,31 @@ from stopwise.sources.gps import PING, located
 class TripPlan:
     """The stages of trip matching for one set of pings.
 
-    Asking for a stage runs the work up to the timeline of pings at stops; the rest stays a lazy
+    Asking for a stage finds the trackers that are too busy for one task; the rest stays a lazy
     DataFrame. Call :meth:`keep` before reading a stage more than once.
 
     Args:
         pings: Rows with ``monitor_id``, ``lon``, ``lat`` and ``t_ms``.
         within_date: Whether midnight UTC ends a session, so that each date stands alone.
+        tracker_sizes: The ``count`` of reports of each ``monitor_id``, if that is cheap to tell. It spares
+            storing the timelines of ordinary trackers just to count their rows.
     """
 
-    def __init__(self, pings: DataFrame, network: Network, rules: Rules = DEFAULT_RULES, within_date: bool = False):
+    def __init__(
+        self,
+        pings: DataFrame,
+        network: Network,
+        rules: Rules = DEFAULT_RULES,
+        within_date: bool = False,
+        tracker_sizes: DataFrame | None = None,
+    ):
         if network.cell_size_m != rules.cell_size_m:
             raise ValueError("the network and the rules must use the same cell size")
         self.pings = pings.select(*PING)
         self.network = network
         self.rules = rules
         self.within_date = within_date
+        self.tracker_sizes = tracker_sizes
         self._kept: set[str] = set()
 
     def keep(self, *stages: str) -> TripPlan:
@@ -56,18 +66,28 @@ class TripPlan:
     def visits(self) -> OrderedGroups:
         """Each session's stays in its line's stop cells, and the visits that they make."""
         timeline = visits.timeline(self.network.place(self.pings), self.network.lines, self.rules, self.within_date)
-        stays = visits.find_stays(visits.in_time_order(timeline), self.rules, self.within_date)
+        stays = visits.find_stays(visits.in_time_order(timeline, self.tracker_sizes), self.rules, self.within_date)
         return visits.find_visits(stays, self.rules)
 
     @cached_property
     def pieces(self) -> DataFrame:
         """The sessions, cut into a lead-in, finished trips and an open one."""
-        return trips.cut_sessions(self.visits)
+        return trips.cut_sessions(self.visits, self.network.lines)
 
     @cached_property
     def trips(self) -> DataFrame:
-        """One row per finished trip."""
-        return trips.closed_trips(self.pieces)
+        """One row per finished trip, and per unfinished one if the rules keep those."""
+        return trips.closed_trips(self.pieces, self.rules.keep_open)
+
+    @cached_property
+    def drives(self) -> DataFrame:
+        """One row per trip as it was really driven, with its array of ``calls``."""
+        return driving.find_drives(self.visits, self.network.lines, self.rules.max_hop_s)
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        """The arrival and departure of each driven trip at every stop that it passed."""
+        return driving.calls_of(self.drives)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -112,9 +132,10 @@ class TripPlan:
     @cached_property
     def headways(self) -> DataFrame:
         """The waits between successive buses at each stop."""
-        return headways.stop_headways(self.events, self.rules.min_stop_events)
+        line_trips = self.timed_trips.groupBy("line_no").count() if "timed_trips" in self._kept else None
+        return headways.stop_headways(self.events, self.rules.min_stop_events, line_trips)
 
     @cached_property
     def delays(self) -> DataFrame:
         """Each link's hourly delay rates."""
-        return delays.link_delays(self.runs, self.rules.delay_factor)
+        return delays.link_delays(self.runs, self.rules.delay_factor, time_zone=self.rules.time_zone)

@@ -70,4 +70,4 @@ def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_journey_times(spark: SparkSession, data_dir: str, start_hour: int = 8) -> DataFrame:
     """Per date, the fastest morning journey from the hub to each stop on the buses that ran, waits included."""
     archive = Archive(spark, data_dir)
-    return connectivity.journey_times(archive.plan.arrivals, archive.network.stops, start_hour)
+    return connectivity.journey_times(archive.plan.calls, archive.network.stops, start_hour)

@@ -44,7 +44,8 @@ def mesh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and implied speed between a tracker's successive pings, with GPS jumps flagged."""
-    return tracks.ping_steps(Archive(spark, data_dir).pings)
+    archive = Archive(spark, data_dir)
+    return tracks.ping_steps(archive.pings, tracker_sizes=archive.tracker_sizes)
 
 
 def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def off_route_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each bus drove per day, without GPS jumps."""
     archive = Archive(spark, data_dir)
-    return fleet.daily_mileage(tracks.ping_steps(archive.pings), archive.network)
+    return fleet.daily_mileage(tracks.ping_steps(archive.pings, tracker_sizes=archive.tracker_sizes), archive.network)
 
 
 def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.analytics import planning
-from stopwise.jobs import gtfs
+from stopwise.analytics import planning, schedule
+from stopwise.jobs import delivery, gtfs
 from stopwise.operators.sessions import sessions
 from stopwise.plans.archive import Archive
 from stopwise.session import work_folder
+from stopwise.sources.schemas import TIMETABLE
 
 
 def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last bus that was seen at each stop on each date."""
-    return planning.service_spans(Archive(spark, data_dir).plan.arrivals)
+    """The first and last bus that served each stop on each date."""
+    return planning.service_spans(Archive(spark, data_dir).plan.calls)
 
 
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the safe time from a line's first stop to every other, by hour of departure."""
-    return planning.observed_timetable(Archive(spark, data_dir).plan.timed_trips)
+    return planning.observed_timetable(Archive(spark, data_dir).plan.drives)
 
 
 def short_turns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,25 @@ def peak_buses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of its working time that each bus spent on trips each day."""
-    plan = Archive(spark, data_dir).plan.keep("pings")
-    return planning.vehicle_utilisation(sessions(plan.pings, plan.rules), plan.trips)
+    """The share of its working time that each bus spent driving trips each day, layovers not counted."""
+    plan = Archive(spark, data_dir).plan
+    return planning.vehicle_utilisation(sessions(plan.pings, plan.rules), plan.drives)
+
+
+def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early or late each driven trip was against the published timetable."""
+    archive = Archive(spark, data_dir)
+    return schedule.adherence(archive.plan.drives, schedule.planned_calls(archive.table(TIMETABLE)))
+
+
+def service_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return, per line, direction and date, the planned and driven trips and the riders' excess wait."""
+    archive = Archive(spark, data_dir)
+    return delivery.report_delivery(archive, archive.new_store("delivery"))
 
 
 def export_gtfs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the matched trips as GTFS tables for journey planners, and return the stop times read back."""
+    """Write the driven trips as GTFS tables for journey planners, and return the stop times read back."""
     root = work_folder(spark, "gtfs")
     gtfs.export_feed(Archive(spark, data_dir).plan, root)
     return gtfs.read_feed_table(spark, root, gtfs.STOP_TIMES)

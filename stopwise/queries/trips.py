@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.analytics import quality
 from stopwise.jobs.trajectories import store_trajectories
-from stopwise.operators import trips
+from stopwise.operators import driving, matching, trips
 from stopwise.operators.simplify import simplify_paths
 from stopwise.operators.visits import visit_signs
 from stopwise.plans.archive import Archive
@@ -23,15 +23,33 @@ def directional_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by the alternative rule, which reads the very next visit after a break."""
-    pieces = trips.cut_sessions(Archive(spark, data_dir).plan.visits, trips.Cutting.SLIDE)
+    plan = Archive(spark, data_dir).plan
+    pieces = trips.cut_sessions(plan.visits, plan.network.lines, trips.Cutting.SLIDE)
     return trips.closed_trips(pieces).select(*trips.TRIP_EXTENT)
 
 
 def open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfinished last trip of each session, which all other queries leave out."""
+    """The unfinished last trip of each session, which the cutting rule discards."""
     return trips.open_trips(Archive(spark, data_dir).plan.pieces)
 
 
+def open_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop arrivals of the unfinished trips, which ``stop_arrivals`` lacks."""
+    plan = Archive(spark, data_dir).plan
+    matches = matching.match_trips(trips.as_trips(plan.pieces.where(trips.IS_OPEN)), plan.network.lines)
+    return matching.stop_arrivals(matching.with_arrivals(matches, plan.rules.max_hop_s))
+
+
+def driven_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips as buses really drove them, from leaving the first stop to reaching the farthest."""
+    return Archive(spark, data_dir).plan.drives.select(*driving.DRIVE_EXTENT)
+
+
+def driven_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driven trip's arrival and departure at every stop that it passed, and at none beyond its ends."""
+    return Archive(spark, data_dir).plan.calls
+
+
 def trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trajectory of every trip, ping by ping."""
     archive = Archive(spark, data_dir)

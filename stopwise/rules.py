@@ -1,14 +1,15 @@
 """The thresholds that turn GPS pings into service figures."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 from stopwise.functions.grid import MIN_CELL_SIZE_M
+from stopwise.functions.times import UTC, check_time_zone
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Settings shared by all jobs. Each must be a positive number.
+    """Settings shared by all jobs. The numbers must be positive.
 
     Attributes:
         cell_size_m: Edge length of a grid cell. A bus is at a stop while it is in the stop's cell.
@@ -17,6 +18,8 @@ class Rules:
         min_session_pings: Sessions with fewer pings are noise.
         max_hop_s: Missed stops get an estimated time only if a hop would take less than this.
         min_stop_events: A stop needs this many passing buses before waits are reported for it.
+        time_zone: The zone, as a name or an offset, of the trackers' clocks and of the results' hours and dates.
+        keep_open: Whether a session's unfinished last trip is matched too.
     """
 
     cell_size_m: float = 100
@@ -25,9 +28,13 @@ class Rules:
     min_session_pings: int = 4
     max_hop_s: int = 600
     min_stop_events: int = 3
+    time_zone: str = UTC
+    keep_open: bool = False
 
     def __post_init__(self) -> None:
-        for name, value in asdict(self).items():
+        check_time_zone(self.time_zone)
+        for name in (field.name for field in fields(self) if field.type in (int, float)):
+            value = getattr(self, name)
             if not isinstance(value, (int, float)) or not 0 < value < math.inf:
                 raise ValueError(f"{name} must be a positive number, not {value!r}")
         if self.cell_size_m < MIN_CELL_SIZE_M:

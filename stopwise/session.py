@@ -1,5 +1,7 @@
 """Session settings, and the shared folder that jobs work in."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -26,9 +28,6 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a tracker's sessions before the shuffle, so that a shared id can't swamp one task of a stream.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # GPS rows compress well and are costly to process, so even a few megabytes are worth spreading.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Inferred null checks would compute grid cells and distances a second time.
     "spark.sql.constraintPropagation.enabled": "false",
     # Let queries, and the sessions that streams run in, share the code that Spark has compiled.
@@ -36,8 +35,12 @@ _RUNTIME_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On a local disk, Hadoop's default way to rename starts several processes for each file of a stream's state.
+# These suit one machine only.
 _LOCAL_SETTINGS = {
+    # GPS rows compress well and are costly to process, so even a few megabytes are worth spreading.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # On a local disk, Hadoop's default way to rename starts several processes for each file of a stream's state.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -50,7 +53,7 @@ def session_builder(app_name: str = "stopwise") -> SparkSession.Builder:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the runtime settings that its owner has left unset."""
+    """Give a session the runtime settings that its owner has left unset. Nothing else changes a session."""
     for name, value in (_RUNTIME_SETTINGS | (_LOCAL_SETTINGS if _is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -60,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
     It is the session's ``spark.checkpoint.dir``. Only a local session may leave that unset, in
-    which case a temporary folder stands in.
+    which case a temporary folder stands in until the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -69,6 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stopwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -85,4 +89,4 @@ def ship_to_executors(module_name: str) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from stopwise.sources.schemas import Table
 
 
-class DayStore(Protocol):
-    """Holds tables whose rows each belong to one ``file_day``."""
+class DaySink(Protocol):
+    """Takes the rows of result tables day by day."""
 
-    def replace_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
-        """Make ``rows``, which lack the ``file_day`` column, the table's only rows of that day."""
+    def store_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
+        """Store one day's ``rows``, which lack the ``file_day`` column."""
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of all days."""
+        """All rows of the table."""
+
+
+class DayStore(DaySink, Protocol):
+    """Keeps each row's ``file_day``, so that storing a day again replaces it."""
 
     def read_day(self, table: Table, file_day: str) -> DataFrame:
         """The rows of one day, without reading those of others."""

@@ -45,6 +45,11 @@ class ParquetStore:
         """Replace the whole table."""
         self._write(rows.select(*table.columns), self.path(table), partition_by)
 
+    def append(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add rows in new files. The caller must have left out those that the table already has."""
+        rows = rows.select(*table.columns).hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
+
     def replace_partition(
         self, table: Table, column: str, value: object, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
@@ -52,7 +57,7 @@ class ParquetStore:
         data = rows.select(*(name for name in table.columns if name != column))
         self._write(data, f"{self.path(table)}/{column}={value}", partition_by)
 
-    def replace_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
+    def store_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
         """Replace the rows of one ``file_day``."""
         self.replace_partition(table, "file_day", file_day, rows)
 

@@ -39,7 +39,7 @@ class TextStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def replace_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
+    def store_day(self, table: Table, file_day: str, rows: DataFrame) -> None:
         """Replace the folder of one ``file_day``."""
         fields = rows.select(*(name for name in table.columns if name != "file_day"))
         write_text(fields, f"{self.root}/{table.name}/file_day={file_day}")

@@ -4,26 +4,28 @@ A day folder is named after the date of receipt, as ``20240302`` or ``file_day=2
 """
 
 import re
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _DAY_FOLDER = re.compile(r"(?:file_day=)?(\w[\w-]*)")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -31,13 +33,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 

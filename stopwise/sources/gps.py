@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.evaluation import computed_once
 from stopwise.functions.grid import is_located
-from stopwise.functions.parsing import decimal_number, report_time_ms
+from stopwise.functions.parsing import decimal_number, json_object, report_time_ms
+from stopwise.functions.times import UTC
 from stopwise.sources.schemas import GPS_RECORDS, JSON_MEMBERS
 
 PING = ["monitor_id", "lon", "lat", "t_ms"]
@@ -19,32 +20,33 @@ PING_ORDER = ["t_ms", "lon", "lat"]
 
 _REPORT_FIELDS = ("monitor_id", "lon", "lat", "send_date")
 _MEMBER_OF = dict(zip(GPS_RECORDS.columns, JSON_MEMBERS, strict=True))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REASON = """CASE
     WHEN monitor_id IS NULL OR monitor_id = '' THEN 'no_monitor'
     WHEN lon IS NULL OR lat IS NULL THEN 'bad_position'
     WHEN t_ms IS NULL THEN 'bad_time' END"""
 
 
-def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_records(records: DataFrame, keep: Sequence[str] = (), time_zone: str = UTC) -> DataFrame:
     """Return the ``keep`` columns, the ping columns and ``reason``, which is null for a valid report."""
     typed = computed_once(
-        records, lon=decimal_number("lon"), lat=decimal_number("lat"), t_ms=report_time_ms("send_date")
+        records, lon=decimal_number("lon"), lat=decimal_number("lat"), t_ms=report_time_ms("send_date", time_zone)
     )
     return typed.selectExpr(*keep, *PING, f"{_REASON} AS reason")
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add the ping columns and ``reason`` to rows whose ``body`` should be one JSON object."""
-    schema = ", ".join(f"{_MEMBER_OF[field]}: string" for field in _REPORT_FIELDS)
-    # The parser stops after the first value. Inside an array, text after the object is an error too.
-    values = F.from_json(F.expr("'[' || body || ',null]'"), f"array<struct<{schema}>>", _STRICT_JSON)
-    reports = computed_once(lines, values=values).selectExpr(
+def with_members(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add whether ``body`` ``is_object``, and the text of the members that give these columns of the archive."""
+    report = json_object("body", [_MEMBER_OF[field] for field in fields])
+    return computed_once(lines, report=report).selectExpr(
         *lines.columns,
-        "size(values) <=> 2 AND get(values, 0) IS NOT NULL AS is_object",
-        *(f"get(values, 0).{_MEMBER_OF[field]} AS {field}" for field in _REPORT_FIELDS),
+        "report IS NOT NULL AS is_object",
+        *(f"report.{_MEMBER_OF[field]} AS {field}" for field in fields),
     )
-    return decode_records(reports, [*lines.columns, "is_object"]).selectExpr(
+
+
+def decode_lines(lines: DataFrame, time_zone: str = UTC) -> DataFrame:
+    """Add the ping columns and ``reason`` to rows whose ``body`` should be one JSON object."""
+    return decode_records(with_members(lines, _REPORT_FIELDS), [*lines.columns, "is_object"], time_zone).selectExpr(
         *lines.columns, *PING, "IF(is_object, reason, 'bad_json') AS reason"
     )
 
@@ -59,9 +61,9 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").drop(*PING)
 
 
-def clean_pings(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_pings(records: DataFrame, keep: Sequence[str] = (), time_zone: str = UTC) -> DataFrame:
     """One ping per valid record, repeats included, after the ``keep`` columns."""
-    return accepted(decode_records(records, keep))
+    return accepted(decode_records(records, keep, time_zone))
 
 
 def located(pings: DataFrame) -> DataFrame:

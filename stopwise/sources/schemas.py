@@ -1,5 +1,7 @@
 """The layouts of the input tables. Nothing is inferred from the data."""
 
+from __future__ import annotations
+
 import re
 from dataclasses import dataclass
 
@@ -21,6 +23,10 @@ class Table:
         """The column names."""
         return [name for name, _ in self.fields]
 
+    def without(self, column: str) -> Table:
+        """The table without one of its columns."""
+        return Table(self.name, ", ".join(f"{name} {kind}" for name, kind in self.fields if name != column))
+
 
 GPS_RECORDS = Table(
     "gps_records",
@@ -42,6 +48,9 @@ ASSIGNMENT_CHANGES = Table(
     "assignment_changes",
     "change_id bigint, monitor_id string, line_no string, effective_at timestamp, recorded_at timestamp",
 )
+TIMETABLE = Table(
+    "timetable", "plan_id bigint, trip_id bigint, line_no string, direction int, stop_seq int, planned_at timestamp"
+)
 
 # The members of a GPS report in JSON form, all text, in the order of the columns of gps_records.
 JSON_MEMBERS = (

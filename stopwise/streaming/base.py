@@ -8,16 +8,18 @@ running it again after a failure gives the same tables.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopwise.operators.lineage import materialize_observing
-from stopwise.session import apply_defaults
-from stopwise.sinks.parquet import ParquetStore, dates_in
+from stopwise.rules import DEFAULT_RULES, Rules
+from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources.folders import entries, make_folder, touch
 from stopwise.sources.schemas import Table
 from stopwise.streaming.feed import MAX_LAG_MS, settled_without_repeats, timely_pings
@@ -34,9 +36,9 @@ END_OF_FEED = Table("end_of_feed", WAITING_PINGS.schema)
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoints in one store."""
 
-    def __init__(self, store: ParquetStore):
-        apply_defaults(store.spark)
+    def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
         self.store = store
+        self.rules = rules
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -68,9 +70,9 @@ class StreamingJob(ABC):
         self.catch_up(stream)
         return self.result()
 
-    def file_writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
-        """Append to a table through Spark's file sink, whose log makes each batch count once."""
-        return rows.select(*table.columns).writeStream.format("parquet").option("path", self.store.path(table))
+    def append(self, table: Table, batch_id: int, rows: DataFrame, *partition_by: str) -> None:
+        """Add a batch's rows to a table, in a folder of their own that running the batch again replaces."""
+        self.store.replace_partition(table, "batch_id", batch_id, rows, partition_by)
 
 
 class WindowedJob(StreamingJob):
@@ -86,8 +88,10 @@ class WindowedJob(StreamingJob):
         folder = self.store.path(END_OF_FEED)
         make_folder(self.store.spark, folder)
         end = self.store.spark.readStream.schema(END_OF_FEED.schema).parquet(folder)
-        pings = settled_without_repeats(timely_pings(stream).unionByName(end))
-        return {self.table.name: self.file_writer(self.table, self.aggregate(pings))}
+        pings = settled_without_repeats(timely_pings(stream, self.rules.time_zone).unionByName(end))
+        # The log of Spark's file sink makes each batch count once.
+        writer = self.aggregate(pings).select(*self.table.columns).writeStream.format("parquet")
+        return {self.table.name: writer.option("path", self.store.path(self.table))}
 
     def result(self) -> DataFrame:
         """The complete windows."""
@@ -142,6 +146,39 @@ class CarriedTable:
         return max(batches, default=-1)
 
 
+class CarriedDates:
+    """A table of which each micro-batch rewrites only some values of ``service_date``.
+
+    Each date alternates between two folders by itself. A carried index with one row per date names the current one.
+    """
+
+    def __init__(self, store: ParquetStore, table: Table):
+        self.store = store
+        self._table = Table(table.name, f"{table.schema}, side int")
+        self._index = CarriedTable(store, Table(f"{table.name}_index", "service_date string, side int"))
+
+    def before(self, batch_id: int, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows that a batch starts from, of the given dates or of all."""
+        current = [f"{date}/side={side}" for date, side in self._sides(batch_id).items() if dates is None or date in dates]
+        return self.store.read_partitions(self._table, "service_date", current).drop("side")
+
+    def write(self, batch_id: int, dates: Collection[str], rows: DataFrame) -> None:
+        """Store all the rows that a batch leaves for the given dates."""
+        sides = self._sides(batch_id)
+        sides |= {date: 1 - sides.get(date, 1) for date in dates}
+        on_second_side = F.col("service_date").cast("string").isin([date for date in dates if sides[date]])
+        self.store.replace_dates(self._table, rows.withColumn("side", on_second_side.cast("int")), "side")
+        index = pa.table([pa.array(list(sides), pa.string()), pa.array(sides.values(), pa.int32())], ["service_date", "side"])
+        self._index.write(batch_id, self.store.spark.createDataFrame(index).coalesce(1))
+
+    def latest(self) -> DataFrame:
+        """The newest complete version of every date."""
+        return self.before(self._index.next_batch())
+
+    def _sides(self, batch_id: int) -> dict[str, int]:
+        return dict(self._index.before(batch_id).collect())
+
+
 @dataclass(frozen=True)
 class SettledBatch:
     """Distinct pings that nothing can come between any more.
@@ -164,8 +201,8 @@ class SettledPingJob(StreamingJob):
     until that horizon has passed them and are then handed on together.
     """
 
-    def __init__(self, store: ParquetStore):
-        super().__init__(store)
+    def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
+        super().__init__(store, rules)
         self._waiting = CarriedTable(store, WAITING_PINGS)
 
     @abstractmethod
@@ -173,7 +210,7 @@ class SettledPingJob(StreamingJob):
         """Update the job's tables."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"pings": timely_pings(stream).writeStream.foreachBatch(self._settle)}
+        return {"pings": timely_pings(stream, self.rules.time_zone).writeStream.foreachBatch(self._settle)}
 
     def finish(self, stream: DataFrame) -> DataFrame:
         self.catch_up(stream)
@@ -182,15 +219,6 @@ class SettledPingJob(StreamingJob):
         self.process(SettledBatch(batch_id, pings, _BEFORE_ANY_PING if newest_ms is None else newest_ms, True))
         return self.result()
 
-    def append(self, table: Table, batch: SettledBatch, rows: DataFrame) -> None:
-        """Add a batch's rows to a table that has a ``batch_id`` column."""
-        self.store.replace_partition(table, "batch_id", batch.batch_id, rows)
-
-    def append_by_date(self, table: Table, batch: SettledBatch, stored_rows: DataFrame) -> DataFrame:
-        """Add a batch's materialized rows under their ``service_date``, and return all rows of those dates."""
-        self.store.replace_dates(table, stored_rows.withColumn("batch_id", F.lit(batch.batch_id)), "batch_id")
-        return self.store.read_partitions(table, "service_date", dates_in(stored_rows)).drop("batch_id")
-
     def _settle(self, arrived: DataFrame, batch_id: int) -> None:
         known = self._waiting.before(batch_id).unionByName(arrived).distinct()
         known, newest_ms = materialize_observing(known, "max(t_ms)")

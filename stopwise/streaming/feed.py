@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import DAY_MS, MINUTE_MS
+from stopwise.functions.times import DAY_MS, MINUTE_MS, UTC
 from stopwise.sources.gps import PING, clean_pings
 from stopwise.sources.schemas import GPS_RECORDS
 
@@ -25,27 +25,18 @@ def read_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.readStream.schema(GPS_RECORDS.schema).options(**options).parquet(folder)
 
 
-def timely_pings(records: DataFrame) -> DataFrame:
+def timely_pings(records: DataFrame, time_zone: str = UTC) -> DataFrame:
     """The valid pings that were received within ``MAX_LAG_MS`` of their own time, repeats included."""
-    return clean_pings(records, ["received_at"]).where(IS_TIMELY).select(*PING)
-
-
-def without_repeats(pings: DataFrame) -> DataFrame:
-    """Each ping of a timely stream once, as soon as it arrives."""
-    return _watermarked(pings).dropDuplicates([*PING, "event_time"])
+    return clean_pings(records, ["received_at"], time_zone).where(IS_TIMELY).select(*PING)
 
 
 def settled_without_repeats(pings: DataFrame) -> DataFrame:
-    """Each ping of a timely stream once, when the watermark has passed it.
+    """Each ping of a timely stream once, with an ``event_time``, when the watermark has passed it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a tracker that sends one report
     over and over can't swamp a task. The wait costs nothing where windows have to wait for the watermark anyway.
     """
-    return _watermarked(pings).groupBy(*PING, "event_time").count().drop("count")
-
-
-def _watermarked(pings: DataFrame) -> DataFrame:
-    """Add an ``event_time`` and a watermark that loses no timely ping."""
     timed = pings.withColumn("event_time", F.timestamp_millis(F.col("t_ms") + EVENT_TIME_SHIFT_MS))
     # Spark drops rows that lie exactly on the watermark, hence the extra second.
-    return timed.withWatermark("event_time", f"{MAX_LAG_MS // 1000 + 1} seconds")
+    watermarked = timed.withWatermark("event_time", f"{MAX_LAG_MS // 1000 + 1} seconds")
+    return watermarked.groupBy(*PING, "event_time").count().drop("count")

@@ -29,13 +29,14 @@ SIGNAL_ALERTS = Table("signal_alerts", "batch_id bigint, monitor_id string, last
 class LatestPositions(StreamingJob):
     """Where every bus was last seen. A ping that arrives late never replaces a newer one."""
 
-    def __init__(self, store: ParquetStore, network: Network):
-        super().__init__(store)
+    def __init__(self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES):
+        super().__init__(store, rules)
         self.network = network
         self._positions = CarriedTable(store, POSITIONS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"positions": located(timely_pings(stream)).writeStream.foreachBatch(self._upsert)}
+        pings = located(timely_pings(stream, self.rules.time_zone))
+        return {"positions": pings.writeStream.foreachBatch(self._upsert)}
 
     def result(self) -> DataFrame:
         """One row per tracker."""
@@ -58,8 +59,10 @@ class LineActivity(WindowedJob):
 
     table = LINE_ACTIVITY
 
-    def __init__(self, store: ParquetStore, network: Network, window_ms: int = 5 * MINUTE_MS):
-        super().__init__(store)
+    def __init__(
+        self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES, window_ms: int = 5 * MINUTE_MS
+    ):
+        super().__init__(store, rules)
         self.network = network
         self.window_ms = window_ms
 
@@ -85,10 +88,6 @@ class VehicleSessions(WindowedJob):
 
     table = SESSIONS
 
-    def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
-        super().__init__(store)
-        self.rules = rules
-
     def aggregate(self, pings: DataFrame) -> DataFrame:
         return (
             pings.groupBy("monitor_id", F.session_window("event_time", f"{self.rules.session_gap_ms} milliseconds"))
@@ -100,8 +99,8 @@ class VehicleSessions(WindowedJob):
 class SignalLoss(SettledPingJob):
     """Logs an alert once a tracker is certain to have been silent for too long, and again when it is back."""
 
-    def __init__(self, store: ParquetStore, max_silence_ms: int = 5 * MINUTE_MS):
-        super().__init__(store)
+    def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES, max_silence_ms: int = 5 * MINUTE_MS):
+        super().__init__(store, rules)
         self.max_silence_ms = max_silence_ms
         self._last_seen = CarriedTable(store, LAST_SEEN)
 
@@ -126,7 +125,7 @@ class SignalLoss(SettledPingJob):
         ended = spans.where(f"first_ms - previous_ms > {limit_ms}").selectExpr(
             "monitor_id", "previous_ms AS last_seen_ms", "first_ms AS back_ms"
         )
-        self.append(SIGNAL_ALERTS, batch, raised.unionByName(ended))
+        self.append(SIGNAL_ALERTS, batch.batch_id, raised.unionByName(ended))
         self._last_seen.write(batch.batch_id, spans.where("is_newest"))
 
     def result(self) -> DataFrame:

@@ -1,18 +1,22 @@
-"""Jobs that validate and store incoming reports."""
+"""Jobs that validate and store incoming reports. Each batch is decoded once, and replaces only its own files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopwise.functions.times import utc_date
-from stopwise.jobs.ingest import QUARANTINE
+from stopwise.functions.times import utc_date, wall_clock_ms
+from stopwise.jobs.ingest import QUARANTINE, decoded_once
 from stopwise.jobs.restate import DATED_PINGS
-from stopwise.sources.gps import accepted, clean_pings, decode_lines, decode_records, rejected
+from stopwise.operators.lineage import materialize, materialize_observing
+from stopwise.rules import DEFAULT_RULES, Rules
+from stopwise.sinks.parquet import ParquetStore
+from stopwise.sources.gps import accepted, decode_records, rejected
 from stopwise.sources.schemas import Table
-from stopwise.streaming.base import StreamingJob
-from stopwise.streaming.feed import IS_TIMELY, timely_pings, without_repeats
+from stopwise.streaming.base import CarriedTable, StreamingJob
+from stopwise.streaming.feed import IS_TIMELY, MAX_LAG_MS
 
 LIVE_PINGS = Table("live_pings", "monitor_id string, t_ms bigint, lon double, lat double")
+RECENT_PINGS = Table("recent_pings", LIVE_PINGS.schema)
 UNTIMELY_PINGS = Table("untimely_pings", f"record_id bigint, received_at timestamp, {LIVE_PINGS.schema}")
 INVALID_RECORDS = Table(
     "invalid_records",
@@ -22,22 +26,40 @@ INVALID_RECORDS = Table(
 
 
 class PingIntake(StreamingJob):
-    """Sorts the feed into distinct timely pings, untimely pings and invalid records."""
+    """Sorts the feed into distinct timely pings, untimely pings and invalid records.
+
+    A ping is stored as soon as it arrives. Its copies within a batch are merged before the shuffle, so a tracker that
+    sends one report over and over can't swamp a task. Later copies can be timely only for the allowed lag, so the
+    pings of that last stretch are all that has to be remembered.
+    """
+
+    def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
+        super().__init__(store, rules)
+        self._recent = CarriedTable(store, RECENT_PINGS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        receipt = ["record_id", "received_at"]
         as_sent = stream.selectExpr("*", "struct(monitor_id, lon, lat, send_date) AS report")
-        tables = {
-            LIVE_PINGS: without_repeats(timely_pings(stream)),
-            UNTIMELY_PINGS: clean_pings(stream, receipt).where(f"NOT ({IS_TIMELY})"),
-            INVALID_RECORDS: rejected(decode_records(as_sent, [*receipt, "report"])),
-        }
-        return {table.name: self.file_writer(table, rows) for table, rows in tables.items()}
+        decoded = decode_records(as_sent, ["record_id", "received_at", "report"], self.rules.time_zone)
+        return {"intake": decoded.writeStream.foreachBatch(self._take_in)}
 
     def result(self) -> DataFrame:
         """The distinct timely pings."""
         return self.store.read(LIVE_PINGS)
 
+    def _take_in(self, decoded: DataFrame, batch_id: int) -> None:
+        decoded = materialize(decoded.withColumn("report", F.expr("IF(reason IS NULL, NULL, report)")))
+        self.append(INVALID_RECORDS, batch_id, rejected(decoded))
+        self.append(UNTIMELY_PINGS, batch_id, accepted(decoded).where(f"NOT ({IS_TIMELY})"))
+        arrived = accepted(decoded).where(IS_TIMELY).selectExpr(*LIVE_PINGS.columns, "true AS is_new")
+        known, newest_ms = materialize_observing(
+            arrived.union(self._recent.before(batch_id).selectExpr("*", "false"))
+            .groupBy(*LIVE_PINGS.columns)
+            .agg(F.min("is_new").alias("is_new")),
+            "max(t_ms)",
+        )
+        self.append(LIVE_PINGS, batch_id, known.where("is_new"))
+        self._recent.write(batch_id, known.where(F.col("t_ms") + MAX_LAG_MS >= newest_ms))
+
 
 class FolderIngest(StreamingJob):
     """Decodes each new file of the day folders once and files its pings under their own date.
@@ -46,12 +68,7 @@ class FolderIngest(StreamingJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        decoded = decode_lines(stream)
-        pings = accepted(decoded).withColumn("service_date", utc_date("t_ms"))
-        return {
-            DATED_PINGS.name: self.file_writer(DATED_PINGS, pings).partitionBy("service_date"),
-            QUARANTINE.name: self.file_writer(QUARANTINE, rejected(decoded)).partitionBy("file_day"),
-        }
+        return {"folders": stream.writeStream.foreachBatch(self._take_in)}
 
     def result(self) -> DataFrame:
         """What is stored per date and tracker, and how many folders it came from."""
@@ -65,3 +82,9 @@ class FolderIngest(StreamingJob):
                 F.count_distinct("file_day").alias("folders"),
             )
         )
+
+    def _take_in(self, lines: DataFrame, batch_id: int) -> None:
+        decoded = decoded_once(lines, self.rules.time_zone)
+        pings = accepted(decoded).withColumn("service_date", utc_date(wall_clock_ms("t_ms", self.rules.time_zone)))
+        self.append(DATED_PINGS, batch_id, pings, "service_date")
+        self.append(QUARANTINE, batch_id, rejected(decoded), "file_day")

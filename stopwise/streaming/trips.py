@@ -1,7 +1,8 @@
-"""Live trip matching, and the arrivals, headways and delays that follow from it.
+"""Live trip matching, and the arrivals that follow from it.
 
-A finished trip never changes, and the next one starts at its last ping. So all that a session has to
-carry into the next batch is its direction, its number of trips and its pings at stops since that ping.
+A finished trip never changes, and the cutting rule never looks back by more than one visit. So a session carries only
+its direction, its number of trips, the first and last ping of each stay since its last settled visit, and the few
+earlier stays that can decide its open trip's match. None of that grows while a bus is parked or a trip drags on.
 """
 
 from abc import abstractmethod
@@ -9,14 +10,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import utc_date
-from stopwise.operators.delays import duration_histogram, hourly_rates
-from stopwise.operators.headways import APPROACH
 from stopwise.operators.joins import union
 from stopwise.operators.lineage import materialize
-from stopwise.operators.matching import link_runs, match_trips, stop_arrivals, stop_events, with_arrivals
-from stopwise.operators.ordered import OrderedGroups, before
-from stopwise.operators.trips import NO_DIRECTION, closed_trips, cut_sessions
+from stopwise.operators.matching import match_trips, stop_arrivals, with_arrivals
+from stopwise.operators.ordered import OrderedGroups, after, before
+from stopwise.operators.trips import NO_DIRECTION, TRIP, closed_trips, cut_sessions, first_ping, thin_stays
 from stopwise.operators.visits import BUS, SESSION, find_stays, find_visits, in_time_order, timeline
 from stopwise.plans.network import Network
 from stopwise.rules import DEFAULT_RULES, Rules
@@ -26,40 +24,18 @@ from stopwise.streaming.base import CarriedTable, SettledBatch, SettledPingJob
 
 _PROGRESS = ["earlier_trips", "last_direction"]
 _VISITS_IN_FIRST_TRIP = 4
+_PING = "struct(t_ms, lon, lat)"
 
 OPEN_TIMELINE = Table(
     "open_timeline",
     """monitor_id string, line_no string, is_span boolean, t_ms bigint, last_ms bigint, pings bigint, lon double,
     lat double, cell string, on_line boolean, terminal_lng double, terminal_lat double, earlier_trips int,
-    last_direction int""",
+    last_direction int, earlier_stays array<struct<t_ms:bigint,lon:double,lat:double,cell:string,left_ms:bigint>>""",
 )
 ARRIVALS = Table(
     "arrivals",
-    """batch_id bigint, monitor_id string, session_ms bigint, trip_no int, arrival_no int, line_no string,
-    direction int, stop_seq int, stop_name string, t_ms bigint, source string""",
-)
-EVENTS = Table(
-    "stop_events", "batch_id bigint, service_date date, line_no string, prev_stop string, stop_name string, t_ms bigint"
-)
-DAILY_WAITS = Table(
-    "daily_waits",
-    """service_date date, line_no string, prev_stop string, stop_name string, event_count bigint, first_ms bigint,
-    last_ms bigint, last_wait_ms bigint, max_wait_ms bigint""",
-)
-HEADWAY_BOARD = Table(
-    "headway_board",
-    """line_no string, prev_stop string, stop_name string, event_count bigint, last_ms bigint, last_wait_ms bigint,
-    max_wait_ms bigint""",
-)
-RUN_COUNTS = Table(
-    "run_counts",
-    """batch_id bigint, service_date date, line_no string, from_stop string, to_stop string, hour int,
-    duration_ms bigint, runs bigint, last_ms bigint""",
-)
-LINK_DELAYS = Table(
-    "link_delays",
-    """line_no string, from_stop string, to_stop string, service_date date, hour int, std_ms bigint, runs bigint,
-    avg_ms bigint, rate double""",
+    """monitor_id string, session_ms bigint, trip_no int, arrival_no int, line_no string, direction int, stop_seq int,
+    stop_name string, t_ms bigint, source string""",
 )
 
 
@@ -69,9 +45,10 @@ class FinishedTripJob(SettledPingJob):
     def __init__(self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES):
         if rules.min_session_pings > _VISITS_IN_FIRST_TRIP:
             raise ValueError("a finished trip is published at once, so it can't wait for its session to grow")
-        super().__init__(store)
+        if rules.keep_open:
+            raise ValueError("a live job publishes only finished trips")
+        super().__init__(store, rules)
         self.network = network.resized(rules.cell_size_m)
-        self.rules = rules
         self._open = CarriedTable(store, OPEN_TIMELINE)
 
     @abstractmethod
@@ -79,26 +56,55 @@ class FinishedTripJob(SettledPingJob):
         """Update the job's tables with newly finished trips and their arrivals."""
 
     def process(self, batch: SettledBatch) -> None:
+        carried = self._open.before(batch.batch_id)
         arrived = timeline(self.network.place(batch.pings), self.network.lines, self.rules).selectExpr(
             "*", "0 AS earlier_trips", f"{NO_DIRECTION} AS last_direction"
         )
-        rows = in_time_order(self._open.before(batch.batch_id).unionByName(arrived))
-        visits = find_visits(find_stays(rows, self.rules, inherited=_PROGRESS), self.rules)
-        trips = closed_trips(cut_sessions(visits, earlier_trips="earlier_trips", last_direction="last_direction"))
+        rows = in_time_order(carried.drop("earlier_stays").unionByName(arrived))
+        pieces = self._pieces(rows, carried)
         if not batch.is_last:
-            trips = materialize(trips)
-            self._open.write(batch.batch_id, self._still_open(rows, trips, batch.horizon_ms))
-        self.publish(batch, with_arrivals(match_trips(trips, self.network.lines), self.rules.max_hop_s))
+            pieces = materialize(pieces)
+            self._open.write(batch.batch_id, self._still_open(rows, pieces, batch.horizon_ms))
+        matches = match_trips(closed_trips(pieces), self.network.lines)
+        self.publish(batch, with_arrivals(matches, self.rules.max_hop_s))
 
-    def _still_open(self, rows: OrderedGroups, trips: DataFrame, horizon_ms: int) -> DataFrame:
-        """A span for each session that may go on, and its pings at stops from the end of its last trip."""
-        last_trips = trips.groupBy(*SESSION).agg(F.expr("max(struct(trip_no, direction, last_ping)) AS last_trip"))
+    def _pieces(self, rows: OrderedGroups, carried: DataFrame) -> DataFrame:
+        """The sessions' pieces. A trip that began in an earlier batch has that part's stays before its new ones."""
+        visits = find_visits(find_stays(rows, self.rules, inherited=_PROGRESS), self.rules)
+        pieces = cut_sessions(
+            visits.window(previous_visit=before(f"IF(opens, {_PING}, NULL)")),
+            self.network.lines,
+            earlier_trips="earlier_trips",
+            last_direction="last_direction",
+            fields=["previous_visit"],
+        )
+        begun = carried.where("size(earlier_stays) > 0").selectExpr(
+            *BUS, "t_ms AS session_ms", "earlier_trips + 1 AS trip_no", "earlier_stays"
+        )
+        last = "element_at(stays, -1)"
+        own_stays = "transform(stays, stay -> struct(stay.t_ms, stay.lon, stay.lat, stay.cell, stay.left_ms))"
+        return pieces.join(begun, TRIP, "left").withColumns(
+            {
+                "resume_ping": F.expr(f"IF(resume_visit = last_visit, {first_ping(last)}, {last}.previous_visit)"),
+                "stays": F.expr(f"coalesce(earlier_stays, array()) || {own_stays}"),
+            }
+        )
+
+    def _still_open(self, rows: OrderedGroups, pieces: DataFrame, horizon_ms: int) -> DataFrame:
+        """A span for each session that may go on, and the ends of its stays from its last settled visit on."""
+        last_pieces = (
+            pieces.where("NOT is_closed")
+            .groupBy(*SESSION)
+            .agg(F.expr("max_by(struct(trip_no, direction, resume_ping, stays), trip_no) AS piece"))
+            .selectExpr(*SESSION, "piece.*")
+            .withColumn("stays", F.expr(f"filter(stays, stay -> trip_no > 0 AND {first_ping('stay')} < resume_ping)"))
+        )
         sessions = materialize(
-            find_stays(rows.where("is_span"), self.rules, inherited=_PROGRESS)
-            .rows.groupBy(*SESSION, *_PROGRESS)
+            find_stays(rows.where("is_span"), self.rules)
+            .rows.groupBy(*SESSION)
             .agg(F.max("last_ms").alias("last_ms"), F.sum("pings").alias("pings"))
             .where(f"last_ms + {self.rules.session_gap_ms} >= {horizon_ms}")
-            .join(last_trips, SESSION, "left")
+            .join(thin_stays(last_pieces, self.network.lines), SESSION, "left")
         )
         spans = sessions.selectExpr(
             *BUS,
@@ -106,96 +112,28 @@ class FinishedTripJob(SettledPingJob):
             "session_ms AS t_ms",
             "last_ms",
             "pings",
-            "coalesce(last_trip.trip_no, earlier_trips) AS earlier_trips",
-            "coalesce(last_trip.direction, last_direction) AS last_direction",
+            "greatest(trip_no - 1, 0) AS earlier_trips",
+            f"coalesce(direction, {NO_DIRECTION}) AS last_direction",
+            "stays AS earlier_stays",
         )
-        unfinished = (
-            rows.rows.where("NOT is_span")
-            .join(sessions.select(*SESSION, "last_trip"), BUS)
-            .where("IF(last_trip IS NULL, t_ms >= session_ms, struct(t_ms, lon, lat) >= last_trip.last_ping)")
+        # A session that is still too short to count has no pieces yet, and needs all of its pings.
+        is_young = f"pings < {self.rules.min_session_pings} AS is_young"
+        stay_ends = (
+            rows.where("NOT is_span")
+            .window(previous_cell=before("cell"), next_cell=after("cell"))
+            .with_columns(is_inner="cell <=> previous_cell AND cell <=> next_cell")
+            .rows.join(sessions.selectExpr(*SESSION, "resume_ping", is_young), BUS)
+            .where(f"IF(is_young, t_ms >= session_ms, {_PING} = resume_ping OR {_PING} > resume_ping AND NOT is_inner)")
         )
-        return union(spans, unfinished)
+        return union(spans, stay_ends)
 
 
 class StopArrivals(FinishedTripJob):
     """Publishes each trip's stop arrivals once the trip is complete."""
 
     def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
-        self.append(ARRIVALS, batch, stop_arrivals(timed_trips))
+        self.append(ARRIVALS, batch.batch_id, stop_arrivals(timed_trips))
 
     def result(self) -> DataFrame:
         """The arrivals of all finished trips."""
-        return self.store.read(ARRIVALS).drop("batch_id")
-
-
-class HeadwayBoard(FinishedTripJob):
-    """The latest and the longest wait at every stop.
-
-    Trips finish at different times, so a new event can fall between known ones and shorten a wait. The
-    dates that get new events are therefore summarised afresh, and the board joins up the daily summaries.
-    """
-
-    def __init__(self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES):
-        super().__init__(store, network, rules)
-        self._board = CarriedTable(store, HEADWAY_BOARD)
-
-    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
-        events = stop_events(timed_trips).where("line_no != ''").withColumn("service_date", utc_date("t_ms"))
-        events = materialize(events)
-        self.store.replace_dates(DAILY_WAITS, _daily_waits(self.append_by_date(EVENTS, batch, events)))
-        touched = events.select(*APPROACH).distinct()
-        updated = _joined_up(self.store.read(DAILY_WAITS).join(touched, APPROACH, "left_semi"))
-        unchanged = self._board.before(batch.batch_id).join(touched, APPROACH, "left_anti")
-        reported = updated.where(f"event_count >= {self.rules.min_stop_events}")
-        self._board.write(batch.batch_id, unchanged.unionByName(reported))
-
-    def result(self) -> DataFrame:
-        """One row per line, previous stop and stop."""
-        return self._board.latest()
-
-
-def _daily_waits(events: DataFrame) -> DataFrame:
-    stop_day = [*APPROACH, "service_date"]
-    return (
-        OrderedGroups.of(events, stop_day, ["t_ms"])
-        .window(previous_ms=before("t_ms"))
-        .rows.groupBy(*stop_day)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("t_ms").alias("first_ms"),
-            F.max("t_ms").alias("last_ms"),
-            F.expr("max(t_ms) - max(previous_ms) AS last_wait_ms"),
-            F.expr("max(t_ms - previous_ms) AS max_wait_ms"),
-        )
-    )
-
-
-def _joined_up(daily_waits: DataFrame) -> DataFrame:
-    overnight = f"first_ms - lag(last_ms) OVER (PARTITION BY {', '.join(APPROACH)} ORDER BY service_date)"
-    return (
-        daily_waits.selectExpr("*", f"{overnight} AS overnight_ms")
-        .groupBy(*APPROACH)
-        .agg(
-            F.sum("event_count").alias("event_count"),
-            F.max("last_ms").alias("last_ms"),
-            F.expr("max_by(coalesce(last_wait_ms, overnight_ms), service_date) AS last_wait_ms"),
-            F.expr("max(greatest(max_wait_ms, overnight_ms)) AS max_wait_ms"),
-        )
-    )
-
-
-class LinkDelays(FinishedTripJob):
-    """Hourly delay rates against each link's fastest run of the date.
-
-    A faster run changes which of the date's earlier runs were late. The counts of all durations are
-    therefore kept, and the dates that get new runs are restated from them.
-    """
-
-    def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
-        counts = duration_histogram(link_runs(timed_trips), ["service_date", "hour"])
-        counts = self.append_by_date(RUN_COUNTS, batch, materialize(counts))
-        self.store.replace_dates(LINK_DELAYS, hourly_rates(counts, self.rules.delay_factor, ["service_date"]))
-
-    def result(self) -> DataFrame:
-        """One row per link, date and hour."""
-        return self.store.read(LINK_DELAYS)
+        return self.store.read(ARRIVALS)

@@ -2,12 +2,14 @@
 
 import heapq
 import math
+import re
 import statistics
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise, permutations
 from types import SimpleNamespace as Row
 
+from stopwise.sources.schemas import JSON_MEMBERS
 from tests.bruteforce.basics import (
     DAY_MS,
     at_percent,
@@ -19,6 +21,8 @@ from tests.bruteforce.basics import (
     extend,
     groups,
     hour_of,
+    instant,
+    json_members,
     mean,
     mesh_box,
     mesh_of,
@@ -27,7 +31,7 @@ from tests.bruteforce.basics import (
     ping_order,
     vincenty,
 )
-from tests.bruteforce.chain import LINK, TRIP, Chain, delay_rows, is_usable, scan_signs
+from tests.bruteforce.chain import DRIVE, LINK, TRIP, Chain, delay_rows, is_usable, scan_signs
 
 
 def _tracks(chain):
@@ -133,6 +137,18 @@ def open_trips(chain):
             yield session.monitor_id, session.session_ms, session.line_no, direction, *extent, len(emitted)
 
 
+def open_trip_arrivals(chain):
+    return chain.unfinished.arrivals
+
+
+def driven_trips(chain):
+    return chain.drives
+
+
+def driven_calls(chain):
+    return chain.calls
+
+
 def trip_points(chain):
     return [
         extend(p, **vars(trip), point_no=n, at_stop=(trip.line_no, p.cell) in chain.cells)
@@ -520,16 +536,16 @@ def hub_travel_times(chain):
 
 def hub_journey_times(chain):
     hub_of = {name: hub for name, _, hub, _, _ in network_components(chain)}
-    for (day,), calls in groups([extend(a, day=a.t_ms // DAY_MS * DAY_MS) for a in chain.arrivals], "day").items():
+    for (day,), calls in groups([extend(a, day=a.arrive_ms // DAY_MS * DAY_MS) for a in chain.calls], "day").items():
         start = day + 8 * 3_600_000
         best = {call.stop_name: (start, 0) for call in calls if hub_of[call.stop_name] == call.stop_name}
-        rides = [ride for trip in groups(calls, *TRIP).values() for ride in combinations(trip, 2)]
+        rides = [ride for trip in groups(calls, *DRIVE).values() for ride in combinations(trip, 2)]
         known, ride_no = None, 0
         while known != best:
             known, ride_no = dict(best), ride_no + 1
             for on, off in rides:
-                if on.stop_name in known and known[on.stop_name][0] <= on.t_ms:
-                    best[off.stop_name] = min(best.get(off.stop_name, (math.inf, 0)), (off.t_ms, ride_no))
+                if on.stop_name in known and known[on.stop_name][0] <= on.depart_ms:
+                    best[off.stop_name] = min(best.get(off.stop_name, (math.inf, 0)), (off.arrive_ms, ride_no))
         yield from ((day_of(day), name, hub_of[name], t_ms - start, count) for name, (t_ms, count) in best.items())
 
 
@@ -627,10 +643,10 @@ def link_time_shifts(chain):
 
 
 def service_spans(chain):
-    seen = [extend(arrival, day=day_of(arrival.t_ms)) for arrival in chain.arrivals if arrival.source == "observed"]
-    for key, same in groups(seen, "line_no", "direction", "stop_seq", "stop_name", "day").items():
-        times = [arrival.t_ms for arrival in same]
-        yield *key, min(times), max(times), len(times), len({arrival.monitor_id for arrival in same})
+    calls = [extend(call, day=day_of(call.depart_ms)) for call in chain.calls]
+    for key, same in groups(calls, "line_no", "direction", "stop_seq", "stop_name", "day").items():
+        times = [call.depart_ms for call in same]
+        yield *key, min(times), max(times), len(times), len({call.monitor_id for call in same})
 
 
 def service_gaps(chain):
@@ -645,12 +661,10 @@ def service_gaps(chain):
 
 def observed_timetable(chain):
     offsets = defaultdict(list)
-    for arrivals in groups(chain.arrivals, *TRIP).values():
-        start = arrivals[0]
-        if start.stop_seq == chain.lists[start.line_no, start.direction][0].stop_seq:
-            for a in distinct(arrivals, "stop_seq"):
-                key = a.line_no, a.direction, a.stop_seq, a.stop_name, hour_of(start.t_ms)
-                offsets[key].append(a.t_ms - start.t_ms)
+    for call in chain.calls:
+        if call.first_seq == chain.lists[call.line_no, call.direction][0].stop_seq:
+            key = call.line_no, call.direction, call.stop_seq, call.stop_name, hour_of(call.start_ms)
+            offsets[key].append(call.arrive_ms - call.start_ms)
     return [(*key, len(times), at_percent(times, 50), at_percent(times, 85)) for key, times in offsets.items()]
 
 
@@ -677,21 +691,59 @@ def peak_buses(chain):
 def vehicle_utilisation(chain):
     sessions, trips = (
         groups([extend(row, day=day_of(row.session_ms)) for row in rows], "monitor_id", "day")
-        for rows in (chain.sessions, chain.trips)
+        for rows in (chain.sessions, chain.drives)
     )
     for key, same in sessions.items():
         working = sum(session.pings[-1].t_ms - session.session_ms for session in same)
-        driving = sum(trip.end_ms - trip.start_ms for trip in trips[key])
+        driving = 1000 * len({ms for trip in trips[key] for ms in range(trip.start_ms, trip.end_ms, 1000)})
         yield *key, len(same), working, len(trips[key]), driving, driving / working if working else None
 
 
+def schedule_adherence(chain):
+    by_stop = groups(chain.planned, "line_no", "direction", "stop_seq")
+    for calls in groups([call for call in chain.calls if call.observed], *DRIVE).values():
+        pairs = [(call, plan) for call in calls for plan in by_stop[call.line_no, call.direction, call.stop_seq]]
+        options = [(call.stop_seq, abs(call.depart_ms - p.planned_at), p.planned_at, p.trip_id) for call, p in pairs]
+        trip_id = min((option for option in options if option[1] <= 1_800_000), default=[None])[-1]
+        delays = [call.depart_ms - plan.planned_at for call, plan in pairs if plan.trip_id == trip_id]
+        yield extend(
+            calls[0],
+            trip_id=trip_id,
+            calls=len(delays),
+            early_calls=sum(delay < -60_000 for delay in delays),
+            late_calls=sum(delay > 300_000 for delay in delays),
+            first_delay_ms=delays[0] if delays else None,
+            last_delay_ms=delays[-1] if delays else None,
+        )
+
+
+def service_delivery_report(chain):
+    trips = defaultdict(lambda: ([], []))
+    for side, rows, trip, time in ((0, chain.planned, ["trip_id"], "planned_at"), (1, chain.calls, DRIVE, "depart_ms")):
+        for (line, direction, *_), same in groups(rows, "line_no", "direction", *trip).items():
+            times = [(row.stop_seq, getattr(row, time)) for row in same]
+            trips[line, direction, day_of(min(t_ms for _, t_ms in times))][side].append(times)
+
+    def wait(own_trips):
+        steps = pairwise(sorted(time for times in own_trips for time in times))
+        gaps = [b - a for (stop, a), (next_stop, b) in steps if stop == next_stop and b - a <= 3_600_000]
+        return sum(gap**2 for gap in gaps) / (2 * sum(gaps)) if any(gaps) else None
+
+    for key, (planned, driven) in trips.items():
+        waits = wait(planned), wait(driven)
+        yield *key, len(planned), len(driven), *waits, None if None in waits else waits[1] - waits[0]
+
+
 def export_gtfs_feed(chain):
-    for trip, arrivals in groups(chain.arrivals, *TRIP).items():
-        for a in arrivals if len(arrivals) > 1 else []:
-            minutes, seconds = divmod(a.t_ms // 1000 - arrivals[0].t_ms // 86_400_000 * 86_400, 60)
-            clock = f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
-            stop = f"stop:{a.line_no}:{a.direction}:{a.stop_seq}"
-            yield "trip:{}:{}:{}".format(*trip), clock, clock, stop, a.arrival_no, int(a.source == "observed")
+    def clock(call, t_ms):
+        minutes, seconds = divmod(t_ms // 1000 - call.start_ms // DAY_MS * 86_400, 60)
+        return f"{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
+
+    for trip, calls in groups(chain.calls, *DRIVE).items():
+        for place, call in enumerate(calls, 1):
+            times = clock(call, call.arrive_ms), clock(call, call.depart_ms)
+            stop = f"stop:{call.line_no}:{call.direction}:{call.stop_seq}"
+            yield "trip:{}:{}:{}".format(*trip), *times, stop, place, int(call.observed)
 
 
 def ingest_ping_files(chain):
@@ -731,6 +783,36 @@ def database_service_run(chain):
             yield "missrate", day, *key, len(rows), sum(row.avg_ms for row in rows)
 
 
+def operator_database_append(chain):
+    rows = [("waittime", row[6], row[1], row[5]) for row in daily_headway_job(chain)]
+    rows += [("missrate", row[7], row[1], row[5]) for row in daily_link_delay_job(chain)]
+    rows += [(table, "old", "old", 1) for table in ("waittime", "missrate")]
+    for key, same in groupby(sorted(rows), lambda row: row[:3]):
+        times = [row[3] for row in same]
+        yield *key, len(times), sum(times)
+
+
+def local_time_service_run(chain):
+    """The chain reads clocks as UTC, so its hours and dates are the local ones and its instants eight hours late."""
+    for day, daily in chain.days.items():
+        waits = [extend(wait, last_date=day_of(wait.arrival_ms), hour=hour_of(wait.arrival_ms)) for wait in daily.headways]
+        waits, delays = (groups(rows, "line_no", "last_date", "hour") for rows in (waits, delay_rows(daily.runs)))
+        for key in {*waits, *delays}:
+            first_ms = min((wait.arrival_ms - 8 * 3_600_000 for wait in waits[key]), default=None)
+            of_waits = len(waits[key]), sum(wait.wait_ms for wait in waits[key])
+            of_delays = len(delays[key]), sum(row.runs for row in delays[key])
+            yield day, key[0], f"{key[1]:%Y/%m/%d}", key[2], *of_waits, *of_delays, first_ms
+
+
+def archive_day_folders(chain):
+    archive = {record.record_id: record for record in chain.tables["gps_records"]}
+    for line in sorted(chain.tables["gps_lines"], key=lambda line: (line.file_day, line.body)):
+        record_id, received, *rest = map((json_members(line.body) or {}).get, JSON_MEMBERS)
+        if re.fullmatch("[0-9]{1,18}", record_id or "") and instant(received) is not None:
+            archive.setdefault(int(record_id), (int(record_id), instant(received), *rest))
+    return archive.values()
+
+
 def backfill_days_resume(chain):
     for day, daily in chain.days.items():
         lines = sum(line.file_day == day for line in chain.lines)

@@ -80,15 +80,22 @@ def decode(monitor_id, lon, lat, send_date):
     return ping
 
 
-def decode_line(body):
+def json_members(body):
+    """The members of a JSON object, with numbers as their text, or None if the text is anything else."""
+
     def refuse(constant):
         raise ValueError(constant)
 
     try:
         members = json.loads(body, parse_float=str, parse_int=str, parse_constant=refuse)
     except ValueError:
-        members = None
-    if not isinstance(members, dict):
+        return None
+    return members if isinstance(members, dict) else None
+
+
+def decode_line(body):
+    members = json_members(body)
+    if members is None:
         return Row(reason="bad_json")
     return decode(*(members.get(name) for name in ("gpsMonitorId", "lon", "lat", "gpsSendDate")))
 

@@ -19,6 +19,7 @@ from tests.bruteforce.basics import (
 )
 
 TRIP = ("monitor_id", "session_ms", "trip_no")
+DRIVE = ("monitor_id", "session_ms", "drive_no")
 LINK = ("line_no", "from_stop", "to_stop")
 
 
@@ -72,6 +73,20 @@ def timetable(hits, last_seq):
     return head + entries + tail
 
 
+def rising_runs(pings, stops):
+    """The longest runs of three or more stays with rising stop numbers on one list."""
+    by_cell = {stop.cell: stop.stop_seq for stop in stops}
+    hits = [ping for ping in pings if ping.cell in by_cell]
+    runs = []
+    for cell, same in groupby(hits, lambda ping: ping.cell):
+        times = [ping.t_ms for ping in same]
+        for seq in [by_cell[cell]] + [stops[0].stop_seq] * (cell == stops[0].cell == stops[-1].cell):
+            if not runs or seq <= runs[-1][-1].stop_seq:
+                runs.append([])
+            runs[-1].append(Row(stop_seq=seq, arrive_ms=times[0], depart_ms=times[-1], observed=True))
+    return [run for run in runs if len(run) >= 3]
+
+
 def delay_rows(runs, *per, factor=1.5):
     rows = []
     for key, same_link in groups(runs, *LINK, *per).items():
@@ -202,6 +217,56 @@ class Chain:
     def trips(self):
         return self.cut(sliding=False)
 
+    @cached_property
+    def unfinished(self):
+        """The chain whose trips are the sessions' unfinished ones."""
+        chain = Chain(self.tables, [])
+        chain.trips = []
+        for session, visits in self.visits:
+            emitted, direction, start = scan_signs([visit.sign for visit in visits])
+            if start:
+                pings = session.pings[visits[start - 1].index : visits[-1].index + 1]
+                chain.trips.append(extend(session, trip_no=len(emitted) + 1, direction=direction, pings=pings))
+        return chain
+
+    @cached_property
+    def drives(self):
+        found = []
+        for session in self.sessions:
+            ways = [way for way in (0, 1) if (session.line_no, way) in self.lists] or [2]
+            runs = [
+                (way, run) for way in ways for run in rising_runs(session.pings, self.lists.get((session.line_no, way), []))
+            ]
+            for drive_no, (way, run) in enumerate(sorted(runs, key=lambda item: (item[1][0].depart_ms, item[0])), 1):
+                times = {"start_ms": run[0].depart_ms, "end_ms": run[-1].arrive_ms}
+                extent = {"first_seq": run[0].stop_seq, "last_seq": run[-1].stop_seq, "stays": len(run)}
+                found.append(extend(session, drive_no=drive_no, direction=way, run=run, **times, **extent))
+        return found
+
+    @cached_property
+    def calls(self):
+        found = []
+        for drive in self.drives:
+            first, *between, last = drive.run
+            calls = [extend(first, arrive_ms=drive.start_ms), *between, extend(last, depart_ms=drive.end_ms)]
+            for a, b in pairwise(drive.run):
+                hop = (b.arrive_ms - a.depart_ms) // (b.stop_seq - a.stop_seq)
+                for j in range(1, b.stop_seq - a.stop_seq) if hop < 600_000 else []:
+                    t_ms = a.depart_ms + j * hop
+                    calls.append(Row(stop_seq=a.stop_seq + j, arrive_ms=t_ms, depart_ms=t_ms, observed=False))
+            by_seq = {call.stop_seq: call for call in calls}
+            found += [
+                extend(drive, stop_name=stop.stop_name, **vars(by_seq[stop.stop_seq]))
+                for stop in self.lists[drive.line_no, drive.direction]
+                if stop.stop_seq in by_seq
+            ]
+        return found
+
+    @cached_property
+    def planned(self):
+        complete = [row for row in self.tables["timetable"] if None not in vars(row).values()]
+        return distinct(sorted(complete, key=lambda row: -row.plan_id), "trip_id", "stop_seq")
+
     @cached_property
     def hits(self):
         found = []

@@ -1,23 +1,21 @@
 """Loading tables for the brute-force code, and comparing its rows with a DataFrame's."""
 
 import math
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TABLES = ("gps_records", "gps_lines", "bus_stops", "bus_fleet", "assignment_changes")
-RECORD_COLUMNS = ["record_id", "received_at", "monitor_id", "validate_flag", "lat", "lon", "speed", "send_date"]
+TABLES = ("gps_records", "gps_lines", "bus_stops", "bus_fleet", "assignment_changes", "timetable")
 
 
 def load_tables(data_dir):
     """Read the input tables into lists of rows, with timestamps as epoch milliseconds."""
     tables = {}
     for name in TABLES:
-        table = pq.read_table(
-            Path(data_dir, f"{name}.parquet"), columns=RECORD_COLUMNS if name == "gps_records" else None
-        )
+        table = pq.read_table(Path(data_dir, f"{name}.parquet"))
         for index, field in enumerate(table.schema):
             if pa.types.is_timestamp(field.type):
                 millis = table[index].cast(pa.timestamp("ms", "UTC"), safe=False).cast(pa.int64())
@@ -27,6 +25,8 @@ def load_tables(data_dir):
 
 
 def _plain(value):
+    if isinstance(value, datetime):
+        return round(value.timestamp() * 1_000_000) // 1000
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value

@@ -10,7 +10,7 @@ from stopwise.cli import QUERY_MODULES, archive_queries
 from stopwise.operators.joins import MAX_BROADCAST_BYTES
 from stopwise.operators.ordered import MAX_GROUP_ROWS
 from stopwise.plans.archive import Archive
-from stopwise.session import session_builder
+from stopwise.session import apply_defaults, session_builder
 from stopwise.sinks.parquet import ParquetStore
 from tests.bruteforce.chain import Chain
 from tests.compare import load_tables
@@ -37,6 +37,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    apply_defaults(session)
     yield session
     session.stop()
 

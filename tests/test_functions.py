@@ -12,7 +12,7 @@ from stopwise.functions.evaluation import computed_once
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.grid import cell_centre, cell_id, cell_key, key_of_cell, mesh_box, mesh_id
 from stopwise.functions.parsing import decimal_number, report_time_ms
-from stopwise.functions.times import floor_ms, slashed_date, utc_date, utc_hour
+from stopwise.functions.times import floor_ms, slashed_date, utc_date, utc_hour, wall_clock_ms
 from stopwise.rules import Rules
 from tests.bruteforce import basics
 from tests.compare import rows_of
@@ -62,6 +62,25 @@ def test_report_times(spark):
     assert dict(found) == good | dict.fromkeys(bad)
 
 
+@pytest.mark.parametrize(
+    ("zone", "text", "t_ms", "hour"),
+    [
+        ("UTC+08:00", "Mar 2, 2024 1:00:00 AM", 1709312400000, 1),
+        ("-03:30", "Jan 1, 1970 12:00:00 AM", 12_600_000, 0),
+        ("Europe/Berlin", "Oct 27, 2024 2:30:00 AM", 1729989000000, 2),
+    ],
+)
+def test_local_report_times_give_true_instants_and_local_hours(spark, zone, text, t_ms, hour):
+    rows = spark.createDataFrame([(text,)], "text string").select(report_time_ms("text", zone).alias("t"))
+    assert rows_of(rows.select("t", utc_hour(wall_clock_ms("t", zone)))) == [(t_ms, hour)]
+
+
+@pytest.mark.parametrize("zone", ["Mars/Olympus", "+25:00", "UTC'--", "", None])
+def test_rules_need_a_real_time_zone(zone):
+    with pytest.raises(ValueError, match="time zone"):
+        Rules(time_zone=zone)
+
+
 def test_calendar_fields_are_utc_also_before_1970(spark):
     fields = utc_date("t"), utc_hour("t"), floor_ms("t", 60_000), slashed_date(utc_date("t"))
     assert evaluate(spark, "t bigint", [(-1,), (1709251199999,)], *fields) == [

@@ -1,21 +1,26 @@
 """The batch jobs, from day folders or a database to stored tables, with reruns and failures."""
 
+import csv
+import io
 import os
 import uuid
+import zipfile
+from itertools import pairwise
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from stopwise import Network
-from stopwise.jobs import assignments, daily, gtfs, ingest, network_model, restate
+from stopwise.jobs import archiving, assignments, daily, delivery, gtfs, ingest, network_model, restate
 from stopwise.jobs.backfill import RUN_LOG, backfill
-from stopwise.sinks.database import DatabaseStore
+from stopwise.plans.archive import Archive
+from stopwise.sinks.database import DatabaseStore, ExistingTables
 from stopwise.sinks.text import TextStore
 from stopwise.sources.database import Database
 from stopwise.sources.schemas import ASSIGNMENT_CHANGES, BUS_FLEET, BUS_STOPS, Table
 from tests.bruteforce import answers
 from tests.bruteforce.chain import Chain, delay_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.files import FailingStore, Killed, data_files, write_day_files
 
 NOTES = Table("notes", "file_day string, note string, size bigint")
@@ -110,8 +115,8 @@ def test_text_files_keep_every_character(spark, store):
     notes = ["", " padded ", 'say "hi", twice', "back\\", '\\"', "two\nlines", "cr\r\n", "#1", "东站", "null", "\t"]
     rows, text = [(note, len(note)) for note in notes], TextStore(spark, store.root)
     assert text.read(NOTES).isEmpty()
-    text.replace_day(NOTES, "01", spark.createDataFrame([("replaced", 0)], "note string, size bigint"))
-    text.replace_day(NOTES, "01", spark.createDataFrame(rows, "note string, size bigint"))
+    text.store_day(NOTES, "01", spark.createDataFrame([("replaced", 0)], "note string, size bigint"))
+    text.store_day(NOTES, "01", spark.createDataFrame(rows, "note string, size bigint"))
     assert_same_rows(text.read(NOTES), [("01", *row) for row in rows])
 
 
@@ -124,19 +129,59 @@ def test_the_daily_run_reads_from_and_writes_to_a_database(spark, town, folders,
     for folder in [*folders, folders[1]]:
         daily.run_day(folder, network, store, results=results)
     assert_same_rows(results.read(daily.WAITTIME), answers.daily_headway_job(town.chain))
-    assert_same_rows(daily.stop_totals(results), answers.database_service_run(town.chain))
+    assert_same_rows(daily.table_totals(results), answers.database_service_run(town.chain))
     first_day = [row for row in answers.daily_link_delay_job(town.chain) if row[0] == "20240229"]
     assert_same_rows(results.read_day(daily.MISSRATE, "20240229"), first_day)
 
 
 def test_a_failed_insert_fails_the_job_and_keeps_the_old_day(spark, database):
     results = DatabaseStore(spark, database, max_text=8)
-    results.replace_day(NOTES, "01", spark.createDataFrame([("old", 1)] * 2, "note string, size bigint"))
+    results.store_day(NOTES, "01", spark.createDataFrame([("old", 1)] * 2, "note string, size bigint"))
     with pytest.raises(Py4JJavaError):
-        results.replace_day(NOTES, "01", spark.createDataFrame([("far too long", 2)], "note string, size bigint"))
+        results.store_day(NOTES, "01", spark.createDataFrame([("far too long", 2)], "note string, size bigint"))
     assert_same_rows(results.read(NOTES), [("01", "old", 1)] * 2)
 
 
+def test_an_operators_own_table_takes_each_day_once_and_keeps_its_rows_and_columns(spark, database):
+    with database.connect(spark) as connection:
+        statement = connection.createStatement()
+        statement.executeUpdate("CREATE TABLE remarks (author INT DEFAULT 7, size BIGINT, note VARCHAR(8))")
+        statement.executeUpdate("INSERT INTO remarks VALUES (1, 1, 'old')")
+        connection.commit()
+    results = ExistingTables(spark, Database(database.url, tables={NOTES.name: "remarks"}))
+    with pytest.raises(Py4JJavaError):
+        results.store_day(NOTES, "01", spark.createDataFrame([("a", 2), ("far too long", 2)], "note string, size bigint"))
+    for day in ("01", "02", "01"):
+        results.store_day(NOTES, day, spark.createDataFrame([(f"{day} ", 2)] * 2, "note string, size bigint"))
+    assert_same_rows(results.read(NOTES), [("old", 1), *[("01 ", 2), ("02 ", 2)] * 2])
+    assert spark.read.jdbc(database.url, "remarks").columns == ["AUTHOR", "SIZE", "NOTE"]
+
+
+def test_the_daily_run_reads_local_clocks_and_reports_local_hours(town, folders, store):
+    for folder in folders[:2]:
+        daily.run_day(folder, town.archive.network, store, time_zone="Asia/Shanghai")
+    expected = [row for row in answers.local_time_service_run(town.chain) if row[0] <= "20240301"]
+    assert_same_rows(daily.hourly_totals(store, "UTC+08:00"), expected)
+
+
+def test_archiving_stores_every_record_once_and_replaces_none(spark, town, folders, store):
+    archiving.add_records(town.archive.records, store)
+    for folder in [*folders, folders[1]]:
+        archiving.add_day(folder, store)
+    expected = list(answers.archive_day_folders(town.chain))
+    assert len(expected) > len(town.chain.records)
+    assert_same_rows(Archive(spark, store.root).records.drop("received_date"), expected)
+    reasons = set(rows_of(store.read(archiving.UNARCHIVED_LINES).select("reason")))
+    assert reasons == {("bad_json",), ("bad_id",)}
+
+
+def test_the_delivery_report_replaces_itself_and_sets_incomplete_plans_aside(spark, town, store):
+    stale = spark.sql("SELECT 'x', 0, DATE'2020-01-01', 1L, 1L, 1D, 1D, 0D").toDF(*delivery.DELIVERY.columns)
+    store.replace(delivery.DELIVERY, stale, ["service_date"])
+    assert_same_rows(delivery.report_delivery(town.archive, store), answers.service_delivery_report(town.chain))
+    assert store.read(delivery.INCOMPLETE_PLANS).count() == 5
+
+
 def test_assignment_changes_survive_a_stop_and_a_second_delivery(town, store):
     fleet, changes = town.archive.table(BUS_FLEET), town.archive.table(ASSIGNMENT_CHANGES)
     with pytest.raises(Killed):
@@ -161,11 +206,22 @@ def test_building_the_network_model_twice_gives_the_same_tables(town, store):
     assert store.read(network_model.UNUSABLE_STOPS).count() == 7
 
 
-def test_every_id_in_the_gtfs_feed_is_defined_once(spark, town, store):
-    gtfs.export_feed(town.plan, store.root)
+def test_the_packed_gtfs_feed_defines_every_id_once_and_no_block_overlaps(spark, town, store, tmp_path):
+    gtfs.export_feed(town.plan, store.root, gtfs.Agency("Town, Ltd", "https://town.example"))
+    gtfs.pack_feed(spark, store.root, str(tmp_path / "feed.zip"))
+    with zipfile.ZipFile(tmp_path / "feed.zip") as package:
+        texts = {table: package.read(f"{table.name}.txt").decode() for table in gtfs.TABLES}
+    feed = {table: list(csv.DictReader(io.StringIO(text))) for table, text in texts.items()}
+    assert [list(row.values()) for row in feed[gtfs.AGENCY]] == [["Town, Ltd", "https://town.example", "UTC"]]
+    assert len({(row["trip_id"], row["stop_id"]) for row in feed[gtfs.STOP_TIMES]}) == len(town.chain.calls)
+
+    spans = {f"trip:{d.monitor_id}:{d.session_ms}:{d.drive_no}": (d.start_ms, d.end_ms) for d in town.chain.drives}
+    in_blocks = sorted((row["block_id"], *spans[row["trip_id"]]) for row in feed[gtfs.TRIPS])
+    successive = [(end, start) for (block, _, end), (same, start, _) in pairwise(in_blocks) if block == same]
+    assert successive and all(end <= start for end, start in successive)
 
     def ids(table, column):
-        return [value for (value,) in gtfs.read_feed_table(spark, store.root, table).select(column).collect()]
+        return [row[column] for row in feed[table]]
 
     references = [
         (gtfs.STOP_TIMES, "trip_id", gtfs.TRIPS),

@@ -13,6 +13,7 @@ from tests.compare import TABLES, assert_same_rows
 from tests.conftest import Dataset
 
 EXACT = [name for name in archive_queries() if hasattr(answers, name)]
+SPLIT = ["stop_headways", "trip_points", "off_route_episodes", "ping_assignments_as_of", "ping_steps", "driven_calls"]
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -37,7 +38,7 @@ def test_query_matches_brute_force_on_the_sample(sample, name):
     assert_same_rows(sample.query(name), getattr(answers, name)(sample.chain))
 
 
-@pytest.mark.parametrize("name", ["stop_headways", "trip_points", "off_route_episodes", "ping_assignments_as_of"])
+@pytest.mark.parametrize("name", SPLIT)
 def test_split_groups_and_shuffled_joins_give_the_same_rows(spark, town, small_groups, no_broadcasts, name):
     result = archive_queries()[name](spark, town.archive.data_dir)
     assert_same_rows(result, getattr(answers, name)(town.chain))
@@ -79,13 +80,27 @@ def empty(spark, town, tmp_path_factory):
         "stop_headways", "delay_rollup", "ping_funnel", "hub_travel_times", "standing_zones", "quarantine_ping_lines",
         "simplify_trip_paths", "approx_heavy_trackers", "approx_link_time_quantiles", "predict_link_times",
         "predict_late_runs", "cluster_links", "most_likely_stop_matching", "hub_journey_times",
-        "shared_tracker_tracks", "link_delays_as_driven", "peak_buses",
+        "shared_tracker_tracks", "link_delays_as_driven", "peak_buses", "schedule_adherence",
+        "service_delivery_report", "walking_transfers",
     ],
 )
 def test_empty_tables(empty, name):
     assert_same_rows(empty.query(name), getattr(answers, name, lambda chain: [])(empty.chain))
 
 
+def test_steps_and_trips_of_ordinary_trackers_come_straight_from_the_table(spark, town, capsys):
+    for name in ("ping_steps", "directional_trips"):
+        archive_queries()[name](spark, town.archive.data_dir).explain()
+        assert "send_date" in capsys.readouterr().out
+
+
+def test_running_a_query_changes_no_setting_of_the_session(spark, town):
+    session = spark.newSession()
+    before = session.conf.getAll
+    archive_queries()["directional_trips"](session, town.archive.data_dir)
+    assert session.conf.getAll == before
+
+
 def test_pings_read_only_the_columns_they_need(spark, town, capsys):
     Archive(spark, town.archive.data_dir).pings.explain("formatted")
     assert "ReadSchema: struct<monitor_id:string,lat:string,lon:string,send_date:string>" in capsys.readouterr().out

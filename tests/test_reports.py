@@ -3,7 +3,7 @@
 from datetime import date
 
 from stopwise.analytics.planning import peak_buses
-from stopwise.analytics.service import gap_sensitivity
+from stopwise.analytics.service import gap_sensitivity, transfers
 from stopwise.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from stopwise.operators.assignments import assignments_as_driven
 from stopwise.operators.joins import LookupTable
@@ -54,6 +54,21 @@ def test_gap_sensitivity_finds_a_planted_slope_and_survives_constant_times(spark
     )
 
 
+def test_transfers_at_a_crowded_stop_reach_exactly_half_an_hour_ahead(spark, small_groups):
+    half_hour = 30 * MINUTE_MS
+    rows = [("hub", "busy", 1000 * second) for second in range(200)] + [("hub", "rare", half_hour + 150_000)] * 2
+    rows += [("side", "a", 5), ("side", "b", 5), ("side", "b", 2 * half_hour)]
+    assert_same_rows(
+        transfers(spark.createDataFrame(rows, "stop_name string, line_no string, t_ms bigint")),
+        [
+            ("hub", "busy", "rare", 200, 50, half_hour - 24_500.0),
+            ("hub", "rare", "busy", 2, 0, None),
+            ("side", "a", "b", 1, 1, 0.0),
+            ("side", "b", "a", 2, 1, 0.0),
+        ],
+    )
+
+
 def test_only_a_clear_track_overrides_the_register_and_only_for_its_date(spark):
     register = spark.createDataFrame([("moved", "1"), ("unclear", "1")], "monitor_id string, line_no string")
     inferred = spark.createDataFrame(

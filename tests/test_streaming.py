@@ -1,26 +1,31 @@
 """The streaming jobs on the town's feed, with restarts between batches and failures inside them."""
 
-from datetime import UTC, datetime
+import random
+from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stopwise import Rules, TripPlan
 from stopwise.jobs.ingest import QUARANTINE
 from stopwise.operators.ordered import MAX_GROUP_ROWS
 from stopwise.sources.folders import watch_days
-from stopwise.streaming import fleet, intake, trips
+from stopwise.streaming import boards, fleet, intake, trips
+from stopwise.streaming.base import CarriedTable, SettledBatch
 from stopwise.streaming.feed import read_feed
 from tests.bruteforce import answers
 from tests.compare import assert_same_rows, rows_of
-from tests.files import FailingStore, Feed, write_day_files
+from tests.files import FailingStore, Feed, data_files, write_day_files
+from tests.town import START, report_time, spot, straight_line
 
 # How to make each job, and the table at whose second version or batch it is killed.
 JOBS = {
     "stream_latest_positions": (fleet.LatestPositions, "positions/side-1"),
     "stream_signal_loss": (lambda store, network: fleet.SignalLoss(store), "last_seen/side-1"),
     "stream_stop_arrivals": (trips.StopArrivals, "arrivals/batch_id=1"),
-    "stream_stop_headways": (trips.HeadwayBoard, "headway_board/side-1"),
-    "stream_link_delays": (trips.LinkDelays, "waiting_pings/side-1"),
+    "stream_stop_headways": (boards.HeadwayBoard, "headway_board/side-1"),
+    "stream_link_delays": (boards.LinkDelays, "waiting_pings/side-1"),
 }
 WINDOWED_JOBS = {
     "stream_line_activity": fleet.LineActivity,
@@ -122,6 +127,74 @@ def test_finished_trips_are_published_while_the_stream_runs_even_in_split_groups
     assert_same_rows(final, answers.stream_stop_arrivals(town.chain))
 
 
+def test_what_a_session_carries_does_not_grow_while_it_parks_rocks_or_shuttles(spark, store):
+    rng = random.Random(1)
+    tracks = {
+        "parked": [1, 2, 3, 4] + [4] * 1000 + [5, 4],
+        "rocking": [1, 4] * 503,
+        "shuttle": [1, 2, 3, 4, 5] + [4, 3, 2, 3] * 249 + [4, 3, 4, 3, 4],
+        "erratic": [place for _ in range(200) for place in (0, 1, 2, 3, 4, 5, 4, 3, 2, 1) if rng.random() < 0.7][:1006],
+    }
+    rows = [(name, *spot(place), 1000 * n) for name, track in tracks.items() for n, place in enumerate(track)]
+    pings = spark.createDataFrame(rows, "monitor_id string, lon double, lat double, t_ms bigint").coalesce(1).cache()
+    job, carried = trips.StopArrivals(store, straight_line(spark, tracks)), []
+    for batch_id in range(11):
+        job.process(SettledBatch(batch_id, pings.where(f"t_ms DIV 100000 = {batch_id}"), 0, batch_id == 10))
+        state = CarriedTable(store, trips.OPEN_TIMELINE).latest().where("monitor_id != 'erratic'")
+        carried.append(tuple(state.selectExpr("count(*)", "sum(array_size(earlier_stays))").first()))
+    assert len(set(carried)) == 1 and sum(carried[0]) < 30
+    assert_same_rows(job.result(), rows_of(TripPlan(pings, job.network).arrivals))
+
+
+def one_hop_trips(spark, runs):
+    """Timed trips from stop A to another stop, each given as that stop and the times at both."""
+    rows = [(number, [(1, "A", start, "observed"), (2, stop, end, "observed")]) for number, (stop, start, end) in enumerate(runs)]
+    arrivals = "array<struct<stop_seq: int, stop_name: string, t_ms: bigint, source: string>>"
+    trip = ["'m' AS monitor_id", "0L AS session_ms", "'L' AS line_no", "0 AS direction"]
+    return spark.createDataFrame(rows, f"trip_no int, arrivals {arrivals}").selectExpr("*", *trip)
+
+
+def test_the_board_is_exact_when_late_events_cut_every_wait_that_it_knew(spark, town, store):
+    rng, job, times = random.Random(2), boards.HeadwayBoard(store, town.archive.network, known_waits=1), {}
+    for batch_id in range(4):
+        runs = [(f"stop {rng.randrange(40)}", 0, rng.randrange(60)) for _ in range(90)]
+        job.publish(SettledBatch(batch_id, None, 0, False), one_hop_trips(spark, runs))
+        for stop, _, t_ms in runs:
+            times[stop] = sorted([*times.get(stop, []), t_ms])
+    waits = {stop: [later - earlier for earlier, later in pairwise(own)] for stop, own in times.items() if len(own) > 2}
+    expected = [("L", "A", stop, len(own) + 1, times[stop][-1], own[-1], max(own)) for stop, own in waits.items()]
+    assert_same_rows(job.result().where("prev_stop = 'A'"), expected)
+
+
+def test_delays_go_back_to_their_log_only_when_a_standard_falls(spark, town, store, monkeypatch):
+    job, read = boards.LinkDelays(store, town.archive.network), store.read_partitions
+    tables_read, day_ms = [], 86_400_000
+    monkeypatch.setattr(store, "read_partitions", lambda table, *rest: tables_read.append(table) or read(table, *rest))
+    batches = [[("B", 0, 100), ("C", 0, 100), ("B", day_ms, day_ms + 7)], [("B", 0, 140)], [("B", 3_600_000, 3_600_080)]]
+    for batch_id, runs in enumerate(batches):
+        assert boards.RUN_COUNTS not in tables_read
+        next_day = data_files(f"{store.path(boards.LINK_DELAYS)}/service_date=1970-01-02")
+        job.publish(SettledBatch(batch_id, None, 0, False), one_hop_trips(spark, runs))
+    assert data_files(f"{store.path(boards.LINK_DELAYS)}/service_date=1970-01-02") == next_day
+    first, second = date(1970, 1, 1), date(1970, 1, 2)
+    expected = [("B", first, 0, 80, 2, 120, 0.5), ("B", first, 1, 80, 1, 80, 0.0), ("C", first, 0, 100, 1, 100, 0.0)]
+    assert_same_rows(job.result().drop("line_no", "from_stop"), [*expected, ("B", second, 0, 7, 1, 7, 0.0)])
+
+
+def test_a_feed_in_local_time_gives_live_results_even_if_most_of_it_is_one_report(spark, store, tmp_path):
+    moments = [(START + timedelta(minutes=n), place) for n, place in enumerate([0, 1, 2, 3, 4, 5, 4])]
+    rows = [("m", at, report_time(at + timedelta(hours=8)), *map(str, spot(place))) for at, place in moments]
+    records = spark.createDataFrame(rows, "monitor_id string, received_at timestamp, send_date string, lon string, lat string")
+    copies = records.limit(1).selectExpr("*", "explode(sequence(1, 50000))").drop("col")
+    records.union(copies).write.parquet(str(tmp_path / "feed"))
+    rules, stream = Rules(time_zone="+08:00"), read_feed(spark, str(tmp_path / "feed"))
+
+    pings = intake.PingIntake(store, rules).finish(stream)
+    assert_same_rows(pings.select("t_ms"), [(int(at.timestamp()) * 1000,) for at, _ in moments])
+    delays = boards.LinkDelays(store, straight_line(spark, ["m"]), rules).finish(stream)
+    assert set(rows_of(delays.select("service_date", "hour"))) == {(date(2024, 3, 1), 5)}
+
+
 def test_an_alert_is_stored_before_the_tracker_returns(spark, feed, store):
     job, stream = fleet.SignalLoss(store), read_feed(spark, str(feed.folder))
     feed.deliver(4)
@@ -133,4 +206,4 @@ def test_an_alert_is_stored_before_the_tracker_returns(spark, feed, store):
 
 
 def test_a_stream_without_records_gives_an_empty_result(town, stream, store):
-    assert trips.HeadwayBoard(store, town.archive.network).finish(stream).isEmpty()
+    assert boards.HeadwayBoard(store, town.archive.network).finish(stream).isEmpty()

@@ -60,6 +60,7 @@ def _lists():
             [("Far", spot(-1, 16)), *[(f"S{n}", spot(n, 16)) for n in (4, 3, 2, 1, 0)], ("Top", spot(5, 16))]
         ),
         ("swapped", 1): numbered([(f"S{n}", spot(n, 16)) for n in range(5)]),
+        ("ring", 2): numbered([(f"Ring {n}", spot(n % 3, 24 + n // 3)) for n in (0, 1, 2, 5, 4, 3, 0)]),
         ("back only", 1): numbered(north[:3]),
         ("single", 7): numbered([("Island", spot(20, 20))]),
     }
@@ -107,6 +108,7 @@ def _buses():
         ("back", "back only", route["back only", 1], 0, 2),
         ("nowhere", "no stops", main, 0, 1),
         ("unknown", None, route["10", 0], 0, 2),
+        ("ring", "ring", route["ring", 2][:-1] * 3, 0, 1),
     ]
 
 
@@ -140,7 +142,8 @@ def _records(rng):
 
 def json_line(record):
     members = {"gpsMonitorId": "monitor_id", "lat": "lat", "lon": "lon", "gpsSendDate": "send_date"}
-    return json.dumps({member: record[column] for member, column in members.items()})
+    receipt = {"id": str(record["record_id"] + 3000), "gpsDate": report_time(record["received_at"])}
+    return json.dumps({member: record[column] for member, column in members.items()} | receipt)
 
 
 def _lines(records):
@@ -149,6 +152,10 @@ def _lines(records):
     odd = ["", "  ", "[]", f"[{whole}]", "null", "{}", "# text", whole[:-1], whole + " x", whole + whole, whole.upper()]
     odd += [whole.replace('"', "'"), '{"last": {"lat": "0"}, ' + whole[1:]]
     odd += [whole.replace('"lat": "', '"lat": 31.24, "x": "')]
+    odd += [f"{whole},{whole}]", f"{whole},null] junk", whole + ',{"end_of_line": ""}]']
+    numbers = ("1.50", "1e3", "-0", "007", "1.")
+    odd += [whole.replace('"gpsMonitorId": ', f'"a\\": 1,": [2], "gpsMonitorId": {n} , "b": ') for n in numbers]
+    odd += [whole.replace('"id": "', f'"id": {n}, "c": "') for n in ("99999", '"-1"', '"7\\n"', "9" * 19, "null")]
     days += [("20240301", body) for body in odd] + [("20240305", "not a report")]
     return [dict(entry_id=number, file_day=day, body=body) for number, (day, body) in enumerate(days)]
 
@@ -177,8 +184,28 @@ def _changes():
     return rows + rows[:2]
 
 
+def _timetable():
+    trips = [("1", way, minutes) for way in (0, 1) for minutes in (0, 0, 20, 50, 115, 175, 190, 260)]
+    trips += [("10", 0, 30), ("", 0, 10), ("ring", 2, 5), ("no such line", 0, 0)]
+    rows = [
+        dict(
+            trip_id=trip_id,
+            line_no=line,
+            direction=way,
+            stop_seq=seq,
+            planned_at=START + timedelta(minutes=minutes + 2 * seq, microseconds=900),
+        )
+        for trip_id, (line, way, minutes) in enumerate(trips)
+        for seq in range(1, 8, 1 + trip_id % 3)
+    ]
+    rows += [{**row, "planned_at": row["planned_at"] + timedelta(hours=12)} for row in rows[8:10]]
+    rows += [{**rows[2], column: None} for column in rows[2]] + [{**rows[12], "line_no": "10"}]
+    rows = [{**row, "plan_id": number} for number, row in enumerate(rows)]
+    return rows + rows[:3]
+
+
 def write_town(folder, seed=11):
-    """Write the five input tables into the folder and return it."""
+    """Write the input tables into the folder and return it."""
     records = _records(random.Random(seed))
     tables = {
         schemas.GPS_RECORDS: records,
@@ -186,6 +213,7 @@ def write_town(folder, seed=11):
         schemas.BUS_STOPS: _stops(),
         schemas.BUS_FLEET: _fleet(),
         schemas.ASSIGNMENT_CHANGES: _changes(),
+        schemas.TIMETABLE: _timetable(),
     }
     for table, rows in tables.items():
         pq.write_table(to_arrow(table, rows), folder / f"{table.name}.parquet")
