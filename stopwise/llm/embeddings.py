@@ -93,9 +93,8 @@ def _describe(rows: pa.StructArray) -> list[tuple]:
     """For each usable vector: a key of its label and length, a digest, and its sides of fixed random hyperplanes."""
     vectors, labels = rows.flatten()
     components, offsets = flat_lists(vectors)
-    planes = {
-        length: np.random.default_rng(0).normal(size=(_LOCALITY_BITS, length)) for length in set(np.diff(offsets).tolist())
-    }
+    lengths = set(np.diff(offsets).tolist())
+    planes = {length: np.random.default_rng(0).normal(size=(_LOCALITY_BITS, length)) for length in lengths}
     bit_values = 1 << np.arange(_LOCALITY_BITS)
     described = []
     for vector, label in zip(np.split(components, offsets[1:-1]), labels.to_pylist()):
@@ -133,7 +132,7 @@ def _tree_row(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tree_pairs(trees: DataFrame, distance: float) -> DataFrame:
-    """Each ``left`` and ``right`` tree of one group whose root balls come within the distance, each tree with itself too.
+    """Each ``left`` and ``right`` tree of a group whose root balls come within the distance. They may be the same.
 
     Only the roots are paired. Their join is salted, so that one large group is spread over several tasks.
     """
@@ -185,7 +184,7 @@ def _findings(left_row: pa.StructScalar, right_row: pa.StructScalar, least_cosin
 def _spread(
     tree: CoverTree, nodes: np.ndarray, partner_tree: CoverTree, partners: np.ndarray, partner_copies: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that each point is linked with through its nodes' partners, and edges from it to those nodes' centres."""
+    """How many rows each point is linked with through its nodes' partners, and its edges to those nodes' centres."""
     rows_before = offsets_of(partner_copies)
     firsts = partner_tree.first[partners]
     gained = np.zeros(len(tree.first), np.int64)

@@ -18,7 +18,6 @@ Texts are read three times and only the candidates' shingles are shuffled. The t
 similar texts grow with the square of its size, as its links do.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -156,7 +155,11 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Keep the document with the least id of each class of ``jaccard_classes``, with all its columns.
 

@@ -45,7 +45,7 @@ _PLACEHOLDER = re.compile(
     r"|change[ _-]?me|example|placeholder|redacted|password|secret|string|required|undefined",
     re.IGNORECASE,
 )
-_IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?]*")
+_PROSE = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?]*")
 _CERTAIN_BITS = 40
 
 
@@ -80,15 +80,19 @@ def sensitivity(name: str) -> float:
     return _SENSITIVE_WORDS.get(words[-1], 0.0) if words else 0.0
 
 
+def _is_literal(term: Term, assignment: Assignment) -> bool:
+    """A bare word is a literal only where it can't be code or prose."""
+    return term.role == "literal" or term.role == "word" and assignment.as_setting and not _PROSE.fullmatch(term.text)
+
+
 def _evaluate(assignment: Assignment, constants: dict[str, _Value]) -> _Value:
-    """An assignment's value. A bare word is an earlier name, or else a literal where it can't be code or prose."""
+    """An assignment's value, given what the names held before it."""
     value = _Value()
     for term in assignment.terms:
         if term.role != "literal" and term.text in constants:
             value.sources.append(constants[term.text])
-        elif term.role == "literal" or term.role == "word" and assignment.as_setting and not _IDENTIFIER.fullmatch(term.text):
-            if not _PLACEHOLDER.fullmatch(term.text):
-                value.literals.append(term)
+        elif _is_literal(term, assignment) and not _PLACEHOLDER.fullmatch(term.text):
+            value.literals.append(term)
     own = "".join(term.text for term in value.literals)
     value.length = len(own) + sum(source.length for source in value.sources)
     value.spaces = own.count(" ") + sum(source.spaces for source in value.sources)

@@ -65,7 +65,7 @@ def as_text(spans: Column) -> Column:
 
 
 def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """In place of ``spans``: a count for each base kind, a digest of the spans of those kinds, and all spans as text."""
+    """In place of ``spans``: a count for each base kind, a digest of those kinds' spans, and all spans as text."""
     spans = F.col("spans")
     return found.select(
         *(column(name) for name in found.columns if name != "spans"),

@@ -71,9 +71,8 @@ def extract_main_text(
     """
     kept = [column(name) for name in keep if name.lower() not in ("text", "n_chars")]
     host = F.lower(F.regexp_extract(text_or_empty(url_column), _HOST, 1))
-    pages = pages.select(
-        F.struct(*kept).alias("page"), F.struct(host.alias("host"), text_or_empty(html_column).alias("html")).alias("raw")
-    )
+    raw = F.struct(host.alias("host"), text_or_empty(html_column).alias("html"))
+    pages = pages.select(F.struct(*kept).alias("page"), raw.alias("raw"))
     outlines = materialize_table(map_column(pages, F.col("raw"), _outlines, _OUTLINES, []), "page-outlines")
     layouts = _pruned_layouts(outlines, _site_trees(outlines), least_importance)
     blocks = map_column(pages, F.col("raw"), _blocks, "layout long, blocks array<string>, owners array<int>", ["page"])

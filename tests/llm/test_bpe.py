@@ -86,7 +86,8 @@ def test_the_queue_gives_its_buckets_in_order_of_rank():
 
 
 def test_null_ids_and_repeated_rows_stay(spark, codec):
-    encoded = encode_texts(documents(spark, ["hi there", "hi there", None], ids=[7, 7, None]), codec, keep=["doc_id", "ids"])
+    docs = documents(spark, ["hi there", "hi there", None], ids=[7, 7, None])
+    encoded = encode_texts(docs, codec, keep=["doc_id", "ids"])
     assert decode_ids(encoded, codec).collect() == [(7, b"hi there"), (7, b"hi there"), (None, b"")]
 
 

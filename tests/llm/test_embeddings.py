@@ -77,7 +77,7 @@ def test_classes_match_brute_force_across_many_trees_and_odd_vectors(spark, no_b
 
 
 def test_null_and_repeated_ids_and_extreme_lengths_without_groups(spark):
-    rows = [(None, [1.0, 0.0], 1), (4, [1e300, 0.0], 1), (4, [1e300, 0.0], 1), (6, [1e-300, 0.0], None), (7, [0.0, 1.0], 1)]
+    rows = [(None, [1.0, 0.0], 1), *[(4, [1e300, 0.0], 1)] * 2, (6, [1e-300, 0.0], None), (7, [0.0, 1.0], 1)]
     found = embedding_classes(spark.createDataFrame(rows, SCHEMA), group_column=None)
     assert sorted(found.collect()) == [(4, 1, 4, True), (6, 1, 4, False), (7, 0, 7, True)]
 

@@ -70,7 +70,8 @@ def test_hamming_distance_is_a_close_lower_bound_of_the_symmetric_difference():
 def test_null_and_repeated_ids_have_a_defined_result(spark):
     text = prose(4, 50)
     docs = documents(spark, [text, text, text, text, "b", "a", None, None], ids=[None, 5, 5, 9, -3, -3, 1, 2])
-    assert sorted(jaccard_classes(docs).collect()) == [(-3, 1, -3, 0), (1, 0, 1, 0), (2, 0, 2, 0), (5, 46, 5, 1), (9, 46, 5, 1)]
+    expected = [(-3, 1, -3, 0), (1, 0, 1, 0), (2, 0, 2, 0), (5, 46, 5, 1), (9, 46, 5, 1)]
+    assert sorted(jaccard_classes(docs).collect()) == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == {None: text, 5: text, -3: "a", 1: None, 2: None}

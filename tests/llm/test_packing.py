@@ -60,7 +60,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 def test_shards_pack_alike_however_the_input_is_partitioned(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 70) AS length", "1 AS shard")
+    pieces = spark.range(3000).selectExpr("id doc_id", "0 piece", "1 + pmod(hash(id), 70) length", "1 shard")
     first, second = (sorted(pack_pieces(pieces.repartition(n), 128, shard_pieces=500).collect()) for n in (2, 5))
     assert first == second
     assert count_sequences(first, 128) <= 1.02 * sum(row.length for row in first) / 128

@@ -27,7 +27,8 @@ RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(text)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
-FRAGMENTS = [*"@.. -+()a_0159é٣😀\n", "255", "256", "1.2", "10.0.0.1", "b@c.d", "4111111111111111", "4111 ", "+44 20 7946"]
+FRAGMENTS = [*"@.. -+()a_0159é٣😀\n", "255", "256", "1.2", "10.0.0.1", "b@c.d"]
+FRAGMENTS += ["4111111111111111", "4111 ", "+44 20 7946"]
 
 
 def searched(text):
@@ -88,7 +89,7 @@ def test_look_alikes_are_left_alone(text):
     assert FIND(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "@", "1.", "+1", "+1   ", "a@", "a:", "://", "A1", "[at]", "tel", "mailto:"])
+@pytest.mark.parametrize("unit", ["+1   ", *"1 a @ 1. +1 a@ a: :// A1 [at] tel mailto:".split()])
 def test_a_long_run_of_anchors_takes_linear_time(unit):
     assert FIND(unit * 60_000 + " x jo@example.org")[0].kind == "email"
 

@@ -17,7 +17,8 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-FRAGMENTS = [*"=: \"'\n+x😀{}$<>(", "token", "Api_Key", "SECRET=", "ſecret=", "AKIA", "ABCD1234", "0123456789ab", "short"]
+FRAGMENTS = [*"=: \"'\n+x😀{}$<>(", "token", "Api_Key", "SECRET=", "ſecret="]
+FRAGMENTS += ["AKIA", "ABCD1234", "0123456789ab", "short"]
 
 
 def searched(text):

@@ -26,10 +26,14 @@ TEMPLATES = {
         '<div class="k4"><h1>{title}</h1><div class="k5">Posted on day {number}</div>{body}<p class="k6">{fixed}</div>'
         '<div class="k7"><div class="k8"><p>{other}</div><div class="k8"><p>{more}</div></div></div>'
     ),
-    "bare-divs": "<div>{fixed}</div><div><h1>{title}</h1></div><div>{body}</div><div><p>{other}</div><div>{fixed}</div>",
+    "bare-divs": (
+        "<div>{fixed}</div><div><h1>{title}</h1></div><div>{body}</div><div><p>{other}</div><div>{fixed}</div>"
+    ),
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{fixed}<tr><td>{other}</table>",
     "flat": "<ul>{menu}</ul><h1>{title}</h1>{body}<div>{fixed}</div>",
-    "wrapped": '<form><div class="with-sidebar"><div><h1>{title}</h1>{body}</div><div class="sidebar">{other}</div></form>',
+    "wrapped": (
+        '<form><div class="with-sidebar"><div><h1>{title}</h1>{body}</div><div class="sidebar">{other}</div></form>'
+    ),
 }
 
 
@@ -65,7 +69,7 @@ def test_sites_of_every_make_lose_all_but_their_articles(spark, no_broadcasts):
 def test_only_the_site_tree_shows_that_an_unmarked_box_is_a_template(spark):
     pages = [made_up_page("flat", number) for number in range(1, 5)]
     together = texts_of(spark, [row for row, _ in pages])
-    apart = texts_of(spark, [(page_id, f"http://host{page_id}.example.org", markup) for (page_id, _, markup), _ in pages])
+    apart = texts_of(spark, [(n, f"http://host{n}.example.org", markup) for (n, _, markup), _ in pages])
     assert together == [text for _, text in pages]
     assert all(text.endswith(prose(2, 200)) for text in apart)
 
