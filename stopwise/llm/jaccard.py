@@ -14,10 +14,12 @@ segments. The join goes as follows, and no step loses a link.
 4. Groups are cut into tiles of bounded size. A task discards pairs by Hamming distance, verifies the rest on
    their shingles, and reports a link count and a local root for each document instead of the pairs.
 
-Texts are read three times and only the candidates' shingles are shuffled. The tiles of a group of different but
-similar texts grow with the square of its size, as its links do.
+Texts are read several times and only the candidates' shingles are shuffled. To count the links of a group of different
+but similar texts takes tiles that grow with the square of its size, as its links do. To find only its classes does not:
+one block is compared with the whole group, and then only the documents that this left outside its largest class.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -41,7 +43,8 @@ from stopwise.llm.batches import (
 )
 from stopwise.llm.linkage import FINDINGS, link_classes, mark_copies, one_row_per_id, tile_findings
 from stopwise.llm.shingles import scramble, shingle_sets
-from stopwise.operators.joins import lookup
+from stopwise.operators.graphs import component_roots
+from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
 
 # Band 0 holds the sets of up to this many shingles, and each further band doubles the limit.
@@ -52,6 +55,7 @@ _LEAST_SEGMENTS = 64
 _SHINGLES_PER_BUCKET = 1_500_000
 _SHINGLES_PER_BLOCK = 2**19
 
+_GROUP = ["band", "pivot"]
 _BUNDLES = (
     "bucket int, batch long, key array<long>, id array<long>, band array<tinyint>, spare array<int>, holders array<int>"
 )
@@ -117,15 +121,18 @@ def jaccard_classes(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
     block_docs: int = 512,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Returns one row for each id: the id, ``n_shingles``, ``component_id`` (the least id that links lead to, its own
-    included) and ``n_links`` (the other documents that it is linked with directly). A similarity equal to the
-    threshold links. A text with fewer than ``shingle_words`` words is one shingle. A null text, or one without
-    words, has none and is linked with nothing. Rows without an id are left out, and of rows that share an id the
-    least text counts. Other columns are ignored, and an empty table gives no rows.
+    included) and, with ``count_links``, ``n_links`` (the other documents that it is linked with directly). A similarity
+    equal to the threshold links.
+
+    A text with fewer than ``shingle_words`` words is one shingle. A null text, or one without words, has none and is
+    linked with nothing. Rows without an id are left out, and of rows that share an id the least text counts.
+    Other columns are ignored, and an empty table gives no rows.
 
     ``block_docs`` bounds a tile, which holds two blocks of about that many documents, or fewer long ones. It has no
     effect on the result.
@@ -144,14 +151,20 @@ def jaccard_classes(
         .groupBy("bucket")
         .applyInArrow(_shared_segments, _SHARED_SEGMENTS)
     )
-    seats = _seats(_candidates(shared), members, block_docs)
+    fitting = f"greatest(2, least({block_docs}, shiftright({_SHINGLES_PER_BLOCK // _FIRST_BAND_SIZE}, band)))"
+    candidates = materialize(_candidates(shared)).withColumn("block_docs", F.expr(fitting))
 
     def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         band, _, low, high = (part.as_py() for part in key)
         return _verify_tile(tile.sort_by("block"), sketches, band, low == high)
 
-    findings = _tiles(texts, seats, shingle_words).groupBy("band", "pivot", "low", "high").applyInArrow(verify, FINDINGS)
-    return link_classes(members, findings).select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
+    def compare(chosen: DataFrame) -> DataFrame:
+        tiles = _tiles(texts, _seats(chosen, members), shingle_words)
+        return tiles.groupBy(*_GROUP, "low", "high").applyInArrow(verify, FINDINGS)
+
+    findings = compare(candidates.withColumn("probes", F.lit(True))) if count_links else _connect(candidates, compare)
+    results = ["n_shingles", "component_id"] + ["n_links"] * count_links
+    return link_classes(members, findings).select(F.col("id").alias(id_column), *results)
 
 
 def drop_near_duplicates(
@@ -166,7 +179,7 @@ def drop_near_duplicates(
     Documents without words or without an id belong to no group and stay. Of rows that share an id, one stays at most.
     """
     distinct = one_row_per_id(docs, id_column, text_or_empty(text_column))
-    classes = jaccard_classes(distinct, shingle_words, threshold, id_column, text_column)
+    classes = jaccard_classes(distinct, shingle_words, threshold, id_column, text_column, count_links=False)
     dropped = classes.where(column(id_column) != F.col("component_id")).select(column(id_column))
     kept = lookup(distinct, dropped, [id_column], "left_anti").select(*map(column, docs.columns))
     return kept.union(docs.where(column(id_column).isNull()))
@@ -267,26 +280,55 @@ def _candidates(shared: DataFrame) -> DataFrame:
     )
 
 
-def _seats(candidates: DataFrame, members: DataFrame, block_docs: int) -> DataFrame:
-    """For each candidate with a partner, its number of ``copies`` and its ``seats``: a block in each of its groups."""
-    candidates = materialize(candidates)
-    fitting = f"greatest(2, least({block_docs}, shiftright({_SHINGLES_PER_BLOCK // _FIRST_BAND_SIZE}, band)))"
-    groups = (
-        candidates.groupBy("band", "pivot")
+def _connect(candidates: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough links to give every class. Two documents go uncompared only if they are known to be in one class."""
+    large = LookupTable.of(
+        candidates.groupBy(*_GROUP, "block_docs")
         .count()
-        .where("count > 1")
-        .selectExpr("band", "pivot", f"int(ceil(count / {fitting})) AS blocks")
+        .where("count > block_docs")
+        .selectExpr(*_GROUP, "ceil(count / block_docs) AS blocks")
+    )
+    first = lookup(candidates, large, _GROUP, "left").selectExpr(
+        *candidates.columns, "blocks IS NULL OR pmod(hash(id), blocks) = 0 AS probes"
+    )
+    if not large.size_bytes:
+        return compare(first)
+    findings = materialize(compare(first))
+    roots = component_roots(findings.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
+    rest = materialize(first.where("NOT probes").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    classes = rest.groupBy(*_GROUP, "root").count()
+    largest = classes.groupBy(*_GROUP).agg(F.expr("max(struct(count, root)).root AS main"))
+    return findings.union(compare(lookup(rest, largest, _GROUP).withColumn("probes", F.expr("root != main"))))
+
+
+def _seats(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """For each candidate with a partner, its number of ``copies`` and its ``seats``: a block in each of its groups.
+
+    A candidate that ``probes`` is to meet its whole group, and the others only those. So the probing blocks come
+    first, and a block's ``partners`` are the blocks up to some number.
+    """
+    groups = (
+        candidates.groupBy(*_GROUP, "block_docs")
+        .agg(F.count("*").alias("docs"), F.count_if("probes").alias("probing"))
+        .where("docs > 1 AND probing > 0")
+        .selectExpr(
+            *_GROUP,
+            "int(ceil(probing / block_docs)) AS probing_blocks",
+            "int(ceil((docs - probing) / block_docs)) AS other_blocks",
+        )
     )
+    block = "IF(probes, pmod(xxhash64(id), probing_blocks), probing_blocks + pmod(xxhash64(id), other_blocks))"
     seats = (
-        lookup(candidates, groups, ["band", "pivot"])
+        lookup(candidates, groups, _GROUP)
+        .selectExpr("*", f"int({block}) AS block", "probing_blocks + IF(probes, other_blocks, 0) AS partners")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("band", "pivot", "earlier", "blocks")).alias("seats"))
+        .agg(F.collect_list(F.struct(*_GROUP, "earlier", "block", "partners")).alias("seats"))
     )
     return seats.join(members.where("id = original AND copies > 1").select("id", "copies"), "id", "left")
 
 
 def _tiles(texts: DataFrame, seats: DataFrame, shingle_words: int) -> DataFrame:
-    """Each candidate's ``shingles``, once for every tile (``low``, ``high``) that pairs its block with a block."""
+    """Each candidate's ``shingles``, once for every tile (``low``, ``high``) that pairs its block with a partner."""
 
     def sets(batch: pa.Array) -> list[pa.Array]:
         hashes, offsets = shingle_sets(batch, shingle_words)
@@ -295,9 +337,9 @@ def _tiles(texts: DataFrame, seats: DataFrame, shingle_words: int) -> DataFrame:
     return (
         map_column(lookup(texts, seats, ["id"]), F.col("text"), sets, "shingles array<long>", seats.columns)
         .selectExpr("id", "coalesce(copies, 1) AS copies", "shingles", "inline(seats)")
-        .selectExpr("*", "int(pmod(xxhash64(id), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("partners", "other")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stopwise.llm.additive_model import AdditiveModel
 from stopwise.llm.batches import column, flat_lists, list_array, map_column, text_or_empty, unused_name
 from stopwise.llm.text_features import FEATURES, text_features
+from stopwise.operators.lineage import materialize_counting
 
 
 def train_quality_model(
@@ -28,22 +29,23 @@ def train_quality_model(
     With no labels every text scores 0.5, and with labels of one kind every text scores alike.
     """
     texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    chosen = (
+    labelled, label_count = materialize_counting(
         labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("id")
         .agg(F.min("label").alias("label"))
         .join(texts.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
     )
+    # The least hashes lie well below this bound, so the tasks need not each offer their own ``max_examples``.
+    bound = min((2 * max_examples + 100) * 2**64 // max(label_count, 1), 2**64 - 1) - 2**63
+    chosen = labelled.where(F.xxhash64("id") <= bound).orderBy(F.xxhash64("id"), "id").limit(max_examples)
 
     def measure(batch: pa.Array) -> list[pa.Array]:
         return [list_array(text_features(batch).ravel(), len(FEATURES) * np.arange(len(batch) + 1))]
 
-    labelled = texts.join(F.broadcast(chosen), "id")
+    chosen_texts = texts.join(F.broadcast(chosen), "id")
     examples = (
-        map_column(labelled, F.col("text"), measure, "measures array<double>", ["id", "label"])
+        map_column(chosen_texts, F.col("text"), measure, "measures array<double>", ["id", "label"])
         .groupBy("id", "label")
         .agg(F.min("measures").alias("measures"))
         .toArrow()

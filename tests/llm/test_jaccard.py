@@ -39,14 +39,17 @@ def test_no_link_is_lost_across_size_bands(spark, words, threshold):
     assert by_id(found) == jaccard_rows(dict(enumerate(texts)), words, Fraction(threshold))
 
 
-def test_large_groups_are_split_without_changing_the_result(spark, no_broadcasts, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_groups_are_split_without_changing_the_result(spark, no_broadcasts, monkeypatch, count_links):
     monkeypatch.setattr(jaccard, "_SHINGLES_PER_BUCKET", 2_000)
     base, passage = prose(1, 130), prose(2, 100)
     texts = [base] * 100 + [with_edits(base, 1 + seed % 4, seed) for seed in range(120)]
     texts += [f"{passage} {prose(10 + seed, seed % 30)}" for seed in range(80)]
+    texts += [f"{with_edits(base, 4, 500 + seed)} {ending}" for seed in range(15) for ending in ("one", "two")]
     random.Random(1).shuffle(texts)
-    found = jaccard_classes(documents(spark, texts), block_docs=16)
-    assert by_id(found) == jaccard_rows(dict(enumerate(texts)), 5, Fraction(4, 5))
+    found = jaccard_classes(documents(spark, texts), count_links=count_links, block_docs=16)
+    expected = jaccard_rows(dict(enumerate(texts)), 5, Fraction(4, 5))
+    assert by_id(found) == {doc_id: row[: 3 + count_links] for doc_id, row in expected.items()}
 
 
 def test_sketches_that_agree_only_in_empty_segments_still_meet(spark):
