@@ -2,35 +2,63 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stopwise.llm.batches import MEGABYTE, flat_lists, list_array
+from stopwise.llm.batches import MEGABYTE, flat_lists, list_array, offsets_of
 
-_MEMO_BYTES = 64 * MEGABYTE
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x00"
+_MEMO_BYTES = 48 * MEGABYTE
 _ID_LISTS = pa.list_(pa.int32())
 
+# A plain word is Latin letters, perhaps followed by marks that can't begin a contraction or a special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")*#$%&'
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+
+
+class _Memo:
+    """Remembers the ids of strings, and forgets them all when it has grown too large."""
+
+    def __init__(self) -> None:
+        self._keys, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def look_up(self, keys: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        if self._keys.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._keys, self._ids = self._keys[:0], self._ids[:0]
+        # Dictionary codes follow first appearance, so the remembered keys keep theirs.
+        known = len(self._keys)
+        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
+        self._keys, self._ids = coded.dictionary, pa.concat_arrays([self._ids, compute(coded.dictionary[known:])])
+        return self._ids.take(coded.indices[known:])
+
 
 class WordTokenizer:
     """A tokenizer that drops white space, so that a text's ids are those of its words, one after the other.
 
-    Texts are encoded as with ``add_special_tokens=False``, and ``end_id`` is appended to each.
+    Texts are encoded as with ``add_special_tokens=False``, and ``end_id`` is appended to each. The library spends most
+    of its time on normalising and splitting, so the letters of a plain word go straight to its model, spelt as the
+    library spells each of them. That shortcut is taken only if it gives the library's ids on a probe with every
+    character that it covers.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self._tokenizer = tokenizer
         self.end_id = end_id
         self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
-        words = ["One", "it's", "2,", "été"]
-        by_word = [token for word in words for token in self._ids(word)]
-        if tokenizer.truncation or tokenizer.padding or self._ids(" \n".join(words)) != by_word:
+        self._words, self._stems, self._rests = _Memo(), _Memo(), _Memo()
+        self._spelling = {ord(letter): self._spelt(letter) for letter in _LETTERS}
+
+        probe = [f"{letter}the{letter}{mark * 2}" for letter in _LETTERS for mark in ("", *_MARKS)] + ["it's", "2,"]
+        expected = self._library_ids(pa.array(probe))
+        together = tokenizer.encode(" \n".join(probe), add_special_tokens=False).ids
+        if tokenizer.truncation or tokenizer.padding or together != expected.flatten().to_pylist():
             raise ValueError("the tokenizer must drop white space, and neither pad nor truncate")
-        self._separator_ids = self._ids(_SEPARATOR)
-        self._forget()
+        self._has_shortcut = self._shortcut_ids(pa.array(probe)) == expected
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> WordTokenizer:
@@ -39,31 +67,38 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the offsets of each text's ids in it."""
-        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
-            self._forget()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Dictionary codes follow first appearance, so the remembered words keep theirs.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        groups = (self._words.slice(at, _WORDS_PER_CALL) for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *(self._ids_of_words(own.to_pylist()) for own in groups)])
-
-        ids, word_offsets = flat_lists(self._word_ids.take(coded.indices.slice(known)))
+        word_ids = self._words.look_up(words.flatten(), self._shortcut_ids if self._has_shortcut else self._library_ids)
+        ids, word_offsets = flat_lists(word_ids)
         offsets = word_offsets[words.offsets.to_numpy()]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+    def _spelt(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _library_ids(self, words: pa.Array) -> pa.ListArray:
+        return _id_lists(self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist())
+
+    def _model_ids(self, stems: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        return _id_lists([token.id for token in tokenize(stem)] if stem else [] for stem in stems.to_numpy(False))
+
+    def _shortcut_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each plain word's letters and then of its marks. Any other word is left to the library whole."""
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        spelt = " ".join(letters.fill_null("").to_numpy(False)).translate(self._spelling)
+        stems = self._stems.look_up(pc.split_pattern(spelt, " ").values[: len(words)], self._model_ids)
+        rests = self._rests.look_up(pc.coalesce(marks, words), self._library_ids)
+        alternating = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        ids, offsets = flat_lists(pa.concat_arrays([stems, rests]).take(alternating))
+        return list_array(ids, offsets[::2])
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _ids_of_words(self, words: list[str]) -> pa.ListArray:
-        """Encode many words in one call, with a separator after each, unless a word has the separator's id too."""
-        if len(self._separator_ids) == 1:
-            ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
-            ends = np.flatnonzero(ids == self._separator_ids[0])
-            if len(ends) == len(words):
-                return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        return pa.array([self._ids(word) for word in words], _ID_LISTS)
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, lengths = [], []
+    for own in lists:
+        ids += own
+        lengths.append(len(own))
+    return list_array(np.array(ids, np.int32), offsets_of(lengths))
