@@ -34,7 +34,8 @@ def adherence(
     has one within ``reach_ms``. Without any, ``trip_id`` and the delays are null.
     """
     seen = calls_of(drives).where("observed")
-    runs = _nearest_trips(seen, planned.rows, reach_ms).groupBy(*DRIVE).agg(F.expr("min_by(trip_id, stop_seq) AS trip_id"))
+    nearest = _nearest_trips(seen, planned.rows, reach_ms)
+    runs = nearest.groupBy(*DRIVE).agg(F.expr("min_by(trip_id, stop_seq) AS trip_id"))
     timed_seq = "IF(delay_ms IS NULL, NULL, stop_seq)"
     return (
         lookup(seen.join(runs, DRIVE, "left"), planned, [*_PLANNED_TRIP, "stop_seq"], "left")
@@ -51,7 +52,7 @@ def adherence(
 
 
 def _nearest_trips(calls: DataFrame, planned: DataFrame, reach_ms: int) -> DataFrame:
-    """The calls that have a planned time within reach, with its ``trip_id``. The earlier time and the least id win ties.
+    """The calls with a planned time within reach, and its ``trip_id``. The earlier time and the least id win ties.
 
     Calls and planned times are sorted together for each stop, so a call sees only its two neighbours.
     """

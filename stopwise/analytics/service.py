@@ -120,7 +120,8 @@ def transfers(arrivals: DataFrame, max_wait_ms: int = 30 * MINUTE_MS) -> DataFra
         .agg(F.min("t_ms").alias("t_ms"))
         .withColumn("to_line", F.col("from_line"))
     )
-    timelines = union(lookup(moments, lines, ["stop_name"]), next_buses).selectExpr("*", "from_line = to_line AS is_bus")
+    on_each_line = lookup(moments, lines, ["stop_name"])
+    timelines = union(on_each_line, next_buses).selectExpr("*", "from_line = to_line AS is_bus")
     sizes = moments.groupBy("stop_name", "slot_ms").count()
     return (
         OrderedGroups.of(timelines, ["stop_name", "slot_ms", "to_line"], ["t_ms", "is_bus"], sizes=sizes)

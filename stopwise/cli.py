@@ -176,7 +176,7 @@ def _parser() -> ArgumentParser:
     source = matching.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with bus_stops.parquet and bus_fleet.parquet")
     source.add_argument("--network-model", help="folder that the build-network command has filled")
-    source.add_argument("--database", type=Path, help="JSON file with the url, properties and table names of a database")
+    source.add_argument("--database", type=Path, help="JSON file with a database's url, properties and table names")
     matching.add_argument("--delay-factor", type=float, default=DEFAULT_RULES.delay_factor)
     matching.add_argument("--cell-size", type=float, default=DEFAULT_RULES.cell_size_m, help="in metres")
     matching.add_argument("--keep-open", action="store_true", help="also match each session's unfinished last trip")

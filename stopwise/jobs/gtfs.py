@@ -111,7 +111,8 @@ def _stop_times(trips: DataFrame) -> DataFrame:
         seconds = f"({t_ms} - midnight_ms) DIV 1000"
         return F.expr(f"format_string('%02d:%02d:%02d', {seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60)")
 
-    calls = trips.select("trip_id", *STOP_LIST, floor_ms("start_ms", DAY_MS).alias("midnight_ms"), F.posexplode("calls"))
+    midnight = floor_ms("start_ms", DAY_MS).alias("midnight_ms")
+    calls = trips.select("trip_id", *STOP_LIST, midnight, F.posexplode("calls"))
     return calls.select("*", "col.*").select(
         "trip_id",
         clock("arrive_ms"),

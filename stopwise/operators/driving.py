@@ -41,9 +41,8 @@ def _places(lines: DataFrame) -> DataFrame:
         _driven_lists(lines)
         .selectExpr("*", "explode(array_distinct(stops.cell)) AS cell")
         .selectExpr("*", "size(stops) - int(array_position(reverse(stops.cell), cell)) AS place")
-        .selectExpr(
-            *STOP_LIST, "cell", "place", "IF(place + 1 = size(stops) AND cell = stops[0].cell, 0, place) AS onward_place"
-        )
+        .selectExpr("*", "place + 1 = size(stops) AND cell = stops[0].cell AS closes_loop")
+        .selectExpr(*STOP_LIST, "cell", "place", "IF(closes_loop, 0, place) AS onward_place")
     )
 
 
@@ -103,7 +102,8 @@ def _calls(max_hop_s: int) -> str:
     passed_ms = f"step.depart_ms + {numbers_to('place')} * ({hop_ms})"
     seen = call("place", "coalesce(get(steps, i - 1).arrive_ms, step.depart_ms)", "step.depart_ms", True)
     places = f"sequence(step.from_place, IF({hop_ms} < {max_hop_s * 1000}, step.place - 1, step.from_place))"
-    of_step = f"transform({places}, place -> IF(place = step.from_place, {seen}, {call('place', passed_ms, passed_ms, False)}))"
+    passed = call("place", passed_ms, passed_ms, False)
+    of_step = f"transform({places}, place -> IF(place = step.from_place, {seen}, {passed}))"
     last = call("element_at(steps, -1).place", "end_ms", "end_ms", True)
     return f"flatten(transform(steps, (step, i) -> {of_step})) || array({last})"
 

@@ -159,7 +159,8 @@ class CarriedDates:
 
     def before(self, batch_id: int, dates: Collection[str] | None = None) -> DataFrame:
         """The rows that a batch starts from, of the given dates or of all."""
-        current = [f"{date}/side={side}" for date, side in self._sides(batch_id).items() if dates is None or date in dates]
+        sides = self._sides(batch_id)
+        current = [f"{date}/side={side}" for date, side in sides.items() if dates is None or date in dates]
         return self.store.read_partitions(self._table, "service_date", current).drop("side")
 
     def write(self, batch_id: int, dates: Collection[str], rows: DataFrame) -> None:
@@ -168,7 +169,8 @@ class CarriedDates:
         sides |= {date: 1 - sides.get(date, 1) for date in dates}
         on_second_side = F.col("service_date").cast("string").isin([date for date in dates if sides[date]])
         self.store.replace_dates(self._table, rows.withColumn("side", on_second_side.cast("int")), "side")
-        index = pa.table([pa.array(list(sides), pa.string()), pa.array(sides.values(), pa.int32())], ["service_date", "side"])
+        columns = [pa.array(sides.keys(), pa.string()), pa.array(sides.values(), pa.int32())]
+        index = pa.table(columns, self._index.table.columns)
         self._index.write(batch_id, self.store.spark.createDataFrame(index).coalesce(1))
 
     def latest(self) -> DataFrame:

@@ -61,7 +61,8 @@ class HeadwayBoard(FinishedTripJob):
         updated = self._rows_after(events, board.join(touched, APPROACH, "left_semi"))
         updated, unsure = materialize_counting(updated, _IS_UNSURE)
         if unsure:
-            history = lookup(self.store.read(EVENTS), updated.where(_IS_UNSURE).select(*APPROACH), APPROACH, "left_semi")
+            stops = updated.where(_IS_UNSURE).select(*APPROACH)
+            history = lookup(self.store.read(EVENTS), stops, APPROACH, "left_semi")
             updated = union(updated.where(f"NOT ({_IS_UNSURE})"), self._rows_after(history, board.limit(0)))
         self._board.write(batch.batch_id, union(board.join(touched, APPROACH, "left_anti"), updated))
 
@@ -103,9 +104,10 @@ class HeadwayBoard(FinishedTripJob):
                 F.expr("max(IF(next_ms IS NULL, wait_ms, NULL)) AS last_wait_ms"),
                 F.max("wait_ms").alias("max_wait_ms"),
                 F.expr(f"sort_array(collect_list(IF(rank <= {noted}, start_ms, NULL))) AS starts"),
-                F.expr(f"sort_array(collect_list(IF(rank <= {noted}, previous_ms, NULL)) || array(max(start_ms))) AS ends"),
+                F.expr(f"sort_array(collect_list(IF(rank <= {noted}, previous_ms, NULL))) AS ends"),
                 F.expr(f"max(IF(rank <= {noted}, hidden_ms, wait_ms)) AS hidden_ms"),
             )
+            .withColumn("ends", F.array_append("ends", F.col("last_ms")))
         )
 
 

@@ -718,7 +718,7 @@ def schedule_adherence(chain):
 
 
 def service_delivery_report(chain):
-    trips = defaultdict(lambda: ([], []))
+    chain, trips = Chain(chain.tables, chain.pings + ingest_ping_files(chain)), defaultdict(lambda: ([], []))
     for side, rows, trip, time in ((0, chain.planned, ["trip_id"], "planned_at"), (1, chain.calls, DRIVE, "depart_ms")):
         for (line, direction, *_), same in groups(rows, "line_no", "direction", *trip).items():
             times = [(row.stop_seq, getattr(row, time)) for row in same]
@@ -795,7 +795,7 @@ def operator_database_append(chain):
 def local_time_service_run(chain):
     """The chain reads clocks as UTC, so its hours and dates are the local ones and its instants eight hours late."""
     for day, daily in chain.days.items():
-        waits = [extend(wait, last_date=day_of(wait.arrival_ms), hour=hour_of(wait.arrival_ms)) for wait in daily.headways]
+        waits = [extend(h, last_date=day_of(h.arrival_ms), hour=hour_of(h.arrival_ms)) for h in daily.headways]
         waits, delays = (groups(rows, "line_no", "last_date", "hour") for rows in (waits, delay_rows(daily.runs)))
         for key in {*waits, *delays}:
             first_ms = min((wait.arrival_ms - 8 * 3_600_000 for wait in waits[key]), default=None)

@@ -234,9 +234,8 @@ class Chain:
         found = []
         for session in self.sessions:
             ways = [way for way in (0, 1) if (session.line_no, way) in self.lists] or [2]
-            runs = [
-                (way, run) for way in ways for run in rising_runs(session.pings, self.lists.get((session.line_no, way), []))
-            ]
+            lists = {way: self.lists.get((session.line_no, way), []) for way in ways}
+            runs = [(way, run) for way, stops in lists.items() for run in rising_runs(session.pings, stops)]
             for drive_no, (way, run) in enumerate(sorted(runs, key=lambda item: (item[1][0].depart_ms, item[0])), 1):
                 times = {"start_ms": run[0].depart_ms, "end_ms": run[-1].arrive_ms}
                 extent = {"first_seq": run[0].stop_seq, "last_seq": run[-1].stop_seq, "stays": len(run)}

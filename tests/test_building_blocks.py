@@ -146,7 +146,8 @@ def test_two_neighbouring_sites_with_very_many_positions_are_paired_without_pair
         lon, lat = f"{east_edge}D - id % 300 * 1e-6D AS lon", "31.2D + id DIV 300 * 1e-6D AS lat"
         return spark.range(90_000).selectExpr(f"'{site}' AS site", lon, lat)
 
-    pairs = nearby_sites(square("west", 121.5).union(square("east", 121.501).withColumn("lat", F.col("lat") + 0.001)), 400)
+    north_east = square("east", 121.501).withColumn("lat", F.col("lat") + 0.001)
+    pairs = nearby_sites(square("west", 121.5).union(north_east), 400)
     assert_same_rows(pairs, [("east", "west", vincenty(121.5, 31.200299, 121.500701, 31.201))])
 
 

@@ -15,7 +15,7 @@ START_MS = 8 * HOUR_MS
 
 def plan_for(spark, **tracks):
     """One ping a minute from eight o'clock for each tracker, at the given stops of a straight line."""
-    pings = [(name, *spot(at), START_MS + n * MINUTE_MS) for name, track in tracks.items() for n, at in enumerate(track)]
+    pings = [(name, *spot(at), START_MS + n * MINUTE_MS) for name in tracks for n, at in enumerate(tracks[name])]
     pings = spark.createDataFrame(pings, "monitor_id string, lon double, lat double, t_ms bigint")
     return TripPlan(pings, straight_line(spark, tracks))
 
@@ -66,8 +66,9 @@ def test_a_bus_that_stands_for_most_of_its_day_is_hardly_used(spark):
 def test_a_trip_is_held_to_the_nearest_plan_and_on_a_tie_to_the_earlier(spark, round_trip):
     minutes = {7: {1: -2, 3: 4, 6: -1}, 8: {1: 2, 6: 7}}
     rows = [(trip, seq, minute) for trip, times in minutes.items() for seq, minute in times.items()]
+    planned_at = f"timestamp_millis({START_MS} + minute * {MINUTE_MS}) AS planned_at"
     timetable = spark.createDataFrame(rows, "trip_id bigint, stop_seq int, minute int").selectExpr(
-        "*", "1 AS plan_id", "'L' AS line_no", "0 AS direction", f"timestamp_millis({START_MS} + minute * 60000) planned_at"
+        "*", "1 AS plan_id", "'L' AS line_no", "0 AS direction", planned_at
     )
     result = schedule.adherence(round_trip.drives, schedule.planned_calls(timetable))
     expected = [(1, 0, 7, 3, 1, 1, 2 * MINUTE_MS, 6 * MINUTE_MS), (2, 1, None, 0, 0, 0, None, None)]

@@ -150,7 +150,7 @@ def test_an_operators_own_table_takes_each_day_once_and_keeps_its_rows_and_colum
         connection.commit()
     results = ExistingTables(spark, Database(database.url, tables={NOTES.name: "remarks"}))
     with pytest.raises(Py4JJavaError):
-        results.store_day(NOTES, "01", spark.createDataFrame([("a", 2), ("far too long", 2)], "note string, size bigint"))
+        results.store_day(NOTES, "01", spark.createDataFrame([("a", 2), ("too long!", 2)], "note string, size bigint"))
     for day in ("01", "02", "01"):
         results.store_day(NOTES, day, spark.createDataFrame([(f"{day} ", 2)] * 2, "note string, size bigint"))
     assert_same_rows(results.read(NOTES), [("old", 1), *[("01 ", 2), ("02 ", 2)] * 2])

@@ -148,7 +148,7 @@ def test_what_a_session_carries_does_not_grow_while_it_parks_rocks_or_shuttles(s
 
 def one_hop_trips(spark, runs):
     """Timed trips from stop A to another stop, each given as that stop and the times at both."""
-    rows = [(number, [(1, "A", start, "observed"), (2, stop, end, "observed")]) for number, (stop, start, end) in enumerate(runs)]
+    rows = [(n, [(1, "A", start, "filled"), (2, stop, end, "filled")]) for n, (stop, start, end) in enumerate(runs)]
     arrivals = "array<struct<stop_seq: int, stop_name: string, t_ms: bigint, source: string>>"
     trip = ["'m' AS monitor_id", "0L AS session_ms", "'L' AS line_no", "0 AS direction"]
     return spark.createDataFrame(rows, f"trip_no int, arrivals {arrivals}").selectExpr("*", *trip)
@@ -170,7 +170,8 @@ def test_delays_go_back_to_their_log_only_when_a_standard_falls(spark, town, sto
     job, read = boards.LinkDelays(store, town.archive.network), store.read_partitions
     tables_read, day_ms = [], 86_400_000
     monkeypatch.setattr(store, "read_partitions", lambda table, *rest: tables_read.append(table) or read(table, *rest))
-    batches = [[("B", 0, 100), ("C", 0, 100), ("B", day_ms, day_ms + 7)], [("B", 0, 140)], [("B", 3_600_000, 3_600_080)]]
+    batches = [[("B", 0, 100), ("C", 0, 100), ("B", day_ms, day_ms + 7)], [("B", 0, 140)]]
+    batches += [[("B", 3_600_000, 3_600_080)]]
     for batch_id, runs in enumerate(batches):
         assert boards.RUN_COUNTS not in tables_read
         next_day = data_files(f"{store.path(boards.LINK_DELAYS)}/service_date=1970-01-02")
@@ -184,7 +185,7 @@ def test_delays_go_back_to_their_log_only_when_a_standard_falls(spark, town, sto
 def test_a_feed_in_local_time_gives_live_results_even_if_most_of_it_is_one_report(spark, store, tmp_path):
     moments = [(START + timedelta(minutes=n), place) for n, place in enumerate([0, 1, 2, 3, 4, 5, 4])]
     rows = [("m", at, report_time(at + timedelta(hours=8)), *map(str, spot(place))) for at, place in moments]
-    records = spark.createDataFrame(rows, "monitor_id string, received_at timestamp, send_date string, lon string, lat string")
+    records = spark.createDataFrame(rows, ["monitor_id", "received_at", "send_date", "lon", "lat"])
     copies = records.limit(1).selectExpr("*", "explode(sequence(1, 50000))").drop("col")
     records.union(copies).write.parquet(str(tmp_path / "feed"))
     rules, stream = Rules(time_zone="+08:00"), read_feed(spark, str(tmp_path / "feed"))
