@@ -40,6 +40,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]|(?<![A-Za-z]))[a-z]++(?![0-9]+[A-Za-z])")
+# Classes such as "has-comments" or "tag-social" say what comes with an element, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
@@ -60,7 +62,7 @@ class Box:
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with references decoded and white space collapsed."""
+    """Text between block-level tags or double line breaks, with references decoded and white space collapsed."""
 
     box: int
     text: str
@@ -87,6 +89,7 @@ class Page:
         self._children: dict[tuple[int, str], list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
+        self._after_line_break = False
         for token in _TOKEN.finditer(markup):
             _, closing, tag, attributes, text = token.groups()
             if text:
@@ -102,6 +105,7 @@ class Page:
         if not self._open[-1].unread:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._parts.append(text)
+            self._after_line_break &= text.isspace()
             if self._depths["a"]:
                 self._link_chars += len(text.strip())
 
@@ -112,9 +116,10 @@ class Page:
             self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "br":
+        if tag == "br" and not self._after_line_break:
             self._text(" ")
-        elif tag == "hr":
+            self._after_line_break = True
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _BOX_TAGS:
             self._start_box(tag, attributes)
@@ -165,7 +170,7 @@ class Page:
             self._depths[self._open.pop().tag].pop()
 
     def _clear_wrappers(self) -> None:
-        """A box with the headline and most of the text is no furniture, even as a form or of class "with-sidebar"."""
+        """A box with the headline and most of the text is no furniture, even if it is a form or an unclosed menu."""
         chars = Counter()
         for block in self.blocks:
             chars[block.box] += (len(block.text) - block.link_chars) * (not self.boxes[block.box].role & HEADLINE)
@@ -186,6 +191,7 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, frozenset[str], bo
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or of inline text is a link target, often made from the text's own words.
     classes, own_id = values.get("class", ""), values.get("id", "") * (tag in _BOX_TAGS and tag not in _HEADINGS)
-    words = frozenset(map(str.lower, _NAME_WORD.findall(f"{classes} {own_id} {values.get('role', '')}")))
+    description = _QUALIFIER.sub("", f"{classes} {own_id} {values.get('role', '')}")
+    words = frozenset(map(str.lower, _NAME_WORD.findall(description)))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _SERIAL_NUMBER.sub("", " ".join(classes.split()) or own_id), words, hidden

@@ -28,13 +28,17 @@ from stopwise.operators.joins import lookup
 from stopwise.operators.lineage import materialize_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_DIGITS = re.compile("[0-9]+")
-# Shorter blocks are compared without their digits, so that dates and counters don't make a template look varied.
+_DIGITS, _LETTER = re.compile("[0-9]+"), re.compile(r"[^\W\d]")
+# Shorter phrases are compared without their digits, so that dates and counters don't make a template look varied.
 _TEMPLATE_CHARS = 120
 # How much of a branch's importance comes from what is in it, rather than from its own presentation.
 _ATTENUATION = 0.9
+# How much more text counts towards being the article if it is within an <article> or <main>.
 _DECLARED_WEIGHT = 4
-_SECTION_SHARE = 0.2
+# The text that a sibling needs, against the main box, to be a section: beside the headline, or as a bare twin.
+_SECTION_SHARE, _BARE_SECTION_SHARE = 0.2, 0.5
+# The label of a div or a table's row or cell without a class, which may be anything.
+_BARE = 0
 
 _OUTLINES = (
     "digest long, layout long, boxes array<struct<node: long, parent: int, label: long, role: int>>,"
@@ -146,13 +150,12 @@ def _staying(tree: list[Branch], least_importance: float) -> list[bool]:
     headline = _headline(tree, inherited, least_importance)
     parts = _article_parts(tree, scores, body, headline)
 
-    stays, running = [], []
+    stays = []
     for place, branch in enumerate(tree):
         inside = place in parts or place > 0 and stays[branch.parent]
-        # The article's unstyled paragraphs stay even if the site repeats them, but a list of links is a menu.
-        running.append(place in trunk or bool(branch.role & UNSTYLED) and running[branch.parent])
         repeated, links = importance[place] < least_importance * importance[body], link_share[place] > 0.5
-        noisy = links and repeated and bool(branch.role & LIST) if running[place] else links or repeated
+        # Unstyled paragraphs and cells share their box's fate even if the site repeats them, unless they are a menu.
+        noisy = links and repeated and bool(branch.role & LIST) if branch.role & UNSTYLED else links or repeated
         stays.append(place == headline or inside and not inherited[place] & FURNITURE and (place in trunk or not noisy))
     return stays
 
@@ -198,20 +201,27 @@ def _headline(tree: list[Branch], inherited: list[int], least_importance: float)
 
 
 def _article_parts(tree: list[Branch], scores: list[float], body: int, headline: int | None) -> set[int]:
-    """The branches that the article consists of, given the box that holds most of it."""
+    """The branches that the article consists of, given the box that holds most of it.
+
+    Unless that box is declared an article or has the headline, they include what lies between the headline and the
+    box, and the box's siblings that look like further sections.
+    """
     trunk = _lineage(tree, body)
     if declared := [place for place in trunk if tree[place].role & ARTICLE]:
         return {declared[0]}
     above_headline = _lineage(tree, headline) if headline else []
     if body in above_headline:
         return {body}
-    parts = set(range(headline or body, body)).difference(trunk) | {body}
-    parent = tree[body].parent
+    parts, parent, spine = {body}, tree[body].parent, {*trunk, *above_headline}
+    beside_headline = parent in above_headline[:-1]
     for place, branch in enumerate(tree):
-        section = branch.role & PROSE or scores[place] >= _SECTION_SHARE * scores[body]
-        alike = branch.label == tree[body].label != 0
-        if branch.parent == parent and (alike or section and parent in above_headline[:-1]):
+        if branch.parent in spine and place not in spine and (headline or body) < place < body:
             parts.add(place)
+        elif branch.parent == parent:
+            share = scores[place] / (scores[body] or 1)
+            alike = branch.label == tree[body].label and (branch.label != _BARE or share >= _BARE_SECTION_SHARE)
+            if alike or beside_headline and (branch.role & PROSE or share >= _SECTION_SHARE):
+                parts.add(place)
     return parts
 
 
@@ -243,10 +253,9 @@ def _outlines(raw: pa.StructArray) -> list[tuple]:
         page, nodes, layout = _parsed(host, markup)
         uses = {(node, _hash("/".join(box.style), 1)): (0, 0) for node, box in zip(nodes, page.boxes)}
         for box, text, link_chars in page.blocks:
-            wording = _DIGITS.sub("0", text) if len(text) < _TEMPLATE_CHARS else text
+            wording = _DIGITS.sub("0", text) if len(text) < _TEMPLATE_CHARS and _LETTER.search(text) else text
             uses[nodes[box], _hash(wording)] = len(text), link_chars
-        # A bare div or cell may be anything, so it gets no label by which it could be alike to another.
-        labels = [0 if box.label in ("div ", "td ", "tr ") else _hash(box.label) for box in page.boxes]
+        labels = [_BARE if box.label in ("div ", "td ", "tr ") else _hash(box.label) for box in page.boxes]
         boxes = [(node, box.parent, label, box.role) for node, box, label in zip(nodes, page.boxes, labels)]
         rows.append((_hash(markup, nodes[0]), layout, boxes, [(*key, *sizes) for key, sizes in uses.items()]))
     return list(zip(*rows))

@@ -30,6 +30,8 @@ TEMPLATES = {
         "<div>{fixed}</div><div><h1>{title}</h1></div><div>{body}</div><div><p>{other}</div><div>{fixed}</div>"
     ),
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{fixed}<tr><td>{other}</table>",
+    "line-breaks": '<ul>{menu}</ul><h1>{title}</h1><div class="text has-comments">{lines}</div><div>{fixed}</div>',
+    "boxed-paragraphs": "<div><h1>{title}</h1><div><p>{fixed}</div></div><div>{boxes}</div><div>{other}</div>",
     "flat": "<ul>{menu}</ul><h1>{title}</h1>{body}<div>{fixed}</div>",
     "wrapped": (
         '<form><div class="with-sidebar"><div><h1>{title}</h1>{body}</div><div class="sidebar">{other}</div></form>'
@@ -40,9 +42,11 @@ TEMPLATES = {
 def made_up_page(site, number):
     """A row of the pages table, and its main text."""
     blocks = [prose(number, 5), *(prose(1000 * number + place, 35) for place in range(2 + number % 4))]
-    blocks.insert(2, "Background")
+    if "{body}" in TEMPLATES[site]:
+        blocks.insert(2, "Background")
     body = "".join(f"<h2>{block}</h2>" if block == "Background" else f"<p>{block}</p>" for block in blocks[1:])
     parts = {"fixed": prose(2, 200), "other": prose(-number, 12) + "!", "more": prose(f"x{number}", 30), "menu": MENU}
+    parts |= {"lines": "<br> <br>".join(blocks[1:]), "boxes": "".join(f"<div><p>{text}</div>" for text in blocks[1:])}
     markup = TEMPLATES[site].format(title=blocks[0], body=body, number=number, **parts)
     return (number, f"https://{site}.example.org/{number}", markup), "\n\n".join(blocks)
 
@@ -74,6 +78,13 @@ def test_only_the_site_tree_shows_that_an_unmarked_box_is_a_template(spark):
     assert all(text.endswith(prose(2, 200)) for text in apart)
 
 
+def test_a_table_of_figures_stays_with_the_headings_that_every_page_repeats(spark):
+    cells = [["Year", "Riders", str(2000 + n), f"{123_456_789 * n:,}"] for n in range(1, 7)]
+    table = '<table class="figures"><tr><th>{}<th>{}<tr><td>{}<td>{}</table>'
+    rows = [(n, "http://a.example", f"<p>{prose(n, 50)}{table.format(*own)}") for n, own in enumerate(cells)]
+    assert texts_of(spark, rows) == ["\n\n".join([prose(n, 50), *own]) for n, own in enumerate(cells)]
+
+
 def test_odd_rows_each_get_a_defined_text(spark):
     (_, url, markup), text = made_up_page("semantic", 1)
     long_text = prose(3, 100_000)
