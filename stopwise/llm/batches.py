@@ -57,11 +57,18 @@ def map_column(
 def slices(batches: Iterator[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut until each piece is about within the limit or a single row. None is empty."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > 1.25 * limit_bytes:
-            step = -(-batch.num_rows // (batch.nbytes // limit_bytes + 1))
-            yield from slices((batch.slice(at, step) for at in range(0, batch.num_rows, step)), limit_bytes)
-        elif batch.num_rows:
-            yield batch
+        yield from _pieces(batch, limit_bytes)
+        # A Python worker outlives its task, and Arrow would keep the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
+
+
+def _pieces(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and batch.nbytes > 1.25 * limit_bytes:
+        step = -(-batch.num_rows // (batch.nbytes // limit_bytes + 1))
+        for at in range(0, batch.num_rows, step):
+            yield from _pieces(batch.slice(at, step), limit_bytes)
+    elif batch.num_rows:
+        yield batch
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

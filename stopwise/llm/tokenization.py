@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -10,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stopwise.llm.batches import MEGABYTE, flat_lists, list_array, offsets_of
+from stopwise.llm.batches import MEGABYTE, binary_array, flat_lists, list_array, offsets_of, raw_bytes
 
-_MEMO_BYTES = 48 * MEGABYTE
+_MEMO_BYTES = 24 * MEGABYTE
 _ID_LISTS = pa.list_(pa.int32())
 
 # A plain word is Latin letters, perhaps followed by marks that can't begin a contraction or a special token.
@@ -50,8 +51,8 @@ class WordTokenizer:
         self._tokenizer = tokenizer
         self.end_id = end_id
         self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self._words, self._stems, self._rests = _Memo(), _Memo(), _Memo()
-        self._spelling = {ord(letter): self._spelt(letter) for letter in _LETTERS}
+        self._stems, self._rests = _Memo(), _Memo()
+        self._spellings = pa.array([self._spelt(chr(code)) for code in range(256)])
 
         probe = [f"{letter}the{letter}{mark * 2}" for letter in _LETTERS for mark in ("", *_MARKS)] + ["it's", "2,"]
         expected = self._library_ids(pa.array(probe))
@@ -68,8 +69,9 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the offsets of each text's ids in it."""
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        word_ids = self._words.look_up(words.flatten(), self._shortcut_ids if self._has_shortcut else self._library_ids)
-        ids, word_offsets = flat_lists(word_ids)
+        coded = words.flatten().dictionary_encode()
+        word_ids = (self._shortcut_ids if self._has_shortcut else self._remembered_ids)(coded.dictionary)
+        ids, word_offsets = flat_lists(word_ids.take(coded.indices))
         offsets = word_offsets[words.offsets.to_numpy()]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -81,6 +83,9 @@ class WordTokenizer:
     def _library_ids(self, words: pa.Array) -> pa.ListArray:
         return _id_lists(self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist())
 
+    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
+        return self._rests.look_up(words, self._library_ids)
+
     def _model_ids(self, stems: pa.Array) -> pa.ListArray:
         tokenize = self._tokenizer.model.tokenize
         return _id_lists([token.id for token in tokenize(stem)] if stem else [] for stem in stems.to_numpy(False))
@@ -88,17 +93,19 @@ class WordTokenizer:
     def _shortcut_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of each plain word's letters and then of its marks. Any other word is left to the library whole."""
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        spelt = " ".join(letters.fill_null("").to_numpy(False)).translate(self._spelling)
-        stems = self._stems.look_up(pc.split_pattern(spelt, " ").values[: len(words)], self._model_ids)
-        rests = self._rests.look_up(pc.coalesce(marks, words), self._library_ids)
+        letters = letters.fill_null("")
+        codes = np.frombuffer(str(raw_bytes(letters)[0], "utf-8").encode("latin-1"), np.uint8)
+        spelt, letter_offsets = raw_bytes(self._spellings.take(codes))
+        stems = binary_array(spelt, letter_offsets[offsets_of(pc.utf8_length(letters).to_numpy())]).view(pa.string())
+        parts = [self._stems.look_up(stems, self._model_ids), self._remembered_ids(pc.coalesce(marks, words))]
         alternating = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
-        ids, offsets = flat_lists(pa.concat_arrays([stems, rests]).take(alternating))
+        ids, offsets = flat_lists(pa.concat_arrays(parts).take(alternating))
         return list_array(ids, offsets[::2])
 
 
 def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
-    ids, lengths = [], []
+    ids, lengths = array("i"), array("i")
     for own in lists:
-        ids += own
+        ids.fromlist(own)
         lengths.append(len(own))
     return list_array(np.array(ids, np.int32), offsets_of(lengths))
