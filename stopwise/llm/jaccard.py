@@ -225,8 +225,9 @@ def _segment_bundles(texts: DataFrame, shingle_words: int, sketches: ParitySketc
         order = np.argsort(keys)
         keys, owners = keys[order], owners[order]
         firsts = run_starts(keys)
-        holders = np.zeros(len(keys), np.int32)
-        holders[firsts] = np.diff(firsts, append=len(keys))
+        counts = np.diff(firsts, append=len(keys)).astype(np.int32)
+        # The sort's order of equal keys can differ between machines, and a retried task must choose the same holders.
+        holders = np.repeat(counts, counts) * (owners == np.repeat(np.minimum.reduceat(owners, firsts), counts))
         routes = np.where(holders > 0, keys, keys + scramble(ids[:1].view(np.uint64))) % np.uint64(buckets)
         # Within a bucket the entries of one sketch stay together, which lets the shuffle compress them.
         order = np.argsort(routes.view(np.int64) * len(doc) + owners)

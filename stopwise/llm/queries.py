@@ -77,13 +77,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
-    """A model of the folder's quality labels. The labels of a fifth of the documents are held out, to judge it by."""
+    """A model of the folder's quality labels. The labels of a fifth of the documents are held out, to test it on."""
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     return train_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out of training."""
+    """Each document's quality score and predicted label, and whether its label was held out of training."""
     scored = score_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.selectExpr(
         "doc_id", f"coalesce({HELD_OUT}, true) AS held_out", "score", f"int(score >= {LEAST_QUALITY}D) AS predicted"

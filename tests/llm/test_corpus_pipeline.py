@@ -1,6 +1,7 @@
 """The pipeline, with each stage judged on its own input."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -12,6 +13,10 @@ from tests.llm.bruteforce import jaccard_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
+def without_long_hex(text):
+    return re.sub("[0-9a-f]{24,}", "[SECRET]", text)
+
+
 def stage_results(spark, docs, data_dir, folder):
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
@@ -45,7 +50,7 @@ def test_secrets_are_masked_and_nothing_else_changes(results):
     given, masked = by_id(results[2]), by_id(results[3])
     assert masked.keys() == given.keys() and masked != given
     for doc_id, row in masked.items():
-        assert row.text == re.sub("[0-9a-f]{24,}", "[SECRET]", given[doc_id].text)
+        assert row.text == without_long_hex(given[doc_id].text)
         assert row.n_chars == len(row.text)
 
 
@@ -55,11 +60,17 @@ def test_a_run_packs_every_token_of_what_is_left(spark, results, sample_dir, wor
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(results[4].collect())
 
 
-@pytest.mark.parametrize("place", range(4))
-def test_every_stage_takes_odd_rows(spark, sample_dir, place):
-    docs = documents(spark, [*ODD_TEXTS, "again", "again", "no id"], ids=[*range(len(ODD_TEXTS)), 50, 50, None])
-    result = corpus_pipeline.STAGES[place][1](spark, docs, sample_dir).collect()
-    assert result and (set(result) <= set(docs.collect()) if place < 3 else len(result) > docs.count())
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_every_stage_takes_odd_rows(spark, sample_dir, stage):
+    texts, ids = [*ODD_TEXTS, "again", "again", "no id"], [*range(len(ODD_TEXTS)), 50, 50, None]
+    docs = documents(spark, texts, ids)
+    result = stage(spark, docs, sample_dir).collect()
+    if stage is corpus_pipeline.pack_into_sequences:
+        assert Counter(row.doc_id for row in result if row.piece == 0) == Counter(ids)
+    elif stage is corpus_pipeline.mask_secrets:
+        assert result == documents(spark, [text and without_long_hex(text) for text in texts], ids).collect()
+    else:
+        assert result and set(result) <= set(docs.collect())
 
 
 def test_empty_tables_give_no_pieces(spark, empty_dir):

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stopwise.llm import tokenization
 from stopwise.llm.packing import SumOfSquaresPacker, assemble_sequences, cut_into_pieces, pack_pieces
@@ -85,6 +87,12 @@ def test_remembered_words_do_not_change_the_ids(word_ids, monkeypatch, memo_byte
         assert tokenizer.encode(pa.array([text]))[0].tolist() == [*word_ids(text), 2]
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.text("aSsÉéßÿµª×İ\u0301'.,!<|> \n\xa01"), min_size=1))
+def test_plain_words_and_all_others_get_the_librarys_ids(tokenizer, word_ids, texts):
+    assert tokenizer.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in [*word_ids(text), 0]]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="must drop white space"):
         WordTokenizer.from_file(tokenizer_file("byte_bpe_50k.json"), end_id=0)
