@@ -57,9 +57,11 @@ def map_column(
 def slices(batches: Iterator[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut until each piece is about within the limit or a single row. None is empty."""
     for batch in batches:
-        yield from _pieces(batch, limit_bytes)
-        # A Python worker outlives its task, and Arrow would keep the most memory that any task has needed.
-        pa.default_memory_pool().release_unused()
+        for piece in _pieces(batch, limit_bytes):
+            yield piece
+            pa.default_memory_pool().release_unused()
+        # A Python worker outlives its task, and would otherwise keep the most memory that any task has needed.
+        pa.system_memory_pool().release_unused()
 
 
 def _pieces(batch: pa.RecordBatch, limit_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,12 @@ class WordTokenizer:
             raise ValueError("the tokenizer must drop white space, and neither pad nor truncate")
         self._has_shortcut = self._shortcut_ids(pa.array(probe)) == expected
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        # The library never frees a model's cache of words, which would pile up in a worker with every task's copy.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+
     @classmethod
     def from_file(cls, path: str, end_id: int) -> WordTokenizer:
         """Read a local ``tokenizers`` JSON file. Executors get the tokenizer with their tasks."""
