@@ -28,6 +28,8 @@ _BATCH_MARKER = "_BATCH-"
 _BEFORE_ANY_PING = -(2**62)
 # Later than any time with a four-digit year.
 _AFTER_ANY_PING = 2**48
+# It must not be empty: Spark can infer from a join that no id is, and would drop the ping ahead of the watermark.
+_END_ID = "end of feed"
 
 WAITING_PINGS = Table("waiting_pings", "monitor_id string, lon double, lat double, t_ms bigint")
 END_OF_FEED = Table("end_of_feed", WAITING_PINGS.schema)
@@ -100,7 +102,7 @@ class WindowedJob(StreamingJob):
     def finish(self, stream: DataFrame) -> DataFrame:
         """Close the last windows with a ping of no tracker from the far future, whose own window never closes."""
         self.catch_up(stream)
-        end = self.store.spark.sql(f"VALUES ('', 0D, 0D, {_AFTER_ANY_PING}L)").toDF(*END_OF_FEED.columns)
+        end = self.store.spark.sql(f"VALUES ('{_END_ID}', 0D, 0D, {_AFTER_ANY_PING}L)").toDF(*END_OF_FEED.columns)
         end.write.parquet(self.store.path(END_OF_FEED), mode="append")
         return super().finish(stream)
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stopwise import Rules, TripPlan
 from stopwise.jobs.ingest import QUARANTINE
 from stopwise.operators.ordered import MAX_GROUP_ROWS
+from stopwise.plans.archive import Archive
 from stopwise.sources.folders import watch_days
 from stopwise.streaming import boards, fleet, intake, trips
 from stopwise.streaming.base import CarriedTable, SettledBatch
@@ -79,6 +80,13 @@ def test_line_activity_is_the_same_with_salted_joins(spark, town, feed, store, n
     assert_same_rows(result, answers.stream_line_activity(town.chain))
 
 
+def test_the_last_windows_close_when_spark_infers_filters_from_joins(spark, town, feed, store, configure):
+    configure("spark.sql.constraintPropagation.enabled", "true")
+    feed.deliver()
+    job = fleet.LineActivity(store, Archive(spark, town.archive.data_dir).network)
+    assert_same_rows(job.finish(read_feed(spark, str(feed.folder))), answers.stream_line_activity(town.chain))
+
+
 def test_a_late_ping_bridges_a_session_and_exactly_an_hour_does_not_cut_one(spark, store, tmp_path):
     folder, job = str(tmp_path / "feed"), fleet.VehicleSessions(store)
     seconds = {"exact": [0, 1, 3601, 3602], "cut": [0, 1, 2, 3, 3604], "bridged": [0, 1, 3700]}
