@@ -20,6 +20,11 @@ _SALT = "_salt"
 _SALTS = 32
 
 
+def max_broadcast_bytes(rows: DataFrame) -> int:
+    """The size up to which the session lets a table be broadcast."""
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A materialized table and its measured size, which decides whether it may be broadcast."""
@@ -41,8 +46,7 @@ class LookupTable:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's limit for broadcasts."""
-        limit = self.rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= max_broadcast_bytes(self.rows)
 
     def reshaped(self, transform: Callable[[DataFrame], DataFrame]) -> LookupTable:
         """The same data in another layout, which must not be much larger."""
