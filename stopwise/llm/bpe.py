@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
 import numpy as np
@@ -35,6 +35,18 @@ from stopwise.llm.batches import (
 # The split pattern of the public GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that Unicode 16 leaves unassigned and later versions make letters or numbers. Texts are split as under
+# Unicode 16, like tiktoken does, although the regex module has newer tables.
+_NEWER_CHARACTERS = regex.compile(
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _NONE = -1
 
 
@@ -112,9 +124,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each match of the split pattern is encoded by itself."""
         numbers: dict[str, int] = defaultdict(count().__next__)
-        uses = [
-            np.fromiter(map(numbers.__getitem__, self._pattern.findall(text.as_py())), np.int32) for text in texts
-        ]
+        uses = [np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in self._split(texts)]
         pieces = pa.array(list(numbers), pa.binary())
         numbers.clear()
         ids, offsets = flat_lists(self._encode_pieces(pieces).take(np.concatenate(uses)))
@@ -128,6 +138,16 @@ class BytePairCodec:
         data, token_offsets = raw_bytes(tokens)
         return binary_array(data, token_offsets[offsets])
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pre-tokens of each text."""
+        for text, has_newer in zip(texts, pc.match_substring_regex(texts, _NEWER_CHARACTERS.pattern).to_pylist()):
+            text = text.as_py()
+            if has_newer:
+                matches = self._pattern.finditer(_NEWER_CHARACTERS.sub(_NEVER_ASSIGNED, text))
+                yield [text[found.start() : found.end()] for found in matches]
+            else:
+                yield self._pattern.findall(text)
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) * self._size + right
         found = self._pairs.searchsorted(pairs)

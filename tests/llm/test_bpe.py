@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,13 +46,20 @@ def test_the_query_gives_the_librarys_ids_and_decodes_them(spark, corpus, expect
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("a =-\n'sé0"), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("a =-\n'sé0"), min_size=1))
 def test_any_texts_encode_like_the_library_and_decode_exactly(codec, expected_ids, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_is_split_like_the_library(codec, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # The apostrophe begins a contraction after a letter or number, and otherwise joins the character before it.
+    texts = ["'s ".join(characters[at : at + 500]) + "'s" for at in range(0, len(characters), 500)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_the_multilingual_vocabulary_encodes_like_the_library():
     ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
     texts = [text or "" for text in ODD_TEXTS]
