@@ -5,6 +5,9 @@ with the text, and every fingerprint samples the same shingles. So fingerprints
 short passage that is in a long book can be estimated, which sketches of a fixed size cannot do. See Hera et al.,
 "Deriving confidence intervals for mutation rates across a wide range of evolutionary distances using FracMinHash"
 (2023). Only fingerprints made with the same parameters can be compared.
+
+A short text may have no hash that low. Its least hash then stands in, marked by a negative sign, or all such texts
+would look alike. Two of them have the same stand-in with a chance that is their Jaccard similarity.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +21,8 @@ from stopwise.llm.batches import column, list_array, map_column, text_or_empty
 from stopwise.llm.shingles import as_sets, keep_where, shingle_hashes, split_words
 from stopwise.operators.joins import lookup
 
+_SIGN_BIT = np.uint64(1 << 63)
+
 
 def fingerprint_texts(
     docs: DataFrame,
@@ -29,9 +34,9 @@ def fingerprint_texts(
     """The ``keep`` columns of every row and the fingerprint of its whole text, an ordered array of distinct hashes.
 
     ``columns`` maps each text column to the name of its fingerprint, by default ``text`` to ``fingerprint``.
-    Equal texts get equal fingerprints, and letter case (A-Z) and spacing make no difference. A null text counts as
-    empty and has the empty fingerprint, as may a text of only a few times ``scale`` words. Rows are handled one by
-    one, so repeated rows stay and an empty table gives no rows. The fingerprint replaces a kept column of its name.
+    Equal texts get equal fingerprints, and letter case (A-Z) and spacing make no difference. Only a null text, or one
+    without words, has the empty fingerprint. Rows are handled one by one, so repeated rows stay and an empty table
+    gives no rows. The fingerprint replaces a kept column of its name.
     """
     if scale < 2 or shingle_words < 1:
         raise ValueError("scale must be at least 2, and a shingle needs a word")
@@ -39,8 +44,12 @@ def fingerprint_texts(
 
     def sketch(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_hashes(split_words(texts), shingle_words)
-        hashes, offsets = as_sets(*keep_where(hashes <= highest, hashes, offsets))
-        return list_array(hashes.view(np.int64), offsets)
+        counts = np.diff(offsets)
+        least = np.minimum.reduceat(hashes, offsets[:-1][counts > 0])
+        kept = hashes <= np.repeat(np.maximum(least, highest), counts[counts > 0])
+        hashes, offsets = as_sets(*keep_where(kept, hashes, offsets))
+        marked = np.where(hashes <= highest, hashes, hashes >> np.uint64(1) | _SIGN_BIT)
+        return list_array(marked.view(np.int64), offsets)
 
     columns = columns or {"text": "fingerprint"}
     texts = F.struct(*(text_or_empty(name).alias(output) for name, output in columns.items()))
@@ -55,13 +64,14 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has too. It is null if ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that another has too. It is null if ``part`` is too short to tell."""
+    return F.try_divide(F.size(F.array_intersect(_sampled(part), whole)), F.size(_sampled(part)))
 
 
 def merged(one: Column, other: Column) -> Column:
     """The fingerprint of the shingles of two texts together."""
-    return F.sort_array(F.array_union(one, other))
+    both = F.sort_array(F.array_union(one, other))
+    return F.when(F.greatest(F.get(one, 0), F.get(other, 0)) < 0, F.slice(both, 1, 1)).otherwise(_sampled(both))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -75,12 +85,18 @@ def containment_in_corpus(
     """For each id of ``docs``, the estimated share of its shingles (``contained``) that are anywhere in a corpus.
 
     Both tables hold fingerprints. The corpus's merged fingerprint is kept as one row for each hash, so it may be of
-    any size. The share is null for an empty fingerprint, and rows that share an id are pooled.
+    any size. The share is null for a text that is too short to tell, and rows that share an id are pooled.
     """
-    known = corpus.select(F.explode(column(fingerprint_column)).alias("hash")).distinct().withColumn("known", F.lit(1))
-    hashes = docs.select(column(id_column).alias("id"), F.explode_outer(column(fingerprint_column)).alias("hash"))
+    sampled = _sampled(column(fingerprint_column))
+    known = corpus.select(F.explode(sampled).alias("hash")).distinct().withColumn("known", F.lit(1))
+    hashes = docs.select(column(id_column).alias("id"), F.explode_outer(sampled).alias("hash"))
     return (
         lookup(hashes, known, ["hash"], "left")
         .groupBy(F.col("id").alias(id_column))
         .agg(F.try_divide(F.count("known"), F.count("hash")).alias("contained"))
     )
+
+
+def _sampled(fingerprint: Column) -> Column:
+    """A fingerprint's hashes below the threshold, without a stand-in."""
+    return F.filter(fingerprint, lambda value: value >= 0)

@@ -26,7 +26,8 @@ def test_a_fingerprint_is_every_shingle_hash_below_the_threshold(spark):
     for doc_id, text in enumerate(ODD_TEXTS):
         hashes = shingle_sets(pa.array([text or ""]), 5)[0].tolist()
         assert len(hashes) == len(word_shingles(text, 5))
-        assert found[doc_id].fingerprint == [value for value in hashes if value < 2**62]
+        stand_in = [value // 2 - 2**63 for value in hashes[:1]]
+        assert found[doc_id].fingerprint == ([value for value in hashes if value < 2**62] or stand_in)
 
 
 def test_resemblance_estimates_the_jaccard_similarity(spark):
@@ -51,6 +52,16 @@ def test_the_fingerprints_of_overlapping_halves_merge_into_that_of_the_whole(spa
     assert halves.merged == whole.one
 
 
+def test_short_texts_resemble_each_other_only_as_far_as_their_shingles_do(spark):
+    texts = [[f"w{number}x{place}" for place in range(9)] for number in range(600)]
+    unrelated = compare(spark, [(" ".join(one), " ".join(other)) for one, other in zip(texts, texts[1:])])
+    assert {row.resemblance for row in unrelated} == {0}
+    sharing_three_of_five = compare(spark, [(" ".join(words[:8]), " ".join(words[1:])) for words in texts])
+    assert sum(row.resemblance for row in sharing_three_of_five) / len(texts) == pytest.approx(0.6, abs=0.06)
+    assert [row.merged for row in sharing_three_of_five[:-1]] == [row.one for row in unrelated]
+    assert all((row.contained is None) == (row.one[0] < 0) for row in sharing_three_of_five)
+
+
 def test_empty_fingerprints_have_defined_scores(spark):
     both, one = compare(spark, [(None, ""), (prose(6, 200), None)])
     assert (both.resemblance, both.contained, one.resemblance, one.contained) == (1, None, 0, 0)
