@@ -43,6 +43,7 @@ from stopwise.llm.batches import (
 )
 from stopwise.llm.linkage import FINDINGS, link_classes, mark_copies, one_row_per_id, tile_findings
 from stopwise.llm.shingles import scramble, shingle_sets
+from stopwise.llm.sieve import sieved_lookup
 from stopwise.operators.graphs import component_roots
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize
@@ -144,7 +145,7 @@ def jaccard_classes(
     texts = one_row_per_id(texts, "id", F.col("text"))
 
     members = mark_copies(_set_digests(texts, shingle_words))
-    originals = lookup(texts, members.where("id != original").select("id"), ["id"], "left_anti")
+    originals = sieved_lookup(texts, members.where("id != original").select("id"), "id", "left_anti")
     shingles = members.where("id = original").agg(F.sum("n_shingles")).first()[0] or 0
     shared = (
         _segment_bundles(originals, shingle_words, sketches, buckets=shingles // _SHINGLES_PER_BUCKET + 1)
@@ -181,7 +182,7 @@ def drop_near_duplicates(
     distinct = one_row_per_id(docs, id_column, text_or_empty(text_column))
     classes = jaccard_classes(distinct, shingle_words, threshold, id_column, text_column, count_links=False)
     dropped = classes.where(column(id_column) != F.col("component_id")).select(column(id_column))
-    kept = lookup(distinct, dropped, [id_column], "left_anti").select(*map(column, docs.columns))
+    kept = sieved_lookup(distinct, dropped, id_column, "left_anti").select(*map(column, docs.columns))
     return kept.union(docs.where(column(id_column).isNull()))
 
 
@@ -336,7 +337,7 @@ def _tiles(texts: DataFrame, seats: DataFrame, shingle_words: int) -> DataFrame:
         return [list_array(hashes.view(np.int64), offsets)]
 
     return (
-        map_column(lookup(texts, seats, ["id"]), F.col("text"), sets, "shingles array<long>", seats.columns)
+        map_column(sieved_lookup(texts, seats, "id"), F.col("text"), sets, "shingles array<long>", seats.columns)
         .selectExpr("id", "coalesce(copies, 1) AS copies", "shingles", "inline(seats)")
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

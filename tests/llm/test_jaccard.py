@@ -11,6 +11,7 @@ from stopwise.llm import jaccard
 from stopwise.llm.jaccard import ParitySketches, drop_near_duplicates, jaccard_classes
 from stopwise.llm.queries import near_duplicate_classes
 from stopwise.llm.shingles import shingle_sets
+from stopwise.operators.joins import MAX_BROADCAST_BYTES
 from tests.llm.bruteforce import jaccard_rows, word_shingles
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_edits
 
@@ -52,6 +53,16 @@ def test_large_groups_are_split_without_changing_the_result(spark, no_broadcasts
     assert by_id(found) == {doc_id: row[: 3 + count_links] for doc_id, row in expected.items()}
 
 
+def test_the_same_documents_stay_when_only_a_filter_of_their_ids_can_be_broadcast(spark, configure):
+    configure(MAX_BROADCAST_BYTES, 600)
+    texts = families() * 2
+    expected = {row[2] for row in jaccard_rows(dict(enumerate(texts)), 5, Fraction(4, 5)).values()}
+    docs = documents(spark, texts)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
 def test_sketches_that_agree_only_in_empty_segments_still_meet(spark):
     words = [f"w{number}" for number in range(1000)]
     hashes, offsets = shingle_sets(pa.array(words), 1)
