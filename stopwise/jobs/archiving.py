@@ -2,13 +2,19 @@
 
 Only records whose ids the archive lacks are added, and none is ever replaced. So a folder can be added twice, and a run
 that was cut short is completed by running it again.
+
+A record takes many times more room in a shuffle than in Parquet. So only the ids are shuffled, to find the few that are
+repeated or already archived, and the other records go straight from where they are read to their date's folder.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.parsing import report_time_ms
-from stopwise.functions.times import utc_date
+from stopwise.functions.times import DAY_MS, floor_ms, utc_date
+from stopwise.operators.joins import LookupTable, lookup, union
 from stopwise.operators.lineage import materialize_observing
 from stopwise.sinks.parquet import ParquetStore
 from stopwise.sources.folders import file_day, read_day
@@ -19,6 +25,10 @@ from stopwise.sources.schemas import GPS_RECORDS, Table
 RECORDS = Table(f"{GPS_RECORDS.name}.parquet", f"{GPS_RECORDS.schema}, received_date date")
 UNARCHIVED_LINES = Table("unarchived_lines", "file_day string, body string, reason string")
 
+_ID_BYTES = 16
+# A date with this share of the records is worth reading them once more.
+_MAIN_DATE_SHARE = 1 / 8
+
 _REASON = """CASE
     WHEN NOT is_object THEN 'bad_json'
     WHEN record_id IS NULL THEN 'bad_id'
@@ -27,7 +37,7 @@ _REASON = """CASE
 
 def add_records(records: DataFrame, store: ParquetStore) -> None:
     """Add a table of records, such as an earlier archive. Its rows with one ``record_id`` must be copies."""
-    _append_new(records.dropDuplicates(["record_id"]), store.read(RECORDS), store)
+    _append_new(records, lambda copies: copies.dropDuplicates(["record_id"]), store.read(RECORDS), store)
 
 
 def add_day(folder: str, store: ParquetStore) -> None:
@@ -45,14 +55,9 @@ def add_day(folder: str, store: ParquetStore) -> None:
         lines.withColumn("reason", F.expr(_REASON)), "min(record_id)", "max(record_id)"
     )
     store.store_day(UNARCHIVED_LINES, file_day(folder), lines.where("reason IS NOT NULL"))
-    records = (
-        lines.where("reason IS NULL")
-        .groupBy("record_id")
-        .agg(F.min_by(F.struct(*GPS_RECORDS.without("record_id").columns), "body").alias("record"))
-        .select("record_id", "record.*")
-    )
     # The gateway counts its ids upwards, so Parquet's statistics let this skip nearly all of a long archive.
-    _append_new(records, store.read(RECORDS).where(F.col("record_id").between(least_id, greatest_id)), store)
+    archived = store.read(RECORDS).where(F.col("record_id").between(least_id, greatest_id))
+    _append_new(lines.where("reason IS NULL"), _least_lines, archived, store)
 
 
 def archived_records(store: ParquetStore) -> DataFrame:
@@ -60,6 +65,44 @@ def archived_records(store: ParquetStore) -> DataFrame:
     return store.read(RECORDS).select(*GPS_RECORDS.columns)
 
 
-def _append_new(records: DataFrame, archived: DataFrame, store: ParquetStore) -> None:
-    new = records.join(archived.select("record_id"), "record_id", "left_anti")
-    store.append(RECORDS, new.withColumn("received_date", utc_date("unix_millis(received_at)")), ["received_date"])
+def _least_lines(lines: DataFrame) -> DataFrame:
+    record = F.min_by(F.struct(*GPS_RECORDS.without("record_id").columns), "body")
+    return lines.groupBy("record_id").agg(record.alias("record")).select("record_id", "record.*")
+
+
+def _append_new(
+    rows: DataFrame, one_per_id: Callable[[DataFrame], DataFrame], archived: DataFrame, store: ParquetStore
+) -> None:
+    """Store a record for each id that is not yet archived. ``one_per_id`` chooses among rows that share an id."""
+    days = rows.groupBy(floor_ms("unix_millis(received_at)", DAY_MS).alias("day_ms")).count()
+    days = days.select("day_ms", utc_date("day_ms").cast("string"), "count").collect()
+    total = sum(count for _, _, count in days)
+    contested, contested_ids, archived_rows = materialize_observing(
+        union(rows.selectExpr("record_id", "true AS offered"), archived.selectExpr("record_id", "false AS offered"))
+        .groupBy("record_id")
+        .agg(F.count_if("offered").alias("offers"), F.expr("bool_or(NOT offered) AS is_archived"))
+        .where("offers > IF(is_archived, 0, 1)"),
+        "count(*)",
+        "coalesce(sum(IF(is_archived, offers, 0)), 0)",
+    )
+    if archived_rows == total:
+        return
+    contested = LookupTable(contested, contested_ids * _ID_BYTES)
+    if contested.is_small:
+        repeated = contested.reshaped(lambda ids: ids.where("NOT is_archived"))
+        single = lookup(rows, contested, ["record_id"], "left_anti").select(*GPS_RECORDS.columns)
+        on_main_date = F.lit(False)
+        for day_ms, date, count in days:
+            if date and count >= _MAIN_DATE_SHARE * total:
+                start, end = (F.timestamp_millis(F.lit(ms)) for ms in (day_ms, day_ms + DAY_MS))
+                on_date = (F.col("received_at") >= start) & (F.col("received_at") < end)
+                store.append_partition(RECORDS, "received_date", date, single.where(on_date))
+                on_main_date |= on_date
+        rest = union(
+            one_per_id(lookup(rows, repeated, ["record_id"], "left_semi")),
+            single.where(~on_main_date | F.col("received_at").isNull()),
+        )
+    else:
+        known = contested.reshaped(lambda ids: ids.where("is_archived"))
+        rest = one_per_id(lookup(rows, known, ["record_id"], "left_anti"))
+    store.append(RECORDS, rest.withColumn("received_date", utc_date("unix_millis(received_at)")), ["received_date"])

@@ -50,6 +50,11 @@ class ParquetStore:
         rows = rows.select(*table.columns).hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
 
+    def append_partition(self, table: Table, column: str, value: object, rows: DataFrame) -> None:
+        """Add many rows in which ``column`` has ``value``. Unlike ``append``, this neither shuffles nor sorts them."""
+        data = rows.select(*table.without(column).columns)
+        data.write.parquet(f"{self.path(table)}/{column}={value}", mode="append", compression="zstd")
+
     def replace_partition(
         self, table: Table, column: str, value: object, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
