@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id, cell_key
 from stopwise.operators import sessions
-from stopwise.operators.joins import lookup, union
-from stopwise.operators.matching import METHODS, RUNS
+from stopwise.operators.joins import LookupTable, lookup, union
+from stopwise.operators.lineage import materialize, materialize_observing
+from stopwise.operators.matching import METHODS, RUNS, match_trips, with_arrivals
 from stopwise.operators.network import STOP_LIST, is_usable_stop, listed_stops
-from stopwise.operators.trips import TRIP_ID
+from stopwise.operators.ordered import dealt_by, max_group_rows
+from stopwise.operators.trips import IS_OPEN, TRIP_ID, as_trips
 from stopwise.plans.network import Network
 from stopwise.plans.trips import TripPlan
 
@@ -122,17 +124,37 @@ class _NetworkOnSeveralGrids(Network):
         return copies.withColumn("line_no", F.concat_ws(":", "size_m", "line_no"))
 
 
+def _pieces_on(grids: Network, plan: TripPlan) -> DataFrame:
+    """The pieces of the plan's sessions on every grid.
+
+    An ordinary tracker's pings are brought together before they are copied to the grids, and need no shuffle after
+    that. Only those of trackers that are too busy for one task are copied first.
+    """
+    sizes = plan.tracker_sizes
+    if sizes is None:
+        sizes = plan.keep("pings").pings.groupBy("monitor_id").count()
+    sizes, total = materialize_observing(sizes, "coalesce(sum(count), 0)")
+    is_busy = F.col("count") > max_group_rows(sizes)
+    busy, busy_trackers = LookupTable.observing(sizes.where(is_busy), "count(*)")
+    ordinary = dealt_by(lookup(plan.pings, busy, ["monitor_id"], "left_anti"), ["monitor_id"], total)
+    pieces = TripPlan(ordinary, grids, plan.rules, tracker_sizes=sizes.where(~is_busy)).pieces
+    if not busy_trackers:
+        return pieces
+    return union(pieces, TripPlan(lookup(plan.pings, busy, ["monitor_id"], "left_semi"), grids, plan.rules).pieces)
+
+
 def cell_size_sweep(plan: TripPlan, sizes_m: Sequence[int] = (50, 100, 200)) -> DataFrame:
     """How many rows each stage of matching yields with each cell size. All sizes share one pass over the pings."""
-    swept = TripPlan(plan.pings, _NetworkOnSeveralGrids(plan.network, sizes_m), plan.rules).keep("pieces")
+    grids = _NetworkOnSeveralGrids(plan.network, sizes_m)
+    pieces = materialize(as_trips(_pieces_on(grids, plan), "is_closed").drop("first_ping", "last_ping"))
+    trips = pieces.where(f"is_closed OR {IS_OPEN}" if plan.rules.keep_open else "is_closed")
+    timed_trips = with_arrivals(match_trips(trips, grids.lines), plan.rules.max_hop_s)
     size_m = "int(substring_index(line_no, ':', 1)) AS size_m"
     observed = "size(filter(arrivals, arrival -> arrival.source = 'observed'))"
     counts = union(
         plan.pings.sparkSession.range(1).select(F.explode(F.lit(list(sizes_m))).alias("size_m")),
-        swept.pieces.selectExpr(
-            size_m, "last_visit - IF(trip_no = 0, 0, first_visit) AS visits", "int(is_closed) AS trips"
-        ),
-        swept.timed_trips.where("arrivals IS NOT NULL").selectExpr(
+        pieces.selectExpr(size_m, "last_visit - IF(trip_no = 0, 0, first_visit) AS visits", "int(is_closed) AS trips"),
+        timed_trips.where("arrivals IS NOT NULL").selectExpr(
             size_m,
             "1 AS matched_trips",
             f"{observed} AS observed_arrivals",

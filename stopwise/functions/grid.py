@@ -52,6 +52,17 @@ def key_of_cell(cell: str) -> Column:
     return F.expr(_packed(*_parts_of_name(cell)))
 
 
+def keys_of_cells(cells: str) -> Column:
+    """The keys of an array of cell names."""
+    return F.expr(f"transform({cells}, cell -> {_packed(*_parts_of_name('cell'))})")
+
+
+def cell_of_key(key: str) -> Column:
+    """The name of the cell with the given key."""
+    parts = (f"{key} DIV {_KEY_BASE**2}L", f"{key} DIV {_KEY_BASE}L % {_KEY_BASE}L", f"{key} % {_KEY_BASE}L")
+    return F.expr(" || '_' || ".join(f"string({part})" for part in parts))
+
+
 def mesh_box(mesh: str, size_m: Size = 100) -> Column:
     """A struct of a mesh's edges in degrees and the numbers of columns and rows it is cut into."""
     strip, band = _strip_of(mesh), _band_of(mesh)

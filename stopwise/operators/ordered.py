@@ -21,6 +21,8 @@ from stopwise.operators.lineage import materialize, materialize_counting
 
 MAX_GROUP_ROWS = "spark.stopwise.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+TASK_ROWS = "spark.stopwise.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 BLOCK = "_block"
 
@@ -34,6 +36,16 @@ def max_group_rows(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))), _MIN_BLOCK_ROWS)
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by their keys, to so many tasks that a task's share doesn't grow with the input.
+
+    Spark sizes tasks by their compressed input, which says little about steps that multiply or gather rows.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(count / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 @dataclass(frozen=True)
 class WindowFunction:
     """A window function, and how to put its result together from blocks.

@@ -158,8 +158,8 @@ def first_ping(stay: str) -> str:
     return f"struct({', '.join(f'{stay}.{name}' for name in PING_ORDER)})"
 
 
-def as_trips(pieces: DataFrame) -> DataFrame:
-    """One row per piece, with the pings at its ends and its ``passes``.
+def as_trips(pieces: DataFrame, *keep: str) -> DataFrame:
+    """One row per piece, with the pings at its ends, its ``passes`` and the ``keep`` columns.
 
     A pass is a stop cell and the time of the last ping of a stay there. The last stay is cut short: only
     its first ping belongs to the trip.
@@ -167,6 +167,7 @@ def as_trips(pieces: DataFrame) -> DataFrame:
     left_ms = "IF(i + 1 < size(stays), stay.left_ms, stay.t_ms)"
     return pieces.selectExpr(
         *TRIP_EXTENT,
+        *keep,
         f"{first_ping('stays[0]')} AS first_ping",
         f"{first_ping('element_at(stays, -1)')} AS last_ping",
         f"transform(stays, (stay, i) -> struct(stay.cell, {left_ms} AS t_ms)) AS passes",

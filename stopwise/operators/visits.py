@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
-from stopwise.functions.grid import key_of_cell
+from stopwise.functions.grid import cell_of_key, keys_of_cells
 from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.lineage import materialize_observing
 from stopwise.operators.ordered import OrderedGroups, after, before, running_sum, total
 from stopwise.operators.sessions import starts_session, with_slot
 from stopwise.rules import Rules
@@ -23,35 +24,38 @@ SESSION = ["monitor_id", "session_ms", "line_no"]
 # How the distance to the terminal develops over three successive visits.
 NEARING, LEAVING, UNSTEADY = 0, 1, 2
 
-_STOP_PING = ["lon", "lat", "cell", "on_line", "terminal_lng", "terminal_lat"]
+_STOP_PING = ["lon", "lat", "cell_key", "on_line", "terminal_lng", "terminal_lat"]
 
 
-def _stop_cells(lines: DataFrame) -> DataFrame:
-    """The cells of all stops, and whether a bus makes a visit there (``on_line``).
+def stop_cells(lines: DataFrame) -> LookupTable:
+    """One row per line with the ``cell_keys`` of all its stops. A bus makes visits in the first ``visited_cells``.
 
     It makes none on a line without a terminal. Nor does it at the only stop of a one-stop list, if that lies
-    outside the line's cells, though a trip can still be matched to that list.
+    outside the line's cells, though a trip can still be matched to that list. At eight bytes a cell, this table
+    can still be broadcast when the lines themselves are far too large for that.
     """
-    return (
-        lines.selectExpr("*", "posexplode(array_union(cells, flatten(lists).cell)) AS (place, cell)")
-        .selectExpr(
-            "line_no",
-            "cell",
-            "terminal IS NOT NULL AND place < size(cells) AS on_line",
-            "terminal.lng AS terminal_lng",
-            "terminal.lat AS terminal_lat",
-        )
-        .withColumn("cell_key", key_of_cell("cell"))
+    cells = lines.select(
+        "line_no",
+        keys_of_cells("array_union(cells, flatten(lists).cell)").alias("cell_keys"),
+        F.expr("IF(terminal IS NULL, 0, size(cells)) AS visited_cells"),
+        F.col("terminal.lng").alias("terminal_lng"),
+        F.col("terminal.lat").alias("terminal_lat"),
     )
+    row_bytes = "64 + octet_length(line_no) + 8 * size(cell_keys)"
+    return LookupTable(*materialize_observing(cells, f"coalesce(sum({row_bytes}), 0)"))
 
 
-def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bool = False) -> DataFrame:
-    """Condense pings that have a ``line_no`` and a ``cell_key`` into pings at stops and spans.
+def timeline(pings: DataFrame, cells: LookupTable, rules: Rules, within_date: bool = False) -> DataFrame:
+    """Condense pings that have a ``line_no`` and a ``cell_key`` into pings in the ``stop_cells`` and spans.
 
     A row with ``is_span`` stands for all ``pings`` of a time slot, from ``t_ms`` to ``last_ms``. It has no
     position, so it sorts before the slot's pings at stops.
     """
-    marked = lookup(pings, lines.reshaped(_stop_cells), ["line_no", "cell_key"], "left")
+    marked = (
+        lookup(pings, cells, ["line_no"], "left")
+        .selectExpr("*", "array_position(cell_keys, cell_key) AS cell_no")
+        .selectExpr("*", "IF(cell_no > 0, cell_no <= visited_cells, NULL) AS on_line")
+    )
     return (
         with_slot(marked, rules.session_gap_ms, within_date)
         .selectExpr("*", "explode(IF(on_line IS NULL, array(true), array(true, false))) AS is_span")
@@ -64,7 +68,8 @@ def timeline(pings: DataFrame, lines: LookupTable, rules: Rules, within_date: bo
         )
         .groupBy(*BUS, "is_span", "key_ms", *_STOP_PING)
         .agg(F.min("t_ms").alias("t_ms"), F.max("t_ms").alias("last_ms"), F.count("*").alias("pings"))
-        .drop("key_ms")
+        .withColumn("cell", cell_of_key("cell_key"))
+        .drop("key_ms", "cell_key")
     )
 
 

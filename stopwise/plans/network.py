@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.grid import cell_id, cell_key, key_of_cell
-from stopwise.operators import network
+from stopwise.operators import network, visits
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.rules import DEFAULT_RULES
 
@@ -44,6 +44,11 @@ class Network:
         """Each ``line_no`` and ``cell`` that counts as one of the line's stops."""
         return self.lines.reshaped(network.cells_of)
 
+    @cached_property
+    def stop_cells(self) -> LookupTable:
+        """One compact row per line with the keys of its stops' cells."""
+        return visits.stop_cells(self.lines.rows)
+
     @cached_property
     def stops(self) -> DataFrame:
         """The listed stops, each with its place in its list and the stop after it."""

@@ -65,7 +65,8 @@ class TripPlan:
     @cached_property
     def visits(self) -> OrderedGroups:
         """Each session's stays in its line's stop cells, and the visits that they make."""
-        timeline = visits.timeline(self.network.place(self.pings), self.network.lines, self.rules, self.within_date)
+        placed = self.network.place(self.pings)
+        timeline = visits.timeline(placed, self.network.stop_cells, self.rules, self.within_date)
         stays = visits.find_stays(visits.in_time_order(timeline, self.tracker_sizes), self.rules, self.within_date)
         return visits.find_visits(stays, self.rules)
 

@@ -57,7 +57,7 @@ class FinishedTripJob(SettledPingJob):
 
     def process(self, batch: SettledBatch) -> None:
         carried = self._open.before(batch.batch_id)
-        arrived = timeline(self.network.place(batch.pings), self.network.lines, self.rules).selectExpr(
+        arrived = timeline(self.network.place(batch.pings), self.network.stop_cells, self.rules).selectExpr(
             "*", "0 AS earlier_trips", f"{NO_DIRECTION} AS last_direction"
         )
         rows = in_time_order(carried.drop("earlier_stays").unionByName(arrived))
