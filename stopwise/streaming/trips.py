@@ -10,7 +10,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import union
+from stopwise.operators.joins import LookupTable, lookup, union
 from stopwise.operators.lineage import materialize
 from stopwise.operators.matching import match_trips, stop_arrivals, with_arrivals
 from stopwise.operators.ordered import OrderedGroups, after, before
@@ -118,12 +118,14 @@ class FinishedTripJob(SettledPingJob):
         )
         # A session that is still too short to count has no pieces yet, and needs all of its pings.
         is_young = f"pings < {self.rules.min_session_pings} AS is_young"
+        resumed = LookupTable.of(sessions.selectExpr(*SESSION, "resume_ping", is_young))
         stay_ends = (
             rows.where("NOT is_span")
+            .map(lambda pings: lookup(pings, resumed, BUS))
+            .where(f"IF(is_young, t_ms >= session_ms, {_PING} >= resume_ping)")
+            .within("session_ms")
             .window(previous_cell=before("cell"), next_cell=after("cell"))
-            .with_columns(is_inner="cell <=> previous_cell AND cell <=> next_cell")
-            .rows.join(sessions.selectExpr(*SESSION, "resume_ping", is_young), BUS)
-            .where(f"IF(is_young, t_ms >= session_ms, {_PING} = resume_ping OR {_PING} > resume_ping AND NOT is_inner)")
+            .rows.where(f"is_young OR {_PING} = resume_ping OR NOT (cell <=> previous_cell AND cell <=> next_cell)")
         )
         return union(spans, stay_ends)
 

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from stopwise import Rules, TripPlan
 from stopwise.jobs.ingest import QUARANTINE
+from stopwise.operators.lineage import materialize
 from stopwise.operators.ordered import MAX_GROUP_ROWS
+from stopwise.operators.visits import in_time_order, timeline
 from stopwise.plans.archive import Archive
 from stopwise.sources.folders import watch_days
 from stopwise.streaming import boards, fleet, intake, trips
@@ -18,6 +20,7 @@ from stopwise.streaming.feed import read_feed
 from tests.bruteforce import answers
 from tests.compare import assert_same_rows, rows_of
 from tests.files import FailingStore, Feed, data_files, write_day_files
+from tests.shuffles import shuffled
 from tests.town import START, report_time, spot, straight_line
 
 # How to make each job, and the table at whose second version or batch it is killed.
@@ -216,3 +219,16 @@ def test_an_alert_is_stored_before_the_tracker_returns(spark, feed, store):
 
 def test_a_stream_without_records_gives_an_empty_result(town, stream, store):
     assert boards.HeadwayBoard(store, town.archive.network).finish(stream).isEmpty()
+
+
+def test_pings_that_a_session_has_left_behind_are_not_shuffled_to_find_what_it_carries(spark, store):
+    job = trips.StopArrivals(store, straight_line(spark, ["m"]))
+    fixes = [("m", *spot(place), 1000 * n) for n, place in enumerate([0, 1, 2, 3, 4, 5, 4, 3, 2, 1] * 100)]
+    pings = spark.createDataFrame(fixes, "monitor_id string, lon double, lat double, t_ms bigint")
+    arrived = timeline(job.network.place(pings), job.network.stop_cells, job.rules)
+    rows = in_time_order(arrived.selectExpr("*", "0 AS earlier_trips", "-1 AS last_direction"))
+    pieces = materialize(job._pieces(rows, store.empty(trips.OPEN_TIMELINE)))
+    with shuffled(spark) as moved:
+        carried = job._still_open(rows, pieces, 0).where("NOT is_span").collect()
+    assert {row.t_ms for row in carried} == {998_000, 999_000}
+    assert moved.rows < len(fixes) / 10
