@@ -12,7 +12,7 @@ from stopwise.operators.lineage import materialize
 from stopwise.operators.network import STOP_LIST
 from stopwise.operators.ordered import OrderedGroups, after, before, running_sum
 from stopwise.operators.proximity import within_distance
-from stopwise.operators.quantiles import percentiles
+from stopwise.operators.quantiles import medians
 from stopwise.operators.visits import SESSION
 from stopwise.plans.network import Network
 from stopwise.sources.gps import PING, PING_ORDER, located, speed_reports
@@ -76,12 +76,11 @@ def stop_drift(standing: DataFrame, network: Network, radius_m: float = 150, min
     stop = [*STOP_LIST, "stop_seq"]
     places = network.stops.selectExpr(*stop, "lng AS place_lon", "lat AS place_lat")
     near = within_distance(network.with_line(standing).select("line_no", "lon", "lat"), places, radius_m, ["line_no"])
-    coordinates = near.unpivot([*stop, "place_lon", "place_lat"], ["lon", "lat"], "axis", "degrees")
     return (
-        percentiles(coordinates, [*places.columns, "axis"], "degrees", {"median": 50}, "pings")
+        medians(near, stop, ["lon", "lat"], "pings")
         .where(f"pings >= {min_pings}")
-        .groupBy(*places.columns, "pings")
-        .agg(*(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS halt_{axis}") for axis in ("lon", "lat")))
+        .withColumnsRenamed({"lon": "halt_lon", "lat": "halt_lat"})
+        .join(places, stop)
         .withColumn("drift_m", distance_m("place_lon", "place_lat", "halt_lon", "halt_lat"))
         .drop("place_lon", "place_lat")
     )

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.ordered import OrderedGroups, running_sum, total
+from stopwise.operators.joins import LookupTable, lookup
+from stopwise.operators.lineage import materialize_counting
+from stopwise.operators.ordered import OrderedGroups, dealt_by, max_group_rows, running_sum, total
 
 
 def percentiles(
@@ -23,3 +25,25 @@ def percentiles(
         for name, percent in percents.items()
     )
     return ranked.rows.groupBy(*keys).agg(F.sum("copies").alias(count_as), *picks)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], count_as: str = "n") -> DataFrame:
+    """For each group, its size n and the value at rank ceil(n / 2) of each column by itself. Nothing may be null.
+
+    This is for values that seldom repeat, where counting equal ones first would hold nearly all rows in memory.
+    Ordinary groups are sorted in tasks of a fixed size, and only the larger ones are left to ``percentiles``.
+    """
+    rows, count = materialize_counting(rows.select(*keys, *values))
+    sizes = rows.groupBy(*keys).count()
+    large, large_groups = LookupTable.observing(sizes.where(f"count > {max_group_rows(rows)}"), "count(*)")
+    middles = (F.expr(f"sort_array(collect_list({name}))[int((count(*) - 1) DIV 2)] AS {name}") for name in values)
+    ordinary = dealt_by(lookup(rows, large, keys, "left_anti"), keys, count)
+    found = ordinary.groupBy(*keys).agg(F.count("*").alias(count_as), *middles)
+    if not large_groups:
+        return found
+    stacked = lookup(rows, large, keys, "left_semi").unpivot(list(keys), list(values), "_column", "_value")
+    return found.unionByName(
+        percentiles(stacked, [*keys, "_column"], "_value", {"_median": 50}, count_as)
+        .groupBy(*keys, count_as)
+        .agg(*(F.expr(f"max(IF(_column = '{name}', _median, NULL)) AS {name}") for name in values))
+    )
