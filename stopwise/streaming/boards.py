@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopwise.operators.delays import duration_histogram, late_runs
 from stopwise.operators.headways import APPROACH
 from stopwise.operators.joins import LookupTable, lookup, union
-from stopwise.operators.lineage import materialize_counting, materialize_observing
+from stopwise.operators.lineage import materialize, materialize_counting, materialize_observing
 from stopwise.operators.matching import LINK, link_runs, stop_events
 from stopwise.operators.ordered import OrderedGroups, after, greatest_before, total
 from stopwise.plans.network import Network
@@ -57,13 +57,13 @@ class HeadwayBoard(FinishedTripJob):
     def publish(self, batch: SettledBatch, timed_trips: DataFrame) -> None:
         self.append(EVENTS, batch.batch_id, stop_events(timed_trips).where("line_no != ''"))
         events = self.store.read_partitions(EVENTS, "batch_id", [batch.batch_id])
-        board, touched = self._board.before(batch.batch_id), events.select(*APPROACH).distinct()
-        updated = self._rows_after(events, board.join(touched, APPROACH, "left_semi"))
+        board, touched = self._board.before(batch.batch_id), materialize(events.groupBy(*APPROACH).count())
+        updated = self._rows_after(events, touched, board.join(touched, APPROACH, "left_semi"))
         updated, unsure = materialize_counting(updated, _IS_UNSURE)
         if unsure:
-            stops = updated.where(_IS_UNSURE).select(*APPROACH)
+            stops = updated.where(_IS_UNSURE).selectExpr(*APPROACH, "event_count AS count")
             history = lookup(self.store.read(EVENTS), stops, APPROACH, "left_semi")
-            updated = union(updated.where(f"NOT ({_IS_UNSURE})"), self._rows_after(history, board.limit(0)))
+            updated = union(updated.where(f"NOT ({_IS_UNSURE})"), self._rows_after(history, stops, board.limit(0)))
         self._board.write(batch.batch_id, union(board.join(touched, APPROACH, "left_anti"), updated))
 
     def result(self) -> DataFrame:
@@ -71,8 +71,8 @@ class HeadwayBoard(FinishedTripJob):
         reported = self._board.latest().where(f"event_count >= {self.rules.min_stop_events}")
         return reported.drop("starts", "ends", "hidden_ms")
 
-    def _rows_after(self, events: DataFrame, rows: DataFrame) -> DataFrame:
-        """Board rows that have taken in the events, each of which is a stretch by itself."""
+    def _rows_after(self, events: DataFrame, sizes: DataFrame, rows: DataFrame) -> DataFrame:
+        """Board rows that have taken in the events, each a stretch by itself. ``sizes`` has their ``count`` by stop."""
         stretches = union(
             events.selectExpr(*APPROACH, "t_ms AS start_ms", "t_ms AS end_ms", "1L AS events", "0L AS hidden"),
             rows.selectExpr("*", "posexplode(starts) AS (place, start_ms)").selectExpr(
@@ -87,7 +87,7 @@ class HeadwayBoard(FinishedTripJob):
         by_length = f"PARTITION BY {', '.join(APPROACH)} ORDER BY {at_an_end} DESC, wait_ms DESC, start_ms"
         noted = self.known_waits + 2
         return (
-            OrderedGroups.of(stretches, APPROACH, ["start_ms", "end_ms"], sizes=events.groupBy(*APPROACH).count())
+            OrderedGroups.of(stretches, APPROACH, ["start_ms", "end_ms"], sizes=sizes)
             .window(
                 previous_ms=greatest_before("end_ms"),
                 next_ms=after("start_ms"),
