@@ -7,17 +7,19 @@ trip's track into blocks and pairs them with each stop list of the line, the Vit
 tasks, and the best-scoring list wins. A trip of many blocks gets the path that it would get whole.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import METRES_PER_LAT_DEGREE, METRES_PER_LON_DEGREE
-from stopwise.models.viterbi import best_path, block_ends, block_matrix, chained
+from stopwise.models.viterbi import best_paths, block_ends, block_matrix, chained
 from stopwise.operators.joins import LookupTable, lookup
 from stopwise.operators.lineage import materialize, materialize_observing
 from stopwise.operators.network import STOP_LIST, stop_lists
-from stopwise.operators.ordered import OrderedGroups, max_group_rows, row_number
+from stopwise.operators.ordered import OrderedGroups, before, max_group_rows, row_number
 from stopwise.operators.trips import TRIP, TRIP_ID
 from stopwise.session import ship_to_executors
 from stopwise.sources.gps import PING_ORDER, located
@@ -31,7 +33,9 @@ _MIN_SUPPORT = 1.0
 
 _BLOCK_FIXES = 5000
 _BLOCKS_PER_PACK = 32
+_GAINS_AT_ONCE = 100_000
 
+_FIX = "struct(t_ms, lon, lat)"
 _ATTEMPT = [*TRIP, "direction"]
 _STAY = pa.struct(
     {
@@ -54,14 +58,16 @@ def most_likely_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
     ``seen`` tells a time measured at the stop from one interpolated between positions. ``support`` is the
     share of the trip's positions that lie where the chosen progress puts the bus.
     """
-    for module_name in (__name__, best_path.__module__):
+    for module_name in (__name__, best_paths.__module__):
         ship_to_executors(module_name)
     block_fixes = min(_BLOCK_FIXES, max_group_rows(points))
-    fixes = OrderedGroups.of(located(points).select(*TRIP, *PING_ORDER).distinct(), TRIP, PING_ORDER)
+    fixes = OrderedGroups.of(located(points).select(*TRIP, *PING_ORDER), TRIP, PING_ORDER)
     tracks, last_block = materialize_observing(
-        fixes.window(fix_no=row_number())
+        fixes.window(previous=before(_FIX))
+        .where(f"previous IS DISTINCT FROM {_FIX}")
+        .window(fix_no=row_number())
         .rows.groupBy(*TRIP, F.expr(f"(fix_no - 1) DIV {block_fixes} AS block_no"))
-        .agg(F.expr("sort_array(collect_list(struct(t_ms, lon, lat))) AS track")),
+        .agg(F.expr(f"sort_array(collect_list({_FIX})) AS track")),
         "max(block_no)",
     )
     lists = LookupTable.of(stop_lists(stops).drop("stop_count"))
@@ -144,45 +150,76 @@ def _passed_stops(stays: DataFrame, lists: LookupTable) -> DataFrame:
     )
 
 
-def _gains(track: pa.ListScalar, stops: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    """For each state and fix, how much the fix supports the state, and its share of the way along the state's hop."""
-    east_m = METRES_PER_LON_DEGREE * np.cos(np.radians(stops[0]["lat"].as_py()))
+def _padded(lists: pa.ListArray, field: str) -> np.ndarray:
+    """One row for each list of structs with the values of a field. A shorter list repeats its last."""
+    bounds = lists.offsets.to_numpy()
+    places = np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)
+    return lists.values.field(field).to_numpy()[places]
+
+
+def _gains(tracks: pa.ListArray, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each state, track and fix, how much the fix supports the state, and its share of the way along its hop.
+
+    The tracks' stop lists must be equally long.
+    """
+    east_m = METRES_PER_LON_DEGREE * np.cos(np.radians(_padded(lists, "lat")[:, :1]))
     # Positions are complex numbers, metres east plus metres north times i.
     fixes, places = (
-        rows.values.field(lon).to_numpy() * east_m + 1j * rows.values.field("lat").to_numpy() * METRES_PER_LAT_DEGREE
-        for rows, lon in ((track, "lon"), (stops, "lng"))
+        _padded(rows, lon) * east_m + 1j * _padded(rows, "lat") * METRES_PER_LAT_DEGREE
+        for rows, lon in ((tracks, "lon"), (lists, "lng"))
     )
     # Even states are stops, odd ones the hops between them.
-    kind = np.arange(2 * len(places) - 1) % 2
-    starts = np.repeat(places, 2)[:-1]
-    hops = np.repeat(places, 2)[1:] - starts
-    offsets = fixes - starts[:, None]
-    shares = np.clip((offsets * hops.conj()[:, None]).real / np.maximum(np.abs(hops) ** 2, 1e-9)[:, None], 0, 1)
-    scatters = np.abs(offsets - shares * hops[:, None]) / _SCATTER_M[kind, None]
-    return np.log1p(_PEAK_ODDS[kind, None] * np.exp(-0.5 * scatters**2)), shares
-
-
-def _path(track: pa.ListScalar, stops: pa.ListScalar, ends: list[int] | None) -> dict:
-    """A block's part of the best path: its score, and a summary of the supporting fixes in each state."""
-    gains, shares = _gains(track, stops)
-    score, path = best_path(gains, _SKIP_COST, ends)
-    times = track.values.field("t_ms").to_numpy()
-    steps = np.flatnonzero(gains[path, np.arange(len(path))] >= _MIN_SUPPORT)
-    stays = []
-    for state in np.unique(path[steps]):
-        own = steps[path[steps] == state]
-        # Progress in stops: a whole number at a stop, and strictly between two of them on a hop.
-        progress = state // 2 + state % 2 * np.clip(shares[state, own], 0.01, 0.99)
-        stays.append((state, times[own[0]], progress[0], times[own[-1]], progress.max(), len(own)))
-    return {"score": score, "stays": stays}
+    places = np.repeat(places.T, 2, axis=0)[..., None]
+    starts, hops = places[:-1], np.diff(places, axis=0)
+    kind = np.arange(len(starts))[:, None, None] % 2
+    offsets = fixes - starts
+    shares = np.clip((offsets * hops.conj()).real / np.maximum(np.abs(hops) ** 2, 1e-9), 0, 1)
+    scatters = np.abs(offsets - shares * hops) / _SCATTER_M[kind]
+    return np.log1p(_PEAK_ODDS[kind] * np.exp(-0.5 * scatters**2)), shares
+
+
+def _paths_together(tracks: pa.ListArray, lists: pa.ListArray, ends: pa.ListArray) -> pa.Array:
+    """Each block's part of the best path: its score, and a summary of the supporting fixes in each state."""
+    gains, shares = _gains(tracks, lists)
+    lengths = tracks.value_lengths().to_numpy()
+    scores, paths = best_paths(gains, lengths, _SKIP_COST, ends.to_pylist())
+    supports = np.take_along_axis(gains, paths[None], axis=0)[0] >= _MIN_SUPPORT
+    track, step = np.nonzero(supports & (np.arange(paths.shape[1]) < lengths[:, None]))
+    state, times = paths[track, step], _padded(tracks, "t_ms")[track, step]
+    # Progress in stops: a whole number at a stop, and strictly between two of them on a hop.
+    progress = state // 2 + state % 2 * np.clip(shares[state, track, step], 0.01, 0.99)
+    _, first, fixes = np.unique(track * len(gains) + state, return_index=True, return_counts=True)
+    farthest = np.maximum.reduceat(progress, first)
+    columns = (state[first].astype(np.int32), times[first], progress[first], times[first + fixes - 1], farthest, fixes)
+    bounds = np.searchsorted(track[first], np.arange(len(tracks) + 1))
+    stays = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, fields=list(_STAY)))
+    return pa.StructArray.from_arrays([scores, stays], fields=list(_PATH))
+
+
+def _alike(stops: np.ndarray, fixes: np.ndarray) -> Iterator[list[int]]:
+    """The numbers of all blocks, in bounded groups that have equally many stops and about equally many fixes."""
+    group: list[int] = []
+    for number in np.lexsort((fixes, stops)).tolist():
+        gains = 2 * int(stops[number]) * int(fixes[number]) * (len(group) + 1)
+        if group and (stops[number] != stops[group[0]] or gains > _GAINS_AT_ONCE):
+            yield group
+            group = []
+        group.append(number)
+    yield group
 
 
 def _paths(tracks: pa.Array, lists: pa.Array, ends: pa.Array) -> pa.Array:
-    return pa.array(list(map(_path, tracks, lists, ends.to_pylist())), _PATH)
+    """The blocks' paths. One trip is too little work for a NumPy call, so similar ones are solved together."""
+    if not len(tracks):
+        return pa.array([], _PATH)
+    groups = list(_alike(lists.value_lengths().to_numpy(), tracks.value_lengths().to_numpy()))
+    paths = [_paths_together(tracks.take(group), lists.take(group), ends.take(group)) for group in groups]
+    return pa.concat_arrays(paths).take(np.argsort(np.concatenate(groups)))
 
 
 def _matrices(tracks: pa.Array, lists: pa.Array) -> pa.Array:
-    matrices = [block_matrix(gains, _SKIP_COST).ravel() for gains, _ in map(_gains, tracks, lists)]
+    blocks = (_gains(tracks.slice(number, 1), lists.slice(number, 1)) for number in range(len(tracks)))
+    matrices = [block_matrix(gains[:, 0], _SKIP_COST).ravel() for gains, _ in blocks]
     return pa.array(matrices, pa.list_(pa.float64()))
 
 

@@ -17,9 +17,9 @@ def _forward(gains: np.ndarray, skip_cost: float, openings: np.ndarray) -> Itera
     ``openings[..., state]`` is the score of starting there. Staying in a state is a difference of running sums, so the
     recursion goes state by state with all steps at once.
     """
-    ahead = np.full((*openings.shape[:-1], gains.shape[1]), -np.inf)
+    ahead = np.full((*openings.shape[:-1], gains.shape[-1]), -np.inf)
     for state, own in enumerate(gains):
-        totals = np.cumsum(own)
+        totals = np.cumsum(own, axis=-1)
         ahead[..., 0] = openings[..., state]
         entering = ahead - totals + own
         best = np.maximum.accumulate(entering, axis=-1) + totals
@@ -38,16 +38,29 @@ def best_path(gains: np.ndarray, skip_cost: float, ends: Sequence[int] | None =
 
     ``ends`` fixes the state before the first step and the state at the last. By default both are free.
     """
-    openings = np.zeros(len(gains)) if ends is None else _moves(len(gains), skip_cost)[ends[0]]
+    scores, paths = best_paths(gains[:, None], np.array([gains.shape[1]]), skip_cost, [ends])
+    return float(scores[0]), paths[0]
+
+
+def best_paths(
+    gains: np.ndarray, lengths: np.ndarray, skip_cost: float, ends: Sequence[Sequence[int] | None]
+) -> tuple[np.ndarray, np.ndarray]:
+    """As ``best_path``, for all tracks of ``gains[state, track, step]``. Steps beyond a track's length don't count."""
+    states, tracks, steps = map(np.arange, gains.shape)
+    first, last = np.array([(-1, -1) if own is None else own for own in ends]).T
+    openings = np.zeros((len(tracks), len(states)))
+    if (fixed := first >= 0).any():
+        openings[fixed] = _moves(len(states), skip_cost)[first[fixed]]
     entering, best = map(np.array, zip(*_forward(gains, skip_cost, openings), strict=True))
-    state, end = int(best[:, -1].argmax()) if ends is None else ends[1], gains.shape[1]
-    score, path = float(best[state, -1]), np.empty(end, dtype=int)
-    while True:
-        start = int(entering[state, :end].argmax())
-        path[start:end] = state
-        if start == 0:
-            return score, path
-        state, end = int((best[:state, start - 1] + skip_cost * np.arange(state)).argmax()), start
+    state, end = np.where(fixed, last, best[:, tracks, lengths - 1].argmax(axis=0)), lengths
+    scores, entered = best[state, tracks, end - 1], np.zeros(gains.shape[1:], dtype=int)
+    while len(tracks):
+        start = np.where(steps < end[:, None], entering[state, tracks], -np.inf).argmax(axis=1)
+        entered[tracks, start] = state
+        tracks, state, end = (values[start > 0] for values in (tracks, state, start))
+        merits = best[:, tracks, end - 1].T + skip_cost * states
+        state = np.where(states < state[:, None], merits, -np.inf).argmax(axis=1)
+    return scores, np.maximum.accumulate(entered, axis=1)
 
 
 def block_matrix(gains: np.ndarray, skip_cost: float) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement, pairwise
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +213,15 @@ def test_tracks_bridge_a_lost_report_and_a_wrapping_counter_but_not_a_doubt(spar
     doubtful = [("shared", "7", 0, 90), ("shared", "7", 1, 90), ("shared", "8", 20, 90), ("shared", "x", 30, 90)]
     reports = [*west, *east, *doubtful, west[1], ("alone", "1", 0, 0), ("alone", "2", 20, 0.3), (None, None, 0, 0)]
     assert_same_rows(tracks_of(spark, reports), enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8]))
+
+
+def test_trips_are_solved_together_and_get_the_paths_that_they_get_alone(monkeypatch):
+    rng, passes, forward = np.random.default_rng(5), [], viterbi._forward
+    places = [np.sort(rng.uniform(0, 5, 1 + number % 9)) + 900 * (number == 7) for number in range(60)]
+    tracks = pa.array([[dict(zip(("lon", "lat"), spot(p)), t_ms=n) for n, p in enumerate(own)] for own in places])
+    lists = pa.array([[dict(zip(("lng", "lat"), spot(p))) for p in range(stops)] for stops in (1, 4, 6, 6) * 15])
+    ends = pa.array([None, None, None, [1, 8]] * 15)
+    alone = [progress._paths(*(rows.slice(n, 1) for rows in (tracks, lists, ends)))[0].as_py() for n in range(60)]
+    monkeypatch.setattr(viterbi, "_forward", lambda *arguments: passes.append(1) or forward(*arguments))
+    assert progress._paths(tracks, lists, ends).to_pylist() == alone
+    assert len(passes) == 3 and alone[7]["stays"] == []
