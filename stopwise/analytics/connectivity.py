@@ -107,6 +107,7 @@ def journey_times(driven_calls: DataFrame, stops: DataFrame, start_hour: int) ->
     """
     calls = driven_calls.select(
         floor_ms("arrive_ms", DAY_MS).alias("day"),
+        F.col("line_no").alias("route"),
         F.struct(*DRIVE_ID).alias("trip"),
         F.col("stop_seq").alias("place"),
         F.col("stop_name").alias("node"),
@@ -115,7 +116,8 @@ def journey_times(driven_calls: DataFrame, stops: DataFrame, start_hour: int) ->
     )
     calls, hubs = materialize(calls), LookupTable.of(components(stops).selectExpr("stop_name AS node", "hub"))
     start_ms = F.col("day") + start_hour * HOUR_MS
-    starts = lookup(calls, hubs, ["node"]).where("node = hub").select("day", "node", start_ms.alias("t_ms")).distinct()
+    served = calls.select("day", "node").distinct()
+    starts = lookup(served, hubs, ["node"]).where("node = hub").select("day", "node", start_ms.alias("t_ms"))
     return lookup(earliest_arrivals(calls, starts), hubs, ["node"]).select(
         utc_date("day").alias("service_date"),
         F.col("node").alias("stop_name"),

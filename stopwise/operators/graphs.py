@@ -83,25 +83,33 @@ def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``day``, the earliest ``t_ms`` at every reachable ``node``, and the fewest ``rides`` that achieve it.
 
     Args:
-        calls: The times of vehicles along their trips: ``day``, ``trip``, ``place`` (their order), ``node``, the
-            arrival ``t_ms`` and ``depart_ms``. Every pass reads them, so they should be materialized.
+        calls: The times of vehicles along their trips: ``day``, ``route``, ``trip``, ``place`` (their order),
+            ``node``, the arrival ``t_ms`` and ``depart_ms``. A trip keeps to one route, whose nodes fit into a row.
         starts: The ``day``, ``node`` and ``t_ms`` at which riders set out.
 
     Each pass adds one ride. It boards every trip at its first call that a rider of the pass before can catch, as
-    in Delling et al., "Round-Based Public Transit Routing" (2012).
+    in Delling et al., "Round-Based Public Transit Routing" (2012). A trip is one row, and the riders are gathered by
+    route and sent to the trips, so the passes move the riders instead of the calls.
     """
+    packed = F.expr("collect_list(struct(place, node, t_ms, depart_ms)) AS calls")
+    trips = materialize(calls.groupBy("day", "route", "trip").agg(packed).drop("trip"))
+    served = materialize(trips.selectExpr("day", "route", "explode(calls.node) AS node").distinct())
+    caught = "filter(calls, call -> call.depart_ms >= try_element_at(ready_ms, call.node))"
     known, improved = materialize_counting(starts.selectExpr("day", "node", "t_ms", "0 AS rides"))
     rides = 0
     while improved:
         waiting = known.where(F.col("rides") == rides).selectExpr("day", "node", "t_ms AS ready_ms")
         rides += 1
-        boarded = (
-            calls.join(waiting, ["day", "node"])
-            .where("depart_ms >= ready_ms")
-            .groupBy("day", "trip")
-            .agg(F.min("place").alias("boarded_at"))
+        riders = (
+            served.join(waiting, ["day", "node"])
+            .groupBy("day", "route")
+            .agg(F.expr("map_from_entries(collect_list(struct(node, ready_ms))) AS ready_ms"))
+        )
+        offers = (
+            lookup(trips, riders, ["day", "route"])
+            .selectExpr("day", "calls", f"array_min({caught}.place) AS boarded_at")
+            .selectExpr("day", "inline(filter(calls, call -> call.place > boarded_at))", f"{rides} AS rides")
         )
-        offers = calls.join(boarded, ["day", "trip"]).where("place > boarded_at").withColumn("rides", F.lit(rides))
         known, improved = materialize_counting(
             known.unionByName(offers.select(*known.columns))
             .groupBy("day", "node")
