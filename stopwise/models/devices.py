@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geodesy import distance_m
 from stopwise.functions.times import MINUTE_MS, floor_ms, utc_date
-from stopwise.operators.graphs import component_roots
-from stopwise.operators.joins import lookup
+from stopwise.operators.graphs import chain_heads
+from stopwise.operators.joins import LookupTable, lookup, union
 from stopwise.operators.lineage import materialize
 from stopwise.operators.proximity import within_distance
 from stopwise.sources.gps import PING, clean_pings, located
@@ -24,6 +24,8 @@ _GPS_ERROR_M = 50
 # A link may bridge two lost reports.
 _MAX_STEPS = 3
 _MAX_LINK_MS = 100_000
+# Only the reports early in a time slot have to be copied to the slot before it.
+_SLOT_MS = 4 * _MAX_LINK_MS
 
 
 def shared_ids(pings: DataFrame, min_share: float = 0.1) -> DataFrame:
@@ -46,15 +48,23 @@ def shared_ids(pings: DataFrame, min_share: float = 0.1) -> DataFrame:
 
 
 def device_tracks(records: DataFrame) -> DataFrame:
-    """The distinct located reports of all shared ids, each with a ``track_id``: its track's least record id."""
+    """The distinct located reports of all shared ids, each with a ``track_id``: its track's least record id.
+
+    Rows with one ``record_id`` must be copies.
+    """
     counted = records.withColumn("counter", F.pmod(F.col("data_sequence").try_cast("int"), _COUNTER_PERIOD))
-    pings = materialize(located(clean_pings(counted, ["record_id", "counter"])))
+    pings = located(clean_pings(counted, ["record_id", "counter"]))
     reports = materialize(
         lookup(pings, shared_ids(pings), ["monitor_id"], "left_semi")
         .groupBy(*PING, "counter")
         .agg(F.min("record_id").alias("record_id"))
     )
-    tracks = component_roots(_links(reports)).withColumnRenamed("node", "record_id")
+    heads = chain_heads(_links(reports))
+    roots = LookupTable.of(heads.groupBy("head").agg(F.least("head", F.min("node")).alias("root")))
+    tracks = union(
+        lookup(heads, roots, ["head"]).selectExpr("node AS record_id", "root"),
+        roots.rows.selectExpr("head AS record_id", "root"),
+    )
     return reports.join(tracks, "record_id", "left").select(
         "record_id", *PING, F.coalesce("root", "record_id").alias("track_id")
     )
@@ -83,17 +93,18 @@ def _clear_best(candidates: DataFrame, report: str) -> DataFrame:
 def _candidates(reports: DataFrame) -> DataFrame:
     """The earlier reports ``a`` that each report ``b`` could continue.
 
-    Reports meet only if their counters, time slots and map tiles fit, so a report meets about one in a hundred of
+    Reports meet only if their counters, time slots and map tiles fit, so a report meets only a small share of
     the devices that share its id within a few kilometres.
     """
     key = ["monitor_id", "counter", "slot_ms"]
-    slotted = reports.where(F.col("counter").isNotNull()).withColumn("slot_ms", floor_ms("t_ms", _MAX_LINK_MS))
+    slotted = reports.where(F.col("counter").isNotNull()).withColumn("slot_ms", floor_ms("t_ms", _SLOT_MS))
     earlier = slotted.selectExpr(*key, "record_id AS a", "t_ms AS from_ms", "lon AS place_lon", "lat AS place_lat")
+    slots = f"IF(t_ms - slot_ms < {_MAX_LINK_MS}, array(slot_ms - {_SLOT_MS}, slot_ms), array(slot_ms))"
     later = (
         slotted.withColumnRenamed("record_id", "b")
         .withColumn("steps", F.explode(F.sequence(F.lit(1), F.lit(_MAX_STEPS))))
         .withColumn("counter", F.pmod(F.col("counter") - F.col("steps"), _COUNTER_PERIOD))
-        .withColumn("slot_ms", F.explode(F.array(F.col("slot_ms") - _MAX_LINK_MS, "slot_ms")))
+        .withColumn("slot_ms", F.explode(F.expr(slots)))
     )
     elapsed_ms = F.col("t_ms") - F.col("from_ms")
     return within_distance(later, earlier, _TOP_SPEED_M_PER_MS * _MAX_LINK_MS + _GPS_ERROR_M, key).where(

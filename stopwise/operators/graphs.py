@@ -34,6 +34,24 @@ def component_roots(edges: DataFrame) -> DataFrame:
         edges = materialize(handed.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct())
 
 
+def chain_heads(links: DataFrame) -> DataFrame:
+    """For links ``a`` -> ``b`` that form chains without forks or cycles, the ``head`` of each later ``node``'s chain.
+
+    In each pass a node takes over the pointer of the node that it points to, which doubles its reach. That is one
+    join a pass, where ``component_roots`` needs several joins and aggregations.
+    """
+    nodes, unsettled = materialize_counting(links.selectExpr("b AS node", "a AS head", "false AS is_settled"))
+    while unsettled:
+        onward = nodes.selectExpr("node AS head", "head AS next_head", "is_settled AS next_is_settled")
+        moved = (
+            nodes.where("NOT is_settled")
+            .join(onward, "head", "left")
+            .selectExpr("node", "coalesce(next_head, head) AS head", "coalesce(next_is_settled, true) AS is_settled")
+        )
+        nodes, unsettled = materialize_counting(nodes.where("is_settled").unionByName(moved), "NOT is_settled")
+    return nodes.drop("is_settled")
+
+
 def cheapest_journeys(calls: DataFrame, origins: DataFrame, boarding_cost: int = 0) -> DataFrame:
     """The least ``cost`` from any origin to each reachable ``node``, and the fewest ``hops`` at that cost.
 

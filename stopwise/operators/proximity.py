@@ -1,8 +1,8 @@
 """Joining positions that lie within a given distance of each other.
 
-The map is tiled so that no tile is narrower than the radius at any latitude. One side is copied to the nine
-tiles around each position, and an equality join on the tile finds the candidates. Positions must lie on the
-map grid.
+The map is tiled so that no tile is narrower than twice the radius at any latitude. One side is copied to the four
+tiles that a circle around each position can touch, and an equality join on the tile finds the candidates. Positions
+must lie on the map grid.
 """
 
 import math
@@ -29,7 +29,7 @@ def within_distance(points: DataFrame, places: DataFrame, radius_m: float, on: S
 
     Only rows that agree in the ``on`` columns are paired.
     """
-    candidates = _in_own_tile(points, radius_m).join(_in_nine_tiles(places, radius_m), [*on, *_TILE])
+    candidates = _in_own_tile(points, radius_m).join(_in_four_tiles(places, radius_m), [*on, *_TILE])
     return _close_enough(candidates, radius_m)
 
 
@@ -90,27 +90,28 @@ def _opened(pairs: DataFrame, inner: DataFrame, side: str, level: int) -> DataFr
     return outer.join(held, [side, "square"]).drop("square").withColumnRenamed("box", box)
 
 
-def _tile_row(lat: str, radius_m: float) -> Column:
-    return F.floor(F.col(lat) / (radius_m / METRES_PER_LAT_DEGREE))
+def _tiles_north(lat: str, radius_m: float) -> Column:
+    return F.col(lat) / (2 * radius_m / METRES_PER_LAT_DEGREE)
 
 
-def _tile_column(lon: str, radius_m: float) -> Column:
-    # A degree of longitude is shortest at the northern edge of the next row of tiles.
-    northern_edge = F.least((F.col("tile_row") + 2) * (radius_m / METRES_PER_LAT_DEGREE), F.lit(90.0))
-    return F.floor(F.col(lon) * F.cos(F.radians(northern_edge)) * (METRES_PER_LON_DEGREE / radius_m))
+def _tiles_east(lon: str, radius_m: float) -> Column:
+    # A degree of longitude is shortest one radius north of the row of tiles.
+    northern_edge = F.least((F.col("tile_row") + 1.5) * (2 * radius_m / METRES_PER_LAT_DEGREE), F.lit(90.0))
+    return F.col(lon) * F.cos(F.radians(northern_edge)) * (METRES_PER_LON_DEGREE / (2 * radius_m))
 
 
 def _in_own_tile(points: DataFrame, radius_m: float) -> DataFrame:
-    in_rows = points.withColumn("tile_row", _tile_row("lat", radius_m))
-    return in_rows.withColumn("tile_column", _tile_column("lon", radius_m))
+    in_rows = points.withColumn("tile_row", F.floor(_tiles_north("lat", radius_m)))
+    return in_rows.withColumn("tile_column", F.floor(_tiles_east("lon", radius_m)))
 
 
-def _in_nine_tiles(places: DataFrame, radius_m: float) -> DataFrame:
+def _in_four_tiles(places: DataFrame, radius_m: float) -> DataFrame:
     def around(middle: Column) -> Column:
-        return F.explode(F.array(middle - 1, middle, middle + 1))
+        first = F.floor(middle - 0.5)
+        return F.explode(F.array(first, first + 1))
 
-    in_rows = places.withColumn("tile_row", around(_tile_row("place_lat", radius_m)))
-    return in_rows.withColumn("tile_column", around(_tile_column("place_lon", radius_m)))
+    in_rows = places.withColumn("tile_row", around(_tiles_north("place_lat", radius_m)))
+    return in_rows.withColumn("tile_column", around(_tiles_east("place_lon", radius_m)))
 
 
 def _close_enough(candidates: DataFrame, radius_m: float) -> DataFrame:
