@@ -185,7 +185,7 @@ class CarriedDates:
 
 @dataclass(frozen=True)
 class SettledBatch:
-    """Distinct pings that nothing can come between any more.
+    """Pings that nothing can come between any more. All copies of a ping are in the same batch.
 
     Attributes:
         horizon_ms: All pings before this time are now known. In the last batch it is the newest ping's time.
@@ -199,10 +199,11 @@ class SettledBatch:
 
 
 class SettledPingJob(StreamingJob):
-    """A job that needs the feed's timely pings complete, in time order and without repeats.
+    """A job that needs the feed's timely pings complete and in time order.
 
     No timely ping is older than the newest one seen by more than the allowed lag. Pings wait in a table
-    until that horizon has passed them and are then handed on together.
+    until that horizon has passed them and are then handed on together. They are not shuffled on the way, so
+    repeats are still among them: a job merges those when it condenses the pings, in the tasks that read them.
     """
 
     def __init__(self, store: ParquetStore, rules: Rules = DEFAULT_RULES):
@@ -224,8 +225,8 @@ class SettledPingJob(StreamingJob):
         return self.result()
 
     def _settle(self, arrived: DataFrame, batch_id: int) -> None:
-        known = self._waiting.before(batch_id).unionByName(arrived).distinct()
+        known = self._waiting.before(batch_id).unionByName(arrived)
         known, newest_ms = materialize_observing(known, "max(t_ms)")
         horizon_ms = _BEFORE_ANY_PING if newest_ms is None else newest_ms - MAX_LAG_MS
         self.process(SettledBatch(batch_id, known.where(f"t_ms < {horizon_ms}"), horizon_ms, False))
-        self._waiting.write(batch_id, known.where(f"t_ms >= {horizon_ms}"))
+        self._waiting.write(batch_id, known.where(f"t_ms >= {horizon_ms}").distinct())

@@ -40,7 +40,10 @@ ARRIVALS = Table(
 
 
 class FinishedTripJob(SettledPingJob):
-    """A job that acts on the trips that each batch completes."""
+    """A job that acts on the trips that each batch completes.
+
+    Repeats count towards a session's pings. That changes no trip, whose visits alone make its session long enough.
+    """
 
     def __init__(self, store: ParquetStore, network: Network, rules: Rules = DEFAULT_RULES):
         if rules.min_session_pings > _VISITS_IN_FIRST_TRIP:

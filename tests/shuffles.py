@@ -1,9 +1,11 @@
 """What the jobs of a block of code shuffle, from the session's own task metrics."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def shuffled(spark):
@@ -16,7 +18,12 @@ def shuffled(spark):
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    jobs, stages = list(core.statusTracker().getJobIdsForTag(tag)), []
+    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        # A long session soon forgets skipped stages, which shuffle nothing. All that ran must still be known.
+        with suppress(Py4JJavaError):
+            stages.append(core.statusStore().lastStageAttempt(stage))
+    completed = sum(core.statusStore().job(job).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
     totals.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     totals.bytes = sum(stage.shuffleWriteBytes() for stage in stages)

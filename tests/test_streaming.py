@@ -15,7 +15,7 @@ from stopwise.operators.visits import in_time_order, timeline
 from stopwise.plans.archive import Archive
 from stopwise.sources.folders import watch_days
 from stopwise.streaming import boards, fleet, intake, trips
-from stopwise.streaming.base import CarriedTable, SettledBatch
+from stopwise.streaming.base import WAITING_PINGS, CarriedTable, SettledBatch
 from stopwise.streaming.feed import read_feed
 from tests.bruteforce import answers
 from tests.compare import assert_same_rows, rows_of
@@ -232,3 +232,25 @@ def test_pings_that_a_session_has_left_behind_are_not_shuffled_to_find_what_it_c
         carried = job._still_open(rows, pieces, 0).where("NOT is_span").collect()
     assert {row.t_ms for row in carried} == {998_000, 999_000}
     assert moved.rows < len(fixes) / 10
+
+
+def test_pings_between_stops_are_condensed_without_being_shuffled(spark, store):
+    job, (lon, lat) = trips.StopArrivals(store, straight_line(spark, ["m"])), spot(20)
+    pings = spark.range(20_000).selectExpr("'m' AS monitor_id", f"{lon}D AS lon", f"{lat}D AS lat", "id * 1000 AS t_ms")
+    with shuffled(spark) as moved:
+        job._settle(pings.union(pings), 0)
+    assert moved.rows < 2000
+    waiting = CarriedTable(store, WAITING_PINGS).latest()
+    assert_same_rows(waiting.select("t_ms"), [(1000 * second,) for second in range(19_399, 20_000)])
+
+
+def test_repeats_change_no_live_trip_even_while_its_session_is_short(spark, store):
+    tracks = {"short": [0, 1, 2], "shortest trip": [0, 1, 2, 1], "long": [0, 1, 2, 3, 4, 5, 4, 3, 2, 3]}
+    rows = [(name, *spot(place), 1000 * n) for name, track in tracks.items() for n, place in enumerate(track)]
+    pings = spark.createDataFrame(rows * 5, "monitor_id string, lon double, lat double, t_ms bigint").coalesce(1)
+    job = trips.StopArrivals(store, straight_line(spark, tracks))
+    for batch_id, condition in enumerate(["t_ms = 0", "t_ms IN (1000, 2000)", "t_ms > 2000"]):
+        job.process(SettledBatch(batch_id, pings.where(condition), 0, batch_id == 2))
+    expected = rows_of(TripPlan(pings.distinct(), job.network).arrivals)
+    assert {row[0] for row in expected} == {"shortest trip", "long"}
+    assert_same_rows(job.result(), expected)
